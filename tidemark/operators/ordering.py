@@ -1,0 +1,87 @@
+"""``row_number``, ``lag`` and ``lead`` for groups that are too large for one task.
+
+A window sends a whole group to one task, and adaptive execution cannot split it. Here the rows are sorted
+into evenly sized slices instead, so a large group spans as many slices as it needs. The part of a group
+that lies in one slice is a run. Work inside a run is local, and what a run needs to know about the others
+comes from a window over run summaries, of which a group has at most one per slice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidemark.operators.joins import join_null_safe
+from tidemark.session import checkpoint
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number each group's rows from 1 in ``order``, which must leave no ties. Null is a group too."""
+    sliced = _sort_into_slices(rows, group, order)
+    runs = sliced.groupBy(*group, "_slice").agg(F.expr("min(_place) AS _first"), F.expr("count(*) AS _size"))
+    rows_so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_slice"))
+    shifts = runs.select(*group, "_slice", (rows_so_far - F.expr("_size + _first - 1")).alias("_shift"))
+    numbered = join_null_safe(sliced, shifts, [*group, "_slice"])
+    return numbered.select(*rows.columns, F.expr(f"_place + _shift AS `{name}`"))
+
+
+def periods_of_change(
+    rows: DataFrame, key: str, order: str, tracked: Sequence[str], starts_at: str
+) -> DataFrame:
+    """Collapse each key's states, in ``order``, into periods in which ``tracked`` stayed the same.
+
+    Returns the row that opens each period, with ``period_no`` counted from 1 and with ``ends_at``, the
+    ``starts_at`` of the next period. Rows with equal key and order must be copies of each other.
+    """
+    sliced = _sort_into_slices(rows.distinct(), [key], [order]).withColumn("_state", F.struct(*tracked))
+    in_run = Window.partitionBy(key, "_slice").orderBy("_place")
+    before = F.lag("_state").over(in_run)
+
+    # A run's first row is kept as a candidate: only the run before it can tell whether it opens a period.
+    candidates = sliced.withColumn("_before", before).where("NOT _state <=> _before").withColumns({
+        "_local_no": F.row_number().over(in_run),
+        "_local_end": F.lead(starts_at).over(in_run),
+    })
+    runs = _link_runs(candidates, key, starts_at)
+    openers = candidates.join(runs, [key, "_slice"]).where("_local_no > _continues")
+    return openers.select(
+        *rows.columns,
+        F.expr("_earlier + _local_no - _continues AS period_no"),
+        F.expr("coalesce(_local_end, _next_opening) AS ends_at"),
+    )
+
+
+def _sort_into_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add ``_slice`` and ``_place``, which rises by one from row to row within a slice.
+
+    The result is checkpointed because slice bounds come from a sample: every reader must see the same ones.
+    """
+    in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    return checkpoint(
+        in_order.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
+    )
+
+
+def _link_runs(candidates: DataFrame, key: str, starts_at: str) -> DataFrame:
+    """Per run: whether its first row continues a period, the periods before it, and the next one after it."""
+    runs = candidates.groupBy(key, "_slice").agg(
+        F.expr("count(*) AS _size"),
+        F.expr("min_by(_state, _local_no) AS _first_state"),
+        F.expr("max_by(_state, _local_no) AS _last_state"),
+        F.expr(f"min_by(`{starts_at}`, _local_no) AS _first_start"),
+        F.expr("min_by(_local_end, _local_no) AS _second_start"),
+    )
+    forward = Window.partitionBy(key).orderBy("_slice")
+    later_runs = Window.partitionBy(key).orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.col("_first_state").eqNullSafe(F.lag("_last_state").over(forward)).cast("int")
+    opened = F.expr("_size - _continues")
+    first_opening = F.expr("IF(_continues = 1, _second_start, _first_start)")
+    return runs.withColumn("_continues", continues).select(
+        key,
+        "_slice",
+        "_continues",
+        (F.sum(opened).over(forward) - opened).alias("_earlier"),
+        F.last(first_opening, ignorenulls=True).over(later_runs).alias("_next_opening"),
+    )
