@@ -100,6 +100,8 @@ def record_loads(
         unlisted = [(name, at, at + duration, LOAD_TYPE, count, None) for (name, at), count in large.items()]
         entries.append(local_rows(destination.spark, unlisted, UPDATE_LOG.schema).coalesce(1))
         ids = ids.where(~is_large)
+    elif sum(row_counts.values()) <= max_inline_ids:
+        ids = ids.coalesce(1)
     if not large or len(large) < len(row_counts):
         entries.append(_entries_with_lists(ids, duration))
     batch = destination.stage(UPDATE_LOG, union_all(entries))

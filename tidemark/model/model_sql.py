@@ -34,7 +34,7 @@ def numbered(versions: str, batch: str = "true") -> str:
 
     return f"""SELECT v.*, audiencesegment_id, {by("row")}, {by("column")}
                FROM (SELECT * FROM {versions}) v
-               LEFT JOIN src_segment_version ON placementversion_id = id_version
+               LEFT JOIN (SELECT DISTINCT * FROM src_segment_version) ON placementversion_id = id_version
                LEFT JOIN src_lookup p ON p.id = position_id"""
 
 

@@ -17,7 +17,7 @@ from tidemark.model.schema import (
     SRC_VERSION,
     VERSION,
 )
-from tidemark.operators.ordering import number_rows
+from tidemark.operators.ordering import number_by_each
 
 # The model's name for each version column that is carried over unchanged.
 VERSION_NAMES = {
@@ -58,9 +58,9 @@ def with_offer(versions: DataFrame, inputs: Inputs) -> DataFrame:
 def with_placement(versions: DataFrame, inputs: Inputs) -> DataFrame:
     """Add ``placement_type``, the name of the type of the version's layout position."""
     codes = inputs.read(SRC_LOOKUP)
+    positions = codes.selectExpr("id AS position_id", "placement_type_id")
     types = codes.selectExpr("id AS placement_type_id", "placement_type_name AS placement_type")
-    positions = codes.selectExpr("id AS position_id", "placement_type_id").join(types, "placement_type_id")
-    return versions.join(positions.drop("placement_type_id"), "position_id", "left")
+    return versions.join(positions, "position_id", "left").join(types, "placement_type_id", "left")
 
 
 def version_segments(inputs: Inputs) -> DataFrame:
@@ -69,7 +69,7 @@ def version_segments(inputs: Inputs) -> DataFrame:
 
 
 def with_segments(versions: DataFrame, inputs: Inputs) -> DataFrame:
-    """Repeat each version once per audience segment; one that has none gets a null segment."""
+    """Repeat each version once per row of the segment bridge; one that has none gets a null segment."""
     return versions.join(version_segments(inputs), "id_version", "left")
 
 
@@ -78,19 +78,12 @@ def segment_positions(versions: DataFrame, inputs: Inputs, within: Sequence[str]
 
     Versions without a place in the layout come last and ties go to the lower id. Only the given versions
     count, so the numbers depend on the batch. ``within`` names columns that split them into several batches.
-    Both numberings share one distributed sort over narrow rows, so no segment has to fit one task.
     """
-    layout = inputs.read(SRC_LOOKUP).withColumnRenamed("id", "position_id")
-    placed = versions.select(*within, "id_version", "position_id").join(layout, "position_id", "left")
-    member = [*within, "audiencesegment_id", "id_version"]
-    on_axes = with_segments(placed, inputs).selectExpr(
-        *member, "stack(2, true, placement_type_row, false, placement_type_column) AS (by_row, place)"
-    )
-    group, order = [*within, "audiencesegment_id", "by_row"], [F.asc_nulls_last("place"), "id_version"]
-    return number_rows(on_axes, group, order, "position").groupBy(*member).agg(
-        F.expr("max(position) FILTER (WHERE by_row) AS position_row"),
-        F.expr("max(position) FILTER (WHERE NOT by_row) AS position_column"),
-    )
+    orders = {"position_row": "placement_type_row", "position_column": "placement_type_column"}
+    layout = inputs.read(SRC_LOOKUP).selectExpr("id AS position_id", *orders.values())
+    placed = versions.join(layout, "position_id", "left").selectExpr(*within, "id_version", *orders.values())
+    members = with_segments(placed, inputs)
+    return number_by_each(members, [*within, "audiencesegment_id"], "id_version", orders, versions.count())
 
 
 def version_positions(versions: DataFrame, inputs: Inputs, within: Sequence[str] = ()) -> DataFrame:

@@ -21,9 +21,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
 
     Adaptive execution splits a skewed partition only when both sides of the join come straight from a
     shuffle. A grouped table is already partitioned by its key, so Spark would add no shuffle for it and
-    a hot key of ``rows`` would stay in one task. Rebalancing the small side makes Spark add one.
+    a hot key of ``rows`` would stay in one task. Restating the key as an expression of equal value makes
+    Spark add that shuffle, and costs nothing when the summary is small enough to be broadcast.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(summary.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys}), on, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

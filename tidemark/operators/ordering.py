@@ -8,7 +8,7 @@ comes from a window over run summaries, of which a group has at most one per sli
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,32 @@ from pyspark.sql import functions as F
 from tidemark.operators.joins import join_null_safe
 from tidemark.session import checkpoint
 
+# A group that is known to have at most this many rows may go to one task.
+MAX_WINDOW_ROWS = 100_000
+
+
+def number_by_each(
+    rows: DataFrame, group: Sequence[str], member: str, orders: Mapping[str, str], largest_group: int
+) -> DataFrame:
+    """Number each group's members once per order column: ascending, nulls last, ties by ``member``.
+
+    ``orders`` maps each result column to the column it orders by. Repeated rows count once. Plain windows
+    serve if ``largest_group``, an upper bound on a group's members, allows it. Otherwise all numberings
+    share one distributed sort.
+    """
+    if largest_group <= MAX_WINDOW_ROWS:
+        in_group = Window.partitionBy(*group)
+        numbers = [
+            F.dense_rank().over(in_group.orderBy(F.asc_nulls_last(order), member)).cast("long").alias(name)
+            for name, order in orders.items()
+        ]
+        return rows.select(*group, member, *numbers).distinct()
+    stacked = rows.distinct().select(*group, member, F.posexplode(F.array(*orders.values())).alias("_by", "_value"))
+    numbered = number_rows(stacked, [*group, "_by"], [F.asc_nulls_last("_value"), member], "_number")
+    return numbered.groupBy(*group, member).agg(
+        *[F.expr(f"max(_number) FILTER (WHERE _by = {index}) AS `{name}`") for index, name in enumerate(orders)]
+    )
+
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Number each group's rows from 1 in ``order``, which must leave no ties. Null is a group too."""

@@ -70,7 +70,7 @@ def campaign_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def segment_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Valid versions, campaigns, assignments and treatments per audience segment; null stands for none."""
     inputs = open_inputs(spark, source)
-    members = with_segments(approved_versions(inputs).selectExpr("id_version", "id_campaign"), inputs)
+    members = with_segments(approved_versions(inputs).selectExpr("id_version", "id_campaign"), inputs).distinct()
     versions = members.groupBy("audiencesegment_id").agg(
         F.expr("count(*) AS n_versions"), F.expr("count(DISTINCT id_campaign) AS n_campaigns")
     )

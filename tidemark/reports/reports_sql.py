@@ -239,7 +239,7 @@ CAMPAIGN_ROLLUP = over_model("""
 
 SEGMENT_REACH = over_model("""
     SELECT audiencesegment_id, count(DISTINCT id_version) AS n_versions, count(DISTINCT id_campaign) AS n_campaigns,
-           count(id) AS n_assignments, count(DISTINCT id_treatment) AS n_treatments
+           count(DISTINCT id) AS n_assignments, count(DISTINCT id_treatment) AS n_treatments
     FROM valid_version LEFT JOIN model_treatment USING (id_version)
     LEFT JOIN src_segment_version ON placementversion_id = id_version
     GROUP BY ALL""")

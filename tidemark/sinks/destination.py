@@ -122,15 +122,15 @@ class Destination(Store):
 
     def stage(self, table: Table, rows: DataFrame) -> Batch:
         """Write rows aside, matched to the table's columns by name and counted in the same pass."""
-        schema = table.schema_for(rows.columns)
-        path = self.staging.reserve(f"{table.name}/")
+        schema, folder = table.schema_for(rows.columns), self.staging
+        path = folder.reserve(f"{table.name}/")
         mentions = "coalesce(sum(mentions), 0)" if "mentions" in schema.names else "count(*)"
         totals = Observation()
         counted = rows.to(schema).observe(totals, F.expr("count(*) AS count"), F.expr(f"{mentions} AS mentions"))
-        counted.write.parquet(self.staging.url(path))
-        batch = Batch(self.spark, table, schema, self.staging, path, **totals.get)
+        counted.write.parquet(folder.url(path))
+        batch = Batch(self.spark, table, schema, folder, path, **totals.get)
         if not batch.count:
-            self.staging.release(path)
+            folder.release(path)
         return batch
 
     def stage_missing(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> Batch:

@@ -98,7 +98,7 @@ def version_lookups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def version_memberships(spark: SparkSession, source: Source) -> DataFrame:
-    """Each loadable version once per audience segment, or once with a null segment."""
+    """Each loadable version once per row of the segment bridge, or once with a null segment."""
     inputs = open_inputs(spark, source)
     return with_segments(model_versions(inputs), inputs).selectExpr("id_version", "audiencesegment_id")
 

@@ -56,7 +56,9 @@ VERSION_LANGUAGES = over_model(
     "SELECT id_version, language, language_desc FROM model_version JOIN src_version ON id = id_version"
 )
 VERSION_LOOKUPS = over_model("SELECT id_version, id_content_group, id_offer, placement_type FROM model_version")
-VERSION_MEMBERSHIPS = over_model(f"SELECT id_version, audiencesegment_id FROM ({numbered('model_version')})")
+VERSION_MEMBERSHIPS = over_model("""
+    SELECT id_version, audiencesegment_id
+    FROM model_version LEFT JOIN src_segment_version ON placementversion_id = id_version""")
 ROW_POSITIONS = over_model(
     f"SELECT audiencesegment_id, id_version, position_row FROM ({numbered('model_version')})"
 )
