@@ -11,8 +11,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.ids import id_list, list_chunks, parse_id
+from tidemark.functions.ids import id_list, list_chunks, list_pieces
 from tidemark.functions.time import naive_utc, timestamp, utc_now
+from tidemark.limits import INLINE_IDS
 from tidemark.model.inputs import Inputs
 from tidemark.model.schema import UPDATE_LOG, UPDATE_LOG_IDS
 from tidemark.operators.joins import union_all
@@ -23,9 +24,6 @@ from tidemark.sources.store import Store
 # Every load is logged under this type, appends included.
 LOAD_TYPE = "upsert"
 
-# A longer list of ids goes to the side table instead of into one value of one row.
-MAX_INLINE_IDS = 100_000
-
 CHUNK_CHARACTERS = 32_768
 
 LOAD_KEY = ["table_name", "ingest_start_ts"]
@@ -79,11 +77,7 @@ def count_loads(ids: DataFrame) -> dict[LoadKey, int]:
 
 
 def record_loads(
-    change: Transaction,
-    ids: DataFrame,
-    duration: timedelta,
-    row_counts: Mapping[LoadKey, int],
-    max_inline_ids: int = MAX_INLINE_IDS,
+    change: Transaction, ids: DataFrame, duration: timedelta, row_counts: Mapping[LoadKey, int]
 ) -> DataFrame:
     """Log several loads at once and return their new log rows.
 
@@ -91,6 +85,7 @@ def record_loads(
     load's ids fit into its log row; if not, ``ids`` is null there and all of them go to the side table.
     """
     destination = change.destination
+    max_inline_ids = INLINE_IDS.value(destination.spark)
     large = {load: count for load, count in row_counts.items() if count > max_inline_ids}
     entries = []
     if large:
@@ -98,9 +93,10 @@ def record_loads(
         is_large = reduce(or_, tests)
         change.append(destination.stage(UPDATE_LOG_IDS, ids.where(is_large)))
         unlisted = [(name, at, at + duration, LOAD_TYPE, count, None) for (name, at), count in large.items()]
-        entries.append(local_rows(destination.spark, unlisted, UPDATE_LOG.schema).coalesce(1))
+        entries.append(local_rows(destination.spark, unlisted, UPDATE_LOG.schema))
         ids = ids.where(~is_large)
     elif sum(row_counts.values()) <= max_inline_ids:
+        # So few ids fit one task, which spares the shuffle.
         ids = ids.coalesce(1)
     if not large or len(large) < len(row_counts):
         entries.append(_entries_with_lists(ids, duration))
@@ -126,8 +122,8 @@ def entry_ids(inputs: Inputs, table_names: Sequence[str] | None = None) -> DataF
         log = log.where(F.col("table_name").isin(*table_names))
     chunk = F.posexplode_outer(list_chunks("ids", CHUNK_CHARACTERS)).alias("chunk_no", "chunk")
     chunks = _count_copies(_with_digest(log).select(*ENTRY_KEY, chunk))
-    pieces = chunks.selectExpr(*ENTRY_KEY, "n_copies", "explode_outer(split(chunk, ',')) AS piece")
-    inline = pieces.withColumns({"id": parse_id(F.col("piece")), "mentions": F.expr("1L")}).drop("piece")
+    pieces = chunks.withColumn("piece", F.explode_outer(list_pieces("chunk")))
+    inline = pieces.selectExpr(*ENTRY_KEY, "n_copies", "try_cast(piece AS BIGINT) AS id", "1L AS mentions")
     if not store.holds(UPDATE_LOG_IDS):
         return inline
     unlisted = _count_copies(_with_digest(log.where("ids IS NULL")).selectExpr(*ENTRY_KEY))

@@ -7,7 +7,6 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_INTEGER = r"^ *+-?[0-9]++ *+\z"
 _WHOLE_NUMBER = r"^ *+([+-]?[0-9]++)(?:\.0*+)? *+\z"
 
 
@@ -19,11 +18,14 @@ def strict_id(column: str) -> Column:
     return F.when(text.isNotNull(), F.coalesce(number, F.raise_error(complaint)))
 
 
+def id_in(column: str, ids: Collection[int]) -> Column:
+    """True for one of ``ids``. The list is sent as one expression, where ``isin`` makes a call per value."""
+    return F.expr(f"`{column}` IN ({', '.join(str(int(value)) for value in ids)})") if ids else F.lit(False)
+
+
 def id_not_in(column: str, excluded: Collection[int]) -> Column:
     """True for an id that is present and not one of ``excluded``."""
-    if not excluded:
-        return F.col(column).isNotNull()
-    return F.expr(f"`{column}` NOT IN ({', '.join(str(int(value)) for value in excluded)})")
+    return F.col(column).isNotNull() & ~id_in(column, excluded)
 
 
 def id_list(column: str, mentions: str) -> Column:
@@ -37,9 +39,13 @@ def id_list(column: str, mentions: str) -> Column:
 
 def list_chunks(ids: Column | str, characters: int) -> Column:
     """Cut a list at commas into chunks of about that many characters, which together hold all of it."""
-    return F.regexp_extract_all(ids, F.lit(rf"(?s).{{1,{characters}}}+[^,]*+"), 0)
+    chunks = F.regexp_extract_all(ids, F.lit(rf"(?s).{{1,{characters}}}+[^,]*+"), 0)
+    return F.when(F.octet_length(ids) > characters, chunks).otherwise(F.array(ids))
 
 
-def parse_id(piece: Column) -> Column:
-    """One piece of a list as an id; null unless it is a plain decimal integer that fits 64 bits."""
-    return F.when(piece.rlike(_PLAIN_INTEGER), piece.try_cast("long"))
+def list_pieces(ids: Column | str) -> Column:
+    """Split a list at commas, so that exactly its plain decimal 64-bit integers survive ``try_cast``.
+
+    The cast alone would also accept a plus sign, tabs and line breaks, so those are spoiled first.
+    """
+    return F.split(F.regexp_replace(ids, "[^0-9, -]", "?"), ",")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.ids import id_not_in
+from tidemark.functions.ids import id_in, id_not_in
+from tidemark.limits import WINDOW_ROWS
 from tidemark.model.inputs import Inputs, Rules
 from tidemark.model.schema import (
     SRC_CONTENT_GROUP,
@@ -17,7 +18,13 @@ from tidemark.model.schema import (
     SRC_VERSION,
     VERSION,
 )
-from tidemark.operators.ordering import number_by_each
+from tidemark.operators.numbering import number_members, number_sliced_members
+from tidemark.operators.skew import crowded_keys, id_slicer
+
+SEGMENT = "audiencesegment_id"
+
+# The layout column by which each position is counted.
+POSITION_ORDERS = {"position_row": "placement_type_row", "position_column": "placement_type_column"}
 
 # The model's name for each version column that is carried over unchanged.
 VERSION_NAMES = {
@@ -78,12 +85,18 @@ def segment_positions(versions: DataFrame, inputs: Inputs, within: Sequence[str]
 
     Versions without a place in the layout come last and ties go to the lower id. Only the given versions
     count, so the numbers depend on the batch. ``within`` names columns that split them into several batches.
+
+    In a large batch the crowded segments are cut into ranges of version ids, and so are the versions without
+    a segment, whose number the bridge cannot tell.
     """
-    orders = {"position_row": "placement_type_row", "position_column": "placement_type_column"}
-    layout = inputs.read(SRC_LOOKUP).selectExpr("id AS position_id", *orders.values())
-    placed = versions.join(layout, "position_id", "left").selectExpr(*within, "id_version", *orders.values())
-    members = with_segments(placed, inputs)
-    return number_by_each(members, [*within, "audiencesegment_id"], "id_version", orders, versions.count())
+    layout = inputs.read(SRC_LOOKUP).selectExpr("id AS position_id", *POSITION_ORDERS.values())
+    members = with_segments(versions.join(layout, "position_id", "left"), inputs)
+    group = [*within, SEGMENT]
+    if versions.count() <= WINDOW_ROWS.value(inputs.spark):
+        return number_members(members, group, "id_version", POSITION_ORDERS)
+    is_cut = F.col(SEGMENT).isNull() | id_in(SEGMENT, crowded_keys(version_segments(inputs), SEGMENT))
+    ranged = id_slicer(versions, "id_version", "id_range").transform(members)
+    return number_sliced_members(ranged, group, "id_version", POSITION_ORDERS, F.when(is_cut, F.col("id_range")))
 
 
 def version_positions(versions: DataFrame, inputs: Inputs, within: Sequence[str] = ()) -> DataFrame:

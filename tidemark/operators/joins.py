@@ -8,12 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Broadcast 64-bit keys whose counted number is small; otherwise leave them to a shuffled join."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+from tidemark.operators.lookups import broadcast_if_few
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.links import pair_links
 from tidemark.model.schema import LINK, SRC_LINK, SRC_VERSION, VERSION
 from tidemark.model.versions import enrich_versions, loadable_versions
+from tidemark.operators.joins import join_null_safe
 from tidemark.plans.cleanse import freeze_valid_sets, rows_per_key
 from tidemark.plans.load import check_inputs
 from tidemark.session import side_by_side
@@ -96,7 +97,10 @@ def restore_approved(
         column = deciding_column(entity.name)
         valid = valid_sets[DECIDING_SET[entity.name]].named(column)
         rows = entity.extract(inputs, until=until.get(entity.name)).join(valid, column, "left_semi")
-        return destination.stage_missing(entity.target, rows, entity.identity)
+        if destination.holds(entity.target):
+            stored = destination.read(entity.target).select(*entity.identity)
+            rows = join_null_safe(rows, stored, entity.identity, "left_anti")
+        return destination.stage(entity.target, rows)
 
     batches = side_by_side(inputs.spark, stage_restored, ENTITIES)
     with destination.transaction() as change:

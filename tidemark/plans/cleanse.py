@@ -21,7 +21,7 @@ from tidemark.model.approval import (
     reachable_ids,
     reachable_source_ids,
 )
-from tidemark.model.entities import CAMPAIGNS, ENTITIES, OFFERS, TACTICS, TREATMENTS
+from tidemark.model.entities import CAMPAIGNS, ENTITIES, OFFERS, TACTICS, TREATMENTS, Entity
 from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.links import SLOT, current_links
 from tidemark.model.schema import (
@@ -34,7 +34,7 @@ from tidemark.model.schema import (
     TREATMENT,
     VERSION,
 )
-from tidemark.operators.joins import join_summary, union_all
+from tidemark.operators.joins import join_summary, rows_not_outside, union_all
 from tidemark.plans.load import load
 from tidemark.session import checkpoint, local_rows, side_by_side
 from tidemark.sinks.destination import Destination, KeySet
@@ -93,6 +93,19 @@ def cleanse(destination: Destination, allowed: DataFrame) -> dict[str, int]:
     return prune(destination, reachable_ids(allowed, destination.read(TACTIC), destination.read(VERSION)))
 
 
+def cleansed_full_load(inputs: Inputs, entities: Sequence[Entity] = ENTITIES) -> dict[str, DataFrame]:
+    """By table name, the rows that a first load and a cleanse would leave. Nothing is stored."""
+    set_names = sorted({DECIDING_SET[entity.name] for entity in entities})
+    valid_sets = freeze_valid_sets(reachable_source_ids(inputs, set_names=set_names))
+
+    def cleansed(entity: Entity) -> DataFrame:
+        rows, column = entity.extract(inputs), deciding_column(entity.name)
+        valid = valid_sets[DECIDING_SET[entity.name]]
+        return rows_not_outside(rows, valid.named(column), column) if valid.is_decisive else rows
+
+    return {entity.name: cleansed(entity) for entity in entities}
+
+
 def rows_per_key(tables: dict[str, DataFrame]) -> DataFrame:
     """``n_rows`` per ``table_name`` and ``key_id``, the id by which the cleanse judges a row of that table."""
     keys = union_all(
@@ -113,7 +126,7 @@ def cleanse_model(spark: SparkSession, source: Source, destination: Target = Non
     unloaded = [entity for entity in ENTITIES if not destination.holds(entity.target)]
     side_by_side(spark, lambda entity: load(entity, inputs, destination), unloaded)
     cleanse(destination, inputs.read(ALLOWED_CAMPAIGNS))
-    return rows_per_key({table.name: destination.read(table) for table in MODEL_TABLES})
+    return rows_per_key(destination.read_together(MODEL_TABLES))
 
 
 def cleanse_treatments(spark: SparkSession, source: Source, destination: Target = None) -> DataFrame:

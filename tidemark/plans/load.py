@@ -15,10 +15,15 @@ from tidemark.model.entities import ENTITIES, Entity
 from tidemark.model.inputs import Inputs
 from tidemark.session import side_by_side
 from tidemark.sinks.destination import Batch, Destination, Transaction
+from tidemark.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
+class LoadsFailed(RuntimeError):
+    """Some loads of a run failed and changed nothing. The others have finished."""
+
+
 @dataclass(frozen=True)
 class LoadOptions:
     """How a load chooses its rows. By default it takes all that are stamped after the watermark.
@@ -41,11 +46,15 @@ class LoadOptions:
 class LoadResult:
     """The outcome of one table's load: what was written, or the text of the error that prevented it."""
 
-    table_name: str
+    table: Table
     batch: Batch | None = None
     rows_updated: int = 0
     error: str | None = None
 
+    @property
+    def table_name(self) -> str:
+        return self.table.name
+
     @property
     def rows_written(self) -> int:
         return self.batch.count if self.batch else 0
@@ -86,7 +95,7 @@ def load(
     with destination.transaction() as change:
         rows_updated = write_and_log(change, entity, batch, clock)
     logger.info("%s: wrote %d rows changed after %s", entity.name, batch.count, watermark)
-    return LoadResult(entity.name, batch, rows_updated)
+    return LoadResult(entity.target, batch, rows_updated)
 
 
 def load_all(
@@ -109,14 +118,19 @@ def load_all(
         except Exception as error:
             text = f"{type(error).__name__}: {error}"
             logger.error("%s: the load failed and changed nothing: %s", entity.name, text)
-            return LoadResult(entity.name, error=text)
+            return LoadResult(entity.target, error=text)
 
     return side_by_side(destination.spark, attempt, entities)
 
 
-def load_late_rows(
-    entity: Entity, inputs: Inputs, destination: Destination, options: LoadOptions
-) -> DataFrame:
+def require_success(results: Sequence[LoadResult]) -> None:
+    """Raise the errors of the loads that failed, if any did."""
+    errors = [f"{result.table_name}: {result.error}" for result in results if result.error]
+    if errors:
+        raise LoadsFailed("\n".join(errors))
+
+
+def load_late_rows(entity: Entity, inputs: Inputs, destination: Destination, options: LoadOptions) -> DataFrame:
     """Run a load with a lookback and return the rows it wrote; ``is_late`` marks those it alone could catch."""
     watermark = read_watermarks(destination, [entity.name], inputs.rules.floor)[entity.name]
     written = load(entity, inputs, destination, options, watermark).batch.rows

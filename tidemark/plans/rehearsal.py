@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.audit import MAX_INLINE_IDS, RunClock, count_loads, read_watermarks, record_loads
+from tidemark.audit import RunClock, count_loads, read_watermarks, record_loads
 from tidemark.functions.time import timestamp
 from tidemark.model.entities import ENTITIES, ENTITY_NAMES
 from tidemark.model.inputs import Source, open_inputs
@@ -19,11 +19,7 @@ from tidemark.sinks.warehouse import Target, open_destination
 
 
 def audit_next_loads(
-    spark: SparkSession,
-    source: Source,
-    destination: Target = None,
-    started_at: datetime = CATCH_UP_RUN,
-    max_inline_ids: int = MAX_INLINE_IDS,
+    spark: SparkSession, source: Source, destination: Target = None, started_at: datetime = CATCH_UP_RUN
 ) -> DataFrame:
     """Copy the log, append the rows that a refresh at ``started_at`` would log, and return those rows.
 
@@ -44,4 +40,4 @@ def audit_next_loads(
     ids = checkpoint(batches).withColumn("ingest_start_ts", timestamp(clock.start))
     with destination.transaction() as change:
         change.append(destination.stage(UPDATE_LOG, inputs.read(UPDATE_LOG)))
-        return record_loads(change, ids, clock.elapsed(), count_loads(ids), max_inline_ids)
+        return record_loads(change, ids, clock.elapsed(), count_loads(ids))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.model.inputs import Source, open_inputs
+from tidemark.model.entities import ENTITIES, Entity
+from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.schema import SRC_LINK
-from tidemark.session import checkpoint
+from tidemark.operators.joins import union_all
+from tidemark.operators.lookups import measured_lookup
+from tidemark.session import checkpoint, side_by_side
 from tidemark.sinks.destination import Destination, KeySet
 from tidemark.sinks.warehouse import Target, Warehouse, open_destination
 from tidemark.tables import Table
@@ -21,8 +26,8 @@ def remove_extra_copies(destination: Destination, table: Table) -> DataFrame:
     """
     id_column = table.names[0]
     stored = destination.read(table)
-    repeated = checkpoint(stored.groupBy(id_column).count().where("count > 1").select(id_column))
-    suspects = KeySet(repeated, repeated.count())
+    repeated = measured_lookup(stored.groupBy(id_column).count().where("count > 1").select(id_column))
+    suspects = KeySet(repeated.rows, repeated.count)
     their_rows = stored.join(suspects.named(id_column), id_column, "left_semi")
     counted = checkpoint(their_rows.groupBy(*table.names).agg(F.expr("count(*) - 1 AS copies_removed")))
     doubled = counted.where("copies_removed > 0")
@@ -34,6 +39,23 @@ def remove_extra_copies(destination: Destination, table: Table) -> DataFrame:
     return doubled
 
 
+def withdraw_records(inputs: Inputs, destination: Destination, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Delete the records that their source has deleted or flagged outdated, which no load ever passes on.
+
+    Returns ``table_name``, the source ``id``, the ``reason`` ('deleted' or 'outdated') and the ``n_rows`` removed.
+    """
+    with destination.transaction() as change:
+
+        def withdraw(entity: Entity) -> DataFrame:
+            inputs.store(entity.source).check(entity.source)
+            found = measured_lookup(_withdrawn_records(entity, inputs, destination))
+            if found.count:
+                change.delete_keys(entity.target, entity.identity[0], KeySet(found.rows.select("id"), found.count))
+            return found.rows.selectExpr(f"'{entity.name}' AS table_name", "*")
+
+        return union_all(side_by_side(inputs.spark, withdraw, entities))
+
+
 def delete_outdated_links(spark: SparkSession, source: Source, destination: Target = None) -> DataFrame:
     """Delete the rows flagged outdated from a stored copy of the source links, and return what is left.
 
@@ -52,6 +74,22 @@ def compact(warehouse: Warehouse, table: Table) -> None:
 
     Ids rise with time and edits go mostly to recent records, so later upserts then touch few files.
     """
-    column = table.key or table.names[0]
-    clustered = warehouse.read(table, tracking=True).repartitionByRange(column, *table.names[:2])
-    warehouse.replace(table, clustered.sortWithinPartitions(column))
+    if warehouse.holds(table):
+        order = table.names[:3]
+        clustered = warehouse.read(table, tracking=True).repartitionByRange(*order).sortWithinPartitions(*order)
+        warehouse.replace(table, clustered)
+
+
+def _withdrawn_records(entity: Entity, inputs: Inputs, destination: Destination) -> DataFrame:
+    """An empty source withdraws nothing: a delivery that failed is likelier than the deletion of everything."""
+    source = inputs.read(entity.source)
+    outdated = "outdated_flag" if entity.source is SRC_LINK else "false"
+    sides = union_all([
+        destination.read(entity.target).selectExpr(f"{entity.identity[0]} AS id", "true AS stored"),
+        source.selectExpr("id", "false AS stored", f"{outdated} AS outdated"),
+    ])
+    records = sides.groupBy("id").agg(
+        F.expr("CASE WHEN bool_and(stored) THEN 'deleted' WHEN bool_and(outdated) THEN 'outdated' END AS reason"),
+        F.expr("count_if(stored) AS n_rows"),
+    )
+    return records.where("reason IS NOT NULL AND n_rows > 0").where(F.lit(not source.isEmpty()))

@@ -17,7 +17,7 @@ from tidemark.model.entities import ENTITY_NAMES, Entity
 from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.schema import MODEL_TABLES, UPDATE_LOG
 from tidemark.operators.joins import union_all
-from tidemark.plans.load import LoadOptions, LoadResult, load, load_all
+from tidemark.plans.load import LoadOptions, load, load_all, require_success
 from tidemark.plans.refresh import outcome_report, refresh
 from tidemark.session import local_rows
 from tidemark.sinks.warehouse import Target, open_destination
@@ -107,13 +107,14 @@ def replay_refreshes(
 ) -> DataFrame:
     """Load and cleanse at each start of the schedule, and report what every run did to every table.
 
-    A cleanse moves no watermark, so a row that it deleted comes back only if it changes.
+    A cleanse moves no watermark, so a row that it deleted comes back only if it changes. A failed load ends
+    the replay, because the later runs would no longer match their schedule.
     """
     inputs, destination = open_inputs(spark, source), open_destination(spark, destination)
     reports = []
     for number, options in enumerate(scheduled_runs(schedule), start=1):
         outcomes = refresh(inputs, destination, options)
-        _require_success([outcome.load for outcome in outcomes])
+        require_success([outcome.load for outcome in outcomes])
         reports.append(outcome_report(spark, outcomes).selectExpr(f"{number} AS run_no", "*"))
     return union_all(reports).drop("status", "error")
 
@@ -133,7 +134,7 @@ def refresh_unchanged_sources(
     inputs, destination = open_inputs(spark, source), open_destination(spark, destination)
     sizes = []
     for start in (started_at, started_at + pause):
-        _require_success(load_all(inputs, destination, LoadOptions(start)))
+        require_success(load_all(inputs, destination, LoadOptions(start)))
         sizes.append([destination.row_count(table) for table in MODEL_TABLES])
     log = logged_starts(destination.read(UPDATE_LOG), ENTITY_NAMES)
     logged = {name: (log_rows, latest) for name, latest, log_rows in log.collect()}
@@ -143,10 +144,3 @@ def refresh_unchanged_sources(
     ]
     schema = columns(table_name=TEXT, rows_first=LONG, rows_second=LONG, log_rows=LONG, watermark=TIMESTAMP)
     return local_rows(spark, rows, schema)
-
-
-def _require_success(results: Sequence[LoadResult]) -> None:
-    """A replay must not go on past a failed load: the later runs would no longer match their schedule."""
-    errors = [f"{result.table_name}: {result.error}" for result in results if result.error]
-    if errors:
-        raise RuntimeError("the replay stopped because loads failed\n" + "\n".join(errors))

@@ -26,7 +26,13 @@ from tidemark.reports.reach import (
     segment_reach,
     treatment_facts,
 )
-from tidemark.reports.reconciliation import approx_load_lag, missed_changes, source_deletes, stale_loaded_links
+from tidemark.reports.reconciliation import (
+    approx_load_lag,
+    lookback_coverage,
+    missed_changes,
+    source_deletes,
+    stale_loaded_links,
+)
 from tidemark.reports.scoring import campaign_approval_score
 from tidemark.reports.timeline import live_tactics_daily, offer_history, schedule_slippage
 
@@ -48,6 +54,7 @@ __all__ = [
     "load_history_daily",
     "log_id_lineage",
     "log_watermarks",
+    "lookback_coverage",
     "missed_changes",
     "offer_change_impact",
     "offer_history",

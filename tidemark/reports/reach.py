@@ -1,7 +1,7 @@
 """How far campaigns, segments and offers reach, measured in the treatments that show their versions.
 
 Treatment assignments are by far the largest input. Every report reads them once, and joins them only to a
-narrow table with one row per version that already carries everything else.
+measured table of versions that already carries everything else.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from tidemark.model.entities import CAMPAIGNS, OFFERS
 from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.links import current_links
 from tidemark.model.treatments import deliveries
-from tidemark.model.versions import module_offers, with_offer, with_segments
+from tidemark.model.versions import SEGMENT, module_offers, with_offer, with_segments
 from tidemark.operators.joins import join_null_safe, join_summary
+from tidemark.operators.lookups import measured_lookup
 from tidemark.sinks.warehouse import Target, open_destination
 from tidemark.tables import LONG, TEXT, TIMESTAMP, Table, columns
 
@@ -31,6 +32,9 @@ TREATMENT_FACTS = Table(
     ),
 )
 
+# The columns that an assignment takes over from its version.
+VERSION_FACTS = [name for name in TREATMENT_FACTS.names if name not in schema.TREATMENT.names]
+
 # A sketch with 2 ** 14 registers has a standard error below 1%, and stays tiny for small groups.
 SKETCH_PRECISION = 14
 
@@ -41,44 +45,44 @@ def treatment_facts(spark: SparkSession, source: Source, destination: Target = N
     campaigns = CAMPAIGNS.extract(inputs).selectExpr("id_campaign", "campaign_name")
     offers = OFFERS.extract(inputs).selectExpr("id_offer", "offer_name")
     versions = join_summary(with_offer(approved_versions(inputs), inputs), campaigns, "id_campaign", "left")
-    versions = join_summary(versions, offers, "id_offer", "left").drop("modified_ts")
-    facts = _deliveries(inputs).distinct().join(versions, "id_version").selectExpr(*TREATMENT_FACTS.names)
+    versions = join_summary(versions, offers, "id_offer", "left").select("id_version", *VERSION_FACTS)
+    facts = _deliveries(inputs).distinct().join(measured_lookup(versions).for_join(), "id_version")
     return open_destination(spark, destination).replace(TREATMENT_FACTS, facts)
 
 
 def campaign_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Each approved campaign's tactics, versions, offers, links, assignments and treatments."""
     inputs = open_inputs(spark, source)
-    versions = approved_versions(inputs).selectExpr("id_campaign", "id_version", "id_tactic", "module_id")
+    versions = measured_lookup(approved_versions(inputs).select("id_campaign", "id_version", "id_tactic", "module_id"))
     links = current_links(inputs.changed(schema.SRC_LINK)).selectExpr("id", "tactic_id AS id_tactic", "module_id")
-    slots = versions.drop("id_version").distinct()
+    slots = versions.rows.drop("id_version").distinct()
+    offers = with_offer(versions.rows, inputs)
+
+    def per_campaign(rows: DataFrame, *totals: str) -> DataFrame:
+        return rows.groupBy("id_campaign").agg(*map(F.expr, totals))
+
     measures = [
-        (model_tactics(inputs), ["count(*) AS n_tactics"]),
-        (with_offer(versions, inputs), ["count(*) AS n_versions", "count(DISTINCT id_offer) AS n_offers"]),
-        (join_summary(links, slots, ["id_tactic", "module_id"], "inner"), ["count(DISTINCT id) AS n_links"]),
-        (
-            _version_treatments(inputs).join(versions, "id_version"),
-            ["sum(assignments) AS n_assignments", "count(DISTINCT id_treatment) AS n_treatments"],
-        ),
+        per_campaign(model_tactics(inputs), "count(*) AS n_tactics"),
+        per_campaign(offers, "count(*) AS n_versions", "count(DISTINCT id_offer) AS n_offers"),
+        per_campaign(join_summary(links, slots, ["id_tactic", "module_id"], "inner"), "count(DISTINCT id) AS n_links"),
+        _treatment_totals(inputs, versions.for_join("id_version", "id_campaign"), "id_campaign"),
     ]
     rollup = approved_campaigns(inputs).dropna()
-    for rows, totals in measures:
-        rollup = rollup.join(rows.groupBy("id_campaign").agg(*map(F.expr, totals)), "id_campaign", "left")
+    for measure in measures:
+        rollup = rollup.join(measure, "id_campaign", "left")
     return rollup.fillna(0)
 
 
 def segment_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Valid versions, campaigns, assignments and treatments per audience segment; null stands for none."""
     inputs = open_inputs(spark, source)
-    members = with_segments(approved_versions(inputs).selectExpr("id_version", "id_campaign"), inputs).distinct()
-    versions = members.groupBy("audiencesegment_id").agg(
+    versions = approved_versions(inputs).select("id_version", "id_campaign")
+    members = measured_lookup(with_segments(versions, inputs).distinct())
+    sizes = members.rows.groupBy(SEGMENT).agg(
         F.expr("count(*) AS n_versions"), F.expr("count(DISTINCT id_campaign) AS n_campaigns")
     )
-    treatments = _version_treatments(inputs).join(members, "id_version").groupBy("audiencesegment_id").agg(
-        F.expr("sum(assignments) AS n_assignments"), F.expr("count(DISTINCT id_treatment) AS n_treatments")
-    )
-    reach = join_null_safe(versions, treatments, ["audiencesegment_id"], "left")
-    return reach.fillna(0, ["n_assignments", "n_treatments"])
+    treatments = _treatment_totals(inputs, members.for_join("id_version", SEGMENT), SEGMENT)
+    return join_null_safe(sizes, treatments, [SEGMENT], "left").fillna(0, ["n_assignments", "n_treatments"])
 
 
 def offer_change_impact(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,19 +91,17 @@ def offer_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     edits = inputs.changed(schema.SRC_OFFER, next_load_after(inputs, OFFERS.name))
     offers = edits.groupBy(F.expr("id AS id_offer")).agg(F.max(schema.SRC_OFFER.stamp()).alias("changed_ts"))
     modules = join_summary(module_offers(inputs), offers, "id_offer", "left_semi")
-    versions = inputs.read(schema.SRC_VERSION).join(modules, "module_id").selectExpr(
-        "id AS pv_id", "tactic_id", "id_offer"
-    )
+    showing = inputs.read(schema.SRC_VERSION).join(modules, "module_id")
+    versions = measured_lookup(showing.selectExpr("id AS pv_id", "tactic_id", "id_offer"))
     tactics = inputs.read(schema.SRC_TACTIC).selectExpr("id AS tactic_id", "campaign_id")
-    per_tactic = versions.groupBy("id_offer", "tactic_id").count().join(tactics, "tactic_id", "left")
+    per_tactic = versions.rows.groupBy("id_offer", "tactic_id").count().join(tactics, "tactic_id", "left")
     upward = per_tactic.groupBy("id_offer").agg(
         F.expr("sum(count) AS n_versions"),
         F.expr("count(tactic_id) AS n_tactics"),
         F.expr("count(DISTINCT campaign_id) AS n_campaigns"),
     )
-    downward = inputs.read(schema.SRC_TREATMENT).join(versions, "pv_id").groupBy("id_offer").agg(
-        F.expr("count(DISTINCT treatment_id) AS n_treatments")
-    )
+    shown = inputs.read(schema.SRC_TREATMENT).join(versions.for_join("pv_id", "id_offer"), "pv_id")
+    downward = shown.groupBy("id_offer").agg(F.expr("count(DISTINCT treatment_id) AS n_treatments"))
     return offers.join(upward, "id_offer", "left").join(downward, "id_offer", "left").fillna(0)
 
 
@@ -109,8 +111,8 @@ def approx_campaign_reach(spark: SparkSession, source: Source) -> DataFrame:
     The assignments are sketched once, by campaign and month; the three totals merge those sketches.
     """
     inputs = open_inputs(spark, source)
-    versions = approved_versions(inputs).selectExpr("id_version", "id_campaign")
-    shown = _deliveries(inputs).where("id_treatment IS NOT NULL").join(versions, "id_version")
+    versions = measured_lookup(approved_versions(inputs).select("id_version", "id_campaign"))
+    shown = _deliveries(inputs).where("id_treatment IS NOT NULL").join(versions.for_join(), "id_version")
     sketches = shown.groupBy("id_campaign", month_start("modified_ts").alias("month_start")).agg(
         F.hll_sketch_agg("id_treatment", SKETCH_PRECISION).alias("sketch")
     )
@@ -123,7 +125,15 @@ def _deliveries(inputs: Inputs) -> DataFrame:
     return deliveries(inputs.changed(schema.SRC_TREATMENT))
 
 
-def _version_treatments(inputs: Inputs) -> DataFrame:
-    """The number of distinct ``assignments`` of each version to each treatment."""
-    pairs = _deliveries(inputs).groupBy("id_version", "id_treatment")
-    return pairs.agg(F.expr("count(DISTINCT id) AS assignments"))
+def _treatment_totals(inputs: Inputs, versions: DataFrame, group: str) -> DataFrame:
+    """The distinct assignments and treatments of each group of versions.
+
+    An assignment belongs to one treatment, so counting per treatment first gives both distinct counts
+    without Spark having to repeat every row for each.
+    """
+    per_treatment = _deliveries(inputs).join(versions, "id_version").groupBy(group, "id_treatment").agg(
+        F.expr("count(DISTINCT id) AS assignments")
+    )
+    return per_treatment.groupBy(group).agg(
+        F.expr("sum(assignments) AS n_assignments"), F.expr("count(id_treatment) AS n_treatments")
+    )

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.audit import listed_ids, read_watermarks
 from tidemark.functions.ids import id_not_in
-from tidemark.functions.time import seconds_between, stamped_between
+from tidemark.functions.time import seconds_between, stamped_between, timestamp
 from tidemark.model.entities import ENTITIES, ENTITY_NAMES, LINKS, VERSIONS, Entity
 from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.links import SLOT, current_links, slot_versions
 from tidemark.model.schema import LINK, SRC_LINK
 from tidemark.operators.joins import join_summary, union_all
 
+IS_MISSED = "last_loaded_ts IS NULL OR last_loaded_ts < due_ts"
+
+LOOKBACK_DAYS = (1, 3, 7, 14, 30, 60, 90)
+
 LAG_PERCENTILES = (50, 90, 99)
 
 # The sketch places a percentile within one part in this many of its true rank.
@@ -23,18 +30,31 @@ LAG_ACCURACY = 10_000
 def missed_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The records with a change behind the watermark that no logged load took, and no later load will."""
     inputs = open_inputs(spark, source)
+    return _due_records(inputs, read_watermarks(inputs, ENTITY_NAMES, inputs.rules.floor)).where(IS_MISSED)
+
+
+def lookback_coverage(spark: SparkSession, source: Source, lookback_days: Sequence[int] = LOOKBACK_DAYS) -> DataFrame:
+    """What each length of lookback would cost and gain in the next load, to choose one by evidence.
+
+    Per table that has records behind its watermark: how many of them the load would read again, how many
+    missed ones it would recover, and how many would still be missing.
+    """
+    inputs = open_inputs(spark, source)
     watermarks = read_watermarks(inputs, ENTITY_NAMES, inputs.rules.floor)
-    due = [
-        _loadable(entity, inputs.changed(entity.source, until=watermarks[entity.name]), inputs).select(
-            F.lit(entity.name).alias("table_name"), "id", entity.source.stamp().alias("stamp")
-        )
-        for entity in ENTITIES
-    ]
-    loaded = listed_ids(inputs, ENTITY_NAMES).selectExpr("table_name", "id", "ingest_end_ts")
-    records = union_all([*due, loaded]).groupBy("table_name", "id").agg(
-        F.expr("max(stamp) AS due_ts"), F.expr("max(ingest_end_ts) AS last_loaded_ts")
-    )
-    return records.where("due_ts IS NOT NULL AND (last_loaded_ts IS NULL OR last_loaded_ts < due_ts)")
+    watermark = F.coalesce(*[F.when(F.col("table_name") == name, timestamp(at)) for name, at in watermarks.items()])
+    records = _due_records(inputs, watermarks).withColumns({
+        "age": watermark - F.col("due_ts"),
+        "missed": F.expr(IS_MISSED),
+    })
+
+    def coverage(days: int) -> Column:
+        reread = f"age < INTERVAL '{days}' DAY"
+        return F.expr(f"""struct({days} AS lookback_days, count_if({reread}) AS ids_reread,
+                                 count_if(missed AND {reread}) AS ids_recovered,
+                                 count_if(missed AND NOT {reread}) AS ids_still_missing)""")
+
+    tables = records.groupBy("table_name").agg(F.array(*map(coverage, lookback_days)).alias("coverage"))
+    return tables.selectExpr("table_name", "inline(coverage)")
 
 
 def source_deletes(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,6 +109,21 @@ def approx_load_lag(spark: SparkSession, source: Source) -> DataFrame:
     return spread.selectExpr("table_name", "pct", "n_ids", "lag_seconds")
 
 
+def _due_records(inputs: Inputs, watermarks: Mapping[str, datetime]) -> DataFrame:
+    """Per record, its last change behind the watermark as ``due_ts``, and the end of its last logged load."""
+    due = [
+        _loadable(entity, inputs.changed(entity.source, until=watermarks[entity.name]), inputs).select(
+            F.lit(entity.name).alias("table_name"), "id", entity.source.stamp().alias("stamp")
+        )
+        for entity in ENTITIES
+    ]
+    loaded = listed_ids(inputs, ENTITY_NAMES).selectExpr("table_name", "id", "ingest_end_ts")
+    records = union_all([*due, loaded]).groupBy("table_name", "id").agg(
+        F.expr("max(stamp) AS due_ts"), F.expr("max(ingest_end_ts) AS last_loaded_ts")
+    )
+    return records.where("due_ts IS NOT NULL")
+
+
 def _loadable(entity: Entity, rows: DataFrame, inputs: Inputs) -> DataFrame:
     """The source rows that give at least one target row when a load reads them."""
     if entity is VERSIONS:

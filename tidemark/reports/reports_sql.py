@@ -39,7 +39,7 @@ DURATION_LINES = over_model("""
                  sqrt(avg((duration - base_seconds - seconds_per_row * row_count) ** 2)) AS rmse_seconds
           FROM loads LEFT JOIN lines USING (table_name) GROUP BY ALL)""")
 
-MISSED_CHANGES = over_model(f"""
+_DUE_RECORDS = f"""
     WITH considered AS (
         SELECT table_name, id, stamp FROM stamped WHERE table_name NOT IN ('version', 'link')
         UNION ALL SELECT table_name, id, stamp FROM loadable WHERE table_name IN ('version', 'link')
@@ -49,7 +49,19 @@ MISSED_CHANGES = over_model(f"""
         WHERE stamp > {FLOOR} AND stamp <= watermark GROUP BY ALL
     ),
     loaded AS (SELECT table_name, id, max(ingest_end_ts) AS last_loaded_ts FROM listed GROUP BY ALL)
-    FROM due LEFT JOIN loaded USING (table_name, id) WHERE last_loaded_ts IS NULL OR last_loaded_ts < due_ts""")
+    SELECT *, last_loaded_ts IS NULL OR last_loaded_ts < due_ts AS missed
+    FROM due LEFT JOIN loaded USING (table_name, id)"""
+
+MISSED_CHANGES = over_model(f"SELECT * EXCLUDE (missed) FROM ({_DUE_RECORDS}) WHERE missed")
+
+LOOKBACK_COVERAGE = over_model(f"""
+    SELECT table_name, lookback_days, count(*) FILTER (reread) AS ids_reread,
+           count(*) FILTER (missed AND reread) AS ids_recovered,
+           count(*) FILTER (missed AND NOT reread) AS ids_still_missing
+    FROM (SELECT *, due_ts > watermark - to_days(lookback_days) AS reread
+          FROM (SELECT *, unnest([1, 3, 7, 14, 30, 60, 90]) AS lookback_days FROM ({_DUE_RECORDS}))
+          JOIN watermarks USING (table_name))
+    GROUP BY table_name, lookback_days""")
 
 SOURCE_DELETES = over_model("""
     SELECT table_name, id, max(ingest_start_ts) AS last_load_ts
@@ -89,7 +101,8 @@ KEY_CONFLICTS = over_model("""
     WHERE stamp > watermark AND key_id IS NOT NULL GROUP BY ALL HAVING n_rows > 1""")
 
 CAMPAIGN_UPSERT_EFFECTS = over_model(f"""
-    WITH stored AS ({newest(f"campaign_rows WHERE stamp > {FLOOR} AND stamp <= {watermark('campaign')}", "id_campaign")}),
+    WITH loaded AS (FROM campaign_rows WHERE stamp > {FLOOR} AND stamp <= {watermark("campaign")}),
+    stored AS ({newest("loaded", "id_campaign")}),
     arriving AS ({newest(f"campaign_rows WHERE stamp > {watermark('campaign')}", "id_campaign")}),
     compared AS (
         SELECT a.id_campaign, s.id_campaign IS NULL AS is_new, concat_ws(',',
@@ -199,7 +212,7 @@ CAMPAIGN_GROUPS = """
         FROM src_version JOIN src_tactic t ON t.id = tactic_id JOIN src_module m ON m.id = module_id
         JOIN src_content_group g ON g.id = content_group_id
     ),
-    neighbours AS (SELECT DISTINCT a.campaign_id AS one, b.campaign_id AS other FROM uses a JOIN uses b USING (offer_id)),
+    neighbours(one, other) AS (SELECT DISTINCT a.campaign_id, b.campaign_id FROM uses a JOIN uses b USING (offer_id)),
     reached(origin, id_campaign) AS (
         SELECT DISTINCT campaign_id, campaign_id FROM src_tactic
         WHERE campaign_id IS NOT NULL AND campaign_id NOT IN (SELECT one FROM neighbours WHERE other < one)

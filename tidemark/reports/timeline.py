@@ -12,7 +12,7 @@ from tidemark.model.approval import approved_tactics
 from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.offers import OFFER_NAMES, with_award_type
 from tidemark.model.schema import SRC_OFFER
-from tidemark.operators.ordering import periods_of_change
+from tidemark.operators.periods import periods_of_change
 from tidemark.sinks.warehouse import Target, open_destination
 from tidemark.tables import DOUBLE, LONG, TEXT, TIMESTAMP, Table, columns
 
@@ -52,7 +52,7 @@ def live_tactics_daily(
         f"greatest(date(actual_start_dt), DATE '{first_day}') AS first_live",
         f"least(date(actual_end_dt), DATE '{last_day}') AS last_live",
     ).where("first_live <= last_live")
-    events = spans.selectExpr("tactic_channel", "id_campaign", "stack(2, first_live, 1, last_live + 1, -1) AS (day, step)")
+    events = spans.selectExpr("*", "stack(2, first_live, 1, last_live + 1, -1) AS (day, step)")
     steps = events.groupBy("tactic_channel", "id_campaign", "day").agg(F.expr("sum(step) AS step"))
 
     in_campaign = Window.partitionBy("tactic_channel", "id_campaign").orderBy("day")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.files import Folder
-from tidemark.operators.joins import broadcast_if_few, rows_missing_from
+from tidemark.operators.joins import rows_missing_from
+from tidemark.operators.lookups import broadcast_if_few
 from tidemark.session import local_rows
 from tidemark.sources.store import Store
 from tidemark.tables import SchemaError, Table
@@ -120,6 +121,10 @@ class Destination(Store):
     def transaction(self) -> AbstractContextManager[Transaction]:
         """Publish the changes made in the block when it ends, unless it ends with an error."""
 
+    def read_together(self, tables: Sequence[Table]) -> dict[str, DataFrame]:
+        """Several tables by name."""
+        return {table.name: self.read(table) for table in tables}
+
     def stage(self, table: Table, rows: DataFrame) -> Batch:
         """Write rows aside, matched to the table's columns by name and counted in the same pass."""
         schema, folder = table.schema_for(rows.columns), self.staging

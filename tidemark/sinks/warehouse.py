@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.files import Folder
+from tidemark.limits import REWRITE_ROWS
 from tidemark.operators.joins import rows_not_outside, rows_outside
 from tidemark.operators.merge import fill_from_target
 from tidemark.session import local_rows, scratch_path
 from tidemark.sinks.destination import Batch, Destination, KeySet, Transaction
 from tidemark.tables import Table
 
-SMALL_TABLE_ROWS = 1_000_000
-
 Selection = Callable[[DataFrame], DataFrame]
 Target = Destination | str | None
 
@@ -48,14 +47,13 @@ class Commit:
 class Warehouse(Destination):
     """A folder of tables. It expects one writing application at a time and any number of readers.
 
-    Deleting from a table of up to ``small_table_rows`` rewrites it, which is cheaper than searching it.
-    In a larger table only the files that hold an affected row are rewritten.
+    Deleting from a small table rewrites it, which is cheaper than searching it. In a larger table only the
+    files that hold an affected row are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small_table_rows: int = SMALL_TABLE_ROWS):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
         self.folder = Folder(spark, root)
-        self.small_table_rows = small_table_rows
         self._data = Folder(spark, self.folder.url("data"))
 
     @property
@@ -77,6 +75,11 @@ class Warehouse(Destination):
         paths = self.latest_commit().paths.get(table.name, [])
         return self.read_paths(paths, table.tracked_schema if tracking else table.schema)
 
+    def read_together(self, tables: Sequence[Table]) -> dict[str, DataFrame]:
+        """Several tables as of one commit, so that a transaction shows in all of them or in none."""
+        paths = self.latest_commit().paths
+        return {table.name: self.read_paths(paths.get(table.name, []), table.schema) for table in tables}
+
     def read_paths(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
             return local_rows(self.spark, [], schema)
@@ -188,7 +191,7 @@ class WarehouseTransaction(Transaction):
     def _delete(self, table: Table, doomed: Selection, spared: Selection) -> int:
         if not self._rows(table):
             return 0
-        if self._rows(table) <= self.destination.small_table_rows:
+        if self._rows(table) <= REWRITE_ROWS.value(self.destination.spark):
             return self._rewrite_table(table, spared)
         return self._rewrite_affected_files(table, doomed, spared)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
 from tidemark.files import Folder
 from tidemark.sources.store import Store
@@ -20,6 +20,7 @@ class ParquetFolder(Store):
         super().__init__(spark)
         self._folder = Folder(spark, root)
         self._files_per_batch = files_per_batch
+        self._stored_schemas: dict[str, StructType] = {}
 
     def holds(self, table: Table) -> bool:
         return self._folder.exists(_entry(table))
@@ -28,8 +29,13 @@ class ParquetFolder(Store):
         return self.spark.read.schema(table.schema).parquet(self._folder.url(_entry(table)))
 
     def check(self, table: Table) -> None:
-        """Compare the stored schema with the declared one, under which a missing column reads as nulls."""
-        found = self.spark.read.parquet(self._folder.url(_entry(table))).schema
+        """Compare the stored schema with the declared one, under which a missing column reads as nulls.
+
+        Finding the stored schema takes a Spark job, so this object does it once per table.
+        """
+        if table.name not in self._stored_schemas:
+            self._stored_schemas[table.name] = self.spark.read.parquet(self._folder.url(_entry(table))).schema
+        found = self._stored_schemas[table.name]
         table.require_columns(found.names)
         for declared in table.schema:
             stored = found[declared.name].dataType

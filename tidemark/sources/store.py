@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tidemark.tables import Table
+from tidemark.tables import SchemaError, Table
 
 
 class Store(ABC):
@@ -25,7 +25,8 @@ class Store(ABC):
 
     def check(self, table: Table) -> None:
         """Fail if the table cannot be read or does not fit its declaration."""
-        self.read(table)
+        if not self.holds(table):
+            raise SchemaError(f"there is no table {table.name} in this {type(self).__name__}")
 
     def snapshot(self, table: Table, condition: Column) -> DataFrame:
         """The rows that meet ``condition``, the same ones however often they are evaluated."""

@@ -3,3 +3,15 @@
 When a row in the model looks wrong or is missing, these show what each step made of it. They call the same
 code as the loads. ``steps_sql`` states in DuckDB SQL what each of them must return.
 """
+
+import inspect
+
+from tidemark.steps import batches, progress, selecting, shaping, validity, writing
+
+# Every step by name: the functions of these modules that take the session and a source.
+STEPS = {
+    name: step
+    for module in (selecting, shaping, batches, writing, progress, validity)
+    for name, step in inspect.getmembers(module, inspect.isfunction)
+    if step.__module__ == module.__name__ and list(inspect.signature(step).parameters)[:2] == ["spark", "source"]
+}

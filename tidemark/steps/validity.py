@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.model.approval import (
-    DECIDING_SET,
     approved_campaigns,
     approved_tactics,
     approved_versions,
-    deciding_column,
     model_versions,
     reachable_source_ids,
 )
-from tidemark.model.entities import CAMPAIGNS, ENTITIES, LINKS, Entity
-from tidemark.model.inputs import Inputs, Source, open_inputs
+from tidemark.model.entities import CAMPAIGNS, LINKS
+from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.schema import SRC_TREATMENT
 from tidemark.model.treatments import deliveries
 from tidemark.model.versions import with_offer
-from tidemark.operators.joins import rows_not_outside, rows_outside
-from tidemark.plans.cleanse import ValidSet, freeze_valid_sets, rows_per_key
+from tidemark.operators.joins import rows_outside
+from tidemark.plans.cleanse import cleansed_full_load, freeze_valid_sets, rows_per_key
 
 
 def valid_campaigns(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,17 +69,9 @@ def campaigns_not_on_the_list(spark: SparkSession, source: Source) -> DataFrame:
 
 def cleansed_links(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of a full link load that the cleanse would leave."""
-    inputs = open_inputs(spark, source)
-    return _cleansed(LINKS, inputs, freeze_valid_sets(reachable_source_ids(inputs, set_names=["version"])))
+    return cleansed_full_load(open_inputs(spark, source), [LINKS])[LINKS.name]
 
 
 def cleansed_model_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The rows per key that the cleanse would leave in all six tables of a full load."""
-    inputs = open_inputs(spark, source)
-    valid_sets = freeze_valid_sets(reachable_source_ids(inputs))
-    return rows_per_key({entity.name: _cleansed(entity, inputs, valid_sets) for entity in ENTITIES})
-
-
-def _cleansed(entity: Entity, inputs: Inputs, valid_sets: dict[str, ValidSet]) -> DataFrame:
-    rows, column, valid = entity.extract(inputs), deciding_column(entity.name), valid_sets[DECIDING_SET[entity.name]]
-    return rows_not_outside(rows, valid.named(column), column) if valid.is_decisive else rows
+    return rows_per_key(cleansed_full_load(open_inputs(spark, source)))

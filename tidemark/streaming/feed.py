@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.session import side_by_side
 from tidemark.sinks.warehouse import Target, Warehouse, WarehouseTransaction, open_destination
 
 BatchHandler = Callable[[DataFrame, WarehouseTransaction], None]
@@ -38,3 +40,25 @@ def start_feed(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", warehouse.folder.url(f"streams/{name}"))
     return writer.foreachBatch(apply_once).trigger(**trigger).start()
+
+
+def await_all(spark: SparkSession, queries: Iterable[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    started: list[StreamingQuery] = []
+
+    def stop_all() -> None:
+        for query in started:
+            query.stop()
+
+    def wait(query: StreamingQuery) -> None:
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            stop_all()
+            raise
+
+    try:
+        started.extend(queries)
+        side_by_side(spark, wait, started)
+    finally:
+        stop_all()

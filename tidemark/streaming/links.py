@@ -9,7 +9,8 @@ from tidemark.model.entities import LINKS
 from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.links import current_links
 from tidemark.model.schema import SRC_LINK, SRC_VERSION
-from tidemark.operators.joins import broadcast_if_few, union_all
+from tidemark.operators.joins import union_all
+from tidemark.operators.lookups import broadcast_if_few
 from tidemark.plans.load import check_inputs
 from tidemark.sinks.destination import Batch
 from tidemark.sinks.warehouse import Target, Warehouse, WarehouseTransaction
