@@ -1,5 +1,6 @@
 """Keeps an analytical marketing model current from operational tables, on Spark."""
 
+from tidemark.config import read_config
 from tidemark.model.inputs import Inputs, Rules
 from tidemark.plans.cleanse import cleanse
 from tidemark.plans.load import LoadOptions, load, load_all
@@ -22,6 +23,7 @@ __all__ = [
     "cleanse",
     "load",
     "load_all",
+    "read_config",
     "refresh",
     "refresh_all",
 ]

@@ -10,8 +10,8 @@ from tidemark.functions.time import seconds_between, timestamp
 from tidemark.model.entities import ENTITY_NAMES
 from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.schema import UPDATE_LOG
-from tidemark.operators.joins import join_summary
-from tidemark.session import local_rows
+from tidemark.operators.lookups import measured_lookup
+from tidemark.session import checkpoint, local_rows
 from tidemark.sinks.warehouse import Target, open_destination
 from tidemark.tables import LONG, TEXT, TIMESTAMP, Table, columns
 
@@ -96,12 +96,13 @@ def load_duration_model(spark: SparkSession, source: Source) -> DataFrame:
 
     The residuals are summed in a second pass; deriving them from the moments would lose small errors.
     """
-    loads = _timed_loads(spark, source).where("seconds >= 0").withColumn("seconds", F.expr("double(seconds)"))
+    timed = _timed_loads(spark, source).where("seconds >= 0")
+    loads = checkpoint(timed.selectExpr("table_name", "row_count", "double(seconds) AS seconds"))
     lines = loads.groupBy("table_name").agg(
         F.expr("regr_intercept(seconds, row_count) AS base_seconds"),
         F.expr("regr_slope(seconds, row_count) AS seconds_per_row"),
     )
-    fitted = join_summary(loads, lines, "table_name", "inner").groupBy("table_name").agg(
+    fitted = loads.join(measured_lookup(lines).for_join(), "table_name").groupBy("table_name").agg(
         F.expr("count(*) AS n_loads"),
         F.expr("max(base_seconds) AS base_seconds"),
         F.expr("max(seconds_per_row) AS seconds_per_row"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import month_start
-from tidemark.model.approval import approved_tactics
+from tidemark.model.approval import approved_campaigns, approved_tactics, model_tactics
 from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.offers import OFFER_NAMES, with_award_type
 from tidemark.model.schema import SRC_OFFER
@@ -42,11 +42,11 @@ def live_tactics_daily(
 ) -> DataFrame:
     """The approved tactics really in market on each day, and their campaigns, by channel.
 
-    A tactic becomes two events, not one row per day. Events are summed per day before any running total,
-    so no window holds more rows than the period has days.
+    A tactic becomes two events, not one row per day. Events are summed per day before they meet the approval
+    list or any running total, so a campaign has no more rows in a channel than the period has days.
     """
-    tactics = approved_tactics(open_inputs(spark, source)).where("actual_start_dt IS NOT NULL")
-    spans = tactics.selectExpr(
+    inputs = open_inputs(spark, source)
+    spans = model_tactics(inputs).where("actual_start_dt IS NOT NULL").selectExpr(
         "tactic_channel",
         "id_campaign",
         f"greatest(date(actual_start_dt), DATE '{first_day}') AS first_live",
@@ -54,6 +54,7 @@ def live_tactics_daily(
     ).where("first_live <= last_live")
     events = spans.selectExpr("*", "stack(2, first_live, 1, last_live + 1, -1) AS (day, step)")
     steps = events.groupBy("tactic_channel", "id_campaign", "day").agg(F.expr("sum(step) AS step"))
+    steps = steps.join(approved_campaigns(inputs), "id_campaign")
 
     in_campaign = Window.partitionBy("tactic_channel", "id_campaign").orderBy("day")
     changes = steps.withColumn("live", F.sum("step").over(in_campaign)).groupBy("tactic_channel", "day").agg(

@@ -9,6 +9,9 @@ from tidemark.files import Folder
 from tidemark.sources.store import Store
 from tidemark.tables import LONG, SchemaError, Table
 
+# By default a stream ignores a file that arrives with a time more than a week before the newest one's.
+ANY_AGE = "36500d"
+
 
 class ParquetFolder(Store):
     """Reads ``<root>/<table>.parquet``.
@@ -45,7 +48,7 @@ class ParquetFolder(Store):
                 )
 
     def stream(self, table: Table) -> DataFrame:
-        reader = self.spark.readStream.schema(table.schema)
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", ANY_AGE)
         if self._files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
         # A file stream takes a folder or a glob pattern, so a single file is named by a pattern.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,11 @@ def start_feed(
     with its changes, so the repeat is skipped. The query ends when it has caught up, unless an ``interval``
     such as ``'1 minute'`` tells it to keep polling.
     """
+    stream_id = _checkpoint_id(warehouse, name)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction() as change:
-            if change.claim_micro_batch(name, batch_id):
+            if change.claim_micro_batch(stream_id, batch_id):
                 handle(batch, change)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -62,3 +64,11 @@ def await_all(spark: SparkSession, queries: Iterable[StreamingQuery]) -> None:
         side_by_side(spark, wait, started)
     finally:
         stop_all()
+
+
+def _checkpoint_id(warehouse: Warehouse, name: str) -> str:
+    """A name that lasts as long as the stream's checkpoint, because a new one numbers its batches from 0 again."""
+    marker = f"streams/{name}/id"
+    if not warehouse.folder.exists(marker):
+        warehouse.folder.publish_text(marker, f"{name}-{uuid4().hex}")
+    return warehouse.folder.read_text(marker)
