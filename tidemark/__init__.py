@@ -8,10 +8,12 @@ from tidemark.plans.refresh import refresh, refresh_all
 from tidemark.session import build_session
 from tidemark.sinks.database import DatabaseDestination
 from tidemark.sinks.warehouse import Warehouse
+from tidemark.sources.catalog import Catalog
 from tidemark.sources.database import Database
 from tidemark.sources.parquet import ParquetFolder
 
 __all__ = [
+    "Catalog",
     "Database",
     "DatabaseDestination",
     "Inputs",

@@ -21,9 +21,11 @@ from tidemark.plans.load import load_all, require_success
 from tidemark.plans.refresh import TableOutcome, outcome_report, refresh, table_outcomes
 from tidemark.reports.drift import model_drift
 from tidemark.session import build_session, local_rows, side_by_side
+from tidemark.sinks.views import create_views
+from tidemark.sinks.warehouse import open_warehouse
 from tidemark.steps import STEPS
 from tidemark.streaming.entities import start_entity
-from tidemark.streaming.feed import await_all, open_warehouse
+from tidemark.streaming.feed import await_all
 from tidemark.tables import LONG, TEXT, columns
 
 # Jobs that keep their result as a table of the destination.
@@ -103,6 +105,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     add("unused-files", _unused_files)
     add("drift", _drift)
     add("show", _show).add_argument("table", choices=list(STORED_TABLES))
+    add("create-views", _create_views).add_argument("schema", help="an existing schema of Spark's catalog")
     add("publish", _publish, PUBLISHED)
     add("report", _report, REPORTS)
     add("step", _step, STEPS)
@@ -191,6 +194,11 @@ def _show(spark: SparkSession, deployment: Deployment, args: Namespace) -> DataF
     return deployment.destination.read(STORED_TABLES[args.table])
 
 
+def _create_views(spark: SparkSession, deployment: Deployment, args: Namespace) -> None:
+    """Show the warehouse's tables, as they are now, as views in Spark's catalog."""
+    create_views(open_warehouse(spark, deployment.destination), args.schema, list(STORED_TABLES.values()))
+
+
 def _publish(spark: SparkSession, deployment: Deployment, args: Namespace) -> DataFrame:
     """Build a derived table and store it in the destination, replacing the previous one."""
     return PUBLISHED[args.name](spark, deployment.inputs, deployment.destination)

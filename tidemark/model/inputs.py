@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -28,7 +28,8 @@ class Rules:
     """The model's fixed values: where loading starts, what is left out, and texts that the sources lack."""
 
     floor: datetime = datetime(2000, 1, 1)
-    excluded_tactics: tuple[int, ...] = tuple(range(1259, 1287))
+    # The tactics 1259 to 1286, whose versions are never loaded.
+    excluded_tactics: Collection[int] = range(1259, 1287)
     default_language: str = "English Global Default"
     audience_prefix: str = "Members with upcoming arrivals at the "
     tactic_status: str = "In-Market"

@@ -12,10 +12,13 @@ from tidemark.limits import WINDOW_ROWS
 
 SLICES_PER_PARTITION = 4
 
+# The sketch that finds the slices' bounds grows with their number.
+MAX_SLICES = 2048
+
 
 def slice_count(spark: SparkSession) -> int:
     """Enough slices that those of a single group spread evenly over a shuffle's partitions."""
-    return SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
 
 
 def crowded_keys(rows: DataFrame, key: str) -> list[int]:
@@ -36,5 +39,5 @@ def id_slicer(rows: DataFrame, column: str, output: str) -> Bucketizer:
     The ranges are fixed here, so a task that has to run again puts each row into the same slice.
     """
     slices = slice_count(rows.sparkSession)
-    bounds = rows.approxQuantile(column, [step / slices for step in range(1, slices)], 1 / (4 * slices))
+    bounds = rows.approxQuantile(column, [step / slices for step in range(1, slices)], 1 / (2 * slices))
     return Bucketizer(splits=[-inf, *sorted(set(bounds) or {0.0}), inf], inputCol=column, outputCol=output)

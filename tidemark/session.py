@@ -21,9 +21,14 @@ Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split the hot keys of a join, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting if every partition of one side has turned out small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A refresh generates several hundred classes, which each micro-batch or run would compile again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

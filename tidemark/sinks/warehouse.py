@@ -12,6 +12,8 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from posixpath import basename, dirname
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -55,14 +57,19 @@ class Warehouse(Destination):
         super().__init__(spark)
         self.folder = Folder(spark, root)
         self._data = Folder(spark, self.folder.url("data"))
+        self._last_seen: Commit | None = None
 
     @property
     def staging(self) -> Folder:
         return self._data
 
     def latest_commit(self) -> Commit:
-        name = self.folder.last_matching("commits/*.json")
-        return Commit(**json.loads(self.folder.read_text(name))) if name else Commit()
+        """The commits are listed once. After that it is enough to ask whether the next one exists."""
+        commit = self._last_seen or self._read_commit(self.folder.last_matching("commits/*.json"))
+        while self.folder.exists(following := _commit_path(commit.number + 1)):
+            commit = self._read_commit(following)
+        self._last_seen = commit
+        return commit
 
     def holds(self, table: Table) -> bool:
         return table.name in self.latest_commit().paths
@@ -93,7 +100,7 @@ class Warehouse(Destination):
             return
         with _commit_lock:
             commit = change.applied_to(self.latest_commit())
-            self.folder.publish_text(f"commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
+            self.folder.publish_text(_commit_path(commit.number), json.dumps(asdict(commit)))
 
     def unused_files(self) -> list[str]:
         """Data files that no table uses any more, or that a stopped job never published.
@@ -102,7 +109,10 @@ class Warehouse(Destination):
         """
         used = {path for paths in self.latest_commit().paths.values() for path in paths}
         files = self._data.matching("*/*/*.parquet")
-        return [self._data.url(file) for file in files if file not in used and _parent(file) not in used]
+        return [self._data.url(file) for file in files if file not in used and dirname(file) not in used]
+
+    def _read_commit(self, path: str | None) -> Commit:
+        return Commit(**json.loads(self.folder.read_text(path))) if path else Commit()
 
 
 class WarehouseTransaction(Transaction):
@@ -205,18 +215,22 @@ class WarehouseTransaction(Transaction):
         return deleted
 
     def _rewrite_affected_files(self, table: Table, doomed: Selection, spared: Selection) -> int:
-        """The search reads only the columns that ``doomed`` tests and returns one row per affected file."""
+        """The search reads only the columns that ``doomed`` tests, and returns one row per affected file.
+
+        A checksum stands for the file's long name in the shuffle. Two files that share one are both rewritten.
+        """
         stored = self._read(table, self._paths(table))
-        hits = doomed(stored.selectExpr("*", "_metadata.file_path AS _file")).groupBy("_file").count()
-        affected = {_data_path(table, url): count for url, count in hits.collect()}
-        if not affected:
+        tagged = stored.selectExpr("*", "crc32(binary(_metadata.file_name)) AS _file")
+        hits = dict(doomed(tagged).groupBy("_file").count().collect())
+        if not hits:
             return 0
-        broken_up = {_parent(file) for file in affected}.intersection(self._paths(table))
         files = sorted(_data_path(table, url) for url in stored.inputFiles())
-        paths = self._paths(table) + [file for file in files if _parent(file) in broken_up]
+        affected = {file for file in files if crc32(basename(file).encode()) in hits}
+        broken_up = {dirname(file) for file in affected}.intersection(self._paths(table))
+        paths = self._paths(table) + [file for file in files if dirname(file) in broken_up]
         untouched = [path for path in paths if path not in broken_up and path not in affected]
 
-        deleted = sum(affected.values())
+        deleted = sum(hits.values())
         survivors = self.destination.stage(table, spared(self._read(table, sorted(affected))))
         self._rewritten.add(table.name)
         self._set(table, untouched, self._rows(table) - deleted - survivors.count)
@@ -247,8 +261,16 @@ def open_destination(spark: SparkSession, destination: Target) -> Destination:
     return Warehouse(spark, scratch_path(spark, "trial") if destination is None else destination)
 
 
-def _parent(path: str) -> str:
-    return path.rpartition("/")[0]
+def open_warehouse(spark: SparkSession, destination: Target) -> Warehouse:
+    """:func:`open_destination` for the jobs that no other kind of destination supports, such as streams."""
+    warehouse = open_destination(spark, destination)
+    if not isinstance(warehouse, Warehouse):
+        raise TypeError(f"this job needs a Warehouse, not a {type(warehouse).__name__}")
+    return warehouse
+
+
+def _commit_path(number: int) -> str:
+    return f"commits/{number:012d}.json"
 
 
 def _data_path(table: Table, url: str) -> str:

@@ -1 +1 @@
-"""Places that tables are read from: folders of Parquet files and relational databases."""
+"""Places that tables are read from: folders of Parquet files, Spark's catalog and relational databases."""

@@ -16,8 +16,8 @@ from tidemark.plans.cleanse import cleanse
 from tidemark.plans.load import check_inputs, write_and_log
 from tidemark.session import local_rows, side_by_side
 from tidemark.sinks.destination import Batch
-from tidemark.sinks.warehouse import Target, Warehouse, WarehouseTransaction
-from tidemark.streaming.feed import open_warehouse, start_feed
+from tidemark.sinks.warehouse import Target, Warehouse, WarehouseTransaction, open_warehouse
+from tidemark.streaming.feed import start_feed
 from tidemark.tables import LONG, TEXT, StampedTable, columns
 
 

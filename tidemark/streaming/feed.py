@@ -10,19 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.session import side_by_side
-from tidemark.sinks.warehouse import Target, Warehouse, WarehouseTransaction, open_destination
+from tidemark.sinks.warehouse import Warehouse, WarehouseTransaction
 
 BatchHandler = Callable[[DataFrame, WarehouseTransaction], None]
 
 
-def open_warehouse(spark: SparkSession, destination: Target) -> Warehouse:
-    """The destination of a stream, which must be a warehouse because that also keeps the stream's progress."""
-    warehouse = open_destination(spark, destination)
-    if not isinstance(warehouse, Warehouse):
-        raise TypeError(f"streams write to a Warehouse, not to a {type(warehouse).__name__}")
-    return warehouse
-
-
 def start_feed(
     name: str, rows: DataFrame, warehouse: Warehouse, handle: BatchHandler, interval: str | None = None
 ) -> StreamingQuery:

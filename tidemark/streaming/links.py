@@ -13,9 +13,9 @@ from tidemark.operators.joins import union_all
 from tidemark.operators.lookups import broadcast_if_few
 from tidemark.plans.load import check_inputs
 from tidemark.sinks.destination import Batch
-from tidemark.sinks.warehouse import Target, Warehouse, WarehouseTransaction
+from tidemark.sinks.warehouse import Target, Warehouse, WarehouseTransaction, open_warehouse
 from tidemark.streaming.entities import loadable_stream
-from tidemark.streaming.feed import open_warehouse, start_feed
+from tidemark.streaming.feed import start_feed
 from tidemark.tables import LONG, TIMESTAMP, Table, columns
 
 _SLOT = ["id_tactic", "id_module"]

@@ -14,9 +14,9 @@ from tidemark.model.schema import SRC_TREATMENT, SRC_VERSION, TREATMENT
 from tidemark.operators.joins import flag_members, rows_missing_from, rows_not_outside, rows_outside, union_all
 from tidemark.plans.cleanse import freeze_valid_sets
 from tidemark.plans.load import check_inputs, write_and_log
-from tidemark.sinks.warehouse import Target, WarehouseTransaction
+from tidemark.sinks.warehouse import Target, WarehouseTransaction, open_warehouse
 from tidemark.streaming.entities import loadable_stream
-from tidemark.streaming.feed import open_warehouse, start_feed
+from tidemark.streaming.feed import start_feed
 from tidemark.tables import LONG, TIMESTAMP, Table, columns
 
 REJECTED_TREATMENT = Table("rejected_treatment", TREATMENT.schema)

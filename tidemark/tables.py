@@ -6,10 +6,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.ids import strict_id
 from tidemark.functions.time import changed_between, stamped_between
 
 BOOLEAN = T.BooleanType()
@@ -57,6 +58,20 @@ class Table:
         if missing:
             raise SchemaError(f"{self.name} lacks the declared columns {sorted(missing)}")
 
+    def as_declared(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of ``rows`` with their declared types. An id that is no integer fails the job."""
+        self.require_columns(rows.columns)
+
+        def convert(wanted: T.StructField) -> Column | str:
+            found = rows.schema[wanted.name].dataType
+            if found == wanted.dataType:
+                return wanted.name
+            if wanted.dataType == LONG and not isinstance(found, T.IntegralType):
+                return strict_id(wanted.name).alias(wanted.name)
+            return F.col(wanted.name).cast(wanted.dataType)
+
+        return rows.select(*map(convert, self.schema))
+
     def schema_for(self, supplied: Iterable[str]) -> T.StructType:
         """The declared types of the supplied columns; a column that the table lacks is an error."""
         supplied = set(supplied)
