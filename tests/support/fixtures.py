@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
     settings = {
         **QUICK_ON_SMALL_DATA,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.defaultJavaOptions": "-Duser.timezone=UTC",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",

@@ -31,7 +31,7 @@ def test_a_campaign_approved_later_is_restored_without_moving_a_watermark(landin
     landing.deliver(schema.ALLOWED_CAMPAIGNS, {"id_campaign": 2})
     landing.deliver(schema.SRC_TREATMENT, {"id": 73, "pv_id": 200, "created_at": day(3)})
 
-    restored = backfill.restore_approved(inputs, warehouse, inputs.read(schema.ALLOWED_CAMPAIGNS))
+    restored = backfill.restore_approved(inputs, warehouse)
     assert values_of(restored, "table_name") == sorted(BOTH_CAMPAIGNS)
     assert stored_ids(warehouse) == BOTH_CAMPAIGNS
     assert rows_of(warehouse.read(schema.UPDATE_LOG)) == log

@@ -5,9 +5,9 @@ import pytest
 from tests.support.faults import Stopped
 from tests.support.results import rows_of, values_of
 from tidemark import Warehouse
+from tidemark.operators.lookups import KeySet
 from tidemark.plans.repair import compact, remove_extra_copies
 from tidemark.session import local_rows
-from tidemark.sinks.destination import KeySet
 from tidemark.sinks.warehouse import ConcurrentChange
 from tidemark.tables import LONG, TEXT, SchemaError, Table, columns
 

@@ -93,7 +93,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     add_for_tables("load", _load)
     add("cleanse", _cleanse)
     add_for_tables("stream", _stream).add_argument("--interval", help="keep polling, for example '1 minute'")
-    add("restore-approved", _restore_approved)
+    restore = add("restore-approved", _restore_approved)
+    restore.add_argument("--previous-list", metavar="PARQUET", help="follow only the campaigns added since this list")
     add("rebuild-versions", _rebuild_versions)
     monthly = add("backfill-versions", _backfill_versions)
     monthly.add_argument("after", type=date.fromisoformat, help="the month start at which the first window opens")
@@ -142,8 +143,8 @@ def _stream(spark: SparkSession, deployment: Deployment, args: Namespace) -> Non
 
 def _restore_approved(spark: SparkSession, deployment: Deployment, args: Namespace) -> DataFrame:
     """Bring back the cleansed rows of campaigns that have been approved since."""
-    inputs = deployment.inputs
-    return backfill.restore_approved(inputs, deployment.destination, inputs.read(ALLOWED_CAMPAIGNS))
+    previous = ALLOWED_CAMPAIGNS.as_declared(spark.read.parquet(args.previous_list)) if args.previous_list else None
+    return backfill.restore_approved(deployment.inputs, deployment.destination, previous)
 
 
 def _rebuild_versions(spark: SparkSession, deployment: Deployment, args: Namespace) -> DataFrame:

@@ -28,11 +28,25 @@ class Lookup:
     count: int
     text_bytes: int = 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        size = self.count * (ROW_BYTES + FIELD_BYTES * len(self.rows.columns)) + self.text_bytes
+        return size <= BROADCAST_BYTES.value(self.rows.sparkSession)
+
     def for_join(self, *columns: str) -> DataFrame:
         """The rows, or just some of their columns, marked for broadcast if they are small enough."""
         side = self.rows.select(*columns) if columns else self.rows
-        size = self.count * (ROW_BYTES + FIELD_BYTES * len(side.columns)) + self.text_bytes
-        return F.broadcast(side) if size <= BROADCAST_BYTES.value(side.sparkSession) else side
+        return F.broadcast(side) if self.is_small else side
+
+
+@dataclass(frozen=True)
+class KeySet(Lookup):
+    """Distinct 64-bit keys in one column, and how many there are."""
+
+    def named(self, column: str) -> DataFrame:
+        """The keys, ready to be joined on ``column``."""
+        return self.for_join().toDF(column)
 
 
 def measured_lookup(rows: DataFrame) -> Lookup:

@@ -12,7 +12,7 @@ from tidemark.model.approval import DECIDING_SET, deciding_column, reachable_sou
 from tidemark.model.entities import ENTITIES, ENTITY_NAMES, LINKS, VERSIONS, Entity
 from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.links import pair_links
-from tidemark.model.schema import LINK, SRC_LINK, SRC_VERSION, VERSION
+from tidemark.model.schema import ALLOWED_CAMPAIGNS, LINK, SRC_LINK, SRC_VERSION, VERSION
 from tidemark.model.versions import enrich_versions, loadable_versions
 from tidemark.operators.joins import join_null_safe
 from tidemark.plans.cleanse import freeze_valid_sets, rows_per_key
@@ -83,24 +83,28 @@ def backfill_versions_by_month(
 
 
 def restore_approved(
-    inputs: Inputs, destination: Destination, allowed: DataFrame, stop_at_watermarks: bool = True
+    inputs: Inputs, destination: Destination, previous_list: DataFrame | None = None, stop_at_watermarks: bool = True
 ) -> DataFrame:
-    """Add the rows that are valid under an approval list but missing, as earlier cleanses deleted them.
+    """Add the rows that are valid under the approval list but missing, as earlier cleanses deleted them.
 
-    Nothing is logged, so no watermark moves. Rows stamped after their table's watermark are left to the
-    next load, unless ``stop_at_watermarks`` is off. Returns the number of restored rows per table and key.
+    Given the ``previous_list``, only the campaigns added since are followed, which is far less work. Nothing is
+    logged, so no watermark moves. Rows stamped after their table's watermark are left to the next load, unless
+    ``stop_at_watermarks`` is off. Returns the number of restored rows per table and key.
     """
-    valid_sets = freeze_valid_sets(reachable_source_ids(inputs, allowed))
+    campaigns = inputs.read(ALLOWED_CAMPAIGNS)
+    if previous_list is not None:
+        campaigns = campaigns.distinct().subtract(previous_list.distinct())
+    valid_sets = freeze_valid_sets(reachable_source_ids(inputs, campaigns))
     until = read_watermarks(destination, ENTITY_NAMES, inputs.rules.floor) if stop_at_watermarks else {}
 
     def stage_restored(entity: Entity) -> Batch:
-        column = deciding_column(entity.name)
-        valid = valid_sets[DECIDING_SET[entity.name]].named(column)
-        rows = entity.extract(inputs, until=until.get(entity.name)).join(valid, column, "left_semi")
-        if destination.holds(entity.target):
-            stored = destination.read(entity.target).select(*entity.identity)
-            rows = join_null_safe(rows, stored, entity.identity, "left_anti")
-        return destination.stage(entity.target, rows)
+        column, valid = deciding_column(entity.name), valid_sets[DECIDING_SET[entity.name]]
+        rows = entity.extract(inputs, until=until.get(entity.name)).join(valid.named(column), column, "left_semi")
+        stored = destination.read(entity.target)
+        if valid.is_small:
+            stored = stored.join(valid.named(column), column, "left_semi")
+        missing = join_null_safe(rows, stored.select(*entity.identity), entity.identity, "left_anti")
+        return destination.stage(entity.target, missing)
 
     batches = side_by_side(inputs.spark, stage_restored, ENTITIES)
     with destination.transaction() as change:

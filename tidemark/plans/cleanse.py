@@ -35,16 +35,17 @@ from tidemark.model.schema import (
     VERSION,
 )
 from tidemark.operators.joins import join_summary, rows_not_outside, union_all
+from tidemark.operators.lookups import KeySet
 from tidemark.plans.load import load
 from tidemark.session import checkpoint, local_rows, side_by_side
-from tidemark.sinks.destination import Destination, KeySet
+from tidemark.sinks.destination import Destination
 from tidemark.sinks.warehouse import Target, open_destination
 from tidemark.tables import TEXT, Table, columns
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class ValidSet(KeySet):
     """The valid ids of one kind."""
 
@@ -63,10 +64,12 @@ def freeze_valid_sets(ids: DataFrame) -> dict[str, ValidSet]:
     nulls = [F.expr(f"count_if(set_name = '{name}' AND id IS NULL) AS null_{name}") for name in SET_NAMES]
     frozen = checkpoint(ids.observe(sizes, *counts, *nulls))
     seen = sizes.get
-    return {
-        name: ValidSet(frozen.where(f"set_name = '{name}'").drop("set_name"), seen[name], seen[f"null_{name}"] > 0)
-        for name in SET_NAMES
-    }
+
+    def valid_set(name: str) -> ValidSet:
+        members = frozen.where(f"set_name = '{name}'").drop("set_name")
+        return ValidSet(members, seen[name], holds_null=seen[f"null_{name}"] > 0)
+
+    return {name: valid_set(name) for name in SET_NAMES}
 
 
 def prune(destination: Destination, ids: DataFrame, tables: Sequence[Table] = MODEL_TABLES) -> dict[str, int]:

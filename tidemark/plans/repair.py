@@ -11,12 +11,15 @@ from tidemark.model.entities import ENTITIES, Entity
 from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.schema import SRC_LINK
 from tidemark.operators.joins import union_all
-from tidemark.operators.lookups import measured_lookup
+from tidemark.operators.lookups import KeySet, measured_lookup
 from tidemark.session import checkpoint, side_by_side
-from tidemark.sinks.destination import Destination, KeySet
+from tidemark.sinks.destination import Destination
 from tidemark.sinks.warehouse import Target, Warehouse, open_destination
 from tidemark.tables import Table
 
+# A table is clustered by its leading id. The next columns divide the rows of an id that fills several files.
+CLUSTERING_COLUMNS = 3
+
 
 def remove_extra_copies(destination: Destination, table: Table) -> DataFrame:
     """Leave one copy of every row of an appended table, whose first column is an id that is never null.
@@ -74,10 +77,12 @@ def compact(warehouse: Warehouse, table: Table) -> None:
 
     Ids rise with time and edits go mostly to recent records, so later upserts then touch few files.
     """
-    if warehouse.holds(table):
-        order = table.names[:3]
+    if not warehouse.holds(table):
+        return
+    order = table.names[:CLUSTERING_COLUMNS]
+    with warehouse.transaction() as change:
         clustered = warehouse.read(table, tracking=True).repartitionByRange(*order).sortWithinPartitions(*order)
-        warehouse.replace(table, clustered)
+        change.replace(warehouse.stage(table, clustered))
 
 
 def _withdrawn_records(entity: Entity, inputs: Inputs, destination: Destination) -> DataFrame:

@@ -13,25 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.files import Folder
-from tidemark.operators.joins import rows_missing_from
-from tidemark.operators.lookups import broadcast_if_few
+from tidemark.operators.joins import rows_missing_from, union_all
+from tidemark.operators.lookups import KeySet
 from tidemark.session import local_rows
 from tidemark.sources.store import Store
 from tidemark.tables import SchemaError, Table
 
 
-@dataclass(frozen=True)
-class KeySet:
-    """Distinct 64-bit keys in one column, and how many there are."""
-
-    keys: DataFrame
-    count: int
-
-    def named(self, column: str) -> DataFrame:
-        """The keys, ready to be joined on ``column``."""
-        return broadcast_if_few(self.keys.toDF(column), self.count)
-
-
 @dataclass(frozen=True)
 class Batch:
     """Rows for a table that were computed once and written aside, where no reader of the table looks.
@@ -138,12 +126,18 @@ class Destination(Store):
             folder.release(path)
         return batch
 
-    def stage_missing(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> Batch:
-        """Stage those of some distinct rows that the table lacks, judged by the ``identity`` columns."""
+    def stage_missing(
+        self, table: Table, rows: DataFrame, identity: Sequence[str], among: Sequence[Table] = ()
+    ) -> Batch:
+        """Stage those of some distinct rows that the table lacks, judged by the ``identity`` columns.
+
+        If ``among`` names tables, a row must be missing from all of those instead.
+        """
         offered = self.stage(table, rows)
-        if not offered.count or not self.holds(table):
+        stored = [self.read(each) for each in among or [table] if offered.count and self.holds(each)]
+        if not stored:
             return offered
-        missing = self.stage(table, rows_missing_from(offered.rows, offered.count, self.read(table), identity))
+        missing = self.stage(table, rows_missing_from(offered.rows, offered.count, union_all(stored), identity))
         offered.discard()
         return missing
 

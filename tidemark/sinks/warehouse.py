@@ -21,9 +21,10 @@ from pyspark.sql.types import StructType
 from tidemark.files import Folder
 from tidemark.limits import REWRITE_ROWS
 from tidemark.operators.joins import rows_not_outside, rows_outside
+from tidemark.operators.lookups import KeySet
 from tidemark.operators.merge import fill_from_target
 from tidemark.session import local_rows, scratch_path
-from tidemark.sinks.destination import Batch, Destination, KeySet, Transaction
+from tidemark.sinks.destination import Batch, Destination, Transaction
 from tidemark.tables import Table
 
 Selection = Callable[[DataFrame], DataFrame]

@@ -11,9 +11,11 @@ from tidemark.model.approval import reachable_source_ids
 from tidemark.model.entities import TREATMENTS
 from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.schema import SRC_TREATMENT, SRC_VERSION, TREATMENT
-from tidemark.operators.joins import flag_members, rows_missing_from, rows_not_outside, rows_outside, union_all
+from tidemark.model.treatments import deliveries
+from tidemark.operators.joins import flag_members, rows_not_outside, rows_outside, union_all
 from tidemark.plans.cleanse import freeze_valid_sets
 from tidemark.plans.load import check_inputs, write_and_log
+from tidemark.sinks.destination import Batch
 from tidemark.sinks.warehouse import Target, WarehouseTransaction, open_warehouse
 from tidemark.streaming.entities import loadable_stream
 from tidemark.streaming.feed import start_feed
@@ -38,25 +40,21 @@ def stream_cleanse_treatments(spark: SparkSession, source: Source, destination:
     check_inputs(TREATMENTS, inputs)
     valid = freeze_valid_sets(reachable_source_ids(inputs, set_names=["version"]))["version"]
 
-    def judged() -> DataFrame:
-        kept = warehouse.read(TREATMENT).selectExpr("*", "true AS kept")
-        return kept.unionByName(warehouse.read(REJECTED_TREATMENT).selectExpr("*", "false AS kept"))
+    def stage_unjudged(table: Table, rows: DataFrame) -> Batch:
+        return warehouse.stage_missing(table, rows.distinct(), ["id"], among=[TREATMENT, REJECTED_TREATMENT])
 
     def handle(rows: DataFrame, change: WarehouseTransaction) -> None:
         clock = RunClock()
-        offered = warehouse.stage(TREATMENT, TREATMENTS.shape(rows, inputs))
-        if not offered.count:
-            return
-        fresh = rows_missing_from(offered.rows, offered.count, judged(), TREATMENTS.identity)
         if valid.is_decisive:
             versions = valid.named("id_version")
-            change.append(warehouse.stage(REJECTED_TREATMENT, rows_outside(fresh, versions, "id_version")))
-            fresh = rows_not_outside(fresh, versions, "id_version")
-        write_and_log(change, TREATMENTS, warehouse.stage(TREATMENT, fresh), clock)
-        offered.discard()
+            change.append(stage_unjudged(REJECTED_TREATMENT, rows_outside(rows, versions, "id_version")))
+            rows = rows_not_outside(rows, versions, "id_version")
+        write_and_log(change, TREATMENTS, stage_unjudged(TREATMENT, rows), clock)
 
-    start_feed("cleansed_treatment", loadable_stream(inputs, SRC_TREATMENT), warehouse, handle).awaitTermination()
-    return judged()
+    arriving = deliveries(loadable_stream(inputs, SRC_TREATMENT))
+    start_feed("cleansed_treatment", arriving, warehouse, handle).awaitTermination()
+    kept, rejected = warehouse.read_together([TREATMENT, REJECTED_TREATMENT]).values()
+    return kept.selectExpr("*", "true AS kept").unionByName(rejected.selectExpr("*", "false AS kept"))
 
 
 def stream_treatment_volume(spark: SparkSession, source: Source, destination: Target = None) -> DataFrame:
