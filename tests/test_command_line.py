@@ -48,11 +48,37 @@ def test_commands_carry_on_from_each_other_through_the_destination(spark, tidema
     assert values_of(spark.read.parquet(str(tmp_path / "report")), "log_rows") == [1] * 6
 
 
-def test_publishing_again_replaces_the_table(tidemark, warehouse):
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [
+        ("backfill-links", "id_link"),
+        ("drift", "rows_expected"),
+        ("feed stream_treatment_volume", "n_delivered"),
+        ("rebuild-versions", "position_row"),
+        ("remove-copies link", "copies_removed"),
+        ("show update_log", "ingest_start_ts"),
+        ("withdraw --tables link", "reason"),
+    ],
+)
+def test_a_command_copes_with_empty_tables(spark, empty_tables, tmp_path, capsys, command, shown):
+    cli.run(spark, cli.parse_arguments([*command.split(), "--source", empty_tables, "--destination", str(tmp_path)]))
+    assert shown in capsys.readouterr().out
+
+
+def test_a_report_without_a_destination_reads_the_log_from_the_source(spark, landing, capsys):
+    landing.deliver(schema.UPDATE_LOG, {"table_name": "link", "ingest_start_ts": datetime(2024, 6, 2)})
+    cli.run(spark, cli.parse_arguments(["report", "log_watermarks", "--source", landing.root]))
+    assert "2024-06-02" in capsys.readouterr().out
+
+
+def test_publishing_again_replaces_the_table_and_leaves_its_old_file_unused(tidemark, warehouse, capsys):
     for _ in range(2):
         tidemark("publish", "offer_history")
     assert rows_of(warehouse.read(OFFER_HISTORY), "id_offer", "period_no") == [(51, 1), (52, 1)]
 
+    tidemark("unused-files")
+    assert capsys.readouterr().out.count("/offer_history/") == 1
+
 
 def test_a_step_that_writes_leaves_the_destination_alone(tidemark, warehouse, capsys):
     tidemark("step", "offer_load_entry")

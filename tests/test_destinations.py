@@ -54,6 +54,13 @@ def test_an_upsert_matches_columns_by_name_and_keeps_those_it_lacks(destination)
     assert_holds(destination, KEYED, [(1, "a", None), *ROWS[1:], (5, None, 50)])
 
 
+def test_rows_without_a_key_never_overwrite_each_other(destination):
+    by_parent = Table("by_parent", KEYED.schema, key="PARENT")
+    for rows in (ROWS[:3], [ROWS[3], (5, "e", None)]):
+        destination.upsert(by_parent, frame(destination, rows))
+    assert_holds(destination, by_parent, [*ROWS[1:], (5, "e", None)])
+
+
 def test_a_batch_with_an_unknown_column_or_without_the_key_is_rejected(destination):
     with pytest.raises(SchemaError, match="COLOUR"):
         destination.upsert(KEYED, frame(destination, [(1, "red")], columns(ID=LONG, COLOUR=TEXT)))

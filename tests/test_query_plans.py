@@ -6,11 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.landing import day
-from tests.support.results import values_of
+from tests.support.results import rows_of, values_of
+from tidemark import limits
 from tidemark.audit import logged_starts
 from tidemark.model import schema
 from tidemark.model.approval import model_versions
-from tidemark.model.entities import CAMPAIGNS, ENTITIES, ENTITY_NAMES, KEYED_LINKS, KEYED_TREATMENTS, OFFERS
+from tidemark.model.entities import (
+    CAMPAIGNS,
+    ENTITIES,
+    ENTITY_NAMES,
+    KEYED_LINKS,
+    KEYED_TREATMENTS,
+    LINKS,
+    OFFERS,
+    VERSIONS,
+)
 from tidemark.model.inputs import open_inputs
 from tidemark.model.versions import segment_positions
 from tidemark.operators.joins import join_summary
@@ -73,3 +83,30 @@ def test_the_versions_of_one_segment_are_numbered_by_many_tasks(unmerged_partiti
     rightly_numbered = values_of(tasks.agg(F.expr("count_if(position_row = id_version + 1) AS n")), "n")
     assert sum(rightly_numbered) == len(versions)
     assert max(rightly_numbered) < len(versions) / 3
+
+
+@pytest.fixture
+def large_lookups(spark):
+    """A session in which every lookup table counts as large, but the tests' batches as small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(limits.LOOKUP_BYTES.setting, "0")
+    return session
+
+
+@pytest.mark.parametrize("entity", [VERSIONS, LINKS, KEYED_LINKS], ids=["version", "link", "keyed link"])
+def test_large_lookups_are_cut_down_to_a_small_batch_without_changing_it(
+    entity, spark, large_lookups, sample_tables, odd_tables, plan_of
+):
+    for folder in (sample_tables, odd_tables):
+        plain, narrowed = (
+            entity.extract(open_inputs(session, folder), day(1), day(30)) for session in (spark, large_lookups)
+        )
+        assert "LeftSemi" not in plan_of(plain)
+        assert plan_of(narrowed).count("BroadcastHashJoin LeftSemi") >= len(entity.hops)
+        assert rows_of(narrowed) == rows_of(plain) != []
+
+
+def test_the_keys_of_a_large_batch_are_not_broadcast(large_lookups, sample_tables, plan_of):
+    large_lookups.conf.set(limits.BROADCAST_BYTES.setting, "1000")
+    assert "Broadcast" not in plan_of(LINKS.extract(open_inputs(large_lookups, sample_tables)))

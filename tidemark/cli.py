@@ -26,6 +26,8 @@ from tidemark.sinks.warehouse import open_warehouse
 from tidemark.steps import STEPS
 from tidemark.streaming.entities import start_entity
 from tidemark.streaming.feed import await_all
+from tidemark.streaming.links import stream_links_with_versions
+from tidemark.streaming.treatments import stream_cleanse_treatments, stream_treatment_volume
 from tidemark.tables import LONG, TEXT, columns
 
 # Jobs that keep their result as a table of the destination.
@@ -33,6 +35,7 @@ PUBLISHED = {
     job.__name__: job
     for job in (reports.log_id_lineage, reports.offer_history, reports.treatment_facts, quarantine.unloadable_rows)
 }
+FEEDS = {job.__name__: job for job in (stream_cleanse_treatments, stream_links_with_versions, stream_treatment_volume)}
 REPORTS = {name: getattr(reports, name) for name in reports.__all__ if name not in PUBLISHED}
 STORED_TABLES = {table.name: table for table in (*MODEL_TABLES, UPDATE_LOG, UPDATE_LOG_IDS)}
 
@@ -93,6 +96,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     add_for_tables("load", _load)
     add("cleanse", _cleanse)
     add_for_tables("stream", _stream).add_argument("--interval", help="keep polling, for example '1 minute'")
+    add("feed", _feed, FEEDS)
     restore = add("restore-approved", _restore_approved)
     restore.add_argument("--previous-list", metavar="PARQUET", help="follow only the campaigns added since this list")
     add("rebuild-versions", _rebuild_versions)
@@ -112,9 +116,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     add("step", _step, STEPS)
 
     args = parser.parse_args(argv)
-    folders = [args.source, args.destination]
-    if any(folders) if args.config else not all(folders):
-        parser.error("give either --config, or both --source and --destination")
+    if bool(args.config) == bool(args.source) or (args.config and args.destination):
+        parser.error("give either --config, or --source and --destination")
+    if args.source and not args.destination and args.command not in (_report, _step):
+        parser.error("this command needs a --destination")
     return args
 
 
@@ -141,6 +146,11 @@ def _stream(spark: SparkSession, deployment: Deployment, args: Namespace) -> Non
     await_all(spark, (start_entity(each, deployment.inputs, warehouse, args.interval) for each in _entities(args)))
 
 
+def _feed(spark: SparkSession, deployment: Deployment, args: Namespace) -> DataFrame:
+    """Let one of the special-purpose streams catch up with what has arrived since it last ran."""
+    return FEEDS[args.name](spark, deployment.inputs, deployment.destination)
+
+
 def _restore_approved(spark: SparkSession, deployment: Deployment, args: Namespace) -> DataFrame:
     """Bring back the cleansed rows of campaigns that have been approved since."""
     previous = ALLOWED_CAMPAIGNS.as_declared(spark.read.parquet(args.previous_list)) if args.previous_list else None

@@ -26,6 +26,10 @@ class Folder:
     def is_folder(self, name: str) -> bool:
         return self._fs.isDirectory(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in sorted order."""
         return [self._relative(status) for status in self._glob(pattern)]

@@ -25,6 +25,9 @@ class Limit:
 # Bytes of memory that a measured table may take up if it is to be broadcast instead of shuffled.
 BROADCAST_BYTES = Limit("spark.tidemark.maxBroadcastBytes", 128 * 1024 * 1024)
 
+# Stored bytes of a lookup table that is joined whole, instead of first being cut down to a batch's keys.
+LOOKUP_BYTES = Limit("spark.tidemark.maxLookupBytes", 32 * 1024 * 1024)
+
 # Rows of one group that a window may send to one task.
 WINDOW_ROWS = Limit("spark.tidemark.maxWindowRows", 100_000)
 

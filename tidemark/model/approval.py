@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.model import schema
 from tidemark.model.inputs import Inputs
-from tidemark.model.versions import loadable_versions, with_offer
+from tidemark.model.versions import loadable_versions, module_offers
 from tidemark.operators.joins import join_summary, union_all
 
 SET_NAMES = ("campaign", "tactic", "version", "offer")
@@ -56,12 +56,16 @@ def approved_versions(inputs: Inputs) -> DataFrame:
 
 
 def reachable_ids(
-    allowed: DataFrame, tactics: DataFrame, versions: DataFrame, set_names: Collection[str] = SET_NAMES
+    allowed: DataFrame,
+    tactics: DataFrame,
+    versions: DataFrame,
+    set_names: Collection[str] = SET_NAMES,
+    modules: DataFrame | None = None,
 ) -> DataFrame:
     """Every distinct ``set_name`` and ``id`` that can be reached from an approval list.
 
-    ``tactics`` and ``versions`` hold each id once. Further columns of ``allowed`` label separate lists,
-    which are then followed in the same pass.
+    ``tactics`` and ``versions`` hold each id once. Versions either carry ``id_offer`` or find it in ``modules``.
+    Further columns of ``allowed`` label separate lists, which are then followed in the same pass.
     """
     labels = [name for name in allowed.columns if name != "id_campaign"]
     reached = {"campaign": allowed.distinct()}
@@ -69,8 +73,8 @@ def reachable_ids(
     reached["tactic"] = join_summary(tactic_keys, reached["campaign"], "id_campaign", "inner")
     reached["version"] = versions.join(reached["tactic"], "id_tactic")
     if "offer" in set_names:
-        used = reached["version"].where("id_offer IS NOT NULL")
-        reached["offer"] = used.selectExpr(*labels, "id_offer").distinct()
+        shown = reached["version"] if modules is None else reached["version"].join(modules, "module_id")
+        reached["offer"] = shown.where("id_offer IS NOT NULL").selectExpr(*labels, "id_offer").distinct()
     return union_all(
         reached[name].selectExpr(*labels, f"'{name}' AS set_name", f"id_{name} AS id") for name in set_names
     )
@@ -80,10 +84,10 @@ def reachable_source_ids(
     inputs: Inputs, allowed: DataFrame | None = None, set_names: Collection[str] = SET_NAMES
 ) -> DataFrame:
     """:func:`reachable_ids` in the model that a full load of the sources would give."""
-    versions = model_versions(inputs)
     return reachable_ids(
         inputs.read(schema.ALLOWED_CAMPAIGNS) if allowed is None else allowed,
         model_tactics(inputs),
-        with_offer(versions, inputs) if "offer" in set_names else versions,
+        model_versions(inputs),
         set_names,
+        module_offers(inputs) if "offer" in set_names else None,
     )

@@ -12,9 +12,10 @@ from tidemark.model import schema
 from tidemark.model.campaigns import shape_campaigns, shape_tactics
 from tidemark.model.inputs import Inputs
 from tidemark.model.links import SLOT, current_links, shape_keyed_links, shape_links, slot_versions
+from tidemark.model.narrowing import Hop, narrow_lookups
 from tidemark.model.offers import shape_offers
 from tidemark.model.treatments import shape_keyed_treatments, shape_treatments
-from tidemark.model.versions import loadable_versions, shape_versions, version_segments
+from tidemark.model.versions import loadable_versions, shape_unnumbered_versions, shape_versions, version_segments
 from tidemark.operators.joins import join_summary
 from tidemark.tables import StampedTable, Table
 
@@ -40,22 +41,28 @@ def _once_per_version(rows: DataFrame, inputs: Inputs) -> DataFrame:
 class Entity:
     """How one model table is filled.
 
-    ``shape`` turns changed source rows into target rows, reading ``lookups`` as well. ``tally`` gives the
-    ``id`` and number of ``mentions`` that the audit log would record for them, without building the rows.
+    ``transform`` turns changed source rows into target rows, reading ``lookups`` as well.
     ``identity`` names the columns that tell one target row from another, the source id first.
+    ``hops`` lead to the lookups that can be large.
+    ``tally`` gives the ``id`` and number of ``mentions`` that the audit log would record, without building rows.
     """
 
     target: Table
     source: StampedTable
-    shape: Transform
+    transform: Transform
     identity: tuple[str, ...]
     lookups: tuple[Table, ...] = ()
+    hops: tuple[Hop, ...] = ()
     tally: Transform = _once_per_id
 
     @property
     def name(self) -> str:
         return self.target.name
 
+    def shape(self, rows: DataFrame, inputs: Inputs) -> DataFrame:
+        """The target rows for some source rows."""
+        return self.transform(rows, narrow_lookups(inputs, rows, self.hops))
+
     def extract(self, inputs: Inputs, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The target rows for the source rows stamped in a period, by default all since the floor."""
         return self.shape(inputs.changed(self.source, after, until), inputs)
@@ -74,6 +81,11 @@ VERSIONS = Entity(
     shape_versions,
     ("id_version",),
     lookups=(schema.SRC_MODULE, schema.SRC_CONTENT_GROUP, schema.SRC_SEGMENT_VERSION, schema.SRC_LOOKUP),
+    hops=(
+        Hop(schema.SRC_MODULE, {"id": "module_id"}),
+        Hop(schema.SRC_CONTENT_GROUP, {"id": "content_group_id"}, via=schema.SRC_MODULE),
+        Hop(schema.SRC_SEGMENT_VERSION, {"placementversion_id": "id"}),
+    ),
     tally=_once_per_segment,
 )
 OFFERS = Entity(schema.OFFER, schema.SRC_OFFER, shape_offers, ("id_offer",), lookups=(schema.SRC_LOOKUP,))
@@ -83,6 +95,7 @@ LINKS = Entity(
     shape_links,
     tuple(schema.LINK.names),
     lookups=(schema.SRC_VERSION,),
+    hops=(Hop(schema.SRC_VERSION, {name: name for name in SLOT}),),
     tally=_once_per_version,
 )
 TREATMENTS = Entity(schema.TREATMENT, schema.SRC_TREATMENT, shape_treatments, ("id",))
@@ -91,9 +104,14 @@ ENTITIES = (CAMPAIGNS, TACTICS, VERSIONS, OFFERS, LINKS, TREATMENTS)
 ENTITY_NAMES = tuple(entity.name for entity in ENTITIES)
 
 # Keyed alternatives to the two appended entities, for models that want one row per link or treatment.
-KEYED_LINKS = Entity(
-    replace(schema.LINK, key="id_link"), schema.SRC_LINK, shape_keyed_links, ("id_link",), LINKS.lookups
+KEYED_LINKS = replace(
+    LINKS, target=replace(schema.LINK, key="id_link"), transform=shape_keyed_links, identity=("id_link",)
+)
+KEYED_TREATMENTS = replace(
+    TREATMENTS, target=replace(schema.TREATMENT, key="id_treatment"), transform=shape_keyed_treatments
 )
-KEYED_TREATMENTS = Entity(
-    replace(schema.TREATMENT, key="id_treatment"), schema.SRC_TREATMENT, shape_keyed_treatments, ("id",)
+
+# The entities for jobs that store nothing and have no use for positions, the costliest part of a version.
+UNNUMBERED_ENTITIES = tuple(
+    replace(entity, transform=shape_unnumbered_versions) if entity is VERSIONS else entity for entity in ENTITIES
 )

@@ -40,11 +40,15 @@ class Rules:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Named stores, the route from each input table's name to one of them, and the rules."""
+    """Named stores, the route from each input table's name to one of them, and the rules.
+
+    ``narrowed`` holds, by name, the parts of tables that stand in for them while one batch is shaped.
+    """
 
     stores: Mapping[str, Store]
     routes: Mapping[str, str] = field(default_factory=DEFAULT_ROUTES.copy)
     rules: Rules = Rules()
+    narrowed: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -62,7 +66,7 @@ class Inputs:
         return self.stores[self.store_name(table)]
 
     def read(self, table: Table) -> DataFrame:
-        return self.store(table).read(table)
+        return self.narrowed[table.name] if table.name in self.narrowed else self.store(table).read(table)
 
     def changed(
         self, table: StampedTable, after: datetime | None = None, until: datetime | None = None

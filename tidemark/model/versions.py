@@ -117,3 +117,9 @@ def enrich_versions(versions: DataFrame, inputs: Inputs, within: Sequence[str] =
 def shape_versions(rows: DataFrame, inputs: Inputs) -> DataFrame:
     """One version row per loadable source row, with positions counted among ``rows``."""
     return enrich_versions(loadable_versions(rows, inputs.rules), inputs)
+
+
+def shape_unnumbered_versions(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """One version row per loadable source row, without the two positions."""
+    complete = with_placement(with_offer(loadable_versions(rows, inputs.rules), inputs), inputs)
+    return complete.selectExpr(*[name for name in VERSION.names if name not in POSITION_ORDERS])

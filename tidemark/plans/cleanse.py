@@ -21,7 +21,7 @@ from tidemark.model.approval import (
     reachable_ids,
     reachable_source_ids,
 )
-from tidemark.model.entities import CAMPAIGNS, ENTITIES, OFFERS, TACTICS, TREATMENTS, Entity
+from tidemark.model.entities import CAMPAIGNS, ENTITIES, OFFERS, TACTICS, TREATMENTS, UNNUMBERED_ENTITIES, Entity
 from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.links import SLOT, current_links
 from tidemark.model.schema import (
@@ -96,8 +96,8 @@ def cleanse(destination: Destination, allowed: DataFrame) -> dict[str, int]:
     return prune(destination, reachable_ids(allowed, destination.read(TACTIC), destination.read(VERSION)))
 
 
-def cleansed_full_load(inputs: Inputs, entities: Sequence[Entity] = ENTITIES) -> dict[str, DataFrame]:
-    """By table name, the rows that a first load and a cleanse would leave. Nothing is stored."""
+def cleansed_full_load(inputs: Inputs, entities: Sequence[Entity] = UNNUMBERED_ENTITIES) -> dict[str, DataFrame]:
+    """By table name, the rows that a first load and a cleanse would leave, less positions. Nothing is stored."""
     set_names = sorted({DECIDING_SET[entity.name] for entity in entities})
     valid_sets = freeze_valid_sets(reachable_source_ids(inputs, set_names=set_names))
 

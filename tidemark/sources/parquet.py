@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
 from tidemark.files import Folder
+from tidemark.limits import LOOKUP_BYTES
 from tidemark.sources.store import Store
 from tidemark.tables import LONG, SchemaError, Table
 
@@ -47,6 +48,9 @@ class ParquetFolder(Store):
                     f"{table.name}.{declared.name} is {stored.simpleString()}, not a 64-bit integer"
                 )
 
+    def is_small(self, table: Table) -> bool:
+        return self._folder.size(_entry(table)) <= LOOKUP_BYTES.value(self.spark)
+
     def stream(self, table: Table) -> DataFrame:
         reader = self.spark.readStream.schema(table.schema).option("maxFileAge", ANY_AGE)
         if self._files_per_batch:

@@ -28,6 +28,10 @@ class Store(ABC):
         if not self.holds(table):
             raise SchemaError(f"there is no table {table.name} in this {type(self).__name__}")
 
+    def is_small(self, table: Table) -> bool:
+        """Whether the table is known, without reading it, to be cheap to join in full."""
+        return False
+
     def snapshot(self, table: Table, condition: Column) -> DataFrame:
         """The rows that meet ``condition``, the same ones however often they are evaluated."""
         return self.read(table).where(condition)
