@@ -20,6 +20,7 @@ from tidemark.model.schema import (
 )
 from tidemark.operators.numbering import number_members, number_sliced_members
 from tidemark.operators.skew import crowded_keys, id_slicer
+from tidemark.session import at_once
 
 SEGMENT = "audiencesegment_id"
 
@@ -94,9 +95,13 @@ def segment_positions(versions: DataFrame, inputs: Inputs, within: Sequence[str]
     group = [*within, SEGMENT]
     if versions.count() <= WINDOW_ROWS.value(inputs.spark):
         return number_members(members, group, "id_version", POSITION_ORDERS)
-    is_cut = F.col(SEGMENT).isNull() | id_in(SEGMENT, crowded_keys(version_segments(inputs), SEGMENT))
-    ranged = id_slicer(versions, "id_version", "id_range").transform(members)
-    return number_sliced_members(ranged, group, "id_version", POSITION_ORDERS, F.when(is_cut, F.col("id_range")))
+    crowded, slicer = at_once(
+        inputs.spark,
+        lambda: crowded_keys(version_segments(inputs), SEGMENT),
+        lambda: id_slicer(versions, "id_version", "id_range"),
+    )
+    slice_no = F.when(F.col(SEGMENT).isNull() | id_in(SEGMENT, crowded), F.col("id_range").cast("int"))
+    return number_sliced_members(slicer.transform(members), group, "id_version", POSITION_ORDERS, slice_no)
 
 
 def version_positions(versions: DataFrame, inputs: Inputs, within: Sequence[str] = ()) -> DataFrame:

@@ -15,9 +15,9 @@ from tidemark.model.links import pair_links
 from tidemark.model.schema import ALLOWED_CAMPAIGNS, LINK, SRC_LINK, SRC_VERSION, VERSION
 from tidemark.model.versions import enrich_versions, loadable_versions
 from tidemark.operators.joins import join_null_safe
-from tidemark.plans.cleanse import freeze_valid_sets, rows_per_key
+from tidemark.plans.cleanse import freeze_valid_sets, rows_per_key, valid_in_sources
 from tidemark.plans.load import check_inputs
-from tidemark.session import side_by_side
+from tidemark.session import at_once, side_by_side
 from tidemark.sinks.destination import Batch, Destination
 from tidemark.sinks.warehouse import Target, open_destination
 
@@ -34,8 +34,11 @@ def rebuild_version_table(spark: SparkSession, source: Source, destination: Targ
     inputs, destination = open_inputs(spark, source), open_destination(spark, destination)
     clock = RunClock()
     check_inputs(VERSIONS, inputs)
-    batch = destination.stage(VERSION, VERSIONS.extract(inputs))
-    valid = freeze_valid_sets(reachable_source_ids(inputs, set_names=["version"]))["version"]
+    batch, valid = at_once(
+        spark,
+        lambda: destination.stage(VERSION, VERSIONS.extract(inputs)),
+        lambda: valid_in_sources(inputs, "version")["version"],
+    )
     with destination.transaction() as change:
         change.replace(batch)
         if valid.is_decisive:

@@ -7,7 +7,7 @@ its set of valid ids is empty, and also if that set holds a null, which could st
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,7 +37,7 @@ from tidemark.model.schema import (
 from tidemark.operators.joins import join_summary, rows_not_outside, union_all
 from tidemark.operators.lookups import KeySet
 from tidemark.plans.load import load
-from tidemark.session import checkpoint, local_rows, side_by_side
+from tidemark.session import at_once, checkpoint, local_rows, side_by_side
 from tidemark.sinks.destination import Destination
 from tidemark.sinks.warehouse import Target, open_destination
 from tidemark.tables import TEXT, Table, columns
@@ -72,12 +72,19 @@ def freeze_valid_sets(ids: DataFrame) -> dict[str, ValidSet]:
     return {name: valid_set(name) for name in SET_NAMES}
 
 
-def prune(destination: Destination, ids: DataFrame, tables: Sequence[Table] = MODEL_TABLES) -> dict[str, int]:
-    """Delete the rows outside the reachable ``ids`` from all ``tables`` in one transaction.
+def valid_in_sources(inputs: Inputs, *set_names: str) -> dict[str, ValidSet]:
+    """The named sets as a full load of the sources would give them, for jobs that have no stored model to ask."""
+    valid_sets = freeze_valid_sets(reachable_source_ids(inputs, set_names=set_names))
+    return {name: valid_sets[name] for name in set_names}
+
+
+def prune(
+    destination: Destination, valid_sets: Mapping[str, ValidSet], tables: Sequence[Table] = MODEL_TABLES
+) -> dict[str, int]:
+    """Delete the rows outside the valid sets from all ``tables`` in one transaction.
 
     Returns the number of rows that each table lost.
     """
-    valid_sets = freeze_valid_sets(ids)
     with destination.transaction() as change:
 
         def prune_table(table: Table) -> int:
@@ -93,13 +100,13 @@ def prune(destination: Destination, ids: DataFrame, tables: Sequence[Table] = MO
 
 def cleanse(destination: Destination, allowed: DataFrame) -> dict[str, int]:
     """Prune the stored model, following an approval list through the stored tactics and versions."""
-    return prune(destination, reachable_ids(allowed, destination.read(TACTIC), destination.read(VERSION)))
+    ids = reachable_ids(allowed, destination.read(TACTIC), destination.read(VERSION))
+    return prune(destination, freeze_valid_sets(ids))
 
 
 def cleansed_full_load(inputs: Inputs, entities: Sequence[Entity] = UNNUMBERED_ENTITIES) -> dict[str, DataFrame]:
     """By table name, the rows that a first load and a cleanse would leave, less positions. Nothing is stored."""
-    set_names = sorted({DECIDING_SET[entity.name] for entity in entities})
-    valid_sets = freeze_valid_sets(reachable_source_ids(inputs, set_names=set_names))
+    valid_sets = valid_in_sources(inputs, *sorted({DECIDING_SET[entity.name] for entity in entities}))
 
     def cleansed(entity: Entity) -> DataFrame:
         rows, column = entity.extract(inputs), deciding_column(entity.name)
@@ -126,8 +133,7 @@ def valid_id_sets(spark: SparkSession, source: Source) -> DataFrame:
 def cleanse_model(spark: SparkSession, source: Source, destination: Target = None) -> DataFrame:
     """Cleanse all six tables and return the rows left per key. Tables never loaded are loaded first."""
     inputs, destination = open_inputs(spark, source), open_destination(spark, destination)
-    unloaded = [entity for entity in ENTITIES if not destination.holds(entity.target)]
-    side_by_side(spark, lambda entity: load(entity, inputs, destination), unloaded)
+    _load_if_absent(ENTITIES, inputs, destination)
     cleanse(destination, inputs.read(ALLOWED_CAMPAIGNS))
     return rows_per_key(destination.read_together(MODEL_TABLES))
 
@@ -138,9 +144,10 @@ def cleanse_treatments(spark: SparkSession, source: Source, destination: Target
     Validity is judged from the sources, so the other five tables need not be stored.
     """
     inputs, destination = open_inputs(spark, source), open_destination(spark, destination)
-    if not destination.holds(TREATMENT):
-        load(TREATMENTS, inputs, destination)
-    prune(destination, reachable_source_ids(inputs, set_names=["version"]), [TREATMENT])
+    valid_sets, _ = at_once(
+        spark, lambda: valid_in_sources(inputs, "version"), lambda: _load_if_absent([TREATMENTS], inputs, destination)
+    )
+    prune(destination, valid_sets, [TREATMENT])
     return destination.read(TREATMENT)
 
 
@@ -170,6 +177,11 @@ def compare_approval_lists(inputs: Inputs, lists: dict[str, DataFrame]) -> DataF
     )
 
 
+def _load_if_absent(entities: Sequence[Entity], inputs: Inputs, destination: Destination) -> None:
+    absent = [entity for entity in entities if not destination.holds(entity.target)]
+    side_by_side(inputs.spark, lambda entity: load(entity, inputs, destination), absent)
+
+
 def _keyed_model_rows(inputs: Inputs) -> DataFrame:
     """``n_rows`` per ``table_name`` and non-null deciding ``id`` of a full load, counted without building it."""
     links_per_slot = current_links(inputs.changed(SRC_LINK)).distinct().groupBy(*SLOT).count()

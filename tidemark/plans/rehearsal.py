@@ -14,7 +14,7 @@ from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.schema import UPDATE_LOG
 from tidemark.operators.joins import union_all
 from tidemark.plans.replay import CATCH_UP_RUN
-from tidemark.session import checkpoint
+from tidemark.session import at_once, checkpoint
 from tidemark.sinks.warehouse import Target, open_destination
 
 
@@ -37,7 +37,11 @@ def audit_next_loads(
         )
         for entity in ENTITIES
     )
-    ids = checkpoint(batches).withColumn("ingest_start_ts", timestamp(clock.start))
+    ids, old_log = at_once(
+        spark,
+        lambda: checkpoint(batches).withColumn("ingest_start_ts", timestamp(clock.start)),
+        lambda: destination.stage(UPDATE_LOG, inputs.read(UPDATE_LOG)),
+    )
     with destination.transaction() as change:
-        change.append(destination.stage(UPDATE_LOG, inputs.read(UPDATE_LOG)))
+        change.append(old_log)
         return record_loads(change, ids, clock.elapsed(), count_loads(ids))

@@ -6,7 +6,7 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -88,3 +88,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def at_once(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """:func:`side_by_side` for jobs of different kinds that do not depend on each other."""
+    return side_by_side(spark, lambda job: job(), jobs)

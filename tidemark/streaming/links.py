@@ -12,6 +12,7 @@ from tidemark.model.schema import SRC_LINK, SRC_VERSION
 from tidemark.operators.joins import union_all
 from tidemark.operators.lookups import broadcast_if_few
 from tidemark.plans.load import check_inputs
+from tidemark.session import at_once
 from tidemark.sinks.destination import Batch
 from tidemark.sinks.warehouse import Target, Warehouse, WarehouseTransaction, open_warehouse
 from tidemark.streaming.entities import loadable_stream
@@ -52,8 +53,12 @@ def match_arrivals(arrivals: DataFrame, change: WarehouseTransaction) -> None:
     """
     warehouse = change.destination
     arrived_versions = arrivals.where("id_version IS NOT NULL").selectExpr(*SEEN_VERSIONS.names).distinct()
-    new_versions = warehouse.stage_missing(SEEN_VERSIONS, arrived_versions, ["id_version"])
-    links = _stage_touched_links(warehouse, arrivals.where("id_link IS NOT NULL").selectExpr(*SEEN_LINKS.names))
+    arrived_links = arrivals.where("id_link IS NOT NULL").selectExpr(*SEEN_LINKS.names)
+    new_versions, links = at_once(
+        warehouse.spark,
+        lambda: warehouse.stage_missing(SEEN_VERSIONS, arrived_versions, ["id_version"]),
+        lambda: _stage_touched_links(warehouse, arrived_links),
+    )
     touched = links.key_set("id_link")
 
     all_versions = warehouse.read(SEEN_VERSIONS).unionByName(new_versions.rows)

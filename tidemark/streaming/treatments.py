@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tidemark.audit import RunClock
 from tidemark.functions.time import hour_start
-from tidemark.model.approval import reachable_source_ids
 from tidemark.model.entities import TREATMENTS
 from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.schema import SRC_TREATMENT, SRC_VERSION, TREATMENT
 from tidemark.model.treatments import deliveries
 from tidemark.operators.joins import flag_members, rows_not_outside, rows_outside, union_all
-from tidemark.plans.cleanse import freeze_valid_sets
+from tidemark.plans.cleanse import valid_in_sources
 from tidemark.plans.load import check_inputs, write_and_log
 from tidemark.sinks.destination import Batch
 from tidemark.sinks.warehouse import Target, WarehouseTransaction, open_warehouse
@@ -38,7 +37,7 @@ def stream_cleanse_treatments(spark: SparkSession, source: Source, destination:
     """
     inputs, warehouse = open_inputs(spark, source), open_warehouse(spark, destination)
     check_inputs(TREATMENTS, inputs)
-    valid = freeze_valid_sets(reachable_source_ids(inputs, set_names=["version"]))["version"]
+    valid = valid_in_sources(inputs, "version")["version"]
 
     def stage_unjudged(table: Table, rows: DataFrame) -> Batch:
         return warehouse.stage_missing(table, rows.distinct(), ["id"], among=[TREATMENT, REJECTED_TREATMENT])
