@@ -154,6 +154,18 @@ def test_a_rehearsal_appends_the_next_audit_rows_to_a_copy_of_the_log(spark, war
     assert rows_of(warehouse.read(schema.UPDATE_LOG)) == rows_of(old_rows.union(new_rows))
 
 
+def test_of_several_loads_logged_together_only_the_large_ones_use_the_side_table(spark, landing, tmp_path):
+    session = spark.newSession()
+    session.conf.set(limits.INLINE_IDS.setting, "2")
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    landing.deliver(schema.SRC_TACTIC, *[{"id": n, "created_dt": day(1)} for n in (1, 2)])
+    landing.deliver(schema.SRC_TREATMENT, *[assignment(n, day(1)) for n in (3, 4, 5)])
+
+    new_rows = audit_next_loads(session, landing.root, warehouse)
+    assert rows_of(new_rows, "table_name", "row_count", "ids") == [("tactic", 2, "1, 2"), ("treatment", 3, None)]
+    assert values_of(warehouse.read(schema.UPDATE_LOG_IDS), "id") == [3, 4, 5]
+
+
 def test_a_rehearsal_refuses_to_move_live_watermarks(spark, landing, inputs, warehouse):
     landing.deliver(schema.SRC_TREATMENT, assignment(1, day(1)))
     load(TREATMENTS, inputs, warehouse)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.ids import id_list, list_chunks, list_pieces
@@ -16,7 +16,7 @@ from tidemark.functions.time import naive_utc, timestamp, utc_now
 from tidemark.limits import INLINE_IDS
 from tidemark.model.inputs import Inputs
 from tidemark.model.schema import UPDATE_LOG, UPDATE_LOG_IDS
-from tidemark.operators.joins import union_all
+from tidemark.operators.lookups import measured_lookup
 from tidemark.session import local_rows
 from tidemark.sinks.destination import Transaction
 from tidemark.sources.store import Store
@@ -84,23 +84,17 @@ def record_loads(
     ``ids`` has the columns of the side table. The counts decide, before any list is gathered, whether a
     load's ids fit into its log row; if not, ``ids`` is null there and all of them go to the side table.
     """
-    destination = change.destination
-    max_inline_ids = INLINE_IDS.value(destination.spark)
-    large = {load: count for load, count in row_counts.items() if count > max_inline_ids}
-    entries = []
+    destination, limit = change.destination, INLINE_IDS.value(change.destination.spark)
+    large = {load: count for load, count in row_counts.items() if count > limit}
     if large:
-        tests = [(F.col("table_name") == name) & (F.col("ingest_start_ts") == timestamp(at)) for name, at in large]
-        is_large = reduce(or_, tests)
-        change.append(destination.stage(UPDATE_LOG_IDS, ids.where(is_large)))
+        change.append(destination.stage(UPDATE_LOG_IDS, ids.where(_belongs_to(large))))
         unlisted = [(name, at, at + duration, LOAD_TYPE, count, None) for (name, at), count in large.items()]
-        entries.append(local_rows(destination.spark, unlisted, UPDATE_LOG.schema))
-        ids = ids.where(~is_large)
-    elif sum(row_counts.values()) <= max_inline_ids:
-        # So few ids fit one task, which spares the shuffle.
-        ids = ids.coalesce(1)
-    if not large or len(large) < len(row_counts):
-        entries.append(_entries_with_lists(ids, duration))
-    batch = destination.stage(UPDATE_LOG, union_all(entries))
+        listed = _entries_with_lists(ids.where(_belongs_to(row_counts.keys() - large.keys())), duration)
+        entries = listed.unionByName(local_rows(destination.spark, unlisted, UPDATE_LOG.schema))
+    else:
+        fit_one_task = sum(row_counts.values()) <= limit
+        entries = _entries_with_lists(ids.coalesce(1) if fit_one_task else ids, duration)
+    batch = destination.stage(UPDATE_LOG, entries)
     change.append(batch)
     return batch.rows
 
@@ -126,8 +120,8 @@ def entry_ids(inputs: Inputs, table_names: Sequence[str] | None = None) -> DataF
     inline = pieces.selectExpr(*ENTRY_KEY, "n_copies", "try_cast(piece AS BIGINT) AS id", "1L AS mentions")
     if not store.holds(UPDATE_LOG_IDS):
         return inline
-    unlisted = _count_copies(_with_digest(log.where("ids IS NULL")).selectExpr(*ENTRY_KEY))
-    return inline.unionByName(store.read(UPDATE_LOG_IDS).join(unlisted, LOAD_KEY))
+    unlisted = measured_lookup(_count_copies(_with_digest(log.where("ids IS NULL")).selectExpr(*ENTRY_KEY)))
+    return inline.unionByName(store.read(UPDATE_LOG_IDS).join(unlisted.for_join(), LOAD_KEY))
 
 
 def listed_ids(inputs: Inputs, table_names: Sequence[str] | None = None) -> DataFrame:
@@ -135,6 +129,11 @@ def listed_ids(inputs: Inputs, table_names: Sequence[str] | None = None) -> Data
     return entry_ids(inputs, table_names).where("id IS NOT NULL")
 
 
+def _belongs_to(loads: Iterable[LoadKey]) -> Column:
+    tests = [(F.col("table_name") == name) & (F.col("ingest_start_ts") == timestamp(at)) for name, at in loads]
+    return reduce(or_, tests, F.lit(False))
+
+
 def _entries_with_lists(ids: DataFrame, duration: timedelta) -> DataFrame:
     listed = ids.groupBy(*LOAD_KEY).agg(
         F.expr("sum(mentions) AS row_count"), id_list("id", "mentions").alias("ids")

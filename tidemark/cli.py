@@ -24,7 +24,7 @@ from tidemark.session import build_session, local_rows, side_by_side
 from tidemark.sinks.views import create_views
 from tidemark.sinks.warehouse import open_warehouse
 from tidemark.steps import STEPS
-from tidemark.streaming.entities import start_entity
+from tidemark.streaming.entities import start_entity, stream_refresh_all
 from tidemark.streaming.feed import await_all
 from tidemark.streaming.links import stream_links_with_versions
 from tidemark.streaming.treatments import stream_cleanse_treatments, stream_treatment_volume
@@ -35,7 +35,10 @@ PUBLISHED = {
     job.__name__: job
     for job in (reports.log_id_lineage, reports.offer_history, reports.treatment_facts, quarantine.unloadable_rows)
 }
-FEEDS = {job.__name__: job for job in (stream_cleanse_treatments, stream_links_with_versions, stream_treatment_volume)}
+FEEDS = {
+    job.__name__: job
+    for job in (stream_cleanse_treatments, stream_links_with_versions, stream_refresh_all, stream_treatment_volume)
+}
 REPORTS = {name: getattr(reports, name) for name in reports.__all__ if name not in PUBLISHED}
 STORED_TABLES = {table.name: table for table in (*MODEL_TABLES, UPDATE_LOG, UPDATE_LOG_IDS)}
 

@@ -16,7 +16,7 @@ from tidemark.operators.joins import union_all
 def next_batch(spark: SparkSession, entity: Entity, source: Source) -> DataFrame:
     """The target rows for what has changed since the entity's watermark."""
     inputs = open_inputs(spark, source)
-    return entity.extract(inputs, next_load_after(inputs, entity.name))
+    return entity.extract(inputs, next_load_after(inputs, entity.name)).selectExpr(*entity.target.names)
 
 
 def next_campaigns(spark: SparkSession, source: Source) -> DataFrame:

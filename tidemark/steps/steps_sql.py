@@ -71,14 +71,10 @@ def _waiting(table_name: str) -> str:
     return f"{table_name}_rows WHERE stamp > {watermark(table_name)}"
 
 
-def _with_revision(rows: str) -> str:
-    return over_model(f"SELECT * EXCLUDE (stamp, held_from) FROM ({rows})")
-
-
-NEXT_CAMPAIGNS = _with_revision(newest(_waiting("campaign"), "id_campaign"))
-NEXT_TACTICS = _with_revision(f"FROM {_waiting('tactic')}")
-NEXT_VERSIONS = _with_revision(positioned(_waiting("version")))
-NEXT_OFFERS = _with_revision(newest(_waiting("offer"), "id_offer"))
+NEXT_CAMPAIGNS = model_table(newest(_waiting("campaign"), "id_campaign"))
+NEXT_TACTICS = model_table(f"FROM {_waiting('tactic')}")
+NEXT_VERSIONS = model_table(f"SELECT * EXCLUDE (mentions) FROM ({positioned(_waiting('version'))})")
+NEXT_OFFERS = model_table(newest(_waiting("offer"), "id_offer"))
 NEXT_LINKS = model_table(f"FROM {_waiting('link')}")
 NEXT_TREATMENTS = model_table(f"FROM {_waiting('treatment')}")
 FULL_LOAD_SIZES = over_model("""
