@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -26,12 +27,10 @@ def in_order(rows) -> list[tuple]:
 
 def sql_rows(folder: str, sql: str) -> list[dict]:
     """The result of DuckDB SQL over the input tables in a folder."""
-    with duckdb.connect(config={"threads": 1}) as database:
-        for table in INPUT_TABLES:
-            path = Path(folder, f"{table.name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
-        result = database.sql(sql)
-        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+    with _database_over(folder).cursor() as cursor:
+        result = cursor.execute(sql)
+        names = [column[0] for column in result.description]
+        return [dict(zip(names, row, strict=True)) for row in result.fetchall()]
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
@@ -42,6 +41,16 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert _comparable(result.collect()) == _comparable(expected_rows), f"over {folder}"
 
 
+@cache
+def _database_over(folder: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect(config={"threads": 1})
+    for table in INPUT_TABLES:
+        path = Path(folder, f"{table.name}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+    return database
+
+
 def _comparable(rows) -> list[tuple]:
     def cell(value):
         return f"{round(value, 9) + 0.0:.9g}" if isinstance(value, float) else value

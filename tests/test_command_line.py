@@ -9,6 +9,7 @@ from tests.support.results import rows_of, values_of
 from tests.support.small_model import BOTH_CAMPAIGNS, FIRST_CAMPAIGN, deliver_two_campaigns, stored_ids
 from tidemark import Database, DatabaseDestination, Warehouse, cli
 from tidemark.config import ConfigError, configure, read_config
+from tidemark.functions.time import utc_now
 from tidemark.model import schema
 from tidemark.plans.load import LoadsFailed
 from tidemark.reports.timeline import OFFER_HISTORY
@@ -65,6 +66,13 @@ def test_a_command_copes_with_empty_tables(spark, empty_tables, tmp_path, capsys
     assert shown in capsys.readouterr().out
 
 
+def test_one_run_can_look_back_further_than_the_deployment_does(tidemark, landing, warehouse):
+    tidemark("load", "--tables", "treatment")
+    landing.deliver(schema.SRC_TREATMENT, {"id": 73, "created_at": utc_now() - timedelta(hours=1)})
+    tidemark("load", "--tables", "treatment", "--lookback-minutes", "90")
+    assert values_of(warehouse.read(schema.TREATMENT), "id") == [71, 72, 73]
+
+
 def test_a_report_without_a_destination_reads_the_log_from_the_source(spark, landing, capsys):
     landing.deliver(schema.UPDATE_LOG, {"table_name": "link", "ingest_start_ts": datetime(2024, 6, 2)})
     cli.run(spark, cli.parse_arguments(["report", "log_watermarks", "--source", landing.root]))

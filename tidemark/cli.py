@@ -7,7 +7,8 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from tidemark.model.entities import ENTITIES, ENTITY_NAMES, LINKS, TREATMENTS, E
 from tidemark.model.schema import ALLOWED_CAMPAIGNS, MODEL_TABLES, UPDATE_LOG, UPDATE_LOG_IDS
 from tidemark.plans import backfill, quarantine, repair
 from tidemark.plans.cleanse import cleanse
-from tidemark.plans.load import load_all, require_success
+from tidemark.plans.load import LoadOptions, load_all, require_success
 from tidemark.plans.refresh import TableOutcome, outcome_report, refresh, table_outcomes
 from tidemark.reports.drift import model_drift
 from tidemark.session import build_session, local_rows, side_by_side
@@ -95,8 +96,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
         options.add_argument("--tables", nargs="+", choices=names, default=names, help="all of them by default")
         return options
 
-    add("refresh", _refresh)
-    add_for_tables("load", _load)
+    for loading in (add("refresh", _refresh), add_for_tables("load", _load)):
+        loading.add_argument("--lookback-minutes", type=float, help="for this run, in place of the configured lookback")
     add("cleanse", _cleanse)
     add_for_tables("stream", _stream).add_argument("--interval", help="keep polling, for example '1 minute'")
     add("feed", _feed, FEEDS)
@@ -128,12 +129,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
 
 def _refresh(spark: SparkSession, deployment: Deployment, args: Namespace) -> None:
     """Load the six tables and cleanse them."""
-    _report_loads(spark, refresh(deployment.inputs, deployment.destination, deployment.load_options), args)
+    _report_loads(spark, refresh(deployment.inputs, deployment.destination, _load_options(deployment, args)), args)
 
 
 def _load(spark: SparkSession, deployment: Deployment, args: Namespace) -> None:
     """Load what has changed since each table's last load, without cleansing."""
-    loads = load_all(deployment.inputs, deployment.destination, deployment.load_options, _entities(args))
+    loads = load_all(deployment.inputs, deployment.destination, _load_options(deployment, args), _entities(args))
     _report_loads(spark, table_outcomes(deployment.destination, loads, {}), args)
 
 
@@ -232,6 +233,12 @@ def _entities(args: Namespace) -> list[Entity]:
     return [entity for entity in ENTITIES if entity.name in args.tables]
 
 
+def _load_options(deployment: Deployment, args: Namespace) -> LoadOptions:
+    if args.lookback_minutes is None:
+        return deployment.load_options
+    return replace(deployment.load_options, lookback=timedelta(minutes=args.lookback_minutes))
+
+
 def _report_loads(spark: SparkSession, outcomes: Sequence[TableOutcome], args: Namespace) -> None:
     _deliver(outcome_report(spark, outcomes), args)
     require_success([outcome.load for outcome in outcomes])
