@@ -79,6 +79,18 @@ def test_a_new_version_gets_the_older_links_of_its_slot_once(spark, landing, inp
     assert warehouse.row_count(schema.LINK) == 1
 
 
+@pytest.mark.parametrize(("backfill_links", "versions"), [(False, [1]), (True, [1, 2])])
+def test_a_link_load_can_do_that_backfill_itself(landing, inputs, warehouse, backfill_links, versions):
+    landing.deliver(schema.SRC_VERSION, version(1, day(1)))
+    landing.deliver(schema.SRC_LINK, link(61, day(1)))
+    load(LINKS, inputs, warehouse, LoadOptions(day(2), backfill_links=backfill_links))
+
+    landing.deliver(schema.SRC_VERSION, version(2, day(4)))
+    for start in (day(3), day(5)):
+        load(LINKS, inputs, warehouse, LoadOptions(start, backfill_links=backfill_links))
+    assert values_of(warehouse.read(schema.LINK), "id_version") == versions
+
+
 def test_deleted_and_outdated_records_are_withdrawn_but_an_empty_source_withdraws_nothing(landing, inputs, warehouse):
     landing.deliver(schema.SRC_VERSION, version(1, day(1)), version(2, day(1)))
     landing.deliver(schema.SRC_LINK, *[link(number, day(1)) for number in (61, 62, 63, 64)])

@@ -5,13 +5,16 @@ A link belongs to every version with the same tactic and module. That pair is ca
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.urls import url_domain
 from tidemark.model.inputs import Inputs
-from tidemark.model.schema import LINK, SRC_VERSION
+from tidemark.model.schema import LINK, SRC_LINK, SRC_VERSION
 from tidemark.operators.joins import join_summary
+from tidemark.operators.lookups import measured_lookup
 from tidemark.operators.merge import latest_per_key
 
 SLOT = ["tactic_id", "module_id"]
@@ -56,6 +59,15 @@ def shape_links(rows: DataFrame, inputs: Inputs) -> DataFrame:
     return pair_links(rows, inputs.read(SRC_VERSION))
 
 
+def old_links_of_new_versions(inputs: Inputs, moment: datetime) -> DataFrame:
+    """The pairs that a load of the links created after ``moment`` overlooks: earlier links, later versions."""
+    new_versions = measured_lookup(inputs.read(SRC_VERSION).where(~SRC_VERSION.existed_at(moment)).select("id", *SLOT))
+    old_links = inputs.changed(SRC_LINK, until=moment)
+    if new_versions.is_small:
+        old_links = old_links.join(new_versions.for_join(*SLOT), SLOT, "left_semi")
+    return pair_links(old_links, new_versions.for_join())
+
+
 def shape_keyed_links(rows: DataFrame, inputs: Inputs) -> DataFrame:
     """One row per link. Only a slot's greatest version can win, so the other pairs are never formed."""
     candidates = join_summary(current_links(rows), slot_versions(inputs), SLOT, "inner")

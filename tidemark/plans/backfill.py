@@ -11,8 +11,8 @@ from tidemark.audit import RunClock, count_loads, next_load_after, read_watermar
 from tidemark.model.approval import DECIDING_SET, deciding_column, reachable_source_ids
 from tidemark.model.entities import ENTITIES, ENTITY_NAMES, LINKS, VERSIONS, Entity
 from tidemark.model.inputs import Inputs, Source, open_inputs
-from tidemark.model.links import pair_links
-from tidemark.model.schema import ALLOWED_CAMPAIGNS, LINK, SRC_LINK, SRC_VERSION, VERSION
+from tidemark.model.links import old_links_of_new_versions
+from tidemark.model.schema import ALLOWED_CAMPAIGNS, LINK, SRC_VERSION, VERSION
 from tidemark.model.versions import enrich_versions, loadable_versions
 from tidemark.operators.joins import join_null_safe
 from tidemark.plans.cleanse import freeze_valid_sets, rows_per_key, valid_in_sources
@@ -37,7 +37,7 @@ def rebuild_version_table(spark: SparkSession, source: Source, destination: Targ
     batch, valid = at_once(
         spark,
         lambda: destination.stage(VERSION, VERSIONS.extract(inputs)),
-        lambda: valid_in_sources(inputs, "version")["version"],
+        lambda: valid_in_sources(inputs, ["version"])["version"],
     )
     with destination.transaction() as change:
         change.replace(batch)
@@ -122,9 +122,7 @@ def backfill_links_of_new_versions(spark: SparkSession, source: Source, destinat
     Run it before the next link load moves the watermark. Nothing is logged, and a repeat adds nothing.
     """
     inputs, destination = open_inputs(spark, source), open_destination(spark, destination)
-    watermark = next_load_after(inputs, LINK.name)
-    new_versions = inputs.read(SRC_VERSION).where(~SRC_VERSION.existed_at(watermark))
-    pairs = pair_links(inputs.changed(SRC_LINK, until=watermark), new_versions)
+    pairs = old_links_of_new_versions(inputs, next_load_after(inputs, LINK.name))
     batch = destination.stage_missing(LINK, pairs, LINKS.identity)
     with destination.transaction() as change:
         change.append(batch)

@@ -72,7 +72,7 @@ def freeze_valid_sets(ids: DataFrame) -> dict[str, ValidSet]:
     return {name: valid_set(name) for name in SET_NAMES}
 
 
-def valid_in_sources(inputs: Inputs, *set_names: str) -> dict[str, ValidSet]:
+def valid_in_sources(inputs: Inputs, set_names: Sequence[str] = SET_NAMES) -> dict[str, ValidSet]:
     """The named sets as a full load of the sources would give them, for jobs that have no stored model to ask."""
     valid_sets = freeze_valid_sets(reachable_source_ids(inputs, set_names=set_names))
     return {name: valid_sets[name] for name in set_names}
@@ -104,16 +104,16 @@ def cleanse(destination: Destination, allowed: DataFrame) -> dict[str, int]:
     return prune(destination, freeze_valid_sets(ids))
 
 
-def cleansed_full_load(inputs: Inputs, entities: Sequence[Entity] = UNNUMBERED_ENTITIES) -> dict[str, DataFrame]:
-    """By table name, the rows that a first load and a cleanse would leave, less positions. Nothing is stored."""
-    valid_sets = valid_in_sources(inputs, *sorted({DECIDING_SET[entity.name] for entity in entities}))
+def cleansed_rows(table_name: str, rows: DataFrame, valid_sets: Mapping[str, ValidSet]) -> DataFrame:
+    """Those of some rows for a model table that a cleanse would leave."""
+    column, valid = deciding_column(table_name), valid_sets[DECIDING_SET[table_name]]
+    return rows_not_outside(rows, valid.named(column), column) if valid.is_decisive else rows
 
-    def cleansed(entity: Entity) -> DataFrame:
-        rows, column = entity.extract(inputs), deciding_column(entity.name)
-        valid = valid_sets[DECIDING_SET[entity.name]]
-        return rows_not_outside(rows, valid.named(column), column) if valid.is_decisive else rows
 
-    return {entity.name: cleansed(entity) for entity in entities}
+def cleansed_full_load(inputs: Inputs, entities: Sequence[Entity] = UNNUMBERED_ENTITIES) -> dict[str, DataFrame]:
+    """By table name, the rows that a first load and a cleanse would leave, less positions. Nothing is stored."""
+    valid_sets = valid_in_sources(inputs, sorted({DECIDING_SET[entity.name] for entity in entities}))
+    return {entity.name: cleansed_rows(entity.name, entity.extract(inputs), valid_sets) for entity in entities}
 
 
 def rows_per_key(tables: dict[str, DataFrame]) -> DataFrame:
@@ -145,7 +145,9 @@ def cleanse_treatments(spark: SparkSession, source: Source, destination: Target
     """
     inputs, destination = open_inputs(spark, source), open_destination(spark, destination)
     valid_sets, _ = at_once(
-        spark, lambda: valid_in_sources(inputs, "version"), lambda: _load_if_absent([TREATMENTS], inputs, destination)
+        spark,
+        lambda: valid_in_sources(inputs, ["version"]),
+        lambda: _load_if_absent([TREATMENTS], inputs, destination),
     )
     prune(destination, valid_sets, [TREATMENT])
     return destination.read(TREATMENT)

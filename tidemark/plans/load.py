@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 
 from tidemark.audit import RunClock, read_watermarks, record_load
 from tidemark.functions.time import timestamp
-from tidemark.model.entities import ENTITIES, Entity
+from tidemark.model.entities import ENTITIES, LINKS, Entity
 from tidemark.model.inputs import Inputs
+from tidemark.model.links import old_links_of_new_versions
 from tidemark.session import side_by_side
 from tidemark.sinks.destination import Batch, Destination, Transaction
 from tidemark.tables import Table
@@ -34,12 +35,14 @@ class LoadOptions:
     ``stop_at_start`` leaves rows stamped after the start to a later run, which would otherwise append them
     a second time. Upserts ignore it: reading a row twice does them no harm, whereas holding back a tactic
     would let the cleanse delete its versions.
+    ``backfill_links`` makes the link load also give new versions the links of their slot that are not new.
     """
 
     started_at: datetime | None = None
     as_of_start: bool = False
     lookback: timedelta = timedelta(0)
     stop_at_start: bool = False
+    backfill_links: bool = False
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,10 @@ def load(
         watermark = read_watermarks(destination, [entity.name], inputs.rules.floor)[entity.name]
     wanted = _wanted_rows(entity, watermark, clock.start, options)
     rows = entity.shape(inputs.store(entity.source).snapshot(entity.source, wanted), inputs)
-    if options.lookback and not entity.target.key:
+    backfills = options.backfill_links and entity is LINKS
+    if backfills:
+        rows = rows.unionByName(old_links_of_new_versions(inputs, watermark - options.lookback))
+    if (options.lookback or backfills) and not entity.target.key:
         batch = destination.stage_missing(entity.target, rows, entity.identity)
     else:
         batch = destination.stage(entity.target, rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,8 +13,8 @@ from tidemark.model import schema
 from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.links import current_links
 from tidemark.operators.joins import union_all
-from tidemark.session import local_rows, side_by_side
-from tidemark.tables import TEXT, Table, columns
+from tidemark.session import side_by_side
+from tidemark.tables import Table
 
 
 @dataclass(frozen=True)
@@ -61,22 +62,11 @@ SHUFFLE_KEYS = (
 def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     """Per foreign key, how many rows have no value and how many point at an id that does not exist."""
     inputs = open_inputs(spark, source)
-    values = union_all(key.values(inputs).withColumn("parent", F.lit(key.parent.name)) for key in FOREIGN_KEYS)
     parents = {key.parent.name: key.parent for key in FOREIGN_KEYS}
-    existing = union_all(
-        inputs.read(table).selectExpr(f"'{name}' AS parent", "id AS key_id", "true AS found")
-        for name, table in parents.items()
+    return union_all(
+        _check_keys(inputs, parent, [key for key in FOREIGN_KEYS if key.parent is parent])
+        for parent in parents.values()
     )
-    used = values.groupBy("ref_name", "parent", "key_id").count()
-    dangling = "key_id IS NOT NULL AND found IS NULL"
-    counts = used.join(existing.distinct(), ["parent", "key_id"], "left").groupBy("ref_name").agg(
-        F.expr("sum(count) AS n_rows"),
-        F.expr("sum(count) FILTER (WHERE key_id IS NULL) AS null_rows"),
-        F.expr(f"sum(count) FILTER (WHERE {dangling}) AS dangling_rows"),
-        F.expr(f"count_if({dangling}) AS dangling_ids"),
-    )
-    every_key = local_rows(spark, [(key.name,) for key in FOREIGN_KEYS], columns(ref_name=TEXT))
-    return every_key.join(counts, "ref_name", "left").fillna(0)
 
 
 def approx_dominant_keys(spark: SparkSession, source: Source, percent: float = 1) -> DataFrame:
@@ -104,3 +94,20 @@ def link_hosts(spark: SparkSession, source: Source) -> DataFrame:
     links = current_links(open_inputs(spark, source).changed(schema.SRC_LINK))
     addresses = links.selectExpr("id AS id_link", "original_url AS base_url").distinct()
     return addresses.withColumns({"domain": url_domain("base_url"), "host": url_host("base_url")})
+
+
+def _check_keys(inputs: Inputs, parent: Table, keys: Sequence[ForeignKey]) -> DataFrame:
+    """Check all foreign keys to one table in a single shuffle, of one narrow row per id and input partition."""
+    uses = [inputs.read(key.table).selectExpr(f"{key.column} AS id", f"{n} AS key_no") for n, key in enumerate(keys)]
+    ids = union_all([*uses, inputs.read(parent).selectExpr("id")]).groupBy("id").agg(
+        F.expr("id IS NOT NULL AND bool_and(key_no IS NOT NULL) AS dangling"),
+        *[F.expr(f"count_if(key_no = {n}) AS uses_{n}") for n in range(len(keys))],
+    )
+    totals = [
+        f"""struct('{key.name}' AS ref_name, zeroifnull(sum(uses_{n})) AS n_rows,
+                   zeroifnull(sum(uses_{n}) FILTER (WHERE id IS NULL)) AS null_rows,
+                   zeroifnull(sum(uses_{n}) FILTER (WHERE dangling)) AS dangling_rows,
+                   count_if(dangling AND uses_{n} > 0) AS dangling_ids)"""
+        for n, key in enumerate(keys)
+    ]
+    return ids.selectExpr(f"array({', '.join(totals)}) AS totals").selectExpr("inline(totals)")

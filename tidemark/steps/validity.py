@@ -62,7 +62,7 @@ def deliveries_of_valid_versions(spark: SparkSession, source: Source) -> DataFra
 def campaigns_not_on_the_list(spark: SparkSession, source: Source) -> DataFrame:
     """The campaigns known not to be approved. A null on the list could be any of them, so then there are none."""
     inputs = open_inputs(spark, source)
-    listed = valid_in_sources(inputs, "campaign")["campaign"]
+    listed = valid_in_sources(inputs, ["campaign"])["campaign"]
     campaigns = CAMPAIGNS.extract(inputs).selectExpr("id_campaign", "campaign_name", "status")
     return rows_outside(campaigns, listed.named("id_campaign"), "id_campaign").where(F.lit(not listed.holds_null))
 

@@ -37,7 +37,7 @@ def stream_cleanse_treatments(spark: SparkSession, source: Source, destination:
     """
     inputs, warehouse = open_inputs(spark, source), open_warehouse(spark, destination)
     check_inputs(TREATMENTS, inputs)
-    valid = valid_in_sources(inputs, "version")["version"]
+    valid = valid_in_sources(inputs, ["version"])["version"]
 
     def stage_unjudged(table: Table, rows: DataFrame) -> Batch:
         return warehouse.stage_missing(table, rows.distinct(), ["id"], among=[TREATMENT, REJECTED_TREATMENT])
