@@ -130,6 +130,9 @@ def test_a_source_that_does_not_fit_its_declaration_is_rejected(spark, landing,
         unloadable_rows(spark, inputs, warehouse)
     assert warehouse.latest_commit().number == 0
 
+    landing.replace(schema.SRC_TREATMENT, *good.to_pylist())
+    assert load(TREATMENTS, inputs, warehouse).status == "loaded"
+
 
 def test_unloadable_rows_are_quarantined_whole(spark, landing, inputs, warehouse):
     landing.deliver(schema.SRC_TREATMENT, assignment(1, day(1)), assignment(2, None), assignment(2, None))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType
 
 from tidemark.files import Folder
 from tidemark.limits import LOOKUP_BYTES
@@ -24,7 +24,7 @@ class ParquetFolder(Store):
         super().__init__(spark)
         self._folder = Folder(spark, root)
         self._files_per_batch = files_per_batch
-        self._stored_schemas: dict[str, StructType] = {}
+        self._passed: set[str] = set()
 
     def holds(self, table: Table) -> bool:
         return self._folder.exists(_entry(table))
@@ -35,18 +35,17 @@ class ParquetFolder(Store):
     def check(self, table: Table) -> None:
         """Compare the stored schema with the declared one, under which a missing column reads as nulls.
 
-        Finding the stored schema takes a Spark job, so this object does it once per table.
+        Finding the stored schema takes a Spark job, so a table that has passed is not checked again.
         """
-        if table.name not in self._stored_schemas:
-            self._stored_schemas[table.name] = self.spark.read.parquet(self._folder.url(_entry(table))).schema
-        found = self._stored_schemas[table.name]
+        if table.name in self._passed:
+            return
+        found = self.spark.read.parquet(self._folder.url(_entry(table))).schema
         table.require_columns(found.names)
         for declared in table.schema:
             stored = found[declared.name].dataType
             if declared.dataType == LONG and not isinstance(stored, IntegralType):
-                raise SchemaError(
-                    f"{table.name}.{declared.name} is {stored.simpleString()}, not a 64-bit integer"
-                )
+                raise SchemaError(f"{table.name}.{declared.name} is {stored.simpleString()}, not a 64-bit integer")
+        self._passed.add(table.name)
 
     def is_small(self, table: Table) -> bool:
         return self._folder.size(_entry(table)) <= LOOKUP_BYTES.value(self.spark)
