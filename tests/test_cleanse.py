@@ -6,12 +6,13 @@ import pytest
 
 from tests.support.faults import Stopped, StopsBeforeWriting
 from tests.support.landing import Landing, day
+from tests.support.metrics import measuring
 from tests.support.results import rows_of
 from tests.support.small_model import BOTH_CAMPAIGNS, FIRST_CAMPAIGN, deliver_two_campaigns, stored_ids
 from tidemark import LoadOptions, Warehouse, cleanse, load_all, refresh
 from tidemark.model import schema
 from tidemark.model.inputs import open_inputs
-from tidemark.plans.cleanse import compare_approval_lists
+from tidemark.plans.cleanse import CleanseResult, compare_approval_lists
 from tidemark.session import local_rows
 
 
@@ -34,11 +35,11 @@ def approving(spark, *campaigns):
 
 
 def test_all_that_hangs_on_an_unapproved_campaign_goes_and_a_second_cleanse_finds_nothing(spark, model):
-    assert cleanse(model, approving(spark, 1, 1, 3)) == dict.fromkeys(FIRST_CAMPAIGN, 1)
+    assert cleanse(model, approving(spark, 1, 1, 3)) == dict.fromkeys(FIRST_CAMPAIGN, CleanseResult("cleansed", 1))
     assert stored_ids(model) == FIRST_CAMPAIGN
 
     published = model.latest_commit()
-    assert cleanse(model, approving(spark, 1)) == dict.fromkeys(FIRST_CAMPAIGN, 0)
+    assert cleanse(model, approving(spark, 1)) == dict.fromkeys(FIRST_CAMPAIGN, CleanseResult("cleansed", 0))
     assert model.latest_commit() == published
 
 
@@ -52,8 +53,11 @@ def test_all_that_hangs_on_an_unapproved_campaign_goes_and_a_second_cleanse_find
     ids=["empty list", "null on the list", "no approved tactics"],
 )
 def test_a_table_is_skipped_if_its_valid_set_is_empty_or_holds_a_null(spark, model, approved, expected):
-    cleanse(model, approving(spark, *approved))
+    results = cleanse(model, approving(spark, *approved))
     assert stored_ids(model) == expected
+    assert {name: result.status for name, result in results.items()} == {
+        name: "skipped" if len(ids) == 2 else "cleansed" for name, ids in expected.items()
+    }
 
 
 def test_a_row_without_a_key_stays_and_one_with_an_unknown_key_goes(spark, model):
@@ -75,7 +79,7 @@ def test_a_refresh_puts_the_cleanse_off_while_the_tactics_cannot_be_loaded(landi
     deliver_two_campaigns(landing)
     landing.deliver(schema.SRC_VERSION, {"id": 101, "tactic_id": 11, "created_dt": day(3)})
     landing.clear(schema.SRC_TACTIC)
-    refresh(inputs, model, LoadOptions(day(4)))
+    assert {outcome.cleanse_status for outcome in refresh(inputs, model, LoadOptions(day(4)))} == {"postponed"}
     assert stored_ids(model) == {**BOTH_CAMPAIGNS, "version": [100, 101, 200]}
 
     landing.deliver(schema.SRC_TACTIC, {"id": 11, "campaign_id": 1, "created_dt": day(3)})
@@ -91,3 +95,15 @@ def test_a_dry_run_judges_several_lists_at_once(spark, landing, inputs):
         *[("doubtful", name, 1, False) for name in sorted(FIRST_CAMPAIGN) if name != "campaign"],
         *[("none", name, 0, True) for name in sorted(FIRST_CAMPAIGN)],
     ]
+
+
+def test_without_broadcasts_a_cleanse_shuffles_counts_per_key_and_not_the_assignments(spark_at_scale, model):
+    model, both = Warehouse(spark_at_scale, model.folder.root), approving(spark_at_scale, 1, 2)
+    version = "element_at(array(100L, 200L, NULL), int(id % 3) + 1) AS id_version"
+    model.append(schema.TREATMENT, spark_at_scale.range(30_000).selectExpr("id", version))
+    with measuring(spark_at_scale) as work:
+        assert cleanse(model, both)["treatment"] == CleanseResult("cleansed", 0)
+    assert 0 < work.rows_shuffled < 300
+
+    assert cleanse(model, approving(spark_at_scale, 1))["treatment"].rows_deleted == 10_001
+    assert rows_of(model.read(schema.TREATMENT).groupBy("id_version").count()) == [(None, 10_000), (100, 10_001)]

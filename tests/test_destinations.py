@@ -19,7 +19,7 @@ ROWS = [(1, "a", 10), (2, "b", 20), (3, "c", None), (4, "d", 10)]
 
 @pytest.fixture
 def large_warehouse(spark_at_scale, tmp_path):
-    """A warehouse whose tables count as too large to be rewritten whole."""
+    """A warehouse in which no set of keys is small enough to be broadcast."""
     return Warehouse(spark_at_scale, str(tmp_path / "large warehouse"))
 
 

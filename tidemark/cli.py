@@ -140,8 +140,9 @@ def _load(spark: SparkSession, deployment: Deployment, args: Namespace) -> None:
 
 def _cleanse(spark: SparkSession, deployment: Deployment, args: Namespace) -> DataFrame:
     """Delete whatever cannot be reached from the approved campaigns."""
-    deleted = cleanse(deployment.destination, deployment.inputs.read(ALLOWED_CAMPAIGNS))
-    return local_rows(spark, deleted.items(), columns(table_name=TEXT, rows_deleted=LONG))
+    cleansed = cleanse(deployment.destination, deployment.inputs.read(ALLOWED_CAMPAIGNS))
+    rows = [(name, result.status, result.rows_deleted) for name, result in cleansed.items()]
+    return local_rows(spark, rows, columns(table_name=TEXT, cleanse_status=TEXT, rows_deleted=LONG))
 
 
 def _stream(spark: SparkSession, deployment: Deployment, args: Namespace) -> None:

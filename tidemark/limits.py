@@ -31,8 +31,5 @@ LOOKUP_BYTES = Limit("spark.tidemark.maxLookupBytes", 32 * 1024 * 1024)
 # Rows of one group that a window may send to one task.
 WINDOW_ROWS = Limit("spark.tidemark.maxWindowRows", 100_000)
 
-# Rows of a table that a deletion rewrites whole, instead of first searching for the affected files.
-REWRITE_ROWS = Limit("spark.tidemark.maxRewriteRows", 1_000_000)
-
 # Ids that one audit row lists. Those of a larger load go to a side table, one row each.
 INLINE_IDS = Limit("spark.tidemark.maxInlineIds", 100_000)

@@ -42,12 +42,26 @@ class Lookup:
 
 @dataclass(frozen=True)
 class KeySet(Lookup):
-    """Distinct 64-bit keys in one column, and how many there are."""
+    """Distinct 64-bit keys in one column, how many there are and, if known, the least and the greatest."""
+
+    bounds: tuple[int, int] | None = None
 
     def named(self, column: str) -> DataFrame:
         """The keys, ready to be joined on ``column``."""
         return self.for_join().toDF(column)
 
+    def among(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows that hold one of the keys. Known bounds reach the scan, which skips what lies outside them."""
+        nearby = rows.where(F.col(column).between(*self.bounds)) if self.bounds else rows
+        return nearby.join(self.named(column), column, "left_semi")
+
+    def without(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows that hold none of the keys. Null keys go around a shuffled join, where they would meet in one task."""
+        if self.is_small:
+            return rows.join(self.named(column), column, "left_anti")
+        others = rows.where(F.col(column).isNotNull()).join(self.named(column), column, "left_anti")
+        return others.unionByName(rows.where(F.col(column).isNull()))
+
 
 def measured_lookup(rows: DataFrame) -> Lookup:
     """Checkpoint flat rows and measure them in the same pass."""
@@ -57,6 +71,14 @@ def measured_lookup(rows: DataFrame) -> Lookup:
     return Lookup(stored, **size.get)
 
 
+def measured_keys(ids: DataFrame) -> KeySet:
+    """Checkpoint the distinct values of a table's only column, and find their number and bounds in the same pass."""
+    (column,), size = ids.columns, Observation()
+    measures = [F.count("*").alias("count"), F.min(column).alias("lowest"), F.max(column).alias("highest")]
+    stored, seen = checkpoint(ids.distinct().observe(size, *measures)), size.get
+    return KeySet(stored, seen["count"], bounds=None if seen["lowest"] is None else (seen["lowest"], seen["highest"]))
+
+
 def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     """``count`` rows of ids, marked for broadcast if that is few enough."""
     return Lookup(ids, count).for_join()

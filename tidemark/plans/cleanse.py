@@ -7,7 +7,7 @@ its set of valid ids is empty, and also if that set holds a null, which could st
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,6 +57,25 @@ class ValidSet(KeySet):
         return self.count > 0 and not self.holds_null
 
 
+@dataclass(frozen=True)
+class CleanseResult:
+    """What became of one table: it was ``cleansed``, a guard ``skipped`` it, or the whole cleanse was ``postponed``."""
+
+    status: str
+    rows_deleted: int = 0
+
+
+# Is told of each table as soon as it has been handled. Nothing is published yet, and an error stops the cleanse.
+Progress = Callable[[str, CleanseResult], None]
+
+
+def log_progress(table_name: str, result: CleanseResult) -> None:
+    if result.status == "skipped":
+        logger.warning("%s: not cleansed, as its set of valid ids is empty or holds a null", table_name)
+    else:
+        logger.info("%s: %d rows are to be deleted", table_name, result.rows_deleted)
+
+
 def freeze_valid_sets(ids: DataFrame) -> dict[str, ValidSet]:
     """Compute reachable ids once and split them into sets, which later deletions can no longer affect."""
     sizes = Observation()
@@ -79,29 +98,28 @@ def valid_in_sources(inputs: Inputs, set_names: Sequence[str] = SET_NAMES) -> di
 
 
 def prune(
-    destination: Destination, valid_sets: Mapping[str, ValidSet], tables: Sequence[Table] = MODEL_TABLES
-) -> dict[str, int]:
-    """Delete the rows outside the valid sets from all ``tables`` in one transaction.
-
-    Returns the number of rows that each table lost.
-    """
+    destination: Destination,
+    valid_sets: Mapping[str, ValidSet],
+    tables: Sequence[Table] = MODEL_TABLES,
+    progress: Progress = log_progress,
+) -> dict[str, CleanseResult]:
+    """Delete the rows outside the valid sets from all ``tables`` in one transaction, and say what became of each."""
     with destination.transaction() as change:
 
-        def prune_table(table: Table) -> int:
-            valid = valid_sets[DECIDING_SET[table.name]]
-            if not valid.is_decisive:
-                logger.warning("%s: not cleansed, as its set of valid ids is empty or holds a null", table.name)
-                return 0
-            return change.retain_keys(table, deciding_column(table.name), valid)
+        def prune_table(table: Table) -> tuple[str, CleanseResult]:
+            valid, result = valid_sets[DECIDING_SET[table.name]], CleanseResult("skipped")
+            if valid.is_decisive:
+                result = CleanseResult("cleansed", change.retain_keys(table, deciding_column(table.name), valid))
+            progress(table.name, result)
+            return table.name, result
 
-        deleted = side_by_side(destination.spark, prune_table, tables)
-    return {table.name: count for table, count in zip(tables, deleted, strict=True)}
+        return dict(side_by_side(destination.spark, prune_table, tables))
 
 
-def cleanse(destination: Destination, allowed: DataFrame) -> dict[str, int]:
+def cleanse(destination: Destination, allowed: DataFrame, progress: Progress = log_progress) -> dict[str, CleanseResult]:
     """Prune the stored model, following an approval list through the stored tactics and versions."""
     ids = reachable_ids(allowed, destination.read(TACTIC), destination.read(VERSION))
-    return prune(destination, freeze_valid_sets(ids))
+    return prune(destination, freeze_valid_sets(ids), progress=progress)
 
 
 def cleansed_rows(table_name: str, rows: DataFrame, valid_sets: Mapping[str, ValidSet]) -> DataFrame:

@@ -116,7 +116,7 @@ def replay_refreshes(
         outcomes = refresh(inputs, destination, options)
         require_success([outcome.load for outcome in outcomes])
         reports.append(outcome_report(spark, outcomes).selectExpr(f"{number} AS run_no", "*"))
-    return union_all(reports).drop("status", "error")
+    return union_all(reports).drop("status", "cleanse_status", "error")
 
 
 def refresh_unchanged_sources(

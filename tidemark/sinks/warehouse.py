@@ -16,14 +16,14 @@ from posixpath import basename, dirname
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.files import Folder
-from tidemark.limits import REWRITE_ROWS
 from tidemark.operators.joins import rows_not_outside, rows_outside
-from tidemark.operators.lookups import KeySet
+from tidemark.operators.lookups import KeySet, measured_keys
 from tidemark.operators.merge import fill_from_target
-from tidemark.session import local_rows, scratch_path
+from tidemark.session import checkpoint, local_rows, scratch_path
 from tidemark.sinks.destination import Batch, Destination, Transaction
 from tidemark.tables import Table
 
@@ -50,8 +50,7 @@ class Commit:
 class Warehouse(Destination):
     """A folder of tables. It expects one writing application at a time and any number of readers.
 
-    Deleting from a small table rewrites it, which is cheaper than searching it. In a larger table only the
-    files that hold an affected row are rewritten.
+    A deletion or an upsert rewrites only the files that hold an affected row.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -165,25 +164,23 @@ class WarehouseTransaction(Transaction):
         return overwritten
 
     def delete_where(self, table: Table, condition: str) -> int:
-        return self._delete(
-            table,
-            doomed=lambda rows: rows.where(condition),
-            spared=lambda rows: rows.where(f"({condition}) IS NOT TRUE"),
-        )
+        doomed = self._tagged(table).where(condition)
+        return self._delete(table, doomed, lambda rows: rows.where(f"({condition}) IS NOT TRUE"))
 
     def delete_keys(self, table: Table, column: str, keys: KeySet) -> int:
-        return self._delete(
-            table,
-            doomed=lambda rows: rows.join(keys.named(column), column, "left_semi"),
-            spared=lambda rows: rows.join(keys.named(column), column, "left_anti"),
-        )
+        return self._delete(table, keys.among(self._tagged(table), column), lambda rows: keys.without(rows, column))
 
     def retain_keys(self, table: Table, column: str, keys: KeySet) -> int:
-        return self._delete(
-            table,
-            doomed=lambda rows: rows_outside(rows, keys.named(column), column),
-            spared=lambda rows: rows_not_outside(rows, keys.named(column), column),
-        )
+        """Keys that cannot be broadcast meet one count per file and key, and never the table's rows.
+
+        The affected files are then rewritten against the keys that go, which are few on a normal day.
+        """
+        if keys.is_small:
+            doomed = rows_outside(self._tagged(table), keys.named(column), column)
+            return self._delete(table, doomed, lambda rows: rows_not_outside(rows, keys.named(column), column))
+        counts = self._tagged(table).groupBy("_file", column).agg(F.count("*").alias("_rows"))
+        doomed = checkpoint(rows_outside(counts, keys.named(column), column))
+        return self._delete(table, doomed, lambda rows: measured_keys(doomed.select(column)).without(rows, column))
 
     def applied_to(self, latest: Commit) -> Commit:
         """The commit after ``latest``. Appends to one table combine; any other overlap is a conflict."""
@@ -199,33 +196,17 @@ class WarehouseTransaction(Transaction):
             rows[name] = rows.get(name, 0) + self._draft.rows[name] - self._base.rows.get(name, 0)
         return Commit(latest.number + 1, paths, rows, {**latest.streams, **self._draft.streams})
 
-    def _delete(self, table: Table, doomed: Selection, spared: Selection) -> int:
-        if not self._rows(table):
-            return 0
-        if self._rows(table) <= REWRITE_ROWS.value(self.destination.spark):
-            return self._rewrite_table(table, spared)
-        return self._rewrite_affected_files(table, doomed, spared)
-
-    def _rewrite_table(self, table: Table, spared: Selection) -> int:
-        survivors = self.destination.stage(table, spared(self._read(table, self._paths(table))))
-        deleted = self._rows(table) - survivors.count
-        if deleted:
-            self.replace(survivors)
-        else:
-            survivors.discard()
-        return deleted
-
-    def _rewrite_affected_files(self, table: Table, doomed: Selection, spared: Selection) -> int:
-        """The search reads only the columns that ``doomed`` tests, and returns one row per affected file.
+    def _tagged(self, table: Table) -> DataFrame:
+        """The table's rows, each counting as one of ``_rows``, with a checksum of its file's name as ``_file``."""
+        tag = "crc32(binary(_metadata.file_name))" if self._paths(table) else "0L"
+        return self._read(table, self._paths(table)).selectExpr("*", f"{tag} AS _file", "1L AS _rows")
 
-        A checksum stands for the file's long name in the shuffle. Two files that share one are both rewritten.
-        """
-        stored = self._read(table, self._paths(table))
-        tagged = stored.selectExpr("*", "crc32(binary(_metadata.file_name)) AS _file")
-        hits = dict(doomed(tagged).groupBy("_file").count().collect())
+    def _delete(self, table: Table, doomed: DataFrame, spared: Selection) -> int:
+        """Rewrite the files of the ``doomed`` tagged rows. Two files that share a checksum are both rewritten."""
+        hits = dict(doomed.groupBy("_file").sum("_rows").collect())
         if not hits:
             return 0
-        files = sorted(_data_path(table, url) for url in stored.inputFiles())
+        files = sorted(_data_path(table, url) for url in self._read(table, self._paths(table)).inputFiles())
         affected = {file for file in files if crc32(basename(file).encode()) in hits}
         broken_up = {dirname(file) for file in affected}.intersection(self._paths(table))
         paths = self._paths(table) + [file for file in files if dirname(file) in broken_up]

@@ -86,8 +86,8 @@ def stream_refresh_all(spark: SparkSession, source: Source, destination: Target
     inputs, warehouse = open_inputs(spark, source), open_warehouse(spark, destination)
     side_by_side(spark, lambda entity: start_entity(entity, inputs, warehouse).awaitTermination(), ENTITIES)
     loaded = {table.name: warehouse.row_count(table) for table in MODEL_TABLES}
-    deleted = cleanse(warehouse, inputs.read(ALLOWED_CAMPAIGNS))
-    rows = [(name, count, count - deleted[name]) for name, count in loaded.items()]
+    cleansed = cleanse(warehouse, inputs.read(ALLOWED_CAMPAIGNS))
+    rows = [(name, count, count - cleansed[name].rows_deleted) for name, count in loaded.items()]
     return local_rows(spark, rows, columns(table_name=TEXT, rows_loaded=LONG, rows_left=LONG))
 
 
