@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.faults import Stopped
+from tests.support.metrics import measuring
 from tests.support.results import rows_of, values_of
 from tidemark import Warehouse
 from tidemark.operators.lookups import KeySet
@@ -94,13 +95,20 @@ def test_extra_copies_are_removed_but_rows_that_only_share_an_id_stay(destinatio
     assert remove_extra_copies(destination, APPENDED).isEmpty()
 
 
-def test_a_large_table_keeps_the_files_that_a_change_does_not_touch(large_warehouse):
-    large_warehouse.append(KEYED, frame(large_warehouse, ROWS).repartitionByRange(2, "ID"))
-    before = set(large_warehouse.read(KEYED).inputFiles())
-    large_warehouse.upsert(KEYED, frame(large_warehouse, [(4, "new", 10)]))
-
-    assert len(before & set(large_warehouse.read(KEYED).inputFiles())) == 1
-    assert len(large_warehouse.unused_files()) == 1
+def test_an_upsert_reads_and_rewrites_only_the_files_near_its_keys(spark_at_scale, tmp_path):
+    session = spark_at_scale.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    warehouse = Warehouse(session, str(tmp_path))
+    warehouse.upsert(KEYED, session.range(16_000).selectExpr("id AS ID", "'old' AS LABEL", "0L AS PARENT").repartition("ID"))
+    before = set(warehouse.read(KEYED).inputFiles())
+    with measuring(session) as work:
+        assert warehouse.upsert(KEYED, frame(warehouse, [(n, "new", 0) for n in range(7990, 8010)])) == 20
+
+    rewritten = before - set(warehouse.read(KEYED).inputFiles())
+    assert len(before) == 16 and 1 <= len(rewritten) == len(warehouse.unused_files()) <= 2
+    assert work.rows_read < 8000
+    assert rows_of(warehouse.read(KEYED).groupBy("LABEL").count()) == [("new", 20), ("old", 15_980)]
 
 
 def test_a_reader_keeps_seeing_the_table_that_it_opened(warehouse):

@@ -82,7 +82,7 @@ def compact(warehouse: Warehouse, table: Table) -> None:
     order = table.names[:CLUSTERING_COLUMNS]
     with warehouse.transaction() as change:
         clustered = warehouse.read(table, tracking=True).repartitionByRange(*order).sortWithinPartitions(*order)
-        change.replace(warehouse.stage(table, clustered))
+        change.replace(warehouse.stage_as_partitioned(table, clustered))
 
 
 def _withdrawn_records(entity: Entity, inputs: Inputs, destination: Destination) -> DataFrame:

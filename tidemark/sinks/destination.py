@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,7 +17,7 @@ from tidemark.operators.joins import rows_missing_from, union_all
 from tidemark.operators.lookups import KeySet
 from tidemark.session import local_rows
 from tidemark.sources.store import Store
-from tidemark.tables import SchemaError, Table
+from tidemark.tables import LONG, SchemaError, Table
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,8 @@ class Batch:
     """Rows for a table that were computed once and written aside, where no reader of the table looks.
 
     ``mentions`` sums the column of that name, in which a row says how many extracted rows it stands for.
-    Without such a column it equals ``count``.
+    Without such a column it equals ``count``. ``bounds`` holds the least and the greatest value of each id column
+    that leads the table or is its key.
     """
 
     spark: SparkSession
@@ -35,6 +36,7 @@ class Batch:
     path: str
     count: int
     mentions: int
+    bounds: Mapping[str, tuple[int, int]]
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -51,7 +53,7 @@ class Batch:
 
     def key_set(self, column: str) -> KeySet:
         """The values of a column in which the batch repeats no value."""
-        return KeySet(self.rows.select(column), self.count)
+        return KeySet(self.rows.select(column), self.count, bounds=self.bounds.get(column))
 
     def discard(self) -> None:
         """Remove the files of a batch that will not be published."""
@@ -118,10 +120,14 @@ class Destination(Store):
         schema, folder = table.schema_for(rows.columns), self.staging
         path = folder.reserve(f"{table.name}/")
         mentions = "coalesce(sum(mentions), 0)" if "mentions" in schema.names else "count(*)"
+        ids = [column.name for column in schema if column.dataType == LONG and column.name in (table.names[0], table.key)]
+        ends = [f"{end}(`{name}`) AS `{end} {name}`" for name in ids for end in ("min", "max")]
         totals = Observation()
-        counted = rows.to(schema).observe(totals, F.expr("count(*) AS count"), F.expr(f"{mentions} AS mentions"))
+        counted = rows.to(schema).observe(totals, *map(F.expr, ["count(*) AS count", f"{mentions} AS mentions", *ends]))
         counted.write.parquet(folder.url(path))
-        batch = Batch(self.spark, table, schema, folder, path, **totals.get)
+        seen = totals.get
+        bounds = {name: (seen[f"min {name}"], seen[f"max {name}"]) for name in ids if seen[f"min {name}"] is not None}
+        batch = Batch(self.spark, table, schema, folder, path, seen["count"], seen["mentions"], bounds)
         if not batch.count:
             folder.release(path)
         return batch

@@ -50,7 +50,8 @@ class Commit:
 class Warehouse(Destination):
     """A folder of tables. It expects one writing application at a time and any number of readers.
 
-    A deletion or an upsert rewrites only the files that hold an affected row.
+    A deletion or an upsert rewrites only the files that hold an affected row. The files of a keyed table each
+    hold a range of its keys, so edits to neighbouring ids touch few of them and the search skips the others.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -92,6 +93,17 @@ class Warehouse(Destination):
             return local_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self._data.url, paths))
 
+    def stage(self, table: Table, rows: DataFrame) -> Batch:
+        if table.key in rows.columns:
+            # The leading id spreads the rows without a key.
+            order = [name for name in dict.fromkeys([table.key, table.names[0]]) if name in rows.columns]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return super().stage(table, rows)
+
+    def stage_as_partitioned(self, table: Table, rows: DataFrame) -> Batch:
+        """Stage rows in the partitions and the order that the caller has given them, one file each."""
+        return super().stage(table, rows)
+
     @contextmanager
     def transaction(self) -> Iterator[WarehouseTransaction]:
         change = WarehouseTransaction(self)
@@ -157,7 +169,7 @@ class WarehouseTransaction(Transaction):
         if self._rows(table):
             keys = batch.key_set(key)
             if not set(table.names).issubset(batch.schema.names):
-                known = self._read(table, self._paths(table)).join(keys.named(key), key, "left_semi")
+                known = keys.among(self._read(table, self._paths(table)), key)
                 batch = self.destination.stage(table, fill_from_target(batch.rows, known, key))
             overwritten = self.delete_keys(table, key, keys)
         self.append(batch)
