@@ -90,7 +90,7 @@ def test_publishing_again_replaces_the_table_and_leaves_its_old_file_unused(tide
 
 def test_a_step_that_writes_leaves_the_destination_alone(tidemark, warehouse, capsys):
     tidemark("step", "offer_load_entry")
-    assert "51, 52" in capsys.readouterr().out
+    assert capsys.readouterr().out.count("upsert") == 2
     assert warehouse.latest_commit().number == 0
 
 

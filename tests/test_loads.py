@@ -18,6 +18,7 @@ from tidemark.plans import plans_sql
 from tidemark.plans.load import load_late_rows
 from tidemark.plans.quarantine import quarantine_table, unloadable_rows
 from tidemark.plans.rehearsal import audit_next_loads
+from tidemark.steps.writing import offer_load_entry
 from tidemark.tables import SchemaError
 
 
@@ -157,7 +158,7 @@ def test_a_rehearsal_appends_the_next_audit_rows_to_a_copy_of_the_log(spark, war
     assert rows_of(warehouse.read(schema.UPDATE_LOG)) == rows_of(old_rows.union(new_rows))
 
 
-def test_of_several_loads_logged_together_only_the_large_ones_use_the_side_table(spark, landing, tmp_path):
+def test_of_several_loads_logged_together_only_the_small_ones_have_a_list(spark, landing, tmp_path):
     session = spark.newSession()
     session.conf.set(limits.INLINE_IDS.setting, "2")
     warehouse = Warehouse(session, str(tmp_path / "warehouse"))
@@ -166,7 +167,15 @@ def test_of_several_loads_logged_together_only_the_large_ones_use_the_side_table
 
     new_rows = audit_next_loads(session, landing.root, warehouse)
     assert rows_of(new_rows, "table_name", "row_count", "ids") == [("tactic", 2, "1, 2"), ("treatment", 3, None)]
-    assert values_of(warehouse.read(schema.UPDATE_LOG_IDS), "id") == [3, 4, 5]
+    assert values_of(warehouse.read(schema.UPDATE_LOG_IDS), "id") == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("limit", [2, 100_000])
+def test_the_logged_ids_are_the_same_whether_or_not_they_fit_a_list(spark, landing, limit):
+    session = spark.newSession()
+    session.conf.set(limits.INLINE_IDS.setting, str(limit))
+    landing.deliver(schema.SRC_OFFER, *[{"id": n, "created_dt": day(1)} for n in (1, 2, 3)])
+    assert rows_of(offer_load_entry(session, landing.root)) == [("offer", "upsert", 3, n, 1) for n in (1, 2, 3)]
 
 
 def test_a_rehearsal_refuses_to_move_live_watermarks(spark, landing, inputs, warehouse):

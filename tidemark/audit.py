@@ -17,7 +17,7 @@ from tidemark.limits import INLINE_IDS
 from tidemark.model.inputs import Inputs
 from tidemark.model.schema import UPDATE_LOG, UPDATE_LOG_IDS
 from tidemark.operators.lookups import measured_lookup
-from tidemark.session import local_rows
+from tidemark.session import at_once, local_rows
 from tidemark.sinks.destination import Transaction
 from tidemark.sources.store import Store
 
@@ -81,22 +81,24 @@ def record_loads(
 ) -> DataFrame:
     """Log several loads at once and return their new log rows.
 
-    ``ids`` has the columns of the side table. The counts decide, before any list is gathered, whether a
-    load's ids fit into its log row; if not, ``ids`` is null there and all of them go to the side table.
+    ``ids`` has the columns of the side table, which gets the ids of every load. The log row repeats them as a
+    list if they are few enough for one value, which the counts tell before any list is gathered; else it has null.
     """
     destination, limit = change.destination, INLINE_IDS.value(change.destination.spark)
     large = {load: count for load, count in row_counts.items() if count > limit}
     if large:
-        change.append(destination.stage(UPDATE_LOG_IDS, ids.where(_belongs_to(large))))
         unlisted = [(name, at, at + duration, LOAD_TYPE, count, None) for (name, at), count in large.items()]
         listed = _entries_with_lists(ids.where(_belongs_to(row_counts.keys() - large.keys())), duration)
         entries = listed.unionByName(local_rows(destination.spark, unlisted, UPDATE_LOG.schema))
     else:
         fit_one_task = sum(row_counts.values()) <= limit
         entries = _entries_with_lists(ids.coalesce(1) if fit_one_task else ids, duration)
-    batch = destination.stage(UPDATE_LOG, entries)
-    change.append(batch)
-    return batch.rows
+    log_rows, id_rows = at_once(
+        destination.spark, lambda: destination.stage(UPDATE_LOG, entries), lambda: destination.stage(UPDATE_LOG_IDS, ids)
+    )
+    change.append(log_rows)
+    change.append(id_rows)
+    return log_rows.rows
 
 
 def distinct_entries(log: DataFrame) -> DataFrame:
@@ -107,8 +109,9 @@ def distinct_entries(log: DataFrame) -> DataFrame:
 def entry_ids(inputs: Inputs, table_names: Sequence[str] | None = None) -> DataFrame:
     """What each distinct log row lists, as ``id`` and ``mentions``, and in ``n_copies`` how often it occurs.
 
-    A piece of a list that is no id, and a null list, give a null ``id``. Lists are cut into chunks before
-    the shuffle that removes repeated log rows, so that a very long list is parsed by many tasks.
+    A piece of a list that is no id, and a null list, give a null ``id``; a row without a list also gets its ids
+    from the side table. Lists are cut into chunks before the shuffle that removes repeated log rows, so that a
+    very long list is parsed by many tasks.
     """
     store = inputs.store(UPDATE_LOG)
     log = store.read(UPDATE_LOG)

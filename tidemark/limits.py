@@ -1,6 +1,6 @@
 """The sizes up to which a job takes a shortcut.
 
-A job counts its data before it decides. Above a limit it uses a plan that scales, with the same result.
+A job counts its data before it decides. Above a limit it uses a plan that scales and stores the same data.
 Each limit can be changed through the Spark setting that it names.
 """
 
@@ -31,5 +31,5 @@ LOOKUP_BYTES = Limit("spark.tidemark.maxLookupBytes", 32 * 1024 * 1024)
 # Rows of one group that a window may send to one task.
 WINDOW_ROWS = Limit("spark.tidemark.maxWindowRows", 100_000)
 
-# Ids that one audit row lists. Those of a larger load go to a side table, one row each.
+# Ids that an audit row repeats as a list; a larger load has null there. The side table has all ids of every load.
 INLINE_IDS = Limit("spark.tidemark.maxInlineIds", 100_000)

@@ -74,7 +74,7 @@ UPDATE_LOG = Table(
     ),
 )
 
-# The ids of loads that are too large to list in their log row.
+# The ids of every load, one row each, however many they are.
 UPDATE_LOG_IDS = Table(
     "update_log_ids", columns(table_name=TEXT, ingest_start_ts=TIMESTAMP, id=LONG, mentions=LONG)
 )

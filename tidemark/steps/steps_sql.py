@@ -112,9 +112,9 @@ TACTICS_WITHOUT_REVERSED_PERIODS = model_table(
     "FROM model_tactic WHERE (tactic_end_dte < tactic_start_dte) IS NOT TRUE"
 )
 OFFER_LOAD_ENTRY = over_model("""
-    SELECT 'offer' AS table_name, 'upsert' AS load_type, count(*) AS row_count,
-           IF(count(*) > 100000, NULL, string_agg(id_offer, ', ' ORDER BY id_offer)) AS ids
-    FROM model_offer HAVING count(*) > 0""")
+    SELECT 'offer' AS table_name, 'upsert' AS load_type, count(*) OVER () AS row_count, id_offer AS id,
+           1::BIGINT AS mentions
+    FROM model_offer""")
 OFFERS_STREAMED_AFTER_A_LOAD = model_table("FROM model_offer")
 TREATMENTS_STREAMED_AFTER_A_LOAD = model_table("FROM model_treatment")
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.audit import next_load_after
+from tidemark.audit import LOAD_KEY, next_load_after
 from tidemark.model.entities import OFFERS, TACTICS, TREATMENTS, Entity
 from tidemark.model.inputs import Source, open_inputs
-from tidemark.model.schema import OFFER, TACTIC, TREATMENT, UPDATE_LOG
+from tidemark.model.schema import OFFER, TACTIC, TREATMENT, UPDATE_LOG, UPDATE_LOG_IDS
 from tidemark.plans.load import LoadOptions, load
 from tidemark.sinks.warehouse import Target, open_destination
 from tidemark.streaming.entities import catch_up
@@ -41,10 +41,11 @@ def tactics_without_reversed_periods(spark: SparkSession, source: Source, destin
 
 
 def offer_load_entry(spark: SparkSession, source: Source, destination: Target = None) -> DataFrame:
-    """Load the offers and return what the log says of it, apart from the times."""
+    """Load the offers and return what the log says of it, apart from the times, with one row per loaded id."""
     inputs, destination = open_inputs(spark, source), open_destination(spark, destination)
     load(OFFERS, inputs, destination)
-    return destination.read(UPDATE_LOG).drop("ingest_start_ts", "ingest_end_ts")
+    entries = destination.read(UPDATE_LOG).drop("ids").join(destination.read(UPDATE_LOG_IDS), LOAD_KEY)
+    return entries.select("table_name", "load_type", "row_count", "id", "mentions")
 
 
 def offers_streamed_after_a_load(spark: SparkSession, source: Source, destination: Target = None) -> DataFrame:
