@@ -74,6 +74,26 @@ def test_a_lookback_catches_late_rows_inside_its_window_once(landing, inputs, wa
     assert logged(warehouse) == [(day(10), "upsert", 1, "1"), (day(12), "upsert", 2, "3, 4")]
 
 
+@pytest.mark.parametrize("kind", ["warehouse", "database"])
+def test_a_lookback_writes_late_edits_but_never_an_old_state_or_new_positions(landing, inputs, kind, request):
+    destination = request.getfixturevalue(kind)
+    original = {"id": 1, "name": "original", "created_dt": day(18)}
+    landing.deliver(schema.SRC_CAMPAIGN, original, original | {"name": "edited", "update_dt": day(2)})
+    landing.deliver(schema.SRC_VERSION, *[{"id": n, "tactic_id": 1, "created_dt": day(n)} for n in (1, 18)])
+
+    def run(start):
+        options = LoadOptions(day(start), lookback=timedelta(days=7))
+        return [result.error or result.rows_written for result in load_all(inputs, destination, options, [CAMPAIGNS, VERSIONS])]
+
+    assert (run(20), run(21)) == ([1, 2], [0, 0])
+    assert values_of(destination.read(schema.CAMPAIGN), "campaign_name") == ["edited"]
+    assert values_of(destination.read(schema.VERSION), "position_row") == [1, 2]
+
+    landing.deliver(schema.SRC_CAMPAIGN, original | {"name": "late", "update_dt": day(19)})
+    assert run(22) == [1, 0]
+    assert values_of(destination.read(schema.CAMPAIGN), "campaign_name") == ["late"]
+
+
 def test_a_load_that_stops_before_its_audit_row_changes_nothing_and_can_run_again(landing, inputs, warehouse):
     landing.deliver(schema.SRC_TREATMENT, assignment(1, day(1)))
     with pytest.raises(Stopped):

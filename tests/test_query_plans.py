@@ -51,8 +51,8 @@ def test_the_change_filter_reaches_the_scan_and_no_python_runs_on_executors(enti
 
 
 def test_finding_watermarks_does_not_read_the_id_lists(inputs, plan_of):
-    plan = plan_of(logged_starts(inputs.read(schema.UPDATE_LOG), ENTITY_NAMES))
-    assert "ReadSchema: struct<table_name:string,ingest_start_ts:timestamp_ntz>" in plan
+    plan = plan_of(logged_starts(inputs, ENTITY_NAMES))
+    assert "ReadSchema: struct<table_name:string,ingest_start_ts:timestamp_ntz,load_type:string>" in plan
 
 
 @pytest.mark.parametrize("entity", [CAMPAIGNS, OFFERS, KEYED_LINKS, KEYED_TREATMENTS], ids=lambda entity: entity.name)

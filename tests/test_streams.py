@@ -3,16 +3,19 @@
 import os
 import shutil
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.faults import StopsBeforeWriting
+from tests.support.faults import Stopped, StopsBeforeWriting
 from tests.support.landing import Landing, day
 from tests.support.results import assert_matches_sql, rows_of, values_of
-from tidemark import ParquetFolder
+from tidemark import ParquetFolder, Warehouse, load
+from tidemark.audit import read_watermarks
+from tidemark.functions.time import utc_now
 from tidemark.model import schema
 from tidemark.model.entities import CAMPAIGNS, TREATMENTS
 from tidemark.streaming import entities, links, streaming_sql, treatments
@@ -84,6 +87,34 @@ def test_a_stream_that_stops_inside_a_micro_batch_takes_it_again(spark, landing,
     assert values_of(warehouse.read(schema.UPDATE_LOG), "ids") == ["1"]
 
 
+@pytest.mark.parametrize("entity", [CAMPAIGNS, TREATMENTS], ids=["keyed", "appended"])
+def test_a_load_after_a_stopped_stream_takes_the_unread_files_and_doubles_nothing(spark, landing, inputs, warehouse, entity):
+    class StopsAfterOneBatch(Warehouse):
+        def transaction(self):
+            if self.holds(entity.target):
+                raise Stopped
+            return super().transaction()
+
+    landing.clear(entity.source)
+    for number in (1, 2, 3):
+        landing.deliver(entity.source, {"id": number, entity.source.created: day(1)})
+    one_by_one = ParquetFolder(spark, landing.root, files_per_batch=1)
+    with pytest.raises(StreamingQueryException):
+        entities.catch_up(spark, entity, one_by_one, StopsAfterOneBatch(spark, warehouse.folder.root))
+
+    assert load(entity, inputs, warehouse).rows_written == 2
+    assert values_of(warehouse.read(entity.target), entity.identity[0]) == [1, 2, 3]
+    assert rows_of(warehouse.read(schema.UPDATE_LOG), "load_type", "ids") == [("micro-batch", "1"), ("upsert", "2, 3")]
+
+
+def test_a_stream_that_has_caught_up_moves_the_watermark_and_a_load_does_not_repeat_it(spark, landing, inputs, warehouse):
+    landing.deliver(schema.SRC_TREATMENT, {"id": 1, "created_at": day(1)}, {"id": 2, "created_at": datetime(2099, 1, 1)})
+    before = utc_now()
+    entities.stream_append_treatment(spark, inputs, warehouse)
+    assert read_watermarks(warehouse, ["treatment"], inputs.rules.floor)["treatment"] >= before
+    assert load(TREATMENTS, inputs, warehouse).status == "empty"
+
+
 def test_a_micro_batch_that_spark_repeats_is_counted_once(spark, landing, inputs, warehouse):
     landing.deliver(schema.SRC_TREATMENT, {"id": 1, "created_at": day(1)})
     treatments.stream_treatment_volume(spark, inputs, warehouse)

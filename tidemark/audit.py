@@ -1,9 +1,13 @@
-"""The audit log: one row per non-empty load. A table's latest logged start is where its next load begins."""
+"""The audit log: one row per non-empty load. A table's latest logged start is where its next load begins.
+
+A stream's micro-batches are logged too, but move no watermark: files that are older than them may still be unread.
+"""
 
 from __future__ import annotations
 
 import time
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
@@ -15,14 +19,15 @@ from tidemark.functions.ids import id_list, list_chunks, list_pieces
 from tidemark.functions.time import naive_utc, timestamp, utc_now
 from tidemark.limits import INLINE_IDS
 from tidemark.model.inputs import Inputs
-from tidemark.model.schema import UPDATE_LOG, UPDATE_LOG_IDS
+from tidemark.model.schema import CAUGHT_UP, UPDATE_LOG, UPDATE_LOG_IDS
 from tidemark.operators.lookups import measured_lookup
 from tidemark.session import at_once, local_rows
-from tidemark.sinks.destination import Transaction
+from tidemark.sinks.destination import Destination, Transaction
 from tidemark.sources.store import Store
 
 # Every load is logged under this type, appends included.
 LOAD_TYPE = "upsert"
+MICRO_BATCH_TYPE = "micro-batch"
 
 CHUNK_CHARACTERS = 32_768
 
@@ -43,21 +48,41 @@ class RunClock:
         return timedelta(seconds=time.monotonic() - self._origin)
 
 
-def logged_starts(log: DataFrame, table_names: Sequence[str]) -> DataFrame:
-    """``latest_start`` and ``log_rows`` for those of the tables that the log mentions."""
-    own = log.where(F.col("table_name").isin(*table_names))
-    return own.groupBy("table_name").agg(
-        F.expr("max(ingest_start_ts) AS latest_start"), F.expr("count(*) AS log_rows")
+@dataclass(frozen=True)
+class Position:
+    """Where a table's next load begins, and whether a stream has written to it since its last load."""
+
+    watermark: datetime
+    streamed: bool = False
+
+
+def logged_starts(store: Store | Inputs, table_names: Sequence[str]) -> DataFrame:
+    """``latest_start``, ``log_rows`` and ``streamed`` for those of the tables that the log mentions."""
+    store = store.store(UPDATE_LOG) if isinstance(store, Inputs) else store
+    starts = store.read(UPDATE_LOG).selectExpr(*LOAD_KEY, f"load_type <=> '{MICRO_BATCH_TYPE}' AS partial")
+    if store.holds(CAUGHT_UP):
+        starts = starts.unionByName(store.read(CAUGHT_UP), allowMissingColumns=True)
+    return starts.where(F.col("table_name").isin(*table_names)).groupBy("table_name").agg(
+        F.expr("max(ingest_start_ts) FILTER (WHERE partial IS NOT TRUE) AS latest_start"),
+        F.expr("count(partial) AS log_rows"),
+        F.expr("""coalesce(max(ingest_start_ts) FILTER (WHERE partial) >= max(ingest_start_ts) FILTER (WHERE NOT partial),
+                           bool_or(partial), false) AS streamed"""),
     )
 
 
-def read_watermarks(store: Store | Inputs, table_names: Sequence[str], floor: datetime) -> dict[str, datetime]:
-    """Each table's latest logged start, or ``floor``.
+def read_positions(store: Store | Inputs, table_names: Sequence[str], floor: datetime) -> dict[str, Position]:
+    """Each table's position. Its watermark is its latest logged start, or ``floor``.
 
-    They are fetched as values so that the filters built from them reach the source scans as literals.
+    Watermarks are fetched as values so that the filters built from them reach the source scans as literals.
     """
-    latest = dict(logged_starts(store.read(UPDATE_LOG), table_names).drop("log_rows").collect())
-    return {name: latest.get(name, floor) for name in table_names}
+    starts = logged_starts(store, table_names).collect()
+    logged = {row.table_name: Position(row.latest_start or floor, row.streamed) for row in starts}
+    return {name: logged.get(name, Position(floor)) for name in table_names}
+
+
+def read_watermarks(store: Store | Inputs, table_names: Sequence[str], floor: datetime) -> dict[str, datetime]:
+    """Just the watermarks of :func:`read_positions`."""
+    return {name: position.watermark for name, position in read_positions(store, table_names, floor).items()}
 
 
 def next_load_after(inputs: Inputs, table_name: str) -> datetime:
@@ -65,10 +90,17 @@ def next_load_after(inputs: Inputs, table_name: str) -> datetime:
     return read_watermarks(inputs, [table_name], inputs.rules.floor)[table_name]
 
 
-def record_load(change: Transaction, table_name: str, clock: RunClock, ids: DataFrame, row_count: int) -> None:
+def record_load(
+    change: Transaction, table_name: str, clock: RunClock, ids: DataFrame, row_count: int, load_type: str = LOAD_TYPE
+) -> None:
     """Log one load whose rows have been written. ``ids`` has ``id`` and ``mentions``, summing to the count."""
     tagged = ids.withColumns({"table_name": F.lit(table_name), "ingest_start_ts": timestamp(clock.start)})
-    record_loads(change, tagged, clock.elapsed(), {(table_name, clock.start): row_count})
+    record_loads(change, tagged, clock.elapsed(), {(table_name, clock.start): row_count}, load_type)
+
+
+def record_catch_up(destination: Destination, table_name: str, clock: RunClock) -> None:
+    """Move a table's watermark to the start of a stream that has since read every file that it found."""
+    destination.append(CAUGHT_UP, local_rows(destination.spark, [(table_name, clock.start)], CAUGHT_UP.schema))
 
 
 def count_loads(ids: DataFrame) -> dict[LoadKey, int]:
@@ -77,7 +109,11 @@ def count_loads(ids: DataFrame) -> dict[LoadKey, int]:
 
 
 def record_loads(
-    change: Transaction, ids: DataFrame, duration: timedelta, row_counts: Mapping[LoadKey, int]
+    change: Transaction,
+    ids: DataFrame,
+    duration: timedelta,
+    row_counts: Mapping[LoadKey, int],
+    load_type: str = LOAD_TYPE,
 ) -> DataFrame:
     """Log several loads at once and return their new log rows.
 
@@ -87,12 +123,12 @@ def record_loads(
     destination, limit = change.destination, INLINE_IDS.value(change.destination.spark)
     large = {load: count for load, count in row_counts.items() if count > limit}
     if large:
-        unlisted = [(name, at, at + duration, LOAD_TYPE, count, None) for (name, at), count in large.items()]
-        listed = _entries_with_lists(ids.where(_belongs_to(row_counts.keys() - large.keys())), duration)
+        unlisted = [(name, at, at + duration, load_type, count, None) for (name, at), count in large.items()]
+        listed = _entries_with_lists(ids.where(_belongs_to(row_counts.keys() - large.keys())), duration, load_type)
         entries = listed.unionByName(local_rows(destination.spark, unlisted, UPDATE_LOG.schema))
     else:
         fit_one_task = sum(row_counts.values()) <= limit
-        entries = _entries_with_lists(ids.coalesce(1) if fit_one_task else ids, duration)
+        entries = _entries_with_lists(ids.coalesce(1) if fit_one_task else ids, duration, load_type)
     log_rows, id_rows = at_once(
         destination.spark, lambda: destination.stage(UPDATE_LOG, entries), lambda: destination.stage(UPDATE_LOG_IDS, ids)
     )
@@ -137,12 +173,12 @@ def _belongs_to(loads: Iterable[LoadKey]) -> Column:
     return reduce(or_, tests, F.lit(False))
 
 
-def _entries_with_lists(ids: DataFrame, duration: timedelta) -> DataFrame:
+def _entries_with_lists(ids: DataFrame, duration: timedelta, load_type: str) -> DataFrame:
     listed = ids.groupBy(*LOAD_KEY).agg(
         F.expr("sum(mentions) AS row_count"), id_list("id", "mentions").alias("ids")
     )
     ended = f"ingest_start_ts + INTERVAL '{duration.total_seconds():.6f}' SECOND AS ingest_end_ts"
-    return listed.selectExpr("*", ended, f"'{LOAD_TYPE}' AS load_type")
+    return listed.selectExpr("*", ended, f"'{load_type}' AS load_type")
 
 
 def _with_digest(log: DataFrame) -> DataFrame:

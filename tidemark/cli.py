@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark import reports
 from tidemark.config import Deployment, between_folders, read_config
 from tidemark.model.entities import ENTITIES, ENTITY_NAMES, LINKS, TREATMENTS, Entity
-from tidemark.model.schema import ALLOWED_CAMPAIGNS, MODEL_TABLES, UPDATE_LOG, UPDATE_LOG_IDS
+from tidemark.model.schema import ALLOWED_CAMPAIGNS, CAUGHT_UP, MODEL_TABLES, UPDATE_LOG, UPDATE_LOG_IDS
 from tidemark.plans import backfill, quarantine, repair
 from tidemark.plans.cleanse import cleanse
 from tidemark.plans.load import LoadOptions, load_all, require_success
@@ -25,7 +25,7 @@ from tidemark.session import build_session, local_rows, side_by_side
 from tidemark.sinks.views import create_views
 from tidemark.sinks.warehouse import open_warehouse
 from tidemark.steps import STEPS
-from tidemark.streaming.entities import start_entity, stream_refresh_all
+from tidemark.streaming.entities import catch_up, start_entity, stream_refresh_all
 from tidemark.streaming.feed import await_all
 from tidemark.streaming.links import stream_links_with_versions
 from tidemark.streaming.treatments import stream_cleanse_treatments, stream_treatment_volume
@@ -41,7 +41,7 @@ FEEDS = {
     for job in (stream_cleanse_treatments, stream_links_with_versions, stream_refresh_all, stream_treatment_volume)
 }
 REPORTS = {name: getattr(reports, name) for name in reports.__all__ if name not in PUBLISHED}
-STORED_TABLES = {table.name: table for table in (*MODEL_TABLES, UPDATE_LOG, UPDATE_LOG_IDS)}
+STORED_TABLES = {table.name: table for table in (*MODEL_TABLES, UPDATE_LOG, UPDATE_LOG_IDS, CAUGHT_UP)}
 
 Command = Callable[[SparkSession, Deployment, Namespace], DataFrame | None]
 
@@ -148,7 +148,10 @@ def _cleanse(spark: SparkSession, deployment: Deployment, args: Namespace) -> Da
 def _stream(spark: SparkSession, deployment: Deployment, args: Namespace) -> None:
     """Feed tables from streams of their source files, until they have caught up or for good."""
     warehouse = open_warehouse(spark, deployment.destination)
-    await_all(spark, (start_entity(each, deployment.inputs, warehouse, args.interval) for each in _entities(args)))
+    if args.interval:
+        await_all(spark, (start_entity(each, deployment.inputs, warehouse, args.interval) for each in _entities(args)))
+    else:
+        side_by_side(spark, lambda entity: catch_up(spark, entity, deployment.inputs, warehouse), _entities(args))
 
 
 def _feed(spark: SparkSession, deployment: Deployment, args: Namespace) -> DataFrame:

@@ -79,8 +79,11 @@ UPDATE_LOG_IDS = Table(
     "update_log_ids", columns(table_name=TEXT, ingest_start_ts=TIMESTAMP, id=LONG, mentions=LONG)
 )
 
-# Keyed tables track their source row's update_dt as ``revision``, so that a stream can tell a late old
-# state from a new one. A version also tracks ``mentions``: the audit log lists it once per segment.
+# When each run of a stream began that went on to read every file. It moves the watermark as a load's start does.
+CAUGHT_UP = Table("caught_up", columns(table_name=TEXT, ingest_start_ts=TIMESTAMP))
+
+# Keyed tables track their source row's update_dt as ``revision``, so that a stream or a lookback can tell an
+# old state from a new one. A version also tracks ``mentions``: the audit log lists it once per segment.
 CAMPAIGN = Table(
     "campaign",
     columns(

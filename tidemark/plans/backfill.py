@@ -7,7 +7,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.audit import RunClock, count_loads, next_load_after, read_watermarks, record_load, record_loads
+from tidemark.audit import RunClock, count_loads, next_load_after, read_positions, read_watermarks, record_load, record_loads
 from tidemark.model.approval import DECIDING_SET, deciding_column, reachable_source_ids
 from tidemark.model.entities import ENTITIES, ENTITY_NAMES, LINKS, VERSIONS, Entity
 from tidemark.model.inputs import Inputs, Source, open_inputs
@@ -92,13 +92,14 @@ def restore_approved(
 
     Given the ``previous_list``, only the campaigns added since are followed, which is far less work. Nothing is
     logged, so no watermark moves. Rows stamped after their table's watermark are left to the next load, unless
-    ``stop_at_watermarks`` is off. Returns the number of restored rows per table and key.
+    a stream feeds the table or ``stop_at_watermarks`` is off. Returns the number of restored rows per table and key.
     """
     campaigns = inputs.read(ALLOWED_CAMPAIGNS)
     if previous_list is not None:
         campaigns = campaigns.distinct().subtract(previous_list.distinct())
     valid_sets = freeze_valid_sets(reachable_source_ids(inputs, campaigns))
-    until = read_watermarks(destination, ENTITY_NAMES, inputs.rules.floor) if stop_at_watermarks else {}
+    positions = read_positions(destination, ENTITY_NAMES, inputs.rules.floor) if stop_at_watermarks else {}
+    until = {name: position.watermark for name, position in positions.items() if not position.streamed}
 
     def stage_restored(entity: Entity) -> Batch:
         column, valid = deciding_column(entity.name), valid_sets[DECIDING_SET[entity.name]]

@@ -9,11 +9,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 
-from tidemark.audit import RunClock, read_watermarks, record_load
+from tidemark.audit import LOAD_TYPE, Position, RunClock, read_positions, record_load
 from tidemark.functions.time import timestamp
 from tidemark.model.entities import ENTITIES, LINKS, Entity
 from tidemark.model.inputs import Inputs
 from tidemark.model.links import old_links_of_new_versions
+from tidemark.plans.rereading import stage_news
 from tidemark.session import side_by_side
 from tidemark.sinks.destination import Batch, Destination, Transaction
 from tidemark.tables import Table
@@ -31,7 +32,7 @@ class LoadOptions:
 
     ``started_at`` is the start to log instead of the present time.
     ``as_of_start`` hides the rows that the source did not hold yet at that start, to replay a past run.
-    ``lookback`` also reads a period before the watermark, for rows that arrived late.
+    ``lookback`` also reads a period before the watermark, for rows that arrived late. Only news is written.
     ``stop_at_start`` leaves rows stamped after the start to a later run, which would otherwise append them
     a second time. Upserts ignore it: reading a row twice does them no harm, whereas holding back a tactic
     would let the cleanse delete its versions.
@@ -78,26 +79,26 @@ def load(
     inputs: Inputs,
     destination: Destination,
     options: LoadOptions = LoadOptions(),
-    watermark: datetime | None = None,
+    position: Position | None = None,
 ) -> LoadResult:
-    """Load one table from its watermark, which is read from the destination's log unless it is given.
+    """Load one table from its position, which is read from the destination's log unless it is given.
 
     The rows and their log entry are published in one transaction. A load that stops at any point has
-    therefore changed nothing, and running it again neither loses nor doubles a row.
+    therefore changed nothing, and running it again neither loses nor doubles a row. A load that follows a
+    stream leaves out what that stream has already written.
     """
     clock = RunClock(options.started_at)
     check_inputs(entity, inputs)
-    if watermark is None:
-        watermark = read_watermarks(destination, [entity.name], inputs.rules.floor)[entity.name]
-    wanted = _wanted_rows(entity, watermark, clock.start, options)
-    rows = entity.shape(inputs.store(entity.source).snapshot(entity.source, wanted), inputs)
-    backfills = options.backfill_links and entity is LINKS
-    if backfills:
-        rows = rows.unionByName(old_links_of_new_versions(inputs, watermark - options.lookback))
-    if (options.lookback or backfills) and not entity.target.key:
-        batch = destination.stage_missing(entity.target, rows, entity.identity)
+    position = position or read_positions(destination, [entity.name], inputs.rules.floor)[entity.name]
+    watermark = position.watermark
+    rows = inputs.store(entity.source).snapshot(entity.source, _wanted_rows(entity, watermark, clock.start, options))
+    if options.backfill_links and entity is LINKS:
+        pairs = entity.shape(rows, inputs).unionByName(old_links_of_new_versions(inputs, watermark - options.lookback))
+        batch = destination.stage_missing(entity.target, pairs, entity.identity)
+    elif options.lookback or position.streamed:
+        batch = stage_news(entity, rows, inputs, destination, clock.start if options.as_of_start else None)
     else:
-        batch = destination.stage(entity.target, rows)
+        batch = destination.stage(entity.target, entity.shape(rows, inputs))
     with destination.transaction() as change:
         rows_updated = write_and_log(change, entity, batch, clock)
     logger.info("%s: wrote %d rows changed after %s", entity.name, batch.count, watermark)
@@ -116,11 +117,11 @@ def load_all(
     is stamped after every new watermark and is read again by the next run.
     """
     options = replace(options, started_at=RunClock(options.started_at).start)
-    watermarks = read_watermarks(destination, [entity.name for entity in entities], inputs.rules.floor)
+    positions = read_positions(destination, [entity.name for entity in entities], inputs.rules.floor)
 
     def attempt(entity: Entity) -> LoadResult:
         try:
-            return load(entity, inputs, destination, options, watermarks[entity.name])
+            return load(entity, inputs, destination, options, positions[entity.name])
         except Exception as error:
             text = f"{type(error).__name__}: {error}"
             logger.error("%s: the load failed and changed nothing: %s", entity.name, text)
@@ -138,9 +139,9 @@ def require_success(results: Sequence[LoadResult]) -> None:
 
 def load_late_rows(entity: Entity, inputs: Inputs, destination: Destination, options: LoadOptions) -> DataFrame:
     """Run a load with a lookback and return the rows it wrote; ``is_late`` marks those it alone could catch."""
-    watermark = read_watermarks(destination, [entity.name], inputs.rules.floor)[entity.name]
-    written = load(entity, inputs, destination, options, watermark).batch.rows
-    is_late = written["modified_ts"] <= timestamp(watermark)
+    position = read_positions(destination, [entity.name], inputs.rules.floor)[entity.name]
+    written = load(entity, inputs, destination, options, position).batch.rows
+    is_late = written["modified_ts"] <= timestamp(position.watermark)
     return written.select(*entity.target.names, is_late.alias("is_late"))
 
 
@@ -149,7 +150,7 @@ def check_inputs(entity: Entity, inputs: Inputs) -> None:
     side_by_side(inputs.spark, lambda table: inputs.store(table).check(table), (entity.source, *entity.lookups))
 
 
-def write_and_log(change: Transaction, entity: Entity, batch: Batch, clock: RunClock) -> int:
+def write_and_log(change: Transaction, entity: Entity, batch: Batch, clock: RunClock, load_type: str = LOAD_TYPE) -> int:
     """Upsert or append a batch and log it, unless it is empty. Returns the number of rows overwritten."""
     if not batch.count:
         return 0
@@ -158,7 +159,7 @@ def write_and_log(change: Transaction, entity: Entity, batch: Batch, clock: RunC
         rows_updated = change.upsert(batch)
     else:
         change.append(batch)
-    record_load(change, entity.name, clock, entity.logged_ids(batch.rows), batch.mentions)
+    record_load(change, entity.name, clock, entity.logged_ids(batch.rows), batch.mentions, load_type)
     return rows_updated
 
 

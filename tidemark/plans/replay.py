@@ -15,7 +15,7 @@ from tidemark.audit import logged_starts
 from tidemark.model import entities
 from tidemark.model.entities import ENTITY_NAMES, Entity
 from tidemark.model.inputs import Source, open_inputs
-from tidemark.model.schema import MODEL_TABLES, UPDATE_LOG
+from tidemark.model.schema import MODEL_TABLES
 from tidemark.operators.joins import union_all
 from tidemark.plans.load import LoadOptions, load, load_all, require_success
 from tidemark.plans.refresh import outcome_report, refresh
@@ -136,8 +136,8 @@ def refresh_unchanged_sources(
     for start in (started_at, started_at + pause):
         require_success(load_all(inputs, destination, LoadOptions(start)))
         sizes.append([destination.row_count(table) for table in MODEL_TABLES])
-    log = logged_starts(destination.read(UPDATE_LOG), ENTITY_NAMES)
-    logged = {name: (log_rows, latest) for name, latest, log_rows in log.collect()}
+    log = logged_starts(destination, ENTITY_NAMES)
+    logged = {row.table_name: (row.log_rows, row.latest_start or inputs.rules.floor) for row in log.collect()}
     rows = [
         (name, first, second, *logged.get(name, (0, inputs.rules.floor)))
         for name, first, second in zip(ENTITY_NAMES, *sizes, strict=True)

@@ -28,7 +28,7 @@ def log_watermarks(spark: SparkSession, source: Source) -> DataFrame:
     """Where each table's next incremental load starts, and how many log rows the table has."""
     inputs = open_inputs(spark, source)
     tables = local_rows(spark, [(name,) for name in ENTITY_NAMES], columns(table_name=TEXT))
-    return tables.join(logged_starts(inputs.read(UPDATE_LOG), ENTITY_NAMES), "table_name", "left").select(
+    return tables.join(logged_starts(inputs, ENTITY_NAMES), "table_name", "left").select(
         "table_name",
         F.coalesce("latest_start", timestamp(inputs.rules.floor)).alias("watermark"),
         F.expr("coalesce(log_rows, 0) AS log_rows"),

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.audit import RunClock
+from tidemark.audit import MICRO_BATCH_TYPE, RunClock, record_catch_up
 from tidemark.model import entities
-from tidemark.model.campaigns import current_states
 from tidemark.model.entities import ENTITIES, Entity
 from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.schema import ALLOWED_CAMPAIGNS, MODEL_TABLES
-from tidemark.operators.merge import newer_than_stored
 from tidemark.plans.cleanse import cleanse
 from tidemark.plans.load import check_inputs, write_and_log
+from tidemark.plans.rereading import stage_news
 from tidemark.session import local_rows, side_by_side
-from tidemark.sinks.destination import Batch
 from tidemark.sinks.warehouse import Target, Warehouse, WarehouseTransaction, open_warehouse
 from tidemark.streaming.feed import start_feed
 from tidemark.tables import LONG, TEXT, StampedTable, columns
@@ -27,7 +25,7 @@ def loadable_stream(inputs: Inputs, table: StampedTable) -> DataFrame:
 
 
 def start_entity(entity: Entity, inputs: Inputs, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Start feeding one table. Each micro-batch that changes it is logged like a load.
+    """Start feeding one table. Each micro-batch that changes it is logged, without moving the watermark.
 
     Lookups are read afresh for every micro-batch.
     """
@@ -35,19 +33,16 @@ def start_entity(entity: Entity, inputs: Inputs, warehouse: Warehouse, interval:
 
     def handle(rows: DataFrame, change: WarehouseTransaction) -> None:
         clock = RunClock()
-        if entity.target.key:
-            batch = _stage_newer_states(entity, rows, inputs, warehouse)
-        else:
-            batch = warehouse.stage_missing(entity.target, entity.shape(rows, inputs), entity.identity)
-        write_and_log(change, entity, batch, clock)
+        write_and_log(change, entity, stage_news(entity, rows, inputs, warehouse), clock, MICRO_BATCH_TYPE)
 
     return start_feed(entity.name, loadable_stream(inputs, entity.source), warehouse, handle, interval)
 
 
 def catch_up(spark: SparkSession, entity: Entity, source: Source, destination: Target = None) -> DataFrame:
-    """Feed one table with all that has arrived since its stream last ran, and return it as read back."""
-    warehouse = open_warehouse(spark, destination)
+    """Feed one table with all that has arrived since its stream last ran, move its watermark, and return it."""
+    warehouse, clock = open_warehouse(spark, destination), RunClock()
     start_entity(entity, open_inputs(spark, source), warehouse).awaitTermination()
+    record_catch_up(warehouse, entity.name, clock)
     return warehouse.read(entity.target)
 
 
@@ -84,21 +79,8 @@ def stream_append_treatment(spark: SparkSession, source: Source, destination: Ta
 def stream_refresh_all(spark: SparkSession, source: Source, destination: Target = None) -> DataFrame:
     """Run all six streams until they have caught up, then cleanse, and report the rows before and after."""
     inputs, warehouse = open_inputs(spark, source), open_warehouse(spark, destination)
-    side_by_side(spark, lambda entity: start_entity(entity, inputs, warehouse).awaitTermination(), ENTITIES)
+    side_by_side(spark, lambda entity: catch_up(spark, entity, inputs, warehouse), ENTITIES)
     loaded = {table.name: warehouse.row_count(table) for table in MODEL_TABLES}
     cleansed = cleanse(warehouse, inputs.read(ALLOWED_CAMPAIGNS))
     rows = [(name, count, count - cleansed[name].rows_deleted) for name, count in loaded.items()]
     return local_rows(spark, rows, columns(table_name=TEXT, rows_loaded=LONG, rows_left=LONG))
-
-
-def _stage_newer_states(entity: Entity, rows: DataFrame, inputs: Inputs, warehouse: Warehouse) -> Batch:
-    """Stage each record's newest state in the micro-batch, unless the stored one is at least as new."""
-    table = entity.target
-    offered = warehouse.stage(table, entity.shape(rows if entity.source.keeps_states else current_states(rows), inputs))
-    if not offered.count or not warehouse.holds(table):
-        return offered
-    keys = offered.key_set(table.key).named(table.key)
-    stored = warehouse.read(table, tracking=True).join(keys, table.key, "left_semi")
-    newer = warehouse.stage(table, newer_than_stored(offered.rows, stored, table.key, "revision"))
-    offered.discard()
-    return newer

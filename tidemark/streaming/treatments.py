@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.audit import RunClock
+from tidemark.audit import MICRO_BATCH_TYPE, RunClock, record_catch_up
 from tidemark.functions.time import hour_start
 from tidemark.model.entities import TREATMENTS
 from tidemark.model.inputs import Source, open_inputs
@@ -48,10 +48,11 @@ def stream_cleanse_treatments(spark: SparkSession, source: Source, destination:
             versions = valid.named("id_version")
             change.append(stage_unjudged(REJECTED_TREATMENT, rows_outside(rows, versions, "id_version")))
             rows = rows_not_outside(rows, versions, "id_version")
-        write_and_log(change, TREATMENTS, stage_unjudged(TREATMENT, rows), clock)
+        write_and_log(change, TREATMENTS, stage_unjudged(TREATMENT, rows), clock, MICRO_BATCH_TYPE)
 
-    arriving = deliveries(loadable_stream(inputs, SRC_TREATMENT))
+    whole_run, arriving = RunClock(), deliveries(loadable_stream(inputs, SRC_TREATMENT))
     start_feed("cleansed_treatment", arriving, warehouse, handle).awaitTermination()
+    record_catch_up(warehouse, TREATMENT.name, whole_run)
     kept, rejected = warehouse.read_together([TREATMENT, REJECTED_TREATMENT]).values()
     return kept.selectExpr("*", "true AS kept").unionByName(rejected.selectExpr("*", "false AS kept"))
 
