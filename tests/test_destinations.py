@@ -9,7 +9,7 @@ from tidemark import Warehouse
 from tidemark.operators.lookups import KeySet
 from tidemark.plans.repair import compact, remove_extra_copies
 from tidemark.session import local_rows
-from tidemark.sinks.warehouse import ConcurrentChange
+from tidemark.sinks.warehouse import Commit, ConcurrentChange
 from tidemark.tables import LONG, TEXT, SchemaError, Table, columns
 
 # Upper-case names mean the same in Spark and in a database, so one condition serves both.
@@ -130,6 +130,17 @@ def test_overlapping_appends_combine_but_an_overlapped_upsert_is_refused(warehou
     assert_holds(warehouse, KEYED, ROWS)
 
 
+def test_a_writer_that_loses_the_race_for_a_commit_is_refused(spark, warehouse):
+    class LookedTooEarly(Warehouse):
+        def latest_commit(self):
+            return Commit()
+
+    warehouse.append(KEYED, frame(warehouse, ROWS[:1]))
+    with pytest.raises(ConcurrentChange, match="another application"):
+        LookedTooEarly(spark, warehouse.folder.root).append(KEYED, frame(warehouse, ROWS[1:]))
+    assert_holds(Warehouse(spark, warehouse.folder.root), KEYED, ROWS[:1])
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(warehouse):
     for row in ROWS:
         warehouse.append(KEYED, frame(warehouse, [row]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -55,9 +56,14 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        try:
+            if self._fs.getScheme() == "file":
+                # A local rename replaces its target, whereas a link fails if another process has come first.
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+            elif self._fs.exists(target) or not self._fs.rename(draft, target):
+                raise FileExistsError(self.url(name))
+        finally:
             self._fs.delete(draft, False)
-            raise FileExistsError(self.url(name))
 
     def reserve(self, prefix: str) -> str:
         """A path that starts with ``prefix`` and that nothing else uses."""

@@ -34,7 +34,7 @@ _commit_lock = threading.Lock()
 
 
 class ConcurrentChange(RuntimeError):
-    """Another writer changed a table that this transaction rewrote. Nothing was published."""
+    """Another writer published first, or changed a table that this transaction rewrote. Nothing was published."""
 
 
 @dataclass
@@ -112,7 +112,10 @@ class Warehouse(Destination):
             return
         with _commit_lock:
             commit = change.applied_to(self.latest_commit())
-            self.folder.publish_text(_commit_path(commit.number), json.dumps(asdict(commit)))
+            try:
+                self.folder.publish_text(_commit_path(commit.number), json.dumps(asdict(commit)))
+            except FileExistsError:
+                raise ConcurrentChange("another application is writing to this warehouse") from None
 
     def unused_files(self) -> list[str]:
         """Data files that no table uses any more, or that a stopped job never published.
