@@ -50,7 +50,7 @@ class RunClock:
 
 @dataclass(frozen=True)
 class Position:
-    """Where a table's next load begins, and whether a stream has written to it since its last load."""
+    """Where a table's next load begins, and whether a stream has ever written to it, perhaps beyond that."""
 
     watermark: datetime
     streamed: bool = False
@@ -65,8 +65,7 @@ def logged_starts(store: Store | Inputs, table_names: Sequence[str]) -> DataFram
     return starts.where(F.col("table_name").isin(*table_names)).groupBy("table_name").agg(
         F.expr("max(ingest_start_ts) FILTER (WHERE partial IS NOT TRUE) AS latest_start"),
         F.expr("count(partial) AS log_rows"),
-        F.expr("""coalesce(max(ingest_start_ts) FILTER (WHERE partial) >= max(ingest_start_ts) FILTER (WHERE NOT partial),
-                           bool_or(partial), false) AS streamed"""),
+        F.expr("count_if(partial) > 0 AS streamed"),
     )
 
 

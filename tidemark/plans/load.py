@@ -84,8 +84,8 @@ def load(
     """Load one table from its position, which is read from the destination's log unless it is given.
 
     The rows and their log entry are published in one transaction. A load that stops at any point has
-    therefore changed nothing, and running it again neither loses nor doubles a row. A load that follows a
-    stream leaves out what that stream has already written.
+    therefore changed nothing, and running it again neither loses nor doubles a row. If a stream feeds the
+    table too, the load leaves out what that stream has already written.
     """
     clock = RunClock(options.started_at)
     check_inputs(entity, inputs)
