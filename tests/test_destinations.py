@@ -12,8 +12,7 @@ from tidemark.session import local_rows
 from tidemark.sinks.warehouse import Commit, ConcurrentChange
 from tidemark.tables import LONG, TEXT, SchemaError, Table, columns
 
-# Upper-case names mean the same in Spark and in a database, so one condition serves both.
-KEYED = Table("keyed", columns(ID=LONG, LABEL=TEXT, PARENT=LONG), key="ID")
+KEYED = Table("keyed", columns(id=LONG, label=TEXT, parent=LONG), key="id")
 APPENDED = Table("appended", KEYED.schema)
 ROWS = [(1, "a", 10), (2, "b", 20), (3, "c", None), (4, "d", 10)]
 
@@ -26,7 +25,9 @@ def large_warehouse(spark_at_scale, tmp_path):
 
 @pytest.fixture(params=["warehouse", "large_warehouse", "database"])
 def destination(request):
+    """A filled destination that has its own name for the key."""
     filled = request.getfixturevalue(request.param)
+    filled.column_names[KEYED.name] = {"id": "Key"}
     filled.append(KEYED, frame(filled, ROWS))
     return filled
 
@@ -51,31 +52,31 @@ def test_an_upsert_inserts_new_keys_overwrites_known_ones_even_with_null_and_can
 
 
 def test_an_upsert_matches_columns_by_name_and_keeps_those_it_lacks(destination):
-    destination.upsert(KEYED, frame(destination, [(None, 1), (50, 5)], columns(PARENT=LONG, ID=LONG)))
+    destination.upsert(KEYED, frame(destination, [(None, 1), (50, 5)], columns(parent=LONG, id=LONG)))
     assert_holds(destination, KEYED, [(1, "a", None), *ROWS[1:], (5, None, 50)])
 
 
 def test_rows_without_a_key_never_overwrite_each_other(destination):
-    by_parent = Table("by_parent", KEYED.schema, key="PARENT")
+    by_parent = Table("by_parent", KEYED.schema, key="parent")
     for rows in (ROWS[:3], [ROWS[3], (5, "e", None)]):
         destination.upsert(by_parent, frame(destination, rows))
     assert_holds(destination, by_parent, [*ROWS[1:], (5, "e", None)])
 
 
 def test_a_batch_with_an_unknown_column_or_without_the_key_is_rejected(destination):
-    with pytest.raises(SchemaError, match="COLOUR"):
-        destination.upsert(KEYED, frame(destination, [(1, "red")], columns(ID=LONG, COLOUR=TEXT)))
+    with pytest.raises(SchemaError, match="colour"):
+        destination.upsert(KEYED, frame(destination, [(1, "red")], columns(id=LONG, colour=TEXT)))
     with pytest.raises(SchemaError, match="needs a key"):
-        destination.upsert(KEYED, frame(destination, [("e",)], columns(LABEL=TEXT)))
+        destination.upsert(KEYED, frame(destination, [("e",)], columns(label=TEXT)))
     assert_holds(destination, KEYED, ROWS)
 
 
 def test_deletions_spare_the_rows_for_which_the_test_is_null(destination):
     with destination.transaction() as change:
-        assert change.delete_where(KEYED, "PARENT > 10") == 1
-        assert change.delete_keys(KEYED, "ID", key_set(destination, 4, 9)) == 1
-        assert change.retain_keys(KEYED, "PARENT", key_set(destination, 10)) == 0
-        assert change.retain_keys(KEYED, "PARENT", key_set(destination, 30)) == 1
+        assert change.delete_where(KEYED, "parent > 10") == 1
+        assert change.delete_keys(KEYED, "id", key_set(destination, 4, 9)) == 1
+        assert change.retain_keys(KEYED, "parent", key_set(destination, 10)) == 0
+        assert change.retain_keys(KEYED, "parent", key_set(destination, 30)) == 1
     assert_holds(destination, KEYED, [(3, "c", None)])
 
 
@@ -100,7 +101,7 @@ def test_an_upsert_reads_and_rewrites_only_the_files_near_its_keys(spark_at_scal
     session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     warehouse = Warehouse(session, str(tmp_path))
-    warehouse.upsert(KEYED, session.range(16_000).selectExpr("id AS ID", "'old' AS LABEL", "0L AS PARENT").repartition("ID"))
+    warehouse.upsert(KEYED, session.range(16_000).selectExpr("id", "'old' AS label", "0L AS parent").repartition("id"))
     before = set(warehouse.read(KEYED).inputFiles())
     with measuring(session) as work:
         assert warehouse.upsert(KEYED, frame(warehouse, [(n, "new", 0) for n in range(7990, 8010)])) == 20
@@ -108,7 +109,7 @@ def test_an_upsert_reads_and_rewrites_only_the_files_near_its_keys(spark_at_scal
     rewritten = before - set(warehouse.read(KEYED).inputFiles())
     assert len(before) == 16 and 1 <= len(rewritten) == len(warehouse.unused_files()) <= 2
     assert work.rows_read < 8000
-    assert rows_of(warehouse.read(KEYED).groupBy("LABEL").count()) == [("new", 20), ("old", 15_980)]
+    assert rows_of(warehouse.read(KEYED).groupBy("label").count()) == [("new", 20), ("old", 15_980)]
 
 
 def test_a_reader_keeps_seeing_the_table_that_it_opened(warehouse):
@@ -146,7 +147,7 @@ def test_compaction_keeps_the_rows_in_fewer_files(warehouse):
         warehouse.append(KEYED, frame(warehouse, [row]))
     compact(warehouse, KEYED)
     assert len(warehouse.read(KEYED).inputFiles()) == 1
-    assert values_of(warehouse.read(KEYED), "ID") == [1, 2, 3, 4]
+    assert values_of(warehouse.read(KEYED), "id") == [1, 2, 3, 4]
 
 
 def test_a_published_file_is_never_replaced_and_a_foreign_path_never_removed(warehouse):

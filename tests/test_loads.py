@@ -5,20 +5,25 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support.faults import Stopped, StopsBeforeWriting
 from tests.support.landing import day
 from tests.support.results import assert_matches_sql, rows_of, values_of
 from tests.support.small_model import deliver_two_campaigns
 from tidemark import LoadOptions, Warehouse, limits, load, load_all, reports
+from tidemark.config import configure_inputs
 from tidemark.model import schema
-from tidemark.model.entities import CAMPAIGNS, TREATMENTS, VERSIONS
+from tidemark.model.entities import CAMPAIGNS, LINKS, OFFERS, TREATMENTS, VERSIONS
 from tidemark.model.inputs import RoutingError, open_inputs
 from tidemark.plans import plans_sql
 from tidemark.plans.load import load_late_rows
 from tidemark.plans.quarantine import quarantine_table, unloadable_rows
 from tidemark.plans.rehearsal import audit_next_loads
+from tidemark.steps.selecting import input_inventory
 from tidemark.steps.writing import offer_load_entry
+from tidemark.streaming.entities import start_entity
 from tidemark.tables import SchemaError
 
 
@@ -155,6 +160,64 @@ def test_a_source_that_does_not_fit_its_declaration_is_rejected(spark, landing,
     assert load(TREATMENTS, inputs, warehouse).status == "loaded"
 
 
+def deliver_without(landing, entity, column):
+    row = pa.Table.from_pylist([{"id": 2, entity.source.created: day(1)}], to_arrow_schema(entity.source.schema))
+    landing.deliver_as_is(entity.source, row.drop_columns(column))
+
+
+@pytest.mark.parametrize(
+    ("entity", "column"),
+    [
+        (TREATMENTS, "pv_id"),
+        (TREATMENTS, "created_at"),
+        (LINKS, "outdated_flag"),
+        (LINKS, "final_url"),
+        (OFFERS, "value_amount"),
+        (VERSIONS, "start_date"),
+    ],
+    ids=lambda value: getattr(value, "name", value),
+)
+def test_a_later_file_that_lacks_a_column_is_rejected_too(landing, inputs, warehouse, entity, column):
+    landing.deliver(entity.source, {"id": 1})
+    inputs.check(entity.source)
+    deliver_without(landing, entity, column)
+    with pytest.raises(SchemaError, match=f"lacks the declared columns .'{column}'."):
+        load(entity, inputs, warehouse)
+    assert warehouse.latest_commit().number == 0
+
+
+def test_such_a_file_also_fails_a_running_stream_and_the_validation(spark, landing, inputs, warehouse):
+    query = start_entity(TREATMENTS, inputs, warehouse, interval="200 milliseconds")
+    try:
+        deliver_without(landing, TREATMENTS, "pv_id")
+        with pytest.raises(StreamingQueryException, match="lacks the declared columns"):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+    with pytest.raises(SchemaError, match="pv_id"):
+        unloadable_rows(spark, inputs, warehouse)
+    assert warehouse.latest_commit().paths == {}
+
+
+def test_each_input_is_read_from_its_own_store_and_a_wrong_route_fails(spark, landing, inputs, tmp_path):
+    deliver_two_campaigns(landing)
+    with pytest.raises(SchemaError, match="src_treatment is not among"):
+        reports.routed_source_backlog(spark, replace(inputs, routes={**inputs.routes, "src_treatment": "source"}))
+
+    for table in schema.ANALYTICAL_INPUTS:
+        landing.folder(table).rename(tmp_path / landing.folder(table).name)
+    stores = {"source": {"kind": "parquet", "root": landing.root}, "destination": {"kind": "parquet", "root": str(tmp_path)}}
+    routed = configure_inputs(spark, {"stores": stores})
+    assert values_of(reports.routed_source_backlog(spark, routed), "waiting_rows") == [2] * 6
+    assert rows_of(input_inventory(spark, routed).where("store_name = 'destination'"), "input_name", "n_rows") == [
+        ("allowed_campaigns", 1), ("src_treatment", 2), ("update_log", 0)
+    ]
+    misrouted = configure_inputs(spark, {"stores": stores, "routes": {"src_link": "destination"}})
+    for job in (reports.routed_source_backlog, input_inventory):
+        with pytest.raises(AnalysisException, match="src_link"):
+            job(spark, misrouted)
+
+
 def test_unloadable_rows_are_quarantined_whole(spark, landing, inputs, warehouse):
     landing.deliver(schema.SRC_TREATMENT, assignment(1, day(1)), assignment(2, None), assignment(2, None))
     assert rows_of(unloadable_rows(spark, inputs, warehouse)) == [("treatment", 2, "no_stamp", 2)]

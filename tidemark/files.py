@@ -31,6 +31,11 @@ class Folder:
         """The bytes of a file, or of all files under a folder."""
         return self._fs.getContentSummary(self._path(name)).getLength()
 
+    def state(self, name: str) -> tuple[int, int, int]:
+        """Bytes, files and time of change of a file or a folder, which tell whether anything has been delivered."""
+        summary, status = self._fs.getContentSummary(self._path(name)), self._fs.getFileStatus(self._path(name))
+        return summary.getLength(), summary.getFileCount(), status.getModificationTime()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in sorted order."""
         return [self._relative(status) for status in self._glob(pattern)]

@@ -80,7 +80,13 @@ VERSIONS = Entity(
     schema.SRC_VERSION,
     shape_versions,
     ("id_version",),
-    lookups=(schema.SRC_MODULE, schema.SRC_CONTENT_GROUP, schema.SRC_SEGMENT_VERSION, schema.SRC_LOOKUP),
+    lookups=(
+        schema.SRC_MODULE,
+        schema.SRC_CONTENT_GROUP,
+        schema.SRC_SEGMENT_VERSION,
+        schema.SRC_POSITION,
+        schema.SRC_PLACEMENT_TYPE,
+    ),
     hops=(
         Hop(schema.SRC_MODULE, {"id": "module_id"}),
         Hop(schema.SRC_CONTENT_GROUP, {"id": "content_group_id"}, via=schema.SRC_MODULE),
@@ -88,7 +94,7 @@ VERSIONS = Entity(
     ),
     tally=_once_per_segment,
 )
-OFFERS = Entity(schema.OFFER, schema.SRC_OFFER, shape_offers, ("id_offer",), lookups=(schema.SRC_LOOKUP,))
+OFFERS = Entity(schema.OFFER, schema.SRC_OFFER, shape_offers, ("id_offer",), lookups=(schema.SRC_VALUE_TYPE,))
 LINKS = Entity(
     schema.LINK,
     schema.SRC_LINK,

@@ -8,7 +8,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.model.schema import ANALYTICAL_INPUTS, OPERATIONAL_INPUTS
+from tidemark.model.schema import (
+    ANALYTICAL_INPUTS,
+    CAUGHT_UP,
+    CODE_LISTS,
+    INPUT_TABLES,
+    OPERATIONAL_INPUTS,
+    SRC_LOOKUP,
+    UPDATE_LOG_IDS,
+)
 from tidemark.sources.parquet import ParquetFolder
 from tidemark.sources.store import Store
 from tidemark.tables import StampedTable, Table
@@ -54,8 +62,18 @@ class Inputs:
     def spark(self) -> SparkSession:
         return next(iter(self.stores.values())).spark
 
+    @property
+    def tables(self) -> list[Table]:
+        """Every table that the jobs read."""
+        wanted = [*(table for table in INPUT_TABLES if table is not SRC_LOOKUP), *map(self.origin, CODE_LISTS)]
+        return list({table.name: table for table in wanted}.values())
+
+    def origin(self, table: Table) -> Table:
+        """The table itself, or the shared lookup for a code list without a route of its own."""
+        return SRC_LOOKUP if table in CODE_LISTS and table.name not in self.routes else table
+
     def store_name(self, table: Table) -> str:
-        name = self.routes.get(table.name)
+        name = self.routes.get(self.origin(table).name)
         if name is None:
             raise RoutingError(f"{table.name} has no route")
         if name not in self.stores:
@@ -66,7 +84,14 @@ class Inputs:
         return self.stores[self.store_name(table)]
 
     def read(self, table: Table) -> DataFrame:
-        return self.narrowed[table.name] if table.name in self.narrowed else self.store(table).read(table)
+        if table.name in self.narrowed:
+            return self.narrowed[table.name]
+        rows = self.store(table).read(self.origin(table))
+        return rows if self.origin(table) is table else rows.selectExpr(*table.names)
+
+    def check(self, table: Table) -> None:
+        """Fail if the table cannot be read or does not fit its declaration."""
+        self.store(table).check(self.origin(table))
 
     def changed(
         self, table: StampedTable, after: datetime | None = None, until: datetime | None = None
@@ -79,8 +104,15 @@ Source = Inputs | Store | str
 
 
 def open_inputs(spark: SparkSession, source: Source) -> Inputs:
-    """Inputs as given, or the default rules over one store or Parquet folder that holds every table."""
+    """Inputs as given, or the default rules and routes over one store that holds every table, or over a folder.
+
+    A folder becomes two stores, each with only the tables of its own system, so a wrong route is an error.
+    """
     if isinstance(source, Inputs):
         return source
-    store = source if isinstance(source, Store) else ParquetFolder(spark, source)
-    return Inputs({"source": store, "destination": store})
+    if isinstance(source, Store):
+        return Inputs({"source": source, "destination": source})
+    systems = {"source": OPERATIONAL_INPUTS, "destination": (*ANALYTICAL_INPUTS, UPDATE_LOG_IDS, CAUGHT_UP)}
+    return Inputs({
+        name: ParquetFolder(spark, source, tables=[table.name for table in tables]) for name, tables in systems.items()
+    })

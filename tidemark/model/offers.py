@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.model.campaigns import current_states
 from tidemark.model.inputs import Inputs
-from tidemark.model.schema import OFFER, SRC_LOOKUP, SRC_OFFER
+from tidemark.model.schema import OFFER, SRC_OFFER, SRC_VALUE_TYPE
 
 # The model's name for each offer column that is carried over unchanged.
 OFFER_NAMES = {
@@ -28,7 +28,7 @@ def offer_name() -> Column:
 
 def with_award_type(offers: DataFrame, inputs: Inputs) -> DataFrame:
     """Add ``award_type``, the unit that ``value_amount_type_id`` stands for; null if it is unknown."""
-    units = inputs.read(SRC_LOOKUP).selectExpr("id AS value_amount_type_id", "value_amount_type AS award_type")
+    units = inputs.read(SRC_VALUE_TYPE).selectExpr("id AS value_amount_type_id", "value_amount_type AS award_type")
     return offers.join(units, "value_amount_type_id", "left")
 
 

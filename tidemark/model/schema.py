@@ -56,7 +56,15 @@ SRC_MODULE = Table("src_module", columns(id=LONG, content_group_id=LONG))
 SRC_CONTENT_GROUP = Table("src_content_group", columns(id=LONG, offer_id=LONG))
 SRC_SEGMENT_VERSION = Table("src_segment_version", columns(placementversion_id=LONG, audiencesegment_id=LONG))
 
-# Three code lists that share one id sequence: layout positions, placement types and award units.
+# The three code lists: layout positions, placement types and award units. Their ids may overlap.
+SRC_POSITION = Table(
+    "src_position", columns(id=LONG, placement_type_row=LONG, placement_type_column=LONG, placement_type_id=LONG)
+)
+SRC_PLACEMENT_TYPE = Table("src_placement_type", columns(id=LONG, placement_type_name=TEXT))
+SRC_VALUE_TYPE = Table("src_value_type", columns(id=LONG, value_amount_type=TEXT))
+CODE_LISTS = (SRC_POSITION, SRC_PLACEMENT_TYPE, SRC_VALUE_TYPE)
+
+# The code lists in one table with one id sequence. It stands in for each list that has no route of its own.
 SRC_LOOKUP = Table(
     "src_lookup",
     columns(

@@ -12,8 +12,9 @@ from tidemark.limits import WINDOW_ROWS
 from tidemark.model.inputs import Inputs, Rules
 from tidemark.model.schema import (
     SRC_CONTENT_GROUP,
-    SRC_LOOKUP,
     SRC_MODULE,
+    SRC_PLACEMENT_TYPE,
+    SRC_POSITION,
     SRC_SEGMENT_VERSION,
     SRC_VERSION,
     VERSION,
@@ -65,9 +66,8 @@ def with_offer(versions: DataFrame, inputs: Inputs) -> DataFrame:
 
 def with_placement(versions: DataFrame, inputs: Inputs) -> DataFrame:
     """Add ``placement_type``, the name of the type of the version's layout position."""
-    codes = inputs.read(SRC_LOOKUP)
-    positions = codes.selectExpr("id AS position_id", "placement_type_id")
-    types = codes.selectExpr("id AS placement_type_id", "placement_type_name AS placement_type")
+    positions = inputs.read(SRC_POSITION).selectExpr("id AS position_id", "placement_type_id")
+    types = inputs.read(SRC_PLACEMENT_TYPE).toDF("placement_type_id", "placement_type")
     return versions.join(positions, "position_id", "left").join(types, "placement_type_id", "left")
 
 
@@ -90,7 +90,7 @@ def segment_positions(versions: DataFrame, inputs: Inputs, within: Sequence[str]
     In a large batch the crowded segments are cut into ranges of version ids, and so are the versions without
     a segment, whose number the bridge cannot tell.
     """
-    layout = inputs.read(SRC_LOOKUP).selectExpr("id AS position_id", *POSITION_ORDERS.values())
+    layout = inputs.read(SRC_POSITION).selectExpr("id AS position_id", *POSITION_ORDERS.values())
     members = with_segments(versions.join(layout, "position_id", "left"), inputs)
     group = [*within, SEGMENT]
     if versions.count() <= WINDOW_ROWS.value(inputs.spark):

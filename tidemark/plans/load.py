@@ -99,6 +99,8 @@ def load(
         batch = stage_news(entity, rows, inputs, destination, clock.start if options.as_of_start else None)
     else:
         batch = destination.stage(entity.target, entity.shape(rows, inputs))
+    # A file may have been delivered between the first check and the read.
+    inputs.check(entity.source)
     with destination.transaction() as change:
         rows_updated = write_and_log(change, entity, batch, clock)
     logger.info("%s: wrote %d rows changed after %s", entity.name, batch.count, watermark)
@@ -147,7 +149,8 @@ def load_late_rows(entity: Entity, inputs: Inputs, destination: Destination, opt
 
 def check_inputs(entity: Entity, inputs: Inputs) -> None:
     """Fail before anything is written if the source or a lookup does not fit its declaration."""
-    side_by_side(inputs.spark, lambda table: inputs.store(table).check(table), (entity.source, *entity.lookups))
+    origins = {table.name: table for table in map(inputs.origin, (entity.source, *entity.lookups))}
+    side_by_side(inputs.spark, inputs.check, origins.values())
 
 
 def write_and_log(change: Transaction, entity: Entity, batch: Batch, clock: RunClock, load_type: str = LOAD_TYPE) -> int:

@@ -47,7 +47,7 @@ def unloadable_rows(spark: SparkSession, source: Source, destination: Target = N
     inputs, destination = open_inputs(spark, source), open_destination(spark, destination)
 
     def set_aside(entity: Entity) -> Batch:
-        inputs.store(entity.source).check(entity.source)
+        inputs.check(entity.source)
         return destination.stage(quarantine_table(entity), skipped_rows(entity, inputs))
 
     batches = side_by_side(spark, set_aside, ENTITIES)

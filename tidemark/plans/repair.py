@@ -50,7 +50,7 @@ def withdraw_records(inputs: Inputs, destination: Destination, entities: Sequenc
     with destination.transaction() as change:
 
         def withdraw(entity: Entity) -> DataFrame:
-            inputs.store(entity.source).check(entity.source)
+            inputs.check(entity.source)
             found = measured_lookup(_withdrawn_records(entity, inputs, destination))
             if found.count:
                 change.delete_keys(entity.target, entity.identity[0], KeySet(found.rows.select("id"), found.count))

@@ -25,13 +25,12 @@ class ForeignKey:
     column: str
     parent: Table | None = None
 
-    @property
-    def name(self) -> str:
-        return f"{self.table.name}.{self.column}"
+    def name(self, inputs: Inputs) -> str:
+        return f"{inputs.origin(self.table).name}.{self.column}"
 
     def values(self, inputs: Inputs) -> DataFrame:
         """The column of every row as ``key_id``, labelled with ``ref_name``."""
-        return inputs.read(self.table).selectExpr(f"'{self.name}' AS ref_name", f"{self.column} AS key_id")
+        return inputs.read(self.table).selectExpr(f"'{self.name(inputs)}' AS ref_name", f"{self.column} AS key_id")
 
 
 FOREIGN_KEYS = (
@@ -45,9 +44,9 @@ FOREIGN_KEYS = (
     ForeignKey(schema.SRC_LINK, "module_id", schema.SRC_MODULE),
     ForeignKey(schema.SRC_MODULE, "content_group_id", schema.SRC_CONTENT_GROUP),
     ForeignKey(schema.SRC_CONTENT_GROUP, "offer_id", schema.SRC_OFFER),
-    ForeignKey(schema.SRC_VERSION, "vehicle_placement_position_id", schema.SRC_LOOKUP),
-    ForeignKey(schema.SRC_OFFER, "value_amount_type_id", schema.SRC_LOOKUP),
-    ForeignKey(schema.SRC_LOOKUP, "placement_type_id", schema.SRC_LOOKUP),
+    ForeignKey(schema.SRC_VERSION, "vehicle_placement_position_id", schema.SRC_POSITION),
+    ForeignKey(schema.SRC_OFFER, "value_amount_type_id", schema.SRC_VALUE_TYPE),
+    ForeignKey(schema.SRC_POSITION, "placement_type_id", schema.SRC_PLACEMENT_TYPE),
 )
 
 # The keys on which the large tables are joined or grouped.
@@ -104,7 +103,7 @@ def _check_keys(inputs: Inputs, parent: Table, keys: Sequence[ForeignKey]) -> Da
         *[F.expr(f"count_if(key_no = {n}) AS uses_{n}") for n in range(len(keys))],
     )
     totals = [
-        f"""struct('{key.name}' AS ref_name, zeroifnull(sum(uses_{n})) AS n_rows,
+        f"""struct('{key.name(inputs)}' AS ref_name, zeroifnull(sum(uses_{n})) AS n_rows,
                    zeroifnull(sum(uses_{n}) FILTER (WHERE id IS NULL)) AS null_rows,
                    zeroifnull(sum(uses_{n}) FILTER (WHERE dangling)) AS dangling_rows,
                    count_if(dangling AND uses_{n} > 0) AS dangling_ids)"""

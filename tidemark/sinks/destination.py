@@ -32,6 +32,7 @@ class Batch:
     spark: SparkSession
     table: Table
     schema: StructType
+    file_schema: StructType
     folder: Folder
     path: str
     count: int
@@ -42,7 +43,8 @@ class Batch:
     def rows(self) -> DataFrame:
         if not self.count:
             return local_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder.url(self.path))
+        rows = self.spark.read.schema(self.file_schema).parquet(self.folder.url(self.path))
+        return rows if self.file_schema == self.schema else rows.toDF(*self.schema.names)
 
     @property
     def key(self) -> str:
@@ -84,7 +86,10 @@ class Transaction(ABC):
 
     @abstractmethod
     def delete_where(self, table: Table, condition: str) -> int:
-        """Delete and count the rows for which an SQL condition is true; false and null both stay."""
+        """Delete and count the rows for which a condition is true; false and null both stay.
+
+        The condition is standard SQL over the bare declared names, which each destination spells in its own way.
+        """
 
     @abstractmethod
     def delete_keys(self, table: Table, column: str, keys: KeySet) -> int:
@@ -124,10 +129,11 @@ class Destination(Store):
         ends = [f"{end}(`{name}`) AS `{end} {name}`" for name in ids for end in ("min", "max")]
         totals = Observation()
         counted = rows.to(schema).observe(totals, *map(F.expr, ["count(*) AS count", f"{mentions} AS mentions", *ends]))
-        counted.write.parquet(folder.url(path))
+        file_schema = self.own_schema(table, schema)
+        (counted if file_schema == schema else counted.toDF(*file_schema.names)).write.parquet(folder.url(path))
         seen = totals.get
         bounds = {name: (seen[f"min {name}"], seen[f"max {name}"]) for name in ids if seen[f"min {name}"] is not None}
-        batch = Batch(self.spark, table, schema, folder, path, seen["count"], seen["mentions"], bounds)
+        batch = Batch(self.spark, table, schema, file_schema, folder, path, seen["count"], seen["mentions"], bounds)
         if not batch.count:
             folder.release(path)
         return batch

@@ -24,4 +24,5 @@ def _query(warehouse: Warehouse, table: Table, paths: Sequence[str]) -> str:
         nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in table.schema]
         return f"SELECT {', '.join(nulls)} WHERE false"
     any_of_them = "{" + ",".join(paths) + "}"
-    return f"SELECT {', '.join(table.names)} FROM parquet.`{warehouse.staging.url(any_of_them)}`"
+    names = [f"`{warehouse.own_column(table, name)}` AS {name}" for name in table.names]
+    return f"SELECT {', '.join(names)} FROM parquet.`{warehouse.staging.url(any_of_them)}`"

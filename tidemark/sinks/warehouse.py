@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from posixpath import basename, dirname
@@ -25,6 +25,7 @@ from tidemark.operators.lookups import KeySet, measured_keys
 from tidemark.operators.merge import fill_from_target
 from tidemark.session import checkpoint, local_rows, scratch_path
 from tidemark.sinks.destination import Batch, Destination, Transaction
+from tidemark.sources.store import Names
 from tidemark.tables import Table
 
 Selection = Callable[[DataFrame], DataFrame]
@@ -54,8 +55,8 @@ class Warehouse(Destination):
     hold a range of its keys, so edits to neighbouring ids touch few of them and the search skips the others.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, root: str, column_names: Mapping[str, Names] | None = None):
+        super().__init__(spark, column_names=column_names)
         self.folder = Folder(spark, root)
         self._data = Folder(spark, self.folder.url("data"))
         self._last_seen: Commit | None = None
@@ -81,17 +82,19 @@ class Warehouse(Destination):
     def read(self, table: Table, *, tracking: bool = False) -> DataFrame:
         """The table as of now; later commits do not change what the returned DataFrame holds."""
         paths = self.latest_commit().paths.get(table.name, [])
-        return self.read_paths(paths, table.tracked_schema if tracking else table.schema)
+        return self.read_paths(table, paths, tracking=tracking)
 
     def read_together(self, tables: Sequence[Table]) -> dict[str, DataFrame]:
         """Several tables as of one commit, so that a transaction shows in all of them or in none."""
         paths = self.latest_commit().paths
-        return {table.name: self.read_paths(paths.get(table.name, []), table.schema) for table in tables}
+        return {table.name: self.read_paths(table, paths.get(table.name, [])) for table in tables}
 
-    def read_paths(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+    def read_paths(self, table: Table, paths: Sequence[str], *, tracking: bool = False) -> DataFrame:
+        schema = table.tracked_schema if tracking else table.schema
         if not paths:
             return local_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._data.url, paths))
+        rows = self.spark.read.schema(self.own_schema(table, schema)).parquet(*map(self._data.url, paths))
+        return rows.toDF(*schema.names) if table.name in self.column_names else rows
 
     def stage(self, table: Table, rows: DataFrame) -> Batch:
         if table.key in rows.columns:
@@ -235,7 +238,7 @@ class WarehouseTransaction(Transaction):
         return deleted
 
     def _read(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        return self.destination.read_paths(paths, table.tracked_schema)
+        return self.destination.read_paths(table, paths, tracking=True)
 
     def _paths(self, table: Table) -> list[str]:
         return self._draft.paths.get(table.name, self._base.paths.get(table.name, []))

@@ -2,62 +2,124 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tidemark.files import Folder
 from tidemark.limits import LOOKUP_BYTES
-from tidemark.sources.store import Store
-from tidemark.tables import LONG, SchemaError, Table
+from tidemark.sources.store import Names, Store
+from tidemark.tables import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, SchemaError, Table
 
 # By default a stream ignores a file that arrives with a time more than a week before the newest one's.
 ANY_AGE = "36500d"
 
+# For each type, a value that no source holds and that lies outside the statistics of any file.
+ABSENT = {
+    DATE: "DATE '9999-12-17'",
+    DOUBLE: "-1.7976931348623E308D",
+    INT: "-2147483629",
+    LONG: "-9223372036854775783L",
+    TEXT: "'\U0010fffd\U0010fffd'",
+    TIMESTAMP: "TIMESTAMP_NTZ '9999-12-31 23:59:59.999983'",
+}
+
 
 class ParquetFolder(Store):
     """Reads ``<root>/<table>.parquet``.
 
-    ``files_per_batch`` spreads a stream's backlog over several micro-batches; every file is still read.
+    ``files_per_batch`` spreads a stream's backlog over several micro-batches; every file is still read. Where
+    several systems deliver into one folder, ``tables`` names those that belong to this store; it refuses the others.
     """
 
-    def __init__(self, spark: SparkSession, root: str, files_per_batch: int | None = None):
-        super().__init__(spark)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        files_per_batch: int | None = None,
+        tables: Collection[str] | None = None,
+        table_names: Names | None = None,
+        column_names: Mapping[str, Names] | None = None,
+    ):
+        super().__init__(spark, table_names, column_names)
         self._folder = Folder(spark, root)
         self._files_per_batch = files_per_batch
-        self._passed: set[str] = set()
+        self._tables = tables
+        self._passed: dict[str, tuple] = {}
 
     def holds(self, table: Table) -> bool:
-        return self._folder.exists(_entry(table))
+        return self._owns(table) and self._folder.exists(self._entry(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self._folder.url(_entry(table)))
+        reader = self.spark.read.schema(self.own_table(table).schema)
+        return self._with_declared_names(table, reader.parquet(self._folder.url(self._entry(table))))
 
     def check(self, table: Table) -> None:
-        """Compare the stored schema with the declared one, under which a missing column reads as nulls.
+        """Compare every file with the declared schema, under which a missing column would read as nulls.
 
-        Finding the stored schema takes a Spark job, so a table that has passed is not checked again.
+        That takes Spark jobs, so a table that has passed is checked again only once its files have changed.
         """
-        if table.name in self._passed:
+        entry, own = self._entry(table), self.own_table(table)
+        super().check(table)
+        state = self._folder.state(entry)
+        if self._passed.get(table.name) == state:
             return
-        found = self.spark.read.parquet(self._folder.url(_entry(table))).schema
-        table.require_columns(found.names)
-        for declared in table.schema:
+        found = self.spark.read.parquet(self._folder.url(entry)).schema
+        own.require_columns(found.names)
+        for declared in own.schema:
             stored = found[declared.name].dataType
             if declared.dataType == LONG and not isinstance(stored, IntegralType):
-                raise SchemaError(f"{table.name}.{declared.name} is {stored.simpleString()}, not a 64-bit integer")
-        self._passed.add(table.name)
+                raise SchemaError(f"{own.name}.{declared.name} is {stored.simpleString()}, not a 64-bit integer")
+        if self._folder.is_folder(entry):
+            _require_columns_in_every_file(self.spark, self._folder.url(entry), own)
+        self._passed[table.name] = state
 
     def is_small(self, table: Table) -> bool:
-        return self._folder.size(_entry(table)) <= LOOKUP_BYTES.value(self.spark)
+        return self._folder.size(self._entry(table)) <= LOOKUP_BYTES.value(self.spark)
 
     def stream(self, table: Table) -> DataFrame:
-        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", ANY_AGE)
+        reader = self.spark.readStream.schema(self.own_table(table).schema).option("maxFileAge", ANY_AGE)
         if self._files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
         # A file stream takes a folder or a glob pattern, so a single file is named by a pattern.
-        entry = _entry(table)
-        return reader.parquet(self._folder.url(entry if self._folder.is_folder(entry) else f"{{{entry}}}"))
+        entry = self._entry(table)
+        rows = reader.parquet(self._folder.url(entry if self._folder.is_folder(entry) else f"{{{entry}}}"))
+        return self._with_declared_names(table, rows)
+
+    def _owns(self, table: Table) -> bool:
+        return self._tables is None or table.name in self._tables
+
+    def _entry(self, table: Table) -> str:
+        if not self._owns(table):
+            raise SchemaError(f"{table.name} is not among the tables of this store")
+        return f"{self.own_name(table)}.parquet"
 
+    def _with_declared_names(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.toDF(*table.names) if table.name in self.column_names else rows
+
+
+def _require_columns_in_every_file(spark: SparkSession, url: str, table: Table) -> None:
+    """Let the executors look for a file that lacks a column.
+
+    Spark fills such a column with the default of its schema. Searching for defaults that no file holds costs only
+    the footers of sound files, whose statistics rule them out. A flag has no spare value, so flags are counted
+    under both defaults, which agree only if no file lacks them.
+    """
 
-def _entry(table: Table) -> str:
-    return f"{table.name}.parquet"
+    def read(defaults: Mapping[str, str]) -> DataFrame:
+        fields = [
+            StructField(name, table.schema[name].dataType, metadata={"EXISTS_DEFAULT": value})
+            for name, value in defaults.items()
+        ]
+        return spark.read.schema(StructType(fields)).parquet(url)
+
+    markers = {column.name: ABSENT[column.dataType] for column in table.schema if column.dataType != BOOLEAN}
+    is_absent = [f"`{name}` = {value}" for name, value in markers.items()]
+    witness = read(markers).where(" OR ".join(is_absent)).selectExpr("_metadata.file_name", *is_absent).first()
+    if witness:
+        missing = [name for name, absent in zip(markers, witness[1:], strict=True) if absent]
+        raise SchemaError(f"{table.name} lacks the declared columns {missing} in {witness[0]}")
+    for flag in [name for name in table.names if name not in markers]:
+        if read({flag: "true"}).where(f"`{flag}`").count() != read({flag: "false"}).where(f"`{flag}`").count():
+            raise SchemaError(f"{table.name} lacks the declared columns {[flag]} in some of its files")

@@ -3,17 +3,47 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tidemark.tables import SchemaError, Table
 
+Names = Mapping[str, str]
+
 
 class Store(ABC):
-    """Holds tables by name and returns them with their declared columns."""
+    """Holds tables by name and returns them with their declared columns.
+
+    Where the store's own names differ, ``table_names`` maps the declared ones to them, and ``column_names`` does
+    so for the columns of each table.
+    """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(
+        self, spark: SparkSession, table_names: Names | None = None, column_names: Mapping[str, Names] | None = None
+    ):
         self.spark = spark
+        self.table_names = dict(table_names or {})
+        self.column_names = dict(column_names or {})
+
+    def own_name(self, table: Table) -> str:
+        return self.table_names.get(table.name, table.name)
+
+    def own_column(self, table: Table, column: str) -> str:
+        return self.column_names.get(table.name, {}).get(column, column)
+
+    def own_schema(self, table: Table, schema: StructType) -> StructType:
+        """Some of a table's columns under the names that they have here."""
+        unknown = set(self.column_names.get(table.name, {})).difference(table.names)
+        if unknown:
+            raise SchemaError(f"column_names renames {sorted(unknown)}, which {table.name} does not have")
+        return StructType([StructField(self.own_column(table, column.name), column.dataType) for column in schema])
+
+    def own_table(self, table: Table) -> Table:
+        """A table's declaration under the names that it has here."""
+        key = table.key and self.own_column(table, table.key)
+        return Table(self.own_name(table), self.own_schema(table, table.schema), key)
 
     @abstractmethod
     def holds(self, table: Table) -> bool:

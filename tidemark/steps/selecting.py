@@ -31,7 +31,7 @@ def input_inventory(spark: SparkSession, source: Source) -> DataFrame:
             F.lit(inputs.store_name(table)).alias("store_name"),
             F.expr("count(*) AS n_rows"),
         )
-        for table in schema.INPUT_TABLES
+        for table in inputs.tables
     )
 
 

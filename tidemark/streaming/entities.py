@@ -27,12 +27,13 @@ def loadable_stream(inputs: Inputs, table: StampedTable) -> DataFrame:
 def start_entity(entity: Entity, inputs: Inputs, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Start feeding one table. Each micro-batch that changes it is logged, without moving the watermark.
 
-    Lookups are read afresh for every micro-batch.
+    Every micro-batch checks the files that have arrived, and reads the lookups afresh.
     """
     check_inputs(entity, inputs)
 
     def handle(rows: DataFrame, change: WarehouseTransaction) -> None:
         clock = RunClock()
+        check_inputs(entity, inputs)
         write_and_log(change, entity, stage_news(entity, rows, inputs, warehouse), clock, MICRO_BATCH_TYPE)
 
     return start_feed(entity.name, loadable_stream(inputs, entity.source), warehouse, handle, interval)

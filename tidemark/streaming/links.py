@@ -41,7 +41,12 @@ def stream_links_with_versions(spark: SparkSession, source: Source, destination:
         versions.selectExpr("id AS id_version", *slot),
     ])
     in_a_slot = arrivals.where("id_tactic IS NOT NULL AND id_module IS NOT NULL")
-    start_feed(LINK_VERSION_PAIRS.name, in_a_slot, warehouse, match_arrivals).awaitTermination()
+
+    def handle(rows: DataFrame, change: WarehouseTransaction) -> None:
+        check_inputs(LINKS, inputs)
+        match_arrivals(rows, change)
+
+    start_feed(LINK_VERSION_PAIRS.name, in_a_slot, warehouse, handle).awaitTermination()
     return warehouse.read(LINK_VERSION_PAIRS)
 
 
