@@ -63,6 +63,18 @@ def test_a_monthly_backfill_resumes_after_the_windows_that_it_has_logged(spark,
     assert rows_of(warehouse.read(schema.UPDATE_LOG), "ingest_start_ts", "ids") == [(june, "1"), (august, "2, 3")]
 
 
+def test_a_monthly_backfill_over_a_surviving_log_rebuilds_everything_or_refuses(spark, landing, inputs, warehouse):
+    landing.deliver(schema.SRC_VERSION, version(1, datetime(2024, 5, 9)), version(2, day(3)), version(3, day(20)))
+    landing.deliver(schema.UPDATE_LOG, *[{"table_name": "version", "ingest_start_ts": day(n)} for n in (1, 15)])
+    warehouse.append(schema.UPDATE_LOG, inputs.read(schema.UPDATE_LOG))
+
+    with pytest.raises(ValueError, match="log has reached 2024-06-15"):
+        backfill.backfill_versions_by_month(spark, inputs, warehouse, date(2024, 5, 1), date(2024, 6, 1))
+    rebuilt = backfill.backfill_versions_by_month(spark, inputs, warehouse, date(2024, 5, 1), date(2024, 7, 1))
+    assert rows_of(rebuilt, "id_version", "position_row") == [(1, 1), (2, 1), (3, 2)]
+    assert values_of(warehouse.read(schema.UPDATE_LOG), "ingest_start_ts") == [day(1), day(15), datetime(2024, 7, 1)]
+
+
 def test_a_monthly_backfill_must_begin_at_a_month_start(spark, inputs):
     with pytest.raises(ValueError, match="first day of a month"):
         backfill.backfill_versions_by_month(spark, inputs, after=date(2024, 5, 2))

@@ -7,17 +7,18 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.audit import RunClock, count_loads, next_load_after, read_positions, read_watermarks, record_load, record_loads
+from tidemark.audit import LOAD_KEY, RunClock, count_loads, next_load_after, read_positions, record_load, record_loads
 from tidemark.model.approval import DECIDING_SET, deciding_column, reachable_source_ids
 from tidemark.model.entities import ENTITIES, ENTITY_NAMES, LINKS, VERSIONS, Entity
 from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.links import old_links_of_new_versions
-from tidemark.model.schema import ALLOWED_CAMPAIGNS, LINK, SRC_VERSION, VERSION
+from tidemark.model.schema import ALLOWED_CAMPAIGNS, LINK, SRC_VERSION, UPDATE_LOG, VERSION
 from tidemark.model.versions import enrich_versions, loadable_versions
 from tidemark.operators.joins import join_null_safe
+from tidemark.operators.lookups import measured_lookup
 from tidemark.plans.cleanse import freeze_valid_sets, rows_per_key, valid_in_sources
 from tidemark.plans.load import check_inputs
-from tidemark.session import at_once, side_by_side
+from tidemark.session import at_once, checkpoint, side_by_side
 from tidemark.sinks.destination import Batch, Destination
 from tidemark.sinks.warehouse import Target, open_destination
 
@@ -58,28 +59,38 @@ def backfill_versions_by_month(
     """Rebuild the version table and its log as if the load had run at each month start in a period.
 
     A version falls into one window only, so all windows are numbered and written in a single pass instead
-    of one load after another. Windows that the log already covers are skipped: a stopped backfill can be
-    run again, and a long one can be taken in stretches by raising ``through``.
+    of one load after another. A window is written if the table lacks any of its versions, and logged if the
+    log lacks it. So a stopped backfill can be run again, a long one can be taken in stretches by raising
+    ``through``, and a log that has outlived the table proves nothing. It is refused if that log has passed
+    ``through``, because no load would ever bring the versions in between.
     """
     if after.day != 1 or through.day != 1:
         raise ValueError("a monthly backfill begins and ends on the first day of a month")
     inputs, destination = open_inputs(spark, source), open_destination(spark, destination)
     clock = RunClock()
     begin, end = datetime.combine(after, time.min), datetime.combine(through, time.min)
-    begin = max(begin, read_watermarks(destination, [VERSION.name], begin)[VERSION.name])
-    if begin < end:
-        versions = loadable_versions(inputs.changed(SRC_VERSION, begin, end), inputs.rules)
-        windowed = enrich_versions(versions.withColumn("window_end", F.expr(WINDOW_END)), inputs, ["window_end"])
-        batch = destination.stage(VERSION, windowed.drop("window_end"))
-        ids = batch.rows.selectExpr(
-            f"'{VERSION.name}' AS table_name",
-            f"CAST({WINDOW_END} AS TIMESTAMP_NTZ) AS ingest_start_ts",
-            "id_version AS id",
-            "mentions",
-        )
-        with destination.transaction() as change:
-            change.upsert(batch)
-            record_loads(change, ids, clock.elapsed(), count_loads(ids))
+    check_inputs(VERSIONS, inputs)
+    versions = loadable_versions(inputs.changed(SRC_VERSION, begin, end), inputs.rules)
+    versions = versions.withColumn("window_end", F.expr(WINDOW_END))
+    if destination.row_count(VERSION):
+        lacking = versions.join(destination.read(VERSION), ["id_version", "modified_ts"], "left_anti")
+        months = [row.window_end for row in lacking.select("window_end").distinct().collect()]
+        versions = versions.where(F.col("window_end").isin(months))
+    elif (watermark := read_positions(destination, [VERSION.name], begin)[VERSION.name].watermark) > end:
+        raise ValueError(f"the version table is empty but its log has reached {watermark}; backfill through then")
+
+    batch = destination.stage(VERSION, enrich_versions(checkpoint(versions), inputs, ["window_end"]).drop("window_end"))
+    ids = batch.rows.selectExpr(
+        f"'{VERSION.name}' AS table_name",
+        f"CAST({WINDOW_END} AS TIMESTAMP_NTZ) AS ingest_start_ts",
+        "id_version AS id",
+        "mentions",
+    )
+    logged = measured_lookup(destination.read(UPDATE_LOG).select(*LOAD_KEY).where(F.col("table_name") == VERSION.name))
+    unlogged = ids.join(logged.for_join(), LOAD_KEY, "left_anti")
+    with destination.transaction() as change:
+        change.upsert(batch)
+        record_loads(change, unlogged, clock.elapsed(), count_loads(unlogged))
     return destination.read(VERSION).selectExpr(
         "id_version", "id_tactic", f"{WINDOW_END} AS window_end", "position_row", "position_column", "modified_ts"
     )
