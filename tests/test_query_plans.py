@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.landing import day
+from tests.support.metrics import measuring
 from tests.support.results import rows_of, values_of
-from tidemark import limits
+from tidemark import Warehouse, limits
 from tidemark.audit import logged_starts
 from tidemark.model import schema
 from tidemark.model.approval import model_versions
@@ -24,6 +25,7 @@ from tidemark.model.entities import (
 from tidemark.model.inputs import open_inputs
 from tidemark.model.versions import segment_positions
 from tidemark.operators.joins import join_summary
+from tidemark.streaming.links import LINK_VERSION_PAIRS, match_arrivals
 
 
 @pytest.fixture
@@ -45,7 +47,7 @@ def unmerged_partitions(spark_at_scale):
 
 @pytest.mark.parametrize("entity", ENTITIES, ids=ENTITY_NAMES)
 def test_the_change_filter_reaches_the_scan_and_no_python_runs_on_executors(entity, inputs, plan_of):
-    plan = plan_of(entity.extract(inputs, after=day(1)))
+    plan = plan_of(entity.transform(inputs.changed(entity.source, day(1)), inputs))
     assert re.search(rf"PushedFilters: .*GreaterThan\({entity.source.created},2024-06-01", plan)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
@@ -104,9 +106,31 @@ def test_large_lookups_are_cut_down_to_a_small_batch_without_changing_it(
         )
         assert "LeftSemi" not in plan_of(plain)
         assert plan_of(narrowed).count("BroadcastHashJoin LeftSemi") >= len(entity.hops)
+        assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(\w*id,", plan_of(narrowed))) >= len(entity.hops)
         assert rows_of(narrowed) == rows_of(plain) != []
 
 
 def test_the_keys_of_a_large_batch_are_not_broadcast(large_lookups, sample_tables, plan_of):
     large_lookups.conf.set(limits.BROADCAST_BYTES.setting, "1000")
     assert "Broadcast" not in plan_of(LINKS.extract(open_inputs(large_lookups, sample_tables)))
+
+
+def test_a_large_version_batch_does_not_go_back_to_its_source(spark_at_scale, landing):
+    landing.deliver(schema.SRC_VERSION, *[{"id": n, "tactic_id": 1, "created_dt": day(1)} for n in range(9)])
+    shaped = VERSIONS.extract(open_inputs(spark_at_scale, landing.root))
+    landing.clear(schema.SRC_VERSION)
+    assert values_of(shaped, "position_row") == list(range(1, 10))
+
+
+def test_a_small_micro_batch_shuffles_only_the_state_of_its_slots(large_lookups, tmp_path):
+    def arrive(first, end):
+        slots = large_lookups.range(first, end).selectExpr("id", "id % 5000 AS id_tactic", "1L AS id_module")
+        links = slots.withColumnRenamed("id", "id_link").withColumn("first_link_ts", F.lit(None).cast("timestamp_ntz"))
+        with warehouse.transaction() as change:
+            match_arrivals(links.unionByName(slots.withColumnRenamed("id", "id_version"), True), change)
+
+    warehouse = Warehouse(large_lookups, str(tmp_path))
+    arrive(0, 5000)
+    with measuring(large_lookups) as work:
+        arrive(5000, 5002)
+    assert work.rows_shuffled < 100 and warehouse.row_count(LINK_VERSION_PAIRS) == 5006

@@ -17,6 +17,7 @@ from tidemark.model.offers import shape_offers
 from tidemark.model.treatments import shape_keyed_treatments, shape_treatments
 from tidemark.model.versions import loadable_versions, shape_unnumbered_versions, shape_versions, version_segments
 from tidemark.operators.joins import join_summary
+from tidemark.session import checkpoint
 from tidemark.tables import StampedTable, Table
 
 Transform = Callable[[DataFrame, Inputs], DataFrame]
@@ -45,6 +46,7 @@ class Entity:
     ``identity`` names the columns that tell one target row from another, the source id first.
     ``hops`` lead to the lookups that can be large.
     ``tally`` gives the ``id`` and number of ``mentions`` that the audit log would record, without building rows.
+    ``rereads`` says that the transform passes over its rows several times, so that they are best fetched once.
     """
 
     target: Table
@@ -54,6 +56,7 @@ class Entity:
     lookups: tuple[Table, ...] = ()
     hops: tuple[Hop, ...] = ()
     tally: Transform = _once_per_id
+    rereads: bool = False
 
     @property
     def name(self) -> str:
@@ -61,6 +64,7 @@ class Entity:
 
     def shape(self, rows: DataFrame, inputs: Inputs) -> DataFrame:
         """The target rows for some source rows."""
+        rows = checkpoint(rows) if self.rereads else rows
         return self.transform(rows, narrow_lookups(inputs, rows, self.hops))
 
     def extract(self, inputs: Inputs, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
@@ -93,6 +97,7 @@ VERSIONS = Entity(
         Hop(schema.SRC_SEGMENT_VERSION, {"placementversion_id": "id"}),
     ),
     tally=_once_per_segment,
+    rereads=True,
 )
 OFFERS = Entity(schema.OFFER, schema.SRC_OFFER, shape_offers, ("id_offer",), lookups=(schema.SRC_VALUE_TYPE,))
 LINKS = Entity(
@@ -119,5 +124,6 @@ KEYED_TREATMENTS = replace(
 
 # The entities for jobs that store nothing and have no use for positions, the costliest part of a version.
 UNNUMBERED_ENTITIES = tuple(
-    replace(entity, transform=shape_unnumbered_versions) if entity is VERSIONS else entity for entity in ENTITIES
+    replace(entity, transform=shape_unnumbered_versions, rereads=False) if entity is VERSIONS else entity
+    for entity in ENTITIES
 )

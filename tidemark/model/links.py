@@ -14,7 +14,7 @@ from tidemark.functions.urls import url_domain
 from tidemark.model.inputs import Inputs
 from tidemark.model.schema import LINK, SRC_LINK, SRC_VERSION
 from tidemark.operators.joins import join_summary
-from tidemark.operators.lookups import measured_lookup
+from tidemark.operators.lookups import key_ranges, measured_lookup
 from tidemark.operators.merge import latest_per_key
 
 SLOT = ["tactic_id", "module_id"]
@@ -62,7 +62,8 @@ def shape_links(rows: DataFrame, inputs: Inputs) -> DataFrame:
 def old_links_of_new_versions(inputs: Inputs, moment: datetime) -> DataFrame:
     """The pairs that a load of the links created after ``moment`` overlooks: earlier links, later versions."""
     new_versions = measured_lookup(inputs.read(SRC_VERSION).where(~SRC_VERSION.existed_at(moment)).select("id", *SLOT))
-    old_links = inputs.changed(SRC_LINK, until=moment)
+    _, in_range = key_ranges(new_versions.rows.select(*SLOT))
+    old_links = inputs.changed(SRC_LINK, until=moment).where(in_range)
     if new_versions.is_small:
         old_links = old_links.join(new_versions.for_join(*SLOT), SLOT, "left_semi")
     return pair_links(old_links, new_versions.for_join())

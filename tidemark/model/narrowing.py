@@ -2,7 +2,8 @@
 
 Most loads bring few rows, while their lookups grow with the whole model. Spark cannot tell how few rows a
 change filter leaves, so it would shuffle each lookup in full on every run. Broadcasting the batch's keys
-filters the lookups as they are scanned, and only their matching rows are shuffled.
+filters the lookups as they are scanned, and only their matching rows are shuffled. The keys' ranges are
+pushed down as well, so that a database need not send the rest.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from tidemark.model.inputs import Inputs
-from tidemark.operators.lookups import Lookup
+from tidemark.operators.lookups import Lookup, key_ranges
 from tidemark.tables import Table
 
 
@@ -33,13 +34,14 @@ def narrow_lookups(inputs: Inputs, batch: DataFrame, hops: Sequence[Hop]) -> Inp
     """Inputs whose lookups hold only what the batch reaches, unless all are small or the batch is not."""
     if all(inputs.store(hop.table).is_small(hop.table) for hop in hops):
         return inputs
-    count = batch.count()
     reached: dict[str, DataFrame] = {}
     for hop in hops:
         origin = reached[hop.via.name] if hop.via else batch
-        wanted = Lookup(origin.select(*hop.keys.values()).toDF(*hop.keys), count)
+        keys = origin.select(*hop.keys.values()).toDF(*hop.keys)
+        count, in_range = key_ranges(keys)
+        wanted = Lookup(keys, count)
         if not wanted.is_small:
             return inputs
-        matching = inputs.read(hop.table).join(wanted.for_join(), list(hop.keys), "left_semi")
+        matching = inputs.read(hop.table).where(in_range).join(wanted.for_join(), list(hop.keys), "left_semi")
         reached[hop.table.name] = matching.select(*hop.table.names)
     return replace(inputs, narrowed=reached)

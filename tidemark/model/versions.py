@@ -21,7 +21,7 @@ from tidemark.model.schema import (
 )
 from tidemark.operators.numbering import number_members, number_sliced_members
 from tidemark.operators.skew import crowded_keys, id_slicer
-from tidemark.session import at_once
+from tidemark.session import at_once, checkpoint
 
 SEGMENT = "audiencesegment_id"
 
@@ -87,18 +87,17 @@ def segment_positions(versions: DataFrame, inputs: Inputs, within: Sequence[str]
     Versions without a place in the layout come last and ties go to the lower id. Only the given versions
     count, so the numbers depend on the batch. ``within`` names columns that split them into several batches.
 
-    In a large batch the crowded segments are cut into ranges of version ids, and so are the versions without
-    a segment, whose number the bridge cannot tell.
+    A large batch stores its narrow member rows once. Its crowded segments are then cut into ranges of version
+    ids, and so are the versions without a segment.
     """
     layout = inputs.read(SRC_POSITION).selectExpr("id AS position_id", *POSITION_ORDERS.values())
     members = with_segments(versions.join(layout, "position_id", "left"), inputs)
     group = [*within, SEGMENT]
     if versions.count() <= WINDOW_ROWS.value(inputs.spark):
         return number_members(members, group, "id_version", POSITION_ORDERS)
+    members = checkpoint(members.select(*group, "id_version", *POSITION_ORDERS.values()))
     crowded, slicer = at_once(
-        inputs.spark,
-        lambda: crowded_keys(version_segments(inputs), SEGMENT),
-        lambda: id_slicer(versions, "id_version", "id_range"),
+        inputs.spark, lambda: crowded_keys(members, SEGMENT), lambda: id_slicer(members, "id_version", "id_range")
     )
     slice_no = F.when(F.col(SEGMENT).isNull() | id_in(SEGMENT, crowded), F.col("id_range").cast("int"))
     return number_sliced_members(slicer.transform(members), group, "id_version", POSITION_ORDERS, slice_no)

@@ -8,8 +8,10 @@ that turns out too large is left to a shuffled join, whose hot keys adaptive exe
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.limits import BROADCAST_BYTES
@@ -79,6 +81,12 @@ def measured_keys(ids: DataFrame) -> KeySet:
     return KeySet(stored, seen["count"], bounds=None if seen["lowest"] is None else (seen["lowest"], seen["highest"]))
 
 
+def key_ranges(keys: DataFrame) -> tuple[int, Column]:
+    """The number of rows of some id columns, and a filter to their ranges that a scan or a database can apply."""
+    count, *ranges = keys.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+    return count, reduce(and_, (F.col(name).between(*ends) for name, ends in zip(keys.columns, ranges, strict=True)))
+
+
 def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     """``count`` rows of ids, marked for broadcast if that is few enough."""
     return Lookup(ids, count).for_join()

@@ -19,7 +19,7 @@ from tidemark.model.links import current_links
 from tidemark.model.treatments import deliveries
 from tidemark.model.versions import SEGMENT, module_offers, with_offer, with_segments
 from tidemark.operators.joins import join_null_safe, join_summary
-from tidemark.operators.lookups import measured_lookup
+from tidemark.operators.lookups import Lookup, measured_lookup
 from tidemark.sinks.warehouse import Target, open_destination
 from tidemark.tables import LONG, TEXT, TIMESTAMP, Table, columns
 
@@ -46,7 +46,7 @@ def treatment_facts(spark: SparkSession, source: Source, destination: Target = N
     offers = OFFERS.extract(inputs).selectExpr("id_offer", "offer_name")
     versions = join_summary(with_offer(approved_versions(inputs), inputs), campaigns, "id_campaign", "left")
     versions = join_summary(versions, offers, "id_offer", "left").select("id_version", *VERSION_FACTS)
-    facts = _deliveries(inputs).distinct().join(measured_lookup(versions).for_join(), "id_version")
+    facts = _assignments_with(inputs, measured_lookup(versions), *VERSION_FACTS)
     return open_destination(spark, destination).replace(TREATMENT_FACTS, facts)
 
 
@@ -65,7 +65,7 @@ def campaign_rollup(spark: SparkSession, source: Source) -> DataFrame:
         per_campaign(model_tactics(inputs), "count(*) AS n_tactics"),
         per_campaign(offers, "count(*) AS n_versions", "count(DISTINCT id_offer) AS n_offers"),
         per_campaign(join_summary(links, slots, ["id_tactic", "module_id"], "inner"), "count(DISTINCT id) AS n_links"),
-        _treatment_totals(inputs, versions.for_join("id_version", "id_campaign"), "id_campaign"),
+        _treatment_totals(inputs, versions, "id_campaign"),
     ]
     rollup = approved_campaigns(inputs).dropna()
     for measure in measures:
@@ -81,7 +81,7 @@ def segment_reach(spark: SparkSession, source: Source) -> DataFrame:
     sizes = members.rows.groupBy(SEGMENT).agg(
         F.expr("count(*) AS n_versions"), F.expr("count(DISTINCT id_campaign) AS n_campaigns")
     )
-    treatments = _treatment_totals(inputs, members.for_join("id_version", SEGMENT), SEGMENT)
+    treatments = _treatment_totals(inputs, members, SEGMENT)
     return join_null_safe(sizes, treatments, [SEGMENT], "left").fillna(0, ["n_assignments", "n_treatments"])
 
 
@@ -125,15 +125,24 @@ def _deliveries(inputs: Inputs) -> DataFrame:
     return deliveries(inputs.changed(schema.SRC_TREATMENT))
 
 
-def _treatment_totals(inputs: Inputs, versions: DataFrame, group: str) -> DataFrame:
+def _assignments_with(inputs: Inputs, versions: Lookup, *carried: str) -> DataFrame:
+    """Each distinct assignment of the given versions, once per row of its version, with that row's columns.
+
+    Repeats are dropped while the rows are still narrow and single. Versions that can be broadcast filter them first.
+    """
+    delivered = _deliveries(inputs).where("id_version IS NOT NULL")
+    if versions.is_small:
+        delivered = delivered.join(versions.for_join("id_version"), "id_version", "left_semi")
+    return delivered.distinct().join(versions.for_join("id_version", *carried), "id_version")
+
+
+def _treatment_totals(inputs: Inputs, versions: Lookup, group: str) -> DataFrame:
     """The distinct assignments and treatments of each group of versions.
 
-    An assignment belongs to one treatment, so counting per treatment first gives both distinct counts
-    without Spark having to repeat every row for each.
+    An assignment belongs to one treatment, so counting per treatment first gives both counts without Spark
+    having to repeat every row for each.
     """
-    per_treatment = _deliveries(inputs).join(versions, "id_version").groupBy(group, "id_treatment").agg(
-        F.expr("count(DISTINCT id) AS assignments")
-    )
+    per_treatment = _assignments_with(inputs, versions, group).groupBy(group, "id_treatment").count()
     return per_treatment.groupBy(group).agg(
-        F.expr("sum(assignments) AS n_assignments"), F.expr("count(id_treatment) AS n_treatments")
+        F.expr("sum(count) AS n_assignments"), F.expr("count(id_treatment) AS n_treatments")
     )

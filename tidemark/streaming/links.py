@@ -10,7 +10,7 @@ from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.links import current_links
 from tidemark.model.schema import SRC_LINK, SRC_VERSION
 from tidemark.operators.joins import union_all
-from tidemark.operators.lookups import broadcast_if_few
+from tidemark.operators.lookups import Lookup
 from tidemark.plans.load import check_inputs
 from tidemark.session import at_once
 from tidemark.sinks.destination import Batch
@@ -66,9 +66,11 @@ def match_arrivals(arrivals: DataFrame, change: WarehouseTransaction) -> None:
     )
     touched = links.key_set("id_link")
 
-    all_versions = warehouse.read(SEEN_VERSIONS).unionByName(new_versions.rows)
-    other_links = warehouse.read(SEEN_LINKS).join(touched.named("id_link"), "id_link", "left_anti")
-    pairs = links.rows.join(all_versions, _SLOT).unionByName(other_links.join(new_versions.rows, _SLOT))
+    versions = _in_slots_of(links, warehouse.read(SEEN_VERSIONS)).unionByName(new_versions.rows)
+    pairs = links.rows.join(versions, _SLOT)
+    if new_versions.count:
+        other_links = touched.without(_in_slots_of(new_versions, warehouse.read(SEEN_LINKS)), "id_link")
+        pairs = pairs.unionByName(other_links.join(new_versions.rows, _SLOT))
     for batch in (warehouse.stage(LINK_VERSION_PAIRS, pairs), links):
         if touched.count:
             change.delete_keys(batch.table, "id_link", touched)
@@ -76,6 +78,12 @@ def match_arrivals(arrivals: DataFrame, change: WarehouseTransaction) -> None:
     change.append(new_versions)
 
 
+def _in_slots_of(batch: Batch, state: DataFrame) -> DataFrame:
+    """The state that a small batch can match, filtered as it is scanned; all of it for a large batch."""
+    slots = Lookup(batch.rows.select(*_SLOT), batch.count)
+    return state.join(slots.for_join(), _SLOT, "left_semi") if slots.is_small else state
+
+
 def _stage_touched_links(warehouse: Warehouse, arrived: DataFrame) -> Batch:
     """Every slot, old or new, of the links that arrived, with the earliest time seen so far."""
 
@@ -85,8 +93,7 @@ def _stage_touched_links(warehouse: Warehouse, arrived: DataFrame) -> Batch:
     offered = warehouse.stage(SEEN_LINKS, earliest(arrived))
     if not offered.count or not warehouse.holds(SEEN_LINKS):
         return offered
-    ids = broadcast_if_few(offered.rows.selectExpr("id_link"), offered.count)
-    known = warehouse.read(SEEN_LINKS).join(ids, "id_link", "left_semi")
+    known = offered.key_set("id_link").among(warehouse.read(SEEN_LINKS), "id_link")
     merged = warehouse.stage(SEEN_LINKS, earliest(offered.rows.unionByName(known)))
     offered.discard()
     return merged
