@@ -31,6 +31,9 @@ Weights = Callable[[DataFrame], DataFrame]
 # A block leaves one part in this many undecided, so that as many blocks together make the next one.
 FAN_IN = 32
 
+# The last block of a source decides this many documents one by one, largest first.
+APPROACH_UNITS = 256
+
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weights:
     """Weights by the name of the source, where None names the documents without one."""
@@ -117,7 +120,7 @@ def _balanced_sample(units: DataFrame, most_blocks: int, leave: int) -> DataFram
         decided.append(flown.where("chance IN (0, 1)"))
         units = flown.where("chance NOT IN (0, 1)").withColumn("block", F.expr(f"block DIV {FAN_IN}"))
         most_blocks = -(-most_blocks // FAN_IN)
-    return union_all([*decided, _decide_blocks(units, len(decided), leave, last=True)])
+    return union_all([*decided, _decide_blocks(units, len(decided), APPROACH_UNITS, last=True)])
 
 
 def _decide_blocks(units: DataFrame, level: int, leave: int, last: bool) -> DataFrame:
