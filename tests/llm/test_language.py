@@ -65,9 +65,9 @@ def test_unseen_texts_are_identified_by_their_whole_text_and_nothing_else(spark,
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
     docs = documents(spark, enumerate(["theing shly", None, "", "1 + 2 😀", "語語語"]))
-    assert rows_of(identify_languages(docs, model))[1:] == [
-        (1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (4, "aa", pytest.approx(0.5))
-    ]
+    found = rows_of(identify_languages(docs, model))
+    assert found[1:4] == [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0)]
+    assert found[4][1] in model.languages and found[4][2] < 0.01
     assert values_of(keep_identified(docs, model), "doc_id") == [0]
 
 

@@ -33,7 +33,10 @@ UNIFORM_SHARE = 0.005
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log probability of each piece (rows) in each language (columns)."""
+    """The log probability of each piece (rows) in each language (columns).
+
+    In a last column all pieces are equally likely. It stands for junk and for the languages that were not learned.
+    """
 
     vocabulary: Pieces
     languages: tuple[str, ...]
@@ -41,8 +44,8 @@ class LanguageModel:
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """The log probability of each word in each language."""
-        scores = np.zeros((len(words), len(self.languages)), np.float32)
-        for span, lattice in _lattices(self.vocabulary, words, 2 * MB // len(self.languages)):
+        scores = np.zeros((len(words), self.log_prob.shape[1]), np.float32)
+        for span, lattice in _lattices(self.vocabulary, words, 2 * MB // self.log_prob.shape[1]):
             scores[span] = lattice.log_likelihoods(self.log_prob)
         return scores
 
@@ -79,16 +82,18 @@ def train_language_model(
     shares = np.reshape(list(learned.values()), (len(learned), len(vocabulary))).T
     pooled = shares.sum(axis=1, keepdims=True) / max(len(learned), 1)
     smoothed = (1 - POOLED_SHARE - UNIFORM_SHARE) * shares + POOLED_SHARE * pooled + UNIFORM_SHARE / len(vocabulary)
-    return LanguageModel(vocabulary, tuple(learned), np.ascontiguousarray(np.log(smoothed)))
+    with_background = np.column_stack([smoothed, np.full(len(vocabulary), 1 / len(vocabulary))])
+    return LanguageModel(vocabulary, tuple(learned), np.ascontiguousarray(np.log(with_background)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row, ``doc_id``, the likeliest language of its whole text as ``lang_pred``, and its ``score``.
 
-    The score is the language's share of the likelihoods, tempered by the root of the number of words because the
-    words of a text are not independent. Ties go to the language that sorts first. A text that is null or has no
-    letter gets ``und`` and 0, and so does every text if the model knows no language. Nothing but the text enters
-    a prediction, so repeated rows get the same one, and an empty table gives no rows.
+    The score is the language's share of the likelihoods, that of no learned language included. They are tempered
+    by the root of the number of words, because the words of a text are not independent. Ties go to the language
+    that sorts first. A text that is null or has no letter gets ``und`` and 0, and so does every text if the model
+    knows no language. Nothing but the text enters a prediction, so repeated rows get the same one. Other columns are
+    ignored, and an empty table gives no rows.
     """
     return docs.select(doc_id(), _predictor(model)(valid_text()).alias("found")).select("doc_id", "found.*")
 
@@ -125,10 +130,10 @@ def _predict(model: LanguageModel, memo: WordMemo, texts: pa.Array) -> pa.Struct
     by_language = np.ascontiguousarray(memo.values.T)
     evidence = np.stack([np.bincount(text_of_word, scores.take(index), len(texts)) for scores in by_language])
     evidence /= np.sqrt(np.maximum(words.value_lengths().to_numpy(), 1))
-    score = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+    best, score = evidence[:-1].argmax(axis=0), np.exp(evidence[:-1].max(axis=0) - np.logaddexp.reduce(evidence))
 
     has_letter = pc.match_substring_regex(texts, LETTER)
-    language = pc.if_else(has_letter, pa.array(model.languages).take(evidence.argmax(axis=0)), UNDETERMINED)
+    language = pc.if_else(has_letter, pa.array(model.languages).take(best), UNDETERMINED)
     return pa.StructArray.from_arrays([language, pc.if_else(has_letter, score, 0.0)], ["lang_pred", "score"])
 
 
