@@ -17,7 +17,7 @@ class StopsBeforeWriting(Warehouse):
         super().__init__(warehouse.spark, warehouse.folder.root)
         self._tables = tables
 
-    def stage(self, table, rows):
+    def stage_as_partitioned(self, table, rows):
         if table in self._tables:
             raise Stopped(table.name)
-        return super().stage(table, rows)
+        return super().stage_as_partitioned(table, rows)

@@ -12,9 +12,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tidemark.model.schema import INPUT_TABLES
+from tidemark.model.schema import INPUT_TABLES, LINK, TACTIC, TREATMENT, VERSION
+from tidemark.plans.takeover import EXPORTED_TABLES
 from tidemark.tables import Table
 
+EXPORTED_MODEL = [Table(EXPORTED_TABLES[table.name], table.schema) for table in (TACTIC, VERSION, LINK, TREATMENT)]
+ALL_TABLES = [*INPUT_TABLES, *EXPORTED_MODEL]
+
 
 def day(number: int, hour: int = 0) -> datetime:
     """A time in June 2024."""
@@ -22,12 +26,12 @@ def day(number: int, hour: int = 0) -> datetime:
 
 
 class Landing:
-    """Every input table as a folder of Parquet files, empty at first."""
+    """Every input table, and an exported model, each as a folder of Parquet files, empty at first."""
 
     def __init__(self, root: Path):
         self.root = str(root)
         self._arrivals = count(int(time.time()) - 3600)
-        for table in INPUT_TABLES:
+        for table in ALL_TABLES:
             self.folder(table).mkdir(parents=True)
             self.deliver(table)
 

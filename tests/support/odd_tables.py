@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from random import Random
 
-from tests.support.landing import Landing
+from tests.support.landing import EXPORTED_MODEL, Landing
 from tidemark.model import schema
 from tidemark.tables import BOOLEAN, DATE, DOUBLE, TEXT, TIMESTAMP, Table
 
@@ -55,6 +55,10 @@ KEY_VALUES = {
     "placement_type_id": SMALL_IDS,
     "placement_type_row": [-1, 1, 2],
     "placement_type_column": [1, 2, 3],
+    "id_tactic": TACTICS,
+    "id_version": VERSIONS,
+    "id_offer": OFFERS,
+    **dict.fromkeys(["id_content_group", "id_treatment", "position_row", "position_column"], SMALL_IDS),
 }
 
 
@@ -117,3 +121,6 @@ def fill_with_odd_rows(landing: Landing, seed: int, amounts: list[float] = AMOUN
         (schema.UPDATE_LOG, [log_entry(name, at) for name in logged for at in random.choices(LOAD_STARTS, k=5)]),
     ]:
         landing.deliver(table, *with_copies(rows))
+    for table, ids in zip(EXPORTED_MODEL, [TACTICS, VERSIONS, range(1, 100), range(100)], strict=True):
+        rows = [row(table, **{table.names[0]: record}) for record in [*ids[::2], DANGLING]]
+        landing.deliver(table, *(rows if ids in (TACTICS, VERSIONS) else with_copies(rows)))

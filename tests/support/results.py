@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tidemark.model.schema import INPUT_TABLES
+from tests.support.landing import ALL_TABLES
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -44,7 +44,7 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
 @cache
 def _database_over(folder: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect(config={"threads": 1})
-    for table in INPUT_TABLES:
+    for table in ALL_TABLES:
         path = Path(folder, f"{table.name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")

@@ -5,14 +5,15 @@ from datetime import date, datetime
 import pytest
 
 from tests.support.faults import Stopped, StopsBeforeWriting
-from tests.support.landing import day
+from tests.support.landing import EXPORTED_MODEL, day
 from tests.support.results import rows_of, values_of
 from tests.support.small_model import BOTH_CAMPAIGNS, deliver_two_campaigns, stored_ids
-from tidemark import LoadOptions, load, load_all, refresh
+from tidemark import LoadOptions, Warehouse, load, load_all, refresh
 from tidemark.model import schema
 from tidemark.model.entities import LINKS, TREATMENTS, VERSIONS
 from tidemark.plans import backfill
 from tidemark.plans.repair import withdraw_records
+from tidemark.plans.takeover import SHORT_LOG_COLUMNS, take_over_model
 from tidemark.reports.drift import model_drift
 
 
@@ -132,3 +133,21 @@ def test_drift_shows_what_no_incremental_load_would_notice(landing, inputs, ware
         ("treatment", 73, 1, 0, "missing"),
         ("version", 100, 1, 1, "differs"),
     ]
+
+
+def test_a_takeover_keeps_stored_rows_and_the_names_of_the_log_and_happens_once(spark, landing, tmp_path):
+    deliver_two_campaigns(landing)
+    landing.deliver(EXPORTED_MODEL[0], {"id_tactic": 10, "id_campaign": 1, "tactic_status": "edited by hand"})
+    landing.deliver(schema.UPDATE_LOG, *[{"table_name": name, "ingest_start_ts": day(1)} for name in ("campaign", "tactic")])
+    warehouse = Warehouse(spark, str(tmp_path / "taken"), SHORT_LOG_COLUMNS)
+
+    report = take_over_model(spark, landing.root, warehouse, day(2))
+    assert rows_of(report.where("table_name IN ('campaign', 'link')")) == [
+        ("campaign", day(1), day(1), 0, 0, 1, 1, "cleansed"),
+        ("link", datetime(2000, 1, 1), day(2), 2, 0, 1, 1, "cleansed"),
+    ]
+    assert values_of(warehouse.read(schema.TACTIC), "tactic_status") == ["edited by hand"]
+    log_files = spark.read.parquet(*warehouse.read(schema.UPDATE_LOG).inputFiles())
+    assert values_of(log_files, "table") == sorted(BOTH_CAMPAIGNS) and {"type", "count"} < set(log_files.columns)
+    with pytest.raises(ValueError, match="already has rows"):
+        take_over_model(spark, landing.root, warehouse)

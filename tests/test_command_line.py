@@ -52,6 +52,7 @@ def test_commands_carry_on_from_each_other_through_the_destination(spark, tidema
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
+        ("adopt source", "watermark"),
         ("backfill-links", "id_link"),
         ("drift", "rows_expected"),
         ("feed stream_treatment_volume", "n_delivered"),

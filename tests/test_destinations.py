@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.faults import Stopped
+from tests.support.faults import Stopped, StopsBeforeWriting
 from tests.support.metrics import measuring
 from tests.support.results import rows_of, values_of
 from tidemark import Warehouse
@@ -142,12 +142,17 @@ def test_a_writer_that_loses_the_race_for_a_commit_is_refused(spark, warehouse):
     assert_holds(Warehouse(spark, warehouse.folder.root), KEYED, ROWS[:1])
 
 
-def test_compaction_keeps_the_rows_in_fewer_files(warehouse):
-    for row in ROWS:
-        warehouse.append(KEYED, frame(warehouse, [row]))
-    compact(warehouse, KEYED)
-    assert len(warehouse.read(KEYED).inputFiles()) == 1
-    assert values_of(warehouse.read(KEYED), "id") == [1, 2, 3, 4]
+@pytest.mark.parametrize(("file_bytes", "files"), [(10**8, range(1, 2)), (40_000, range(2, 8))])
+def test_compaction_keeps_the_rows_in_fewer_files_and_does_nothing_the_second_time(spark, warehouse, file_bytes, files):
+    warehouse.append(APPENDED, spark.range(20_000).repartition(20))
+    with pytest.raises(Stopped):
+        compact(StopsBeforeWriting(warehouse, APPENDED), APPENDED, file_bytes)
+    compact(warehouse, APPENDED, file_bytes)
+    published = warehouse.latest_commit()
+    compact(warehouse, APPENDED, file_bytes)
+
+    assert warehouse.latest_commit() == published and len(warehouse.read(APPENDED).inputFiles()) in files
+    assert values_of(warehouse.read(APPENDED), "id") == list(range(20_000))
 
 
 def test_a_published_file_is_never_replaced_and_a_foreign_path_never_removed(warehouse):

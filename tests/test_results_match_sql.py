@@ -4,7 +4,7 @@ import pytest
 
 from tests.support.results import assert_matches_sql
 from tidemark import reports
-from tidemark.plans import backfill, cleanse, plans_sql, quarantine, refresh, repair, replay
+from tidemark.plans import backfill, cleanse, plans_sql, quarantine, refresh, repair, replay, takeover
 from tidemark.reports import reports_sql
 from tidemark.session import side_by_side
 from tidemark.steps import STEPS, batches, progress, selecting, shaping, steps_sql, validity, writing
@@ -33,6 +33,7 @@ JOB_SQL = {
     replay.replay_refreshes: plans_sql.REPLAYED_REFRESHES,
     replay.upsert_links_by_key: plans_sql.LINKS_BY_KEY,
     replay.upsert_treatments_by_key: plans_sql.TREATMENTS_BY_KEY,
+    takeover.take_over_model: plans_sql.TAKEOVER_REPORT,
 }
 
 REPORT_SQL = {

@@ -13,13 +13,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import reports
-from tidemark.config import Deployment, between_folders, read_config
+from tidemark.config import ConfigError, Deployment, between_folders, read_config
 from tidemark.model.entities import ENTITIES, ENTITY_NAMES, LINKS, TREATMENTS, Entity
 from tidemark.model.schema import ALLOWED_CAMPAIGNS, CAUGHT_UP, MODEL_TABLES, UPDATE_LOG, UPDATE_LOG_IDS
 from tidemark.plans import backfill, quarantine, repair
 from tidemark.plans.cleanse import cleanse
 from tidemark.plans.load import LoadOptions, load_all, require_success
 from tidemark.plans.refresh import TableOutcome, outcome_report, refresh, table_outcomes
+from tidemark.plans.takeover import adopt_model
 from tidemark.reports.drift import model_drift
 from tidemark.session import build_session, local_rows, side_by_side
 from tidemark.sinks.views import create_views
@@ -29,7 +30,7 @@ from tidemark.streaming.entities import catch_up, start_entity, stream_refresh_a
 from tidemark.streaming.feed import await_all
 from tidemark.streaming.links import stream_links_with_versions
 from tidemark.streaming.treatments import stream_cleanse_treatments, stream_treatment_volume
-from tidemark.tables import LONG, TEXT, columns
+from tidemark.tables import LONG, TEXT, TIMESTAMP, columns
 
 # Jobs that keep their result as a table of the destination.
 PUBLISHED = {
@@ -99,6 +100,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     for loading in (add("refresh", _refresh), add_for_tables("load", _load)):
         loading.add_argument("--lookback-minutes", type=float, help="for this run, in place of the configured lookback")
     add("cleanse", _cleanse)
+    add("adopt", _adopt).add_argument("store", help="the configured store that holds the existing model and its log")
     add_for_tables("stream", _stream).add_argument("--interval", help="keep polling, for example '1 minute'")
     add("feed", _feed, FEEDS)
     restore = add("restore-approved", _restore_approved)
@@ -110,7 +112,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     add("backfill-links", _backfill_links)
     add_for_tables("withdraw", _withdraw)
     add("remove-copies", _remove_copies).add_argument("table", choices=[LINKS.name, TREATMENTS.name])
-    add_for_tables("compact", _compact, list(STORED_TABLES))
+    compaction = add_for_tables("compact", _compact, list(STORED_TABLES))
+    compaction.add_argument("--file-bytes", type=int, default=repair.FILE_BYTES, help="the wanted size of a file")
     add("unused-files", _unused_files)
     add("drift", _drift)
     add("show", _show).add_argument("table", choices=list(STORED_TABLES))
@@ -145,6 +148,14 @@ def _cleanse(spark: SparkSession, deployment: Deployment, args: Namespace) -> Da
     return local_rows(spark, rows, columns(table_name=TEXT, cleanse_status=TEXT, rows_deleted=LONG))
 
 
+def _adopt(spark: SparkSession, deployment: Deployment, args: Namespace) -> DataFrame:
+    """Copy an existing model and its log into an empty destination, so that the next refresh carries on from them."""
+    if args.store not in deployment.inputs.stores:
+        raise ConfigError(f"no store is named {args.store!r}")
+    watermarks = adopt_model(deployment.inputs.stores[args.store], deployment.inputs, deployment.destination)
+    return local_rows(spark, watermarks.items(), columns(table_name=TEXT, watermark=TIMESTAMP))
+
+
 def _stream(spark: SparkSession, deployment: Deployment, args: Namespace) -> None:
     """Feed tables from streams of their source files, until they have caught up or for good."""
     warehouse = open_warehouse(spark, deployment.destination)
@@ -194,7 +205,7 @@ def _remove_copies(spark: SparkSession, deployment: Deployment, args: Namespace)
 def _compact(spark: SparkSession, deployment: Deployment, args: Namespace) -> None:
     """Rewrite warehouse tables that many small loads have fragmented."""
     warehouse = open_warehouse(spark, deployment.destination)
-    side_by_side(spark, lambda name: repair.compact(warehouse, STORED_TABLES[name]), args.tables)
+    side_by_side(spark, lambda name: repair.compact(warehouse, STORED_TABLES[name], args.file_bytes), args.tables)
 
 
 def _unused_files(spark: SparkSession, deployment: Deployment, args: Namespace) -> None:

@@ -64,9 +64,13 @@ REFRESH_REPORT = over_model("""
     FROM model_tables LEFT JOIN judged_keys USING (table_name) GROUP BY table_name""")
 
 
-def _cleansed(stored: str) -> str:
+def _valid_in(stored: str) -> str:
     tactics, versions = (f"(FROM {stored} WHERE table_name = '{name}')" for name in ("tactic", "version"))
-    return judged(stored, f"({valid_sets('allowed_campaigns', tactics, versions)})")
+    return valid_sets("allowed_campaigns", tactics, versions)
+
+
+def _cleansed(stored: str) -> str:
+    return judged(stored, f"({_valid_in(stored)})")
 
 
 REPLAYED_REFRESHES = over_model(f"""
@@ -154,3 +158,44 @@ UNLOADABLE_ROWS = over_model(f"""
            CASE WHEN stamp IS NULL THEN 'no_stamp' WHEN stamp <= {FLOOR} THEN 'too_old' ELSE fault END AS reason,
            count(*) AS n_rows
     FROM faults WHERE reason IS NOT NULL GROUP BY ALL""")
+
+
+def _keys_of(table_name: str, rows: str) -> str:
+    """The ids by which rows of a model table are upserted, followed and judged."""
+    ids = {
+        "campaign": "DISTINCT id_campaign, NULL, NULL, NULL, NULL",
+        "tactic": "id_tactic, id_campaign, id_tactic, NULL, NULL",
+        "version": "id_version, NULL, id_tactic, id_version, id_offer",
+        "offer": "DISTINCT id_offer, NULL, NULL, NULL, NULL",
+    }
+    return f"SELECT {ids.get(table_name, 'id_version, NULL, NULL, NULL, NULL')}, '{table_name}' FROM {rows}"
+
+
+_KEYS = "key_id, id_campaign, id_tactic, id_version, id_offer, table_name"
+_EXPORTED, _REBUILT = ("tactic", "version", "link", "treatment"), ("campaign", "offer")
+_ADOPTED = [
+    *(_keys_of(name, f"stored_{name}") for name in _EXPORTED),
+    *(_keys_of(name, f"{name}_rows WHERE stamp > {FLOOR} AND stamp <= {watermark(name)}") for name in _REBUILT),
+]
+_TAKEN_NEXT = [_keys_of(name, f"{name}_rows WHERE stamp > {watermark(name)}") for name in (*_EXPORTED, *_REBUILT)]
+
+TAKEOVER_REPORT = over_model(f"""
+    WITH adopted({_KEYS}) AS ({" UNION ALL ".join(_ADOPTED)}),
+    taken({_KEYS}) AS ({" UNION ALL ".join(_TAKEN_NEXT)}),
+    overwritten AS (
+        FROM adopted SEMI JOIN taken USING (table_name, key_id) WHERE table_name NOT IN ('link', 'treatment')
+    ),
+    refreshed AS ((FROM adopted EXCEPT ALL FROM overwritten) UNION ALL FROM taken),
+    events(table_name, event) AS (
+        SELECT table_name, 'taken' FROM taken UNION ALL SELECT table_name, 'updated' FROM overwritten
+        UNION ALL SELECT table_name, IF(deleted, 'deleted', 'left') FROM ({_cleansed("refreshed")})
+    ),
+    decisive AS (SELECT set_name FROM ({_valid_in("refreshed")}) GROUP BY ALL HAVING count(id) = count(*))
+    SELECT table_name, watermark AS old_watermark,
+           IF(bool_or(event = 'taken'), greatest(watermark, {CATCH_UP_RUN}), watermark) AS new_watermark,
+           count(*) FILTER (event = 'updated') AS rows_updated,
+           count(*) FILTER (event = 'taken') - rows_updated AS rows_inserted,
+           count(*) FILTER (event = 'deleted') AS rows_deleted, count(*) FILTER (event = 'left') AS rows_left,
+           IF(set_name IN (FROM decisive), 'cleansed', 'skipped') AS cleanse_status
+    FROM model_tables JOIN watermarks USING (table_name) LEFT JOIN events USING (table_name)
+    GROUP BY table_name, set_name, watermark""")

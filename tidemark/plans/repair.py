@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from tidemark.tables import Table
 # A table is clustered by its leading id. The next columns divide the rows of an id that fills several files.
 CLUSTERING_COLUMNS = 3
 
+FILE_BYTES = 256 * 1024 * 1024
+
 
 def remove_extra_copies(destination: Destination, table: Table) -> DataFrame:
     """Leave one copy of every row of an appended table, whose first column is an id that is never null.
@@ -72,17 +75,21 @@ def delete_outdated_links(spark: SparkSession, source: Source, destination: Targ
     return destination.read(SRC_LINK)
 
 
-def compact(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table that many small loads have fragmented into files that each hold a range of its keys.
+def compact(warehouse: Warehouse, table: Table, file_bytes: int = FILE_BYTES) -> None:
+    """Rewrite a fragmented table into files of about ``file_bytes``, each with a range of its leading ids.
 
-    Ids rise with time and edits go mostly to recent records, so later upserts then touch few files.
+    A table is fragmented if half as many files would do. Merged files compress better, so a table that is still
+    fragmented afterwards is merged once more, and compacting it again rewrites nothing.
     """
-    if not warehouse.holds(table):
-        return
     order = table.names[:CLUSTERING_COLUMNS]
-    with warehouse.transaction() as change:
-        clustered = warehouse.read(table, tracking=True).repartitionByRange(*order).sortWithinPartitions(*order)
-        change.replace(warehouse.stage_as_partitioned(table, clustered))
+    while True:
+        files, size = warehouse.footprint(table)
+        wanted = max(ceil(size / file_bytes), 1)
+        if files < 2 * wanted:
+            return
+        with warehouse.transaction() as change:
+            ranges = warehouse.read(table, tracking=True).repartitionByRange(wanted, *order)
+            change.replace(warehouse.stage_as_partitioned(table, ranges.sortWithinPartitions(*order)))
 
 
 def _withdrawn_records(entity: Entity, inputs: Inputs, destination: Destination) -> DataFrame:

@@ -79,6 +79,14 @@ class Warehouse(Destination):
     def row_count(self, table: Table) -> int:
         return self.latest_commit().rows.get(table.name, 0)
 
+    def footprint(self, table: Table) -> tuple[int, int]:
+        """The number and the bytes of the files that make up a table."""
+        paths = self.latest_commit().paths.get(table.name)
+        if not paths:
+            return 0, 0
+        files = self.spark.read.format("binaryFile").load(list(map(self._data.url, paths)))
+        return tuple(files.agg(F.count("*"), F.sum("length")).first())
+
     def read(self, table: Table, *, tracking: bool = False) -> DataFrame:
         """The table as of now; later commits do not change what the returned DataFrame holds."""
         paths = self.latest_commit().paths.get(table.name, [])
@@ -101,7 +109,7 @@ class Warehouse(Destination):
             # The leading id spreads the rows without a key.
             order = [name for name in dict.fromkeys([table.key, table.names[0]]) if name in rows.columns]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return super().stage(table, rows)
+        return self.stage_as_partitioned(table, rows)
 
     def stage_as_partitioned(self, table: Table, rows: DataFrame) -> Batch:
         """Stage rows in the partitions and the order that the caller has given them, one file each."""
