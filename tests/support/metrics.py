@@ -27,7 +27,9 @@ def measuring(spark: SparkSession) -> Iterator[Work]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    for stage in filter(tracker.getStageInfo, stages):
         metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
         work.rows_read += metrics.inputRecords()
         work.rows_shuffled += metrics.shuffleWriteRecords()
