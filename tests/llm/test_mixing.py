@@ -19,7 +19,7 @@ def sized(sizes):
 def test_the_flight_keeps_both_totals_and_each_chance_on_average():
     random = np.random.default_rng(0)
     chance, totals = random.uniform(0.1, 0.9, 30), sized(random.choice([0, 5, 5, 5, 40, 300], 30))
-    flights = np.array([approach(fly(chance, totals, 12, random), totals, random) for _ in range(1000)])
+    flights = np.array([approach(fly(chance, totals, 12, random), totals, LANDING_UNITS, random) for _ in range(1000)])
 
     assert np.allclose(flights @ totals, chance @ totals)
     assert ((flights > 0) & (flights < 1)).sum(axis=1).max() <= LANDING_UNITS
@@ -30,7 +30,7 @@ def test_a_giant_is_decided_while_the_others_can_make_up_for_it():
     for seed in range(20):
         random = np.random.default_rng(seed)
         chance, totals = np.full(100, 0.5), sized([3000, *random.integers(1, 600, 99)])
-        documents_off, words_off = (land(approach(chance, totals, random), totals) - chance) @ totals
+        documents_off, words_off = (land(approach(chance, totals, LANDING_UNITS, random), totals) - chance) @ totals
         assert abs(documents_off) <= 1 and abs(words_off) < 100
 
 

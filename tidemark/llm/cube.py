@@ -28,10 +28,10 @@ def fly(chance: np.ndarray, totals: np.ndarray, leave: int, random: np.random.Ge
     return chance
 
 
-def approach(chance: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide all but a few units, the largest first, while the others can still make up for them."""
+def approach(chance: np.ndarray, totals: np.ndarray, leave: int, random: np.random.Generator) -> np.ndarray:
+    """Decide all but at most ``leave`` units, the largest first, while the others can still make up for them."""
     chance = chance.copy()
-    while len(units := _undecided(chance)) > LANDING_UNITS:
+    while len(units := _undecided(chance)) > max(leave, 2):
         basis, strength, _ = np.linalg.svd(totals[units], full_matrices=False)
         basis = basis[:, strength > TOLERANCE * strength[0]]
         movable = np.flatnonzero((basis**2).sum(axis=1) < 1 - TOLERANCE)

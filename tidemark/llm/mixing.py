@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import WORD, doc_id, join_decisions, repeated, spare_name, text_hash, whole_text
-from tidemark.llm.cube import approach, fly, land
+from tidemark.llm.cube import LANDING_UNITS, approach, fly, land
 from tidemark.llm.scans import prefix_scan
 from tidemark.operators.joins import join_null_safe, union_all
 from tidemark.operators.lookups import measured_lookup
@@ -31,7 +31,7 @@ Weights = Callable[[DataFrame], DataFrame]
 # A block leaves one part in this many undecided, so that as many blocks together make the next one.
 FAN_IN = 32
 
-# The last block of a source decides this many documents one by one, largest first.
+# A block goes on one by one, largest first, once this many documents are left. So no giant reaches the landing.
 APPROACH_UNITS = 256
 
 
@@ -120,7 +120,7 @@ def _balanced_sample(units: DataFrame, most_blocks: int, leave: int) -> DataFram
         decided.append(flown.where("chance IN (0, 1)"))
         units = flown.where("chance NOT IN (0, 1)").withColumn("block", F.expr(f"block DIV {FAN_IN}"))
         most_blocks = -(-most_blocks // FAN_IN)
-    return union_all([*decided, _decide_blocks(units, len(decided), APPROACH_UNITS, last=True)])
+    return union_all([*decided, _decide_blocks(units, len(decided), LANDING_UNITS, last=True)])
 
 
 def _decide_blocks(units: DataFrame, level: int, leave: int, last: bool) -> DataFrame:
@@ -129,9 +129,9 @@ def _decide_blocks(units: DataFrame, level: int, leave: int, last: bool) -> Data
         random = np.random.default_rng([level, abs(block["draw"][0].as_py())])
         rows, size = block["rows"].to_numpy().astype(float), block["size"].to_numpy()
         totals = np.column_stack([rows, rows * size])
-        chance = fly(block["chance"].to_numpy(), totals, leave, random)
+        chance = approach(fly(block["chance"].to_numpy(), totals, APPROACH_UNITS, random), totals, leave, random)
         if last:
-            chance = land(approach(chance, totals, random), totals)
+            chance = land(chance, totals)
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chance))
 
     return units.groupBy("source", "block").applyInArrow(decide, units.schema)
