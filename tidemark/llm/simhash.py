@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tidemark.llm.batches import MB, by_text_size, whole_groups
 from tidemark.llm.bit_trie import linked_roots
-from tidemark.llm.corpus import doc_id, earliest, join_decisions, spare_name, text_bytes, text_hash
+from tidemark.llm.corpus import doc_id, earliest, spare_name, text_bytes, text_hash
 from tidemark.operators.components import connected_components
 from tidemark.operators.joins import join_summary, union_all
 from tidemark.operators.lookups import measured_lookup
@@ -65,9 +65,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns: that of the smallest id."""
     _, leaders = _groups(docs, shingle_words, max_distance, trie_size)
-    name = spare_name(docs, "leader")
-    unrepeated = docs.withColumn(name, text_hash()).dropDuplicates(["doc_id", name]).drop(name)
-    return join_decisions(unrepeated, leaders.select("doc_id", "text_hash"), name, "left_semi")
+    # With one key for both steps, the texts are shuffled only once.
+    key = spare_name(docs, "key")
+    unrepeated = docs.withColumn(key, F.struct(text_hash(), doc_id())).dropDuplicates([key])
+    return unrepeated.join(leaders.select(F.struct("text_hash", "doc_id").alias(key)), key).drop(key)
 
 
 def fingerprint_components(fingerprints: DataFrame, max_distance: int, trie_size: int) -> DataFrame:
