@@ -138,7 +138,8 @@ def test_drift_shows_what_no_incremental_load_would_notice(landing, inputs, ware
 def test_a_takeover_keeps_stored_rows_and_the_names_of_the_log_and_happens_once(spark, landing, tmp_path):
     deliver_two_campaigns(landing)
     landing.deliver(EXPORTED_MODEL[0], {"id_tactic": 10, "id_campaign": 1, "tactic_status": "edited by hand"})
-    landing.deliver(schema.UPDATE_LOG, *[{"table_name": name, "ingest_start_ts": day(1)} for name in ("campaign", "tactic")])
+    for name in ("campaign", "tactic"):
+        landing.deliver(schema.UPDATE_LOG, {"table_name": name, "ingest_start_ts": day(1)})
     warehouse = Warehouse(spark, str(tmp_path / "taken"), SHORT_LOG_COLUMNS)
 
     report = take_over_model(spark, landing.root, warehouse, day(2))

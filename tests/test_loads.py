@@ -88,7 +88,8 @@ def test_a_lookback_writes_late_edits_but_never_an_old_state_or_new_positions(la
 
     def run(start):
         options = LoadOptions(day(start), lookback=timedelta(days=7))
-        return [result.error or result.rows_written for result in load_all(inputs, destination, options, [CAMPAIGNS, VERSIONS])]
+        results = load_all(inputs, destination, options, [CAMPAIGNS, VERSIONS])
+        return [result.error or result.rows_written for result in results]
 
     assert (run(20), run(21)) == ([1, 2], [0, 0])
     assert values_of(destination.read(schema.CAMPAIGN), "campaign_name") == ["edited"]
@@ -206,7 +207,8 @@ def test_each_input_is_read_from_its_own_store_and_a_wrong_route_fails(spark, la
 
     for table in schema.ANALYTICAL_INPUTS:
         landing.folder(table).rename(tmp_path / landing.folder(table).name)
-    stores = {"source": {"kind": "parquet", "root": landing.root}, "destination": {"kind": "parquet", "root": str(tmp_path)}}
+    roots = {"source": landing.root, "destination": str(tmp_path)}
+    stores = {name: {"kind": "parquet", "root": root} for name, root in roots.items()}
     routed = configure_inputs(spark, {"stores": stores})
     assert values_of(reports.routed_source_backlog(spark, routed), "waiting_rows") == [2] * 6
     assert rows_of(input_inventory(spark, routed).where("store_name = 'destination'"), "input_name", "n_rows") == [

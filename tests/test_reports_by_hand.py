@@ -38,7 +38,8 @@ SOURCES = [
         (3, None, "paused", day(11), day(12)),
     ]),
     (schema.ALLOWED_CAMPAIGNS, "id_campaign", [(1,), (1,), (4,), (None,)]),
-    (schema.SRC_TACTIC, "id campaign_id tactic_type created_dt update_dt planned_start_dt actual_start_dt actual_end_dt", [
+    (schema.SRC_TACTIC, "id campaign_id tactic_type created_dt update_dt "
+                        "planned_start_dt actual_start_dt actual_end_dt", [
         (10, 1, "mail", day(1), None, day(1, 23), day(3), day(4, 5)),
         (11, 1, "mail", day(1), day(10), day(5), day(4, 9), day(4, 1)),
         (12, 1, None, day(2), None, day(30), None, None),
@@ -196,9 +197,10 @@ EXPECTED = {
         ("link", "source", day(10), 1, 1, day(11), day(11)),
         ("treatment", "destination", FLOOR, 6, 5, day(1), day(3)),
     ]),
-    reports.schedule_slippage: ("tactic_channel planned_month n_tactics n_started n_late mean_slip_days max_slip_days", [
-        ("mail", june(1), 2, 2, 1, 0.5, 2), (None, june(1), 1, 0, 0, None, None)
-    ]),
+    reports.schedule_slippage: (
+        "tactic_channel planned_month n_tactics n_started n_late mean_slip_days max_slip_days",
+        [("mail", june(1), 2, 2, 1, 0.5, 2), (None, june(1), 1, 0, 0, None, None)],
+    ),
     reports.segment_reach: ("audiencesegment_id n_versions n_campaigns n_assignments n_treatments", [
         (1, 2, 1, 2, 1), (2, 1, 1, 1, 1), (None, 1, 1, 1, 0)
     ]),
@@ -241,7 +243,7 @@ def sources(tmp_path_factory):
 @pytest.mark.parametrize("report", EXPECTED, ids=lambda report: report.__name__)
 def test_a_report_gives_the_rows_worked_out_by_hand(spark, sources, report):
     (names, rows), result = EXPECTED[report], report(spark, sources)
-    expected = [[pytest.approx(value) if isinstance(value, float) else value for value in row] for row in in_order(rows)]
+    expected = [[pytest.approx(cell) if isinstance(cell, float) else cell for cell in row] for row in in_order(rows)]
     assert result.columns == names.split()
     assert list(map(list, rows_of(result))) == expected
 

@@ -88,7 +88,7 @@ def test_a_stream_that_stops_inside_a_micro_batch_takes_it_again(spark, landing,
 
 
 @pytest.mark.parametrize("entity", [CAMPAIGNS, TREATMENTS], ids=["keyed", "appended"])
-def test_a_load_after_a_stopped_stream_takes_the_unread_files_and_doubles_nothing(spark, landing, inputs, warehouse, entity):
+def test_a_load_after_a_stopped_stream_takes_just_the_unread_rows(spark, landing, inputs, warehouse, entity):
     class StopsAfterOneBatch(Warehouse):
         def transaction(self):
             if self.holds(entity.target):
@@ -107,8 +107,9 @@ def test_a_load_after_a_stopped_stream_takes_the_unread_files_and_doubles_nothin
     assert rows_of(warehouse.read(schema.UPDATE_LOG), "load_type", "ids") == [("micro-batch", "1"), ("upsert", "2, 3")]
 
 
-def test_a_stream_that_has_caught_up_moves_the_watermark_and_a_load_does_not_repeat_it(spark, landing, inputs, warehouse):
-    landing.deliver(schema.SRC_TREATMENT, {"id": 1, "created_at": day(1)}, {"id": 2, "created_at": datetime(2099, 1, 1)})
+def test_a_stream_that_has_caught_up_moves_the_watermark_and_is_not_repeated(spark, landing, inputs, warehouse):
+    stamps = [day(1), datetime(2099, 1, 1)]
+    landing.deliver(schema.SRC_TREATMENT, *[{"id": n, "created_at": stamp} for n, stamp in enumerate(stamps)])
     before = utc_now()
     entities.stream_append_treatment(spark, inputs, warehouse)
     assert read_watermarks(warehouse, ["treatment"], inputs.rules.floor)["treatment"] >= before

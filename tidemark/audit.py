@@ -129,7 +129,9 @@ def record_loads(
         fit_one_task = sum(row_counts.values()) <= limit
         entries = _entries_with_lists(ids.coalesce(1) if fit_one_task else ids, duration, load_type)
     log_rows, id_rows = at_once(
-        destination.spark, lambda: destination.stage(UPDATE_LOG, entries), lambda: destination.stage(UPDATE_LOG_IDS, ids)
+        destination.spark,
+        lambda: destination.stage(UPDATE_LOG, entries),
+        lambda: destination.stage(UPDATE_LOG_IDS, ids),
     )
     change.append(log_rows)
     change.append(id_rows)

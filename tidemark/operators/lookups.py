@@ -58,7 +58,7 @@ class KeySet(Lookup):
         return nearby.join(self.named(column), column, "left_semi")
 
     def without(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows that hold none of the keys. Null keys go around a shuffled join, where they would meet in one task."""
+        """The rows that hold none of the keys. Nulls go around a shuffled join, where they would fill one task."""
         if self.is_small:
             return rows.join(self.named(column), column, "left_anti")
         others = rows.where(F.col(column).isNotNull()).join(self.named(column), column, "left_anti")

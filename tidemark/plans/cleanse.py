@@ -116,7 +116,9 @@ def prune(
         return dict(side_by_side(destination.spark, prune_table, tables))
 
 
-def cleanse(destination: Destination, allowed: DataFrame, progress: Progress = log_progress) -> dict[str, CleanseResult]:
+def cleanse(
+    destination: Destination, allowed: DataFrame, progress: Progress = log_progress
+) -> dict[str, CleanseResult]:
     """Prune the stored model, following an approval list through the stored tactics and versions."""
     ids = reachable_ids(allowed, destination.read(TACTIC), destination.read(VERSION))
     return prune(destination, freeze_valid_sets(ids), progress=progress)

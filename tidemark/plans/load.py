@@ -153,7 +153,9 @@ def check_inputs(entity: Entity, inputs: Inputs) -> None:
     side_by_side(inputs.spark, inputs.check, origins.values())
 
 
-def write_and_log(change: Transaction, entity: Entity, batch: Batch, clock: RunClock, load_type: str = LOAD_TYPE) -> int:
+def write_and_log(
+    change: Transaction, entity: Entity, batch: Batch, clock: RunClock, load_type: str = LOAD_TYPE
+) -> int:
     """Upsert or append a batch and log it, unless it is empty. Returns the number of rows overwritten."""
     if not batch.count:
         return 0

@@ -125,7 +125,7 @@ class Destination(Store):
         schema, folder = table.schema_for(rows.columns), self.staging
         path = folder.reserve(f"{table.name}/")
         mentions = "coalesce(sum(mentions), 0)" if "mentions" in schema.names else "count(*)"
-        ids = [column.name for column in schema if column.dataType == LONG and column.name in (table.names[0], table.key)]
+        ids = [name for name in schema.names if name in (table.names[0], table.key) and schema[name].dataType == LONG]
         ends = [f"{end}(`{name}`) AS `{end} {name}`" for name in ids for end in ("min", "max")]
         totals = Observation()
         counted = rows.to(schema).observe(totals, *map(F.expr, ["count(*) AS count", f"{mentions} AS mentions", *ends]))

@@ -17,7 +17,6 @@ from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.files import Folder
 from tidemark.operators.joins import rows_not_outside, rows_outside
