@@ -20,7 +20,7 @@ DOCUMENTS = columns(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG
 SYLLABLES = {"aa": ["the", "ing", "wh", "sh", "ly", "ou"], "bb": ["sch", "ung", "ei", "ü", "cht", "zu"]}
 
 # Names that the operators use for their own columns.
-CLASHING = "text_hash row line lines kept removed found plan leader done size rows copies ids score digest Offset".split()
+CLASHING = "text_hash row line lines kept removed found plan key done size rows copies ids score digest Offset".split()
 
 
 def prose(random: Random, words: int, lang: str = "aa") -> str:

@@ -21,7 +21,7 @@ def scanned(spark, *texts, **options):
         ("MIT", "mit", terms.PERMISSIVE),
         ("GPL-2.0+ or MIT and CC-BY-NC-4.0", "gpl-2.0+ mit cc-by-nc-4.0 and or", terms.COPYLEFT),
         ("(GPL-2.0+ OR MIT) AND CC-BY-NC-4.0", "gpl-2.0+ mit or cc-by-nc-4.0 and", terms.LIMITED_USE),
-        ("ISC AND GPL-2.0 WITH Classpath-exception-2.0", "isc gpl-2.0 classpath-exception-2.0 with and", terms.WEAK_COPYLEFT),
+        ("ISC AND GPL-2.0 WITH LLVM-exception", "isc gpl-2.0 llvm-exception with and", terms.WEAK_COPYLEFT),
         ("MPL-2.0 OR ((CC0-1.0)) OR Zlib */ int main()", "mpl-2.0 cc0-1.0 or zlib or", terms.PUBLIC_DOMAIN),
         ("LicenseRef-Own. Or not", "licenseref-own", terms.UNKNOWN),
         ("Mitten-1.0) OR MIT", "mitten-1.0", terms.UNKNOWN),

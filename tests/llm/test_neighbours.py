@@ -24,7 +24,8 @@ def embeddings(spark, rows):
 def clustered(count):
     random = np.random.default_rng(0)
     centres = random.normal(size=(40, 16))
-    return (centres[random.integers(40, size=count)] + random.normal(0, 0.3, (count, 16))) * random.uniform(0.8, 1.2, (count, 1))
+    scattered = centres[random.integers(40, size=count)] + random.normal(0, 0.3, (count, 16))
+    return scattered * random.uniform(0.8, 1.2, (count, 1))
 
 
 def test_the_traversal_reaches_every_leaf_once():

@@ -86,7 +86,8 @@ def test_only_longer_documents_are_cut_and_their_first_piece_is_the_short_one(sp
 
 def test_odd_rows_can_be_read_back_from_their_sequences(odd_documents, tokenizer):
     placed = place_pieces(cut_pieces(odd_documents, tokenizer, capacity=96), capacity=96)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    assembled = assemble_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     assert sorted(sequences) == list(range(len(sequences))) and max(map(len, sequences.values())) == 96
 
     expected, found, filled = [], [], defaultdict(int)

@@ -24,7 +24,7 @@ def stage_results(spark, docs):
 def test_each_stage_changes_what_it_should_and_leaves_clean_documents_alone(spark):
     random = Random(0)
     kinds = [("aa", "a"), ("bb", "b"), ("aa", "c")] * 10
-    clean = [(n, f"{prose(random, 50, lang)}\n{prose(random, 50, lang)}", lang, source) for n, (lang, source) in enumerate(kinds)]
+    clean = [(n, "\n".join(prose(random, 50, kind[0]) for _ in range(2)), *kind) for n, kind in enumerate(kinds)]
     own_line, chant = prose(random, 30), "the ing wh " * 300
     planted = [
         (100, "12 34", "aa", "a"),

@@ -32,7 +32,9 @@ def walk(ids):
     return found
 
 
-@pytest.mark.parametrize(("id_type", "block_ids", "tail"), [("<u2", 16, []), ("<u4", 50, [5] * 120), (">u2", 10**6, [5])])
+@pytest.mark.parametrize(
+    ("id_type", "block_ids", "tail"), [("<u2", 16, []), ("<u4", 50, [5] * 120), (">u2", 10**6, [5])]
+)
 def test_documents_are_stitched_across_blocks_and_files(spark, tmp_path, id_type, block_ids, tail):
     random, session = Random(0), spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

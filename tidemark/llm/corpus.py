@@ -41,7 +41,7 @@ def text_hash() -> Column:
 
 
 def earliest(*columns: str) -> Column:
-    """An aggregate: ``doc_id`` and ``columns`` of the row with the smallest id; null is last, ties go by the columns."""
+    """Aggregate to ``doc_id`` and ``columns`` of the row with the least id. Null is last; the columns break ties."""
     return F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *columns))
 
 

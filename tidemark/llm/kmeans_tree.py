@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
@@ -31,7 +32,8 @@ class KMeansTree:
             own = vectors[rows]
             centres.append(own.mean(axis=0))
             spread.append(np.sqrt(own.var(axis=0).mean()))
-            clusters = _k_means(own, min(branching, -(-2 * len(rows) // leaf_size)), random) if len(rows) > leaf_size else []
+            half_full_leaves = ceil(2 * len(rows) / leaf_size)
+            clusters = _k_means(own, min(branching, half_full_leaves), random) if len(rows) > leaf_size else []
             children.append(range(len(nodes), len(nodes) + len(clusters)))
             nodes += [rows[cluster] for cluster in clusters]
         return cls(np.array(centres), np.array(spread), children)

@@ -154,4 +154,5 @@ def _labelled_sample(docs: DataFrame, docs_per_language: int) -> DataFrame:
     rates = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, docs_per_language / size)))
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) / 2**40 < rates[F.col("lang")])
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    return drawn.select("lang", valid_text()).distinct().withColumn("place", place).where(f"place <= {docs_per_language}")
+    numbered = drawn.select("lang", valid_text()).distinct().withColumn("place", place)
+    return numbered.where(F.col("place") <= docs_per_language)

@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +101,8 @@ class VectorIndex:
         homes = [(leaf, own.start, len(own)) for leaf, own in shards.items()]
         homes = local_rows(embeddings.sparkSession, homes, columns(leaf=INT, first_shard=INT, shards=INT))
         shard = "CAST(first_shard + pmod(xxhash64(vec_id), shards) AS INT) AS shard"
-        return cls(Layout(tree, sizes, shards), filed.join(F.broadcast(homes), "leaf").selectExpr(*filed.columns, shard))
+        rows = filed.join(F.broadcast(homes), "leaf").selectExpr(*filed.columns, shard)
+        return cls(Layout(tree, sizes, shards), rows)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.95, probes: int = 256) -> Calibration:
         """Widen the visits until the recall of at most ``probes`` queries, less two standard errors, is ``recall``."""
@@ -170,7 +172,7 @@ def _shards(sizes: dict[int, int], shard_rows: int) -> dict[int, range]:
     """Neighbouring small leaves share a shard, and a large leaf has several of its own."""
     leaves, counts, shards, used = list(sizes), np.array(list(sizes.values())), {}, 0
     for span in spans(counts, shard_rows):
-        own = range(used, used - (-int(counts[span].sum()) // shard_rows))
+        own = range(used, used + ceil(counts[span].sum() / shard_rows))
         shards |= dict.fromkeys(leaves[span], own)
         used = own.stop
     return shards

@@ -96,11 +96,11 @@ def _exception_starts(header: np.ndarray, starts: np.ndarray) -> tuple[np.ndarra
 
 def _pack(blocks: np.ndarray, width: int) -> np.ndarray:
     words = np.zeros((BLOCK_IDS * width // 32, len(blocks)), WORD)
-    for position, values in enumerate(np.ascontiguousarray(blocks.T) & (1 << width) - 1):
+    for position, values in enumerate(np.ascontiguousarray(blocks.T) & ((1 << width) - 1)):
         word, shift = divmod(position * width, 32)
         words[word] |= values << shift
         if shift + width > 32:
-            words[word + 1] |= values >> 32 - shift
+            words[word + 1] |= values >> (32 - shift)
     return np.ascontiguousarray(words.T).view(np.uint8)
 
 
@@ -111,5 +111,5 @@ def _unpack(packed: np.ndarray, width: int) -> np.ndarray:
         word, shift = divmod(position * width, 32)
         values[position] = words[word] >> shift
         if shift + width > 32:
-            values[position] |= words[word + 1] << 32 - shift
-    return values.T & (1 << width) - 1
+            values[position] |= words[word + 1] << (32 - shift)
+    return values.T & ((1 << width) - 1)

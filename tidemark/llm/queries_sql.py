@@ -24,7 +24,8 @@ WITH lowered AS (
 ), texts AS MATERIALIZED (
     SELECT row_no, doc_id, regexp_extract_all(text, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM lowered
 ), onwards AS (
-    SELECT row_no, place, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
+    SELECT row_no, place,
+           list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
     FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts)
 ), places AS (
     SELECT row_no, place,

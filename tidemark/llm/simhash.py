@@ -109,7 +109,8 @@ def _bounded_tries(fingerprints: DataFrame, max_distance: int, trie_size: int) -
     sets = max_distance + 1
     tries, crowded_masks, waiting = [], [0], fingerprints.withColumn("mask", F.lit(0))
     while True:
-        narrower = F.create_map(*(F.lit(part) for mask in crowded_masks for part in (mask, _narrower_masks(mask, sets))))
+        children = (F.lit(part) for mask in crowded_masks for part in (mask, _narrower_masks(mask, sets)))
+        narrower = F.create_map(*children)
         dealt = waiting.select("fingerprint", F.explode(narrower[F.col("mask")]).alias("mask"))
         dealt = checkpoint((dealt.distinct() if tries else dealt).withColumn("bits", F.expr("fingerprint & mask")))
         sizes = dealt.groupBy(*TRIE).count()
