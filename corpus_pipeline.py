@@ -7,15 +7,18 @@ operator says; an empty table passes through all of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import WORD, spare_name, stored
+from tidemark.llm.corpus import spare_name, stored
 from tidemark.llm.language import keep_identified, train_language_model
 from tidemark.llm.line_dedup import remove_repeated_lines
 from tidemark.llm.mixing import apply_mix, plan_mix
 from tidemark.llm.queries import SOURCE_WEIGHTS, packing_layout, read_documents
 from tidemark.llm.simhash import drop_near_duplicates
+from tidemark.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,11 +29,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out repeated lines, correct ``n_chars`` where any went, and drop the documents that had no others."""
     removed = spare_name(docs, "removed")
-    edited = F.size(removed) > 0
-    cleaned = remove_repeated_lines(docs, removed=removed).where(~edited | F.col("text").rlike(WORD))
+    cleaned = remove_repeated_lines(docs, removed=removed, drop_emptied=True)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withColumn("n_chars", F.when(edited, length).otherwise(F.col("n_chars")))
+        cleaned = cleaned.withColumn("n_chars", F.when(F.size(removed) > 0, length).otherwise(F.col("n_chars")))
     return cleaned.drop(removed)
 
 
@@ -64,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into the layout of packed training sequences.")
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the result")
+    args = parser.parse_args()
+    with build_session() as spark:
+        run(spark, args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -57,14 +57,19 @@ SIGNED_LINES = (
 
 
 def remove_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, removed: str = "removed_lines", stripe_rows: int = 20_000
+    docs: DataFrame,
+    threshold: float = 0.8,
+    removed: str = "removed_lines",
+    drop_emptied: bool = False,
+    stripe_rows: int = 20_000,
 ) -> DataFrame:
     """Every row and column of ``docs``, with the repeated lines taken out of ``text`` and listed in ``removed``.
 
     Lines end at a line feed and are numbered from 0. A line's tokens are its distinct words, with A to Z in lower
     case. It goes if its Jaccard similarity to any earlier line, kept or not, is at least ``threshold``. Earlier means
     in the same text, or under a smaller ``doc_id``; null ids come last, and texts that share an id are ordered by a
-    hash. Lines without words stay, a null text stays null, and a text that loses all its lines becomes empty.
+    hash. Lines without words stay, and a null or empty text stays as it is. A text that loses all its words is left
+    blank, or its row goes with ``drop_emptied``.
 
     Rows that agree in id and text count as one, and all get its result. A column already named like ``removed`` is
     replaced, and an empty table gives no rows. ``stripe_rows`` bounds a task's groups and changes no result.
@@ -80,6 +85,8 @@ def remove_repeated_lines(
 
     name = spare_name(docs.withColumn(removed, F.lit(0)), "lines")
     decided = join_decisions(docs, kept, name, "left")
+    if drop_emptied:
+        decided = decided.where(F.col(name).isNotNull() | ~valid_text().rlike(WORD))
     edited = decided.withColumn(name, _edit(F.coalesce(F.col(name)["kept"], F.array())))
     text = F.when(F.size(F.col(name)["removed"]) > 0, F.col(name)["text"]).otherwise(F.col("text"))
     return edited.withColumns({"text": text, removed: F.col(name)["removed"]}).drop(name)
