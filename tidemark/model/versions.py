@@ -19,6 +19,7 @@ from tidemark.model.schema import (
     SRC_VERSION,
     VERSION,
 )
+from tidemark.operators.joins import join_summary, union_all
 from tidemark.operators.numbering import number_members, number_sliced_members
 from tidemark.operators.skew import crowded_keys, id_slicer
 from tidemark.session import at_once, checkpoint
@@ -77,8 +78,16 @@ def version_segments(inputs: Inputs) -> DataFrame:
 
 
 def with_segments(versions: DataFrame, inputs: Inputs) -> DataFrame:
-    """Repeat each version once per row of the segment bridge; one that has none gets a null segment."""
-    return versions.join(version_segments(inputs), "id_version", "left")
+    """Repeat each version once per row of the segment bridge; one that has none gets a null segment.
+
+    Spark cannot split the right side of an outer join, where one version may be in very many segments. So a large
+    bridge is joined by an inner join, and the versions that it lacks are added.
+    """
+    bridge = version_segments(inputs)
+    if inputs.store(SRC_SEGMENT_VERSION).is_small(SRC_SEGMENT_VERSION):
+        return versions.join(bridge, "id_version", "left")
+    unsegmented = join_summary(versions, bridge.select("id_version").distinct(), "id_version", "left_anti")
+    return union_all([versions.join(bridge, "id_version"), unsegmented])
 
 
 def segment_positions(versions: DataFrame, inputs: Inputs, within: Sequence[str] = ()) -> DataFrame:

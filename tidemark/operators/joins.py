@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.lookups import broadcast_if_few
+from tidemark.operators.lookups import KeySet, broadcast_if_few
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str) -> DataFrame:
@@ -41,9 +41,11 @@ def rows_outside(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return rows.where(f"`{on}` IS NOT NULL").join(keys, on, "left_anti")
 
 
-def rows_not_outside(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """What :func:`rows_outside` leaves: the rows with one of the distinct ``keys``, or with no key."""
-    return flag_members(rows, keys, on, "_listed").where(f"_listed OR `{on}` IS NULL").drop("_listed")
+def rows_not_outside(rows: DataFrame, keys: KeySet, on: str) -> DataFrame:
+    """What :func:`rows_outside` leaves: the rows with one of the keys, or with none, which go around any shuffle."""
+    if keys.is_small:
+        return flag_members(rows, keys.named(on), on, "_listed").where(f"_listed OR `{on}` IS NULL").drop("_listed")
+    return rows.where(f"`{on}` IS NULL").unionByName(keys.among(rows, on))
 
 
 def rows_missing_from(batch: DataFrame, count: int, table: DataFrame, identity: Sequence[str]) -> DataFrame:

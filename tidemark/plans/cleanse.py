@@ -127,7 +127,7 @@ def cleanse(
 def cleansed_rows(table_name: str, rows: DataFrame, valid_sets: Mapping[str, ValidSet]) -> DataFrame:
     """Those of some rows for a model table that a cleanse would leave."""
     column, valid = deciding_column(table_name), valid_sets[DECIDING_SET[table_name]]
-    return rows_not_outside(rows, valid.named(column), column) if valid.is_decisive else rows
+    return rows_not_outside(rows, valid, column) if valid.is_decisive else rows
 
 
 def cleansed_full_load(inputs: Inputs, entities: Sequence[Entity] = UNNUMBERED_ENTITIES) -> dict[str, DataFrame]:

@@ -202,7 +202,7 @@ class WarehouseTransaction(Transaction):
         """
         if keys.is_small:
             doomed = rows_outside(self._tagged(table), keys.named(column), column)
-            return self._delete(table, doomed, lambda rows: rows_not_outside(rows, keys.named(column), column))
+            return self._delete(table, doomed, lambda rows: rows_not_outside(rows, keys, column))
         counts = self._tagged(table).groupBy("_file", column).agg(F.count("*").alias("_rows"))
         doomed = checkpoint(rows_outside(counts, keys.named(column), column))
         return self._delete(table, doomed, lambda rows: measured_keys(doomed.select(column)).without(rows, column))

@@ -48,7 +48,7 @@ def stream_cleanse_treatments(spark: SparkSession, source: Source, destination:
         if valid.is_decisive:
             versions = valid.named("id_version")
             change.append(stage_unjudged(REJECTED_TREATMENT, rows_outside(rows, versions, "id_version")))
-            rows = rows_not_outside(rows, versions, "id_version")
+            rows = rows_not_outside(rows, valid, "id_version")
         write_and_log(change, TREATMENTS, stage_unjudged(TREATMENT, rows), clock, MICRO_BATCH_TYPE)
 
     whole_run, arriving = RunClock(), deliveries(loadable_stream(inputs, SRC_TREATMENT))
