@@ -40,6 +40,10 @@ class Folder:
         """The paths that match a glob pattern, in sorted order."""
         return [self._relative(status) for status in self._glob(pattern)]
 
+    def count(self, pattern: str) -> int:
+        """How many paths match a glob pattern, without fetching them."""
+        return len(self._glob(pattern))
+
     def last_matching(self, pattern: str) -> str | None:
         """The greatest path that matches a glob pattern, without fetching the others."""
         found = self._glob(pattern)

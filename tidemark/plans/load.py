@@ -15,7 +15,7 @@ from tidemark.model.entities import ENTITIES, LINKS, Entity
 from tidemark.model.inputs import Inputs
 from tidemark.model.links import old_links_of_new_versions
 from tidemark.plans.rereading import stage_news
-from tidemark.session import side_by_side
+from tidemark.session import at_once, side_by_side
 from tidemark.sinks.destination import Batch, Destination, Transaction
 from tidemark.tables import Table
 
@@ -88,8 +88,11 @@ def load(
     table too, the load leaves out what that stream has already written.
     """
     clock = RunClock(options.started_at)
-    check_inputs(entity, inputs)
-    position = position or read_positions(destination, [entity.name], inputs.rules.floor)[entity.name]
+    _, position = at_once(
+        inputs.spark,
+        lambda: check_inputs(entity, inputs),
+        lambda: position or read_positions(destination, [entity.name], inputs.rules.floor)[entity.name],
+    )
     watermark = position.watermark
     rows = inputs.store(entity.source).snapshot(entity.source, _wanted_rows(entity, watermark, clock.start, options))
     if options.backfill_links and entity is LINKS:

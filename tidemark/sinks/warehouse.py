@@ -104,11 +104,18 @@ class Warehouse(Destination):
         return rows.toDF(*schema.names) if table.name in self.column_names else rows
 
     def stage(self, table: Table, rows: DataFrame) -> Batch:
-        if table.key in rows.columns:
-            # The leading id spreads the rows without a key.
-            order = [name for name in dict.fromkeys([table.key, table.names[0]]) if name in rows.columns]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return self.stage_as_partitioned(table, rows)
+        """A keyed batch that fills several files is written again in ranges, which are cheap to find by then."""
+        batch = self.stage_as_partitioned(table, rows)
+        if table.key not in rows.columns or self._data.count(f"{batch.path}/*.parquet") <= 1:
+            return batch
+        in_ranges = self.stage_in_ranges(table, batch.rows)
+        batch.discard()
+        return in_ranges
+
+    def stage_in_ranges(self, table: Table, rows: DataFrame) -> Batch:
+        """Stage rows in sorted files that each hold a range of keys. The leading id spreads the rows without one."""
+        order = [name for name in dict.fromkeys([table.key, table.names[0]]) if name in rows.columns]
+        return self.stage_as_partitioned(table, rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def stage_as_partitioned(self, table: Table, rows: DataFrame) -> Batch:
         """Stage rows in the partitions and the order that the caller has given them, one file each."""
@@ -238,7 +245,9 @@ class WarehouseTransaction(Transaction):
         untouched = [path for path in paths if path not in broken_up and path not in affected]
 
         deleted = sum(hits.values())
-        survivors = self.destination.stage(table, spared(self._read(table, sorted(affected))))
+        mixes_ranges = table.key and len(affected) > 1
+        stage = self.destination.stage_in_ranges if mixes_ranges else self.destination.stage_as_partitioned
+        survivors = stage(table, spared(self._read(table, sorted(affected))))
         self._rewritten.add(table.name)
         self._set(table, untouched, self._rows(table) - deleted - survivors.count)
         self.append(survivors)
