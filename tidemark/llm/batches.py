@@ -12,6 +12,10 @@ from pyarrow.fs import FileSystem
 
 MB = 1 << 20
 
+# The increment and the two multipliers of the SplitMix64 generator.
+_SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of items whose sizes add up to at most ``limit``; a larger item stands alone."""
@@ -54,6 +58,27 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None =
     return pa.Array.from_buffers(kind or pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(data)])
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of each span of bytes: the sum of its scrambled eight-byte parts."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_bytes_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+    def scrambled(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        part = eight_bytes_from[at] & _LOW_BYTES.take(left, mode="clip")
+        part += left.view(np.uint64) * _SPLITMIX[0]
+        for multiplier, shift in zip(_SPLITMIX[1:], (30, 27)):
+            part ^= part >> shift
+            part *= multiplier
+        return part ^ part >> 31
+
+    hashes = scrambled(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    owner, number = members((lengths[long] - 1) >> 3)
+    owner, skipped = long[owner], 8 * (number + 1)
+    np.add.at(hashes, owner, scrambled(starts[owner] + skipped, lengths[owner] - skipped))
+    return hashes
+
+
 def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The offsets of the runs of rows that agree in numeric ``keys``."""
     starts = np.zeros(len(batch) + 1, bool)

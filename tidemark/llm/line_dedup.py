@@ -1,7 +1,7 @@
 """Removing the lines that repeat an earlier line of the corpus, word for word or nearly.
 
 This is an exact set-similarity join. Tokens are counted over the whole corpus, and each line is reduced to a short
-signature with its rarest tokens. Lines with equal token sets collapse to the first. The others meet under the tokens
+signature with its rarest tokens. Equal lines collapse to the first. The others meet under the tokens
 of their prefixes, where the filters leave few candidates, and only those candidates' texts are fetched and compared.
 
 One earlier match is enough to remove a line, so a line first tries two candidates per token, and a crowded token's
@@ -19,22 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from tidemark.llm.batches import MB, by_text_size, whole_groups
-from tidemark.llm.corpus import (
-    WORD,
-    doc_id,
-    earliest,
-    join_decisions,
-    spare_name,
-    stored,
-    text_hash,
-    valid_text,
-)
+from tidemark.llm.corpus import WORD, doc_id, earliest, join_decisions, spare_name, stored, text_hash, whole_text
 from tidemark.llm.set_filters import (
     CELLS,
     HASH_BITS,
     OFFERS,
+    PARTLY,
     SEEKS,
     SETS_AT_ONCE,
     earlier_candidates,
@@ -77,7 +70,7 @@ def remove_repeated_lines(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     exact_threshold = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select(doc_id(), text_hash(), valid_text())
+    texts = docs.select(doc_id(), text_hash(), whole_text())
     lines = _distinct_lines(texts, exact_threshold)
     matched = measured_lookup(_matched_lines(texts, lines, exact_threshold, stripe_rows))
     firsts = lines.join(matched.for_join(), "line", "left_anti")
@@ -86,7 +79,7 @@ def remove_repeated_lines(
     name = spare_name(docs.withColumn(removed, F.lit(0)), "lines")
     decided = join_decisions(docs, kept, name, "left")
     if drop_emptied:
-        decided = decided.where(F.col(name).isNotNull() | ~valid_text().rlike(WORD))
+        decided = decided.where(F.col(name).isNotNull() | ~whole_text().rlike(WORD))
     edited = decided.withColumn(name, _edit(F.coalesce(F.col(name)["kept"], F.array())))
     text = F.when(F.size(F.col(name)["removed"]) > 0, F.col(name)["text"]).otherwise(F.col("text"))
     return edited.withColumns({"text": text, removed: F.col(name)["removed"]}).drop(name)
@@ -102,7 +95,7 @@ def _edit(kept: Column) -> Column:
         return F.struct(F.array_join(staying, "\n").alias("text"), removed.alias("removed"))
 
     # As the argument of a function, the text is split once and not again for every line.
-    return F.transform(F.array(F.split(valid_text(), "\n")), edit)[0]
+    return F.transform(F.array(F.split(whole_text(), "\n")), edit)[0]
 
 
 def _frequency_classes(texts: DataFrame) -> np.ndarray:
@@ -111,29 +104,32 @@ def _frequency_classes(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.int64)
         for batch in by_text_size(batches, MB // 4):
-            tokens = b" ".join(batch["text"].cast(pa.binary()).to_pylist()).lower().split()
-            np.add.at(counts, token_hashes(tokens)[:, 0] & CELLS - 1, 1)
+            _, hashes = token_hashes(b" ".join(batch["text"].cast(pa.binary()).to_pylist()).lower())
+            np.add.at(counts, hashes & (CELLS - 1), 1)
         cells = np.flatnonzero(counts)
         yield from pa.table({"cell": cells.astype(np.int32), "count": counts[cells]}).to_batches(1 << 16)
 
-    totals = texts.select("text").mapInArrow(count, "cell int, count long").groupBy("cell").sum("count").toArrow()
+    # Each task has already added up its own tokens, so Spark need not try to before the shuffle.
+    per_task = texts.select("text").mapInArrow(count, "cell int, count long")
+    totals = per_task.repartition("cell").groupBy("cell").sum("count").toArrow()
     classes = np.zeros(CELLS, np.int8)
     classes[totals[0].to_numpy()] = frequency_class(totals[1].to_numpy())
     return classes
 
 
 def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The place and signature of the first line with each set of tokens, and a number ``line`` that orders them."""
+    """The place and signature of the first of each group of equal lines, and a number ``line`` that orders them."""
     classes = _frequency_classes(texts)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, MB // 2):
-            lines = _token_sets(batch["text"])
+            lines = _lines_with_words(batch["text"])
             while some := list(islice(lines, SETS_AT_ONCE)):
-                rows, numbers, sets = zip(*some)
+                rows, numbers, contents = zip(*some)
                 place = {name: batch[name].take(pa.array(rows)) for name in ("doc_id", "text_hash")}
                 place["line_no"] = pa.array(numbers, pa.int32())
-                yield pa.record_batch(place | signatures(sets, classes, threshold))
+                digest = {"digest": pa.array(list(map(xxh3_128_digest, contents)))}
+                yield pa.record_batch(place | digest | signatures(contents, classes, threshold))
 
     signed = texts.mapInArrow(sign, SIGNED_LINES)
     firsts = signed.groupBy("digest").agg(earliest("text_hash", "line_no", *SIGNATURE).alias("first"))
@@ -141,12 +137,12 @@ def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     return stored(in_order.select(F.monotonically_increasing_id().alias("line"), *PLACE, *SIGNATURE), "lines")
 
 
-def _token_sets(texts: pa.Array) -> Iterator[tuple[int, int, set[bytes]]]:
-    """The row, the number and the tokens of every line that has any."""
+def _lines_with_words(texts: pa.Array) -> Iterator[tuple[int, int, bytes]]:
+    """The row, the number and the lower-case content of every line that is not blank."""
     for row, text in enumerate(texts.cast(pa.binary()).to_pylist()):
         for number, line in enumerate(text.lower().split(b"\n")):
-            if tokens := set(line.split()):
-                yield row, number, tokens
+            if line and not line.isspace():
+                yield row, number, line
 
 
 def _matched_lines(texts: DataFrame, lines: DataFrame, threshold: Fraction, stripe_rows: int) -> DataFrame:
@@ -169,13 +165,13 @@ def _entries(lines: DataFrame) -> DataFrame:
 
 
 def _striped(entries: DataFrame, stripe_rows: int) -> DataFrame:
-    """Each entry once: in ``stripe`` 0 with all of its token, or, if those are too many, in a stripe from 1 up."""
+    """Each entry once: in one ``stripe`` with all of its token or, if those are too many, with some of them."""
     frequent = entries.where(F.col("token") >= int(frequency_class(stripe_rows)) << HASH_BITS)
     stripes = frequent.groupBy("token").agg(F.ceil(F.count("*") / stripe_rows).alias("stripes"))
     crowded = measured_lookup(stripes.where("stripes > 1"))
-    stripe = F.expr("coalesce(1 + pmod(xxhash64(line), stripes), 0)")
+    role = f"IF(stripes IS NULL, {SEEKS | OFFERS}, {SEEKS | OFFERS | PARTLY}) AS role"
     placed = entries.join(crowded.for_join(), "token", "left")
-    return placed.select(*entries.columns, stripe.alias("stripe"), F.lit(SEEKS | OFFERS).alias("role"))
+    return placed.selectExpr(*entries.columns, "pmod(xxhash64(line), stripes) AS stripe", role)
 
 
 def _gridded(lines: DataFrame, unsettled: Lookup, stripe_rows: int) -> DataFrame:
@@ -200,15 +196,15 @@ def _candidates(entries: DataFrame, threshold: Fraction, tries: int) -> DataFram
     """Pairs of a ``line`` and an earlier ``partner``. A null partner says that the line may have more."""
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, bounds in whole_groups(batches, ["token", "stripe"]):
+        for batch, bounds in whole_groups(batches, ["group"]):
             later, earlier, stopped = earlier_candidates(batch, bounds, threshold, tries)
-            in_one_stripe = (batch["stripe"].to_numpy() > 0) & (batch["role"].to_numpy() == SEEKS | OFFERS)
-            unfinished = np.union1d(stopped, np.flatnonzero(in_one_stripe))
-            line = batch["line"].take(np.concatenate([later, unfinished]))
-            partner = pa.concat_arrays([batch["line"].take(earlier), pa.nulls(len(unfinished), pa.int64())])
+            line = batch["line"].take(np.concatenate([later, stopped]))
+            partner = pa.concat_arrays([batch["line"].take(earlier), pa.nulls(len(stopped), pa.int64())])
             yield pa.record_batch({"line": line, "partner": partner})
 
-    in_order = entries.repartition("token", "stripe").sortWithinPartitions("token", "stripe", "size")
+    # One 64-bit key lets Spark sort by radix. Groups whose keys collide only meet more candidates.
+    grouped = entries.selectExpr("xxhash64(token, stripe) AS group", "line", "size", "position", "bitmap", "role")
+    in_order = grouped.repartition("group").sortWithinPartitions("group")
     return in_order.mapInArrow(probe, "line long, partner long").distinct()
 
 
@@ -227,6 +223,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, lines: DataFrame, threshold: F
 
     involved = measured_lookup(pairs.selectExpr("explode(array(line, partner)) AS line").distinct())
     places = measured_lookup(lines.join(involved.for_join(), "line", "left_semi").select("line", *PLACE))
+    if places.is_small:
+        texts = texts.join(places.for_join("text_hash"), "text_hash", "left_semi")
     all_lines = texts.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     fetched = join_null_safe(all_lines, places.for_join(), PLACE).select("line", "text")
     fetched = stored(fetched.dropDuplicates(["line"]), "candidate-lines")

@@ -2,22 +2,20 @@
 
 Tokens are sorted rarest first. Two sets that reach the threshold must share a token within their prefixes, have
 similar sizes, and have enough tokens left after that shared one (Xiao, Wang, Lin and Yu, 2008). Their parity
-bitmaps also differ in no more bits than the sets differ in tokens (Sandes, Teodoro and Melo, 2020). No filter can
-reject a true match, even where hashes collide.
+bitmaps also differ in no more bits than the sets differ in tokens (Sandes, Teodoro and Melo, 2020). Tokens are
+known here by their hashes, so whatever passes must still be compared as text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from xxhash import xxh3_128_digest
 
-from tidemark.llm.batches import cut_bytes, flat_bytes, members, offsets_of
+from tidemark.llm.batches import cut_bytes, flat_bytes, hash_spans, members, offsets_of
 
 # Tokens are counted in this many cells, by their hash.
 CELLS = 1 << 22
@@ -25,18 +23,21 @@ CELLS = 1 << 22
 # A token's key is its frequency class followed by bits of its hash, with room in front for a set's number.
 HASH_BITS = 44
 KEY_BITS = HASH_BITS + 7
-SETS_AT_ONCE = 1 << 63 - KEY_BITS
+SETS_AT_ONCE = 1 << (63 - KEY_BITS)
 
 MAX_BITMAP_WORDS = 64
 PAIRS_AT_ONCE = 1 << 18
 
-# An entry looks for partners, can be found as one, or both.
-SEEKS, OFFERS = 1, 2
+# The flags of an entry's role: it looks for partners, it can be found as one, its group has only some of them.
+SEEKS, OFFERS, PARTLY = 1, 2, 4
 
 
-def token_hashes(tokens: Iterable[bytes]) -> np.ndarray:
-    """Two 64-bit hashes of each token. The first picks its cell, and the second goes into its key."""
-    return np.frombuffer(b"".join(map(xxh3_128_digest, tokens)), np.int64).reshape(-1, 2)
+def token_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts, and its hash. The low bits pick its cell, and the high ones go into its key."""
+    data = np.frombuffer(text, np.uint8)
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+    return starts, hash_spans(data, starts, ends - starts).view(np.int64)
 
 
 def frequency_class(counts: np.ndarray | int) -> np.ndarray:
@@ -44,32 +45,36 @@ def frequency_class(counts: np.ndarray | int) -> np.ndarray:
     return np.minimum(3 * np.log2(counts), 127).astype(np.int8)
 
 
-def signatures(sets: Sequence[Collection[bytes]], classes: np.ndarray, threshold: Fraction) -> dict[str, pa.Array]:
-    """What the filters need of at most ``SETS_AT_ONCE`` non-empty sets, given each cell's frequency class.
+def signatures(lines: Sequence[bytes], classes: np.ndarray, threshold: Fraction) -> dict[str, pa.Array]:
+    """What the filters need of at most ``SETS_AT_ONCE`` lines with words, given each cell's frequency class.
 
-    ``digest`` is equal for equal sets. ``prefix`` holds the keys of the rarest tokens, without the first ``skipped``
-    ones, which occur nowhere else.
+    ``prefix`` holds the keys of the rarest tokens, without the first ``skipped`` ones, which occur nowhere else.
     """
-    size = np.fromiter(map(len, sets), np.int64)
-    owner, position = members(size)
-    hashes = token_hashes(chain.from_iterable(sets))
-    digest = np.add.reduceat(hashes, offsets_of(size)[:-1]).ravel()
+    starts, hashes = token_hashes(b" ".join(lines))
+    words = np.diff(np.searchsorted(starts, offsets_of([len(line) + 1 for line in lines])))
+    high_bits = (hashes >> (64 - HASH_BITS)) & ((1 << HASH_BITS) - 1)
+    keys = classes.take(hashes & (CELLS - 1)).astype(np.int64) << HASH_BITS | high_bits
+    keys = np.sort(np.repeat(np.arange(len(lines)) << KEY_BITS, words) | keys)
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    owner, keys = keys >> KEY_BITS, keys & ((1 << KEY_BITS) - 1)
+    bounds = np.searchsorted(owner, np.arange(len(lines) + 1))
+    size = np.diff(bounds)
 
-    keys = classes[hashes[:, 0] & CELLS - 1].astype(np.int64) << HASH_BITS | hashes[:, 1] & (1 << HASH_BITS) - 1
-    keys = np.sort(owner << KEY_BITS | keys) & (1 << KEY_BITS) - 1
     prefix_length = size - _least_overlap(size, threshold) + 1
-    shared = (position < prefix_length[owner]) & (keys >> HASH_BITS > 0)
-    listed = np.bincount(owner[shared], minlength=len(sets))
+    line, position = members(prefix_length)
+    prefix = keys[bounds[line] + position]
+    shared = prefix >> HASH_BITS > 0
+    listed = np.bincount(line[shared], minlength=len(lines))
 
     bits = 64 << np.clip(np.ceil(np.log2(size / 64)), 0, np.log2(MAX_BITMAP_WORDS)).astype(np.int64)
     bit_offsets = offsets_of(bits)
-    parity = np.bincount(bit_offsets[owner] + (keys & bits[owner] - 1), minlength=bit_offsets[-1]).astype(np.uint8) & 1
+    ones = np.zeros(bit_offsets[-1], np.uint8)
+    np.add.at(ones, bit_offsets.take(owner) + (keys & (bits.take(owner) - 1)), np.uint8(1))
     return {
-        "digest": cut_bytes(digest, np.arange(0, len(digest) + 1, 2)),
         "size": pa.array(size, pa.int32()),
         "skipped": pa.array(prefix_length - listed, pa.int32()),
-        "prefix": pa.ListArray.from_arrays(offsets_of(listed).astype(np.int32), keys[shared]),
-        "bitmap": cut_bytes(np.packbits(parity), bit_offsets // 8),
+        "prefix": pa.ListArray.from_arrays(offsets_of(listed).astype(np.int32), prefix[shared]),
+        "bitmap": cut_bytes(np.packbits(ones & 1), bit_offsets // 8),
     }
 
 
@@ -78,8 +83,8 @@ def earlier_candidates(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pair each seeking entry with up to ``tries`` entries of earlier lines in its group that pass all filters.
 
-    An entry is one token of a line's prefix, and each group is sorted by ``size``. Returns the positions of the
-    pairs' two entries, and those of the seekers that stopped before they had seen their whole group.
+    An entry is one token of a line's prefix. Returns the positions of the pairs' two entries, and those of the
+    seekers that stopped before they had seen all entries of their token.
     """
     line, role = entries["line"].to_numpy(), entries["role"].to_numpy()
     size = entries["size"].to_numpy().astype(np.int64)
@@ -88,13 +93,14 @@ def earlier_candidates(
     largest_partner = (size - entries["position"].to_numpy()) * (whole + part) // part - size
 
     group = members(np.diff(group_bounds))[0] << 40
-    seekers, offers = np.flatnonzero(role & SEEKS), np.flatnonzero(role & OFFERS)
+    by_size = np.argsort(group + size, kind="stable")
+    seekers, offers = by_size[role[by_size] & SEEKS > 0], by_size[role[by_size] & OFFERS > 0]
     offered = (group + size)[offers]
     low = np.searchsorted(offered, (group + _least_overlap(size, threshold))[seekers])
     high = np.searchsorted(offered, (group + largest_partner)[seekers], "right")
 
     none = np.empty(0, np.int64)
-    pairs, stopped, wanted, step = [(none, none)], [none], np.full(len(seekers), tries), 4
+    pairs, stopped, wanted, step = [(none, none)], [np.flatnonzero(role & PARTLY)], np.full(len(seekers), tries), 4
     while len(seekers):
         step = max(1, min(4 * step, PAIRS_AT_ONCE // len(seekers)))
         seeker, ahead = members(np.clip(high - low, 0, step))
