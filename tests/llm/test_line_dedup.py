@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.brute_force import compare_all_lines
 from tests.llm.support import documents, odd_rows
+from tests.support.metrics import measuring
 from tests.support.results import rows_of
 from tidemark.llm import line_dedup
 from tidemark.llm.line_dedup import remove_repeated_lines
@@ -64,6 +65,15 @@ def test_a_large_family_yields_a_few_candidates_per_line_and_not_all_pairs():
     assert set(lines[stopped]) >= set(range(3, count))
 
 
+def test_the_lines_of_one_template_are_not_copied_to_meet_each_other(spark):
+    template = "this page was last edited by user {}"
+    rows = [(n, template.format(f"name{n}")) for n in range(4000)] + [(4000, template.format(""))]
+    with measuring(spark) as work:
+        result = result_of(documents(spark, rows), stripe_rows=20)
+    assert [doc_id for doc_id, _, removed in result if removed] == [4000]
+    assert work.rows_shuffled < 25 * len(rows)
+
+
 def test_odd_rows_keep_their_other_columns(odd_documents):
     cleaned = remove_repeated_lines(odd_documents)
     assert rows_of(cleaned, "doc_id", "text", "removed_lines") == compare_all_lines(odd_rows(), Fraction(4, 5))

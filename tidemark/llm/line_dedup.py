@@ -42,6 +42,9 @@ from tidemark.session import checkpoint
 FIRST_TRIES = 2
 TRIES_GROWTH = 512
 
+# Sizes up to this one have a class each, and larger ones share a class with those within the same ratio.
+EXACT_SIZES = 32
+
 PLACE = ["doc_id", "text_hash", "line_no"]
 SIGNATURE = ["size", "skipped", "prefix", "bitmap"]
 SIGNED_LINES = (
@@ -155,7 +158,7 @@ def _matched_lines(texts: DataFrame, lines: DataFrame, threshold: Fraction, stri
         unsettled = measured_lookup(stopped.join(matched[-1], "line", "left_anti"))
         if not unsettled.count:
             return union_all(matched)
-        entries, tries = _gridded(lines, unsettled, stripe_rows), tries * TRIES_GROWTH
+        entries, tries = _in_all_stripes(lines, unsettled, threshold, stripe_rows), tries * TRIES_GROWTH
 
 
 def _entries(lines: DataFrame) -> DataFrame:
@@ -174,22 +177,40 @@ def _striped(entries: DataFrame, stripe_rows: int) -> DataFrame:
     return placed.selectExpr(*entries.columns, "pmod(xxhash64(line), stripes) AS stripe", role)
 
 
-def _gridded(lines: DataFrame, unsettled: Lookup, stripe_rows: int) -> DataFrame:
-    """Entries in stripes of bounded size, in which each unsettled line meets all that share a token of its prefix."""
+def _in_all_stripes(lines: DataFrame, unsettled: Lookup, threshold: Fraction, stripe_rows: int) -> DataFrame:
+    """Entries in stripes of bounded size, in which each unsettled line meets every line that it could match."""
     seeking = checkpoint(_entries(lines.join(unsettled.for_join(), "line", "left_semi")))
     tokens = measured_lookup(seeking.select("token").distinct())
     offering = _entries(lines).join(tokens.for_join(), "token", "left_semi")
     both = checkpoint(seeking.withColumn("role", F.lit(SEEKS)).unionByName(offering.withColumn("role", F.lit(OFFERS))))
+    crowded = measured_lookup(both.groupBy("token").count().where(F.col("count") > stripe_rows).select("token"))
+    if not crowded.count:
+        return both.withColumn("stripe", F.lit(0))
+    roomy, cramped = (both.join(crowded.for_join(), "token", how) for how in ("left_anti", "left_semi"))
+    return union_all([roomy, _gridded(cramped, threshold, stripe_rows)])
+
 
-    grids = both.groupBy("token").agg(
+def _gridded(entries: DataFrame, threshold: Fraction, stripe_rows: int) -> DataFrame:
+    """Lay out each token's seekers against its offers in grids, one for each pair of sizes that both sides allow.
+
+    So the length and positional filters apply before anything is copied: the many lines of one template, which
+    differ too much in their rare words to match, fill no grid at all.
+    """
+    part, whole = threshold.numerator, threshold.denominator
+    smallest = f"(size * {part}L + {whole - 1}) DIV {whole}"
+    largest = f"(size - position) * {whole + part}L DIV {part} - size"
+    own, low, high = (f"floor({EXACT_SIZES} * ln({size}))" for size in ("size", smallest, largest))
+    grid = f"xxhash64(token, IF(role = {SEEKS}, array({own}, other), array(other, {own}))) AS grid"
+    paired = entries.selectExpr("*", f"explode(sequence({low}, {high})) AS other").selectExpr(*entries.columns, grid)
+
+    grids = paired.groupBy("grid").agg(
         F.expr(f"ceil(count_if(role = {SEEKS}) / {stripe_rows}) AS height"),
         F.expr(f"ceil(count_if(role = {OFFERS}) / {stripe_rows}) AS width"),
     )
-    placed = both.join(measured_lookup(grids.where("width > 1")).for_join(), "token", "left")
-    along_row = "transform(sequence(0L, width - 1), x -> pmod(xxhash64(line), height) * width + x)"
-    along_column = "transform(sequence(0L, height - 1), y -> y * width + pmod(xxhash64(line), width))"
-    stripe = f"explode(IF(role = {SEEKS}, {along_row}, {along_column})) AS stripe"
-    return placed.fillna(1, ["height", "width"]).selectExpr(*both.columns, stripe)
+    placed = paired.join(measured_lookup(grids.where("height > 0 AND width > 0")).for_join(), "grid")
+    along_row = "transform(sequence(0L, width - 1), x -> xxhash64(grid, pmod(xxhash64(line), height), x))"
+    along_column = "transform(sequence(0L, height - 1), y -> xxhash64(grid, y, pmod(xxhash64(line), width)))"
+    return placed.selectExpr(*entries.columns, f"explode(IF(role = {SEEKS}, {along_row}, {along_column})) AS stripe")
 
 
 def _candidates(entries: DataFrame, threshold: Fraction, tries: int) -> DataFrame:

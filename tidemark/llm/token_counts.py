@@ -74,7 +74,8 @@ def _read_ids(url: str, first: int, size: int, kind: np.dtype) -> np.ndarray:
 def _stitch(found: DataFrame) -> DataFrame:
     """Number the documents of all blocks, and let each block's first one begin after the separator before it."""
     found = found.where("size(ends) > 0").withColumn("documents", F.size("ends"))
-    summaries = checkpoint(found.selectExpr("block_start", "documents", "block_start + ends[documents - 1] AS last_end"))
+    last_end = "block_start + ends[documents - 1] AS last_end"
+    summaries = checkpoint(found.selectExpr("block_start", "documents", last_end))
     carried = prefix_scan(summaries, ["block_start"], {"documents_before": "documents"}, {"end_before": "last_end"})
     stitched = found.join(carried.select("block_start", "documents_before", "end_before"), "block_start")
     spans = stitched.selectExpr("*", "posexplode(arrays_zip(begins, ends)) AS (number, span)")
