@@ -1,7 +1,5 @@
 """The tree search against brute force."""
 
-from collections import defaultdict
-
 import numpy as np
 import pytest
 from pyspark.sql.types import ArrayType
@@ -49,20 +47,19 @@ def test_calibration_reaches_its_recall_on_other_queries_with_few_of_the_leaves(
     assert calibration.recall >= 0.95
 
 
-def test_a_vector_that_fills_a_third_of_the_rows_is_spread_and_its_ties_go_to_smaller_ids(spark):
-    vectors = clustered(900)
+def test_copies_are_filed_once_a_crowded_leaf_is_spread_and_ties_go_to_smaller_ids(spark):
+    vectors = np.round(clustered(900))
     vectors[::3] = 2 * vectors[0]
     table = embeddings(spark, enumerate(vectors.tolist()))
-    index = VectorIndex.build(table, leaf_size=20, shard_rows=50)
+    index = VectorIndex.build(table, sample_size=30, leaf_size=20, shard_rows=50)
 
-    assert max(values_of(index.rows.groupBy("shard").count(), "count")) < 75
+    assert sum(index.layout.sizes.values()) <= 601 and index.rows.count() == 900
+    assert max(values_of(index.vectors.groupBy("shard").count(), "count")) < 75 < max(index.layout.sizes.values())
     found = index.search(table.where("vec_id < 30"), 7, visits=len(index.layout.sizes))
     assert rows_of(found) == compare_all_vectors(vectors, range(30), 7)
 
-    per_query = defaultdict(int)
-    for query in values_of(index.search(table.where("vec_id < 30"), 60, visits=1), "query_id"):
-        per_query[query] += 1
-    assert per_query == dict.fromkeys(range(30), 60)
+    with_one_visit = index.search(table.where("vec_id < 30"), 400, visits=1)
+    assert values_of(with_one_visit.groupBy("query_id").count(), "count") == [400] * 30
 
 
 def test_unusable_vectors_take_no_part_and_short_or_repeated_ones_do(spark):

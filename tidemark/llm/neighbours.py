@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample, and every vector is then filed under its leaf. Leaves are grouped, or cut,
-into shards of bounded size. A query walks the tree best bin first and is sent to the shards of the leaves that it
-visits, where a task holds one shard at a time and lets the queries stream past it.
+The tree is fitted on a bounded sample, and every distinct vector is then filed under its leaf. Leaves are grouped,
+or cut, into shards of bounded size. A query walks the tree best bin first and is sent to the shards of the leaves
+that it visits, where a task holds one shard at a time and lets the queries stream past it. A vector that it finds
+stands for all rows that have it.
 
 How many leaves to visit is calibrated: some of the queries are answered by brute force, and the visits are widened
 until they find enough of the true neighbours. Vectors without cluster structure need many visits.
@@ -65,7 +66,10 @@ class Layout:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable rows of a table with ``vec_id`` and ``embedding``, filed by leaf and shard.
+    """All usable rows of a table with ``vec_id`` and ``embedding``.
+
+    ``vectors`` has each distinct vector with its leaf and shard, under the smallest id that has it. ``rows`` has
+    every id with a digest of its vector.
 
     Rows take no part, as members or as queries, if their id or vector is null, or the vector is zero or holds a
     null or non-finite component. Of rows that share an id, the one with the least vector counts. A shorter vector
@@ -73,6 +77,7 @@ class VectorIndex:
     """
 
     layout: Layout
+    vectors: DataFrame
     rows: DataFrame
 
     @classmethod
@@ -86,7 +91,9 @@ class VectorIndex:
         seed: int = 0,
     ) -> VectorIndex:
         """Fit the tree on at most ``sample_size`` vectors, with at most ``leaf_size`` of those in a leaf."""
-        vectors = _usable(embeddings)
+        rows = _usable(embeddings).withColumn("digest", F.expr("struct(xxhash64(1, vector), xxhash64(2, vector))"))
+        distinct = rows.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.first("vector").alias("vector"))
+        vectors = checkpoint(distinct.drop("digest"))
         dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
         sample = _matrix(_sample(vectors, sample_size).toArrow()["vector"].combine_chunks(), dimensions)
         tree = KMeansTree.fit(sample if len(sample) else np.zeros((1, dimensions)), branching, leaf_size, seed)
@@ -101,8 +108,8 @@ class VectorIndex:
         homes = [(leaf, own.start, len(own)) for leaf, own in shards.items()]
         homes = local_rows(embeddings.sparkSession, homes, columns(leaf=INT, first_shard=INT, shards=INT))
         shard = "CAST(first_shard + pmod(xxhash64(vec_id), shards) AS INT) AS shard"
-        rows = filed.join(F.broadcast(homes), "leaf").selectExpr(*filed.columns, shard)
-        return cls(Layout(tree, sizes, shards), rows)
+        in_shards = filed.join(F.broadcast(homes), "leaf").selectExpr(*filed.columns, shard)
+        return cls(Layout(tree, sizes, shards), in_shards, rows.select("vec_id", "digest"))
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.95, probes: int = 256) -> Calibration:
         """Widen the visits until the recall of at most ``probes`` queries, less two standard errors, is ``recall``."""
@@ -141,11 +148,21 @@ class VectorIndex:
         sent = routes.selectExpr(
             "vec_id", "vector", "leaves", "explode(sequence(first_shard, first_shard + shards - 1)) AS shard"
         )
-        both = self.rows.withColumn("side", F.lit(MEMBER)).unionByName(sent.withColumn("side", F.lit(QUERY)), True)
+        both = self.vectors.withColumn("side", F.lit(MEMBER)).unionByName(sent.withColumn("side", F.lit(QUERY)), True)
         by_shard = both.repartition("shard").sortWithinPartitions("shard", "side", "leaf")
-        hits = by_shard.mapInArrow(lambda batches: _scan(layout, batches, k), HITS)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return hits.withColumn("rank", rank).where(F.col("rank") <= k)
+
+        # One more than k of the vectors, and of each one's rows, are enough even if the query's own row is among them.
+        found = _best(by_shard.mapInArrow(lambda batches: _scan(layout, batches, k + 1), HITS), k + 1)
+        by_id = Window.partitionBy("digest").orderBy("vec_id")
+        first_rows = self.rows.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1)
+        owners = first_rows.select(F.first("vec_id").over(by_id).alias("filed_as"), "vec_id")
+        hits = found.withColumnRenamed("vec_id", "filed_as").join(owners, "filed_as")
+        return _best(hits.where("vec_id <> query_id"), k)
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -227,7 +244,6 @@ class _Shard:
         for first, last in pairwise(self._leaf_bounds):
             asking = visitor[visited == self._leaves[first]]
             scores[asking, first:last] = queries[asking] @ self._vectors[first:last].T
-        scores[query_ids[:, None] == self._ids] = -np.inf
 
         # A matrix product may round equal vectors differently, so all that come close are added up again in order.
         place = max(len(self._ids) - k, 0)
