@@ -152,3 +152,12 @@ def test_a_takeover_keeps_stored_rows_and_the_names_of_the_log_and_happens_once(
     assert values_of(log_files, "table") == sorted(BOTH_CAMPAIGNS) and {"type", "count"} < set(log_files.columns)
     with pytest.raises(ValueError, match="already has rows"):
         take_over_model(spark, landing.root, warehouse)
+
+
+def test_a_takeover_reports_a_failed_load_and_the_cleanse_that_waits_for_it(spark, landing):
+    deliver_two_campaigns(landing)
+    landing.clear(schema.SRC_TACTIC)
+    report = take_over_model(spark, landing.root).where("table_name IN ('tactic', 'version')")
+    assert rows_of(report, "table_name", "rows_inserted", "cleanse_status") == [
+        ("tactic", None, "postponed"), ("version", 2, "postponed")
+    ]

@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.audit import read_watermarks
 from tidemark.model.entities import ENTITIES, ENTITY_NAMES
 from tidemark.model.inputs import Inputs, open_inputs
-from tidemark.model.schema import MODEL_TABLES, UPDATE_LOG
-from tidemark.plans.load import LoadOptions, check_inputs, require_success
+from tidemark.model.schema import CAUGHT_UP, MODEL_TABLES, UPDATE_LOG, UPDATE_LOG_IDS
+from tidemark.plans.load import LoadOptions, check_inputs
 from tidemark.plans.refresh import outcome_report, refresh
 from tidemark.plans.replay import CATCH_UP_RUN
 from tidemark.session import local_rows, scratch_path, side_by_side
@@ -31,7 +32,8 @@ def adopt_model(previous: Store, inputs: Inputs, destination: Destination) -> di
     A table that ``previous`` lacks starts as a load of the rows up to its watermark. That load is not logged, so the
     next refresh carries on exactly where the other job stopped.
     """
-    tables, entities = (*MODEL_TABLES, UPDATE_LOG), {entity.name: entity for entity in ENTITIES}
+    tables = (*MODEL_TABLES, UPDATE_LOG, *filter(previous.holds, (UPDATE_LOG_IDS, CAUGHT_UP)))
+    entities = {entity.name: entity for entity in ENTITIES}
     if filled := [table.name for table in tables if destination.row_count(table)]:
         raise ValueError(f"the destination already has rows in {filled}")
     watermarks = read_watermarks(previous, ENTITY_NAMES, inputs.rules.floor)
@@ -56,16 +58,16 @@ def take_over_model(
     """Adopt the model that a folder holds beside its sources, refresh it once, and report on every table.
 
     The report says how each watermark moved, what the table gained and lost, and whether it was cleansed or skipped.
-    A failed load is raised once the others have finished. By default this is a trial run, in a scratch warehouse
-    whose log keeps the short column names.
+    A load that failed logs its error and has null for its rows, and a cleanse that had to wait for it is
+    ``postponed``. By default this is a trial run, in a scratch warehouse whose log keeps the short column names.
     """
     inputs = open_inputs(spark, folder)
     destination = destination or Warehouse(spark, scratch_path(spark, "trial"), SHORT_LOG_COLUMNS)
     before = adopt_model(ParquetFolder(spark, folder, table_names=EXPORTED_TABLES), inputs, destination)
-    outcomes = refresh(inputs, destination, LoadOptions(started_at))
-    require_success([outcome.load for outcome in outcomes])
+    report = outcome_report(spark, refresh(inputs, destination, LoadOptions(started_at)))
+    counts = {name: F.when(F.isnull("error"), F.col(name)) for name in ("rows_inserted", "rows_updated")}
 
     after = read_watermarks(destination, ENTITY_NAMES, inputs.rules.floor)
     moves = [(name, before[name], after[name]) for name in ENTITY_NAMES]
     watermarks = local_rows(spark, moves, columns(table_name=TEXT, old_watermark=TIMESTAMP, new_watermark=TIMESTAMP))
-    return watermarks.join(outcome_report(spark, outcomes).drop("status", "error"), "table_name")
+    return watermarks.join(report.withColumns(counts).drop("status", "error"), "table_name")
