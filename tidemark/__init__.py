@@ -1,5 +1,6 @@
 """Keeps an analytical marketing model current from operational tables, on Spark."""
 
+from tidemark.audit import Position
 from tidemark.config import read_config
 from tidemark.model.inputs import Inputs, Rules
 from tidemark.plans.cleanse import cleanse
@@ -19,6 +20,7 @@ __all__ = [
     "Inputs",
     "LoadOptions",
     "ParquetFolder",
+    "Position",
     "Rules",
     "Warehouse",
     "build_session",

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.audit import next_load_after, read_watermarks
+from tidemark.audit import Position, next_load_after, read_watermarks
 from tidemark.model.entities import CAMPAIGNS, ENTITY_NAMES, LINKS, TACTICS
 from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.schema import UPDATE_LOG
@@ -61,5 +61,5 @@ def repeated_campaign_load(
 def next_link_load(spark: SparkSession, source: Source, destination: Target = None) -> DataFrame:
     """One whole load of links, from the watermark in the inputs' log; returns the table as read back."""
     inputs, destination = open_inputs(spark, source), open_destination(spark, destination)
-    load(LINKS, inputs, destination, watermark=next_load_after(inputs, LINKS.name))
+    load(LINKS, inputs, destination, position=Position(next_load_after(inputs, LINKS.name)))
     return destination.read(LINKS.target)
