@@ -48,7 +48,8 @@ class DigestIndex:
 
     def admit(self, digests: DataFrame) -> None:
         """Append each ``digest`` that the index lacks, with the smallest ``doc_id`` that has it."""
-        unseen = self.join(digests.groupBy("digest").agg(F.min("doc_id")), "left_anti")
+        # Without the checkpoint Spark would join first and group afterwards, sending all copies of a text to one task.
+        unseen = self.join(checkpoint(digests.groupBy("digest").agg(F.min("doc_id"))), "left_anti")
         with self._table() as table:
             unseen.write.insertInto(table)
 
