@@ -71,3 +71,8 @@ def test_near_copies_and_odd_rows_are_grouped_and_one_row_of_each_group_stays(sp
 
 def test_an_empty_table_has_no_groups(no_documents):
     assert near_duplicate_groups(no_documents).collect() == []
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark_at_scale, sample_tables, capsys):
+    drop_near_duplicates(spark_at_scale.read.parquet(f"{sample_tables}/documents.parquet")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3

@@ -65,10 +65,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns: that of the smallest id."""
     _, leaders = _groups(docs, shingle_words, max_distance, trie_size)
-    # With one key for both steps, the texts are shuffled only once.
-    key = spare_name(docs, "key")
-    unrepeated = docs.withColumn(key, F.struct(text_hash(), doc_id())).dropDuplicates([key])
-    return unrepeated.join(leaders.select(F.struct("text_hash", "doc_id").alias(key)), key).drop(key)
+    # With one key of one type for both steps, the texts are shuffled only once.
+    key, key_type = spare_name(docs, "key"), "struct<text_hash: long, doc_id: long>"
+    unrepeated = docs.withColumn(key, F.struct(text_hash(), doc_id()).cast(key_type)).dropDuplicates([key])
+    return unrepeated.join(leaders.select(F.struct("text_hash", "doc_id").cast(key_type).alias(key)), key).drop(key)
 
 
 def fingerprint_components(fingerprints: DataFrame, max_distance: int, trie_size: int) -> DataFrame:
