@@ -31,6 +31,8 @@ def by_text_size(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
     for batch in batches:
         for span in spans(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[span]
+        # Workers outlive their tasks, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -119,15 +121,38 @@ class WordMemo:
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
         self.values = compute(self._words)
+        # The words' hashes in ascending order, and the position of each.
+        self._hashes, self._positions = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def index(self, words: pa.Array) -> np.ndarray:
         """Each word's position in ``values``, which holds until the next call."""
         while self._words and self._words.nbytes + self.values.nbytes > self._max_bytes:
-            half = len(self._words) // 2
-            self._words, self.values = self._words[:half], self.values[:half]
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
+            self._forget_from(len(self._words) // 2)
+        encoded = words.cast(pa.string()).dictionary_encode()
+        data, offsets = flat_bytes(encoded.dictionary)
+        hashes = hash_spans(data, offsets[:-1], np.diff(offsets))
+        by_hash = np.argsort(hashes)
+        positions = np.empty(len(hashes), np.int32)
+        positions[by_hash] = self._find_or_add(encoded.dictionary.take(by_hash), hashes[by_hash])
+        return positions.take(encoded.indices.to_numpy())
+
+    def _find_or_add(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The positions of distinct words, given in the order of their hashes. A hash only proposes a known word."""
+        places = np.searchsorted(self._hashes, hashes)
+        positions, new = np.empty(len(words), np.int32), np.arange(len(words))
+        if self._words:
+            positions = self._positions.take(places, mode="clip")
+            new = np.flatnonzero(pc.not_equal(self._words.take(positions), words))
+        positions[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._positions = np.insert(self._positions, places[new], positions[new])
+
         concatenate = np.concatenate if isinstance(self.values, np.ndarray) else pa.concat_arrays
-        self._words = encoded.dictionary
-        self.values = concatenate([self.values, self._compute(self._words[known:])])
-        return encoded.indices.to_numpy()[known:]
+        self.values = concatenate([self.values, self._compute(words.take(new))])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        return positions
+
+    def _forget_from(self, position: int) -> None:
+        staying = self._positions < position
+        self._hashes, self._positions = self._hashes[staying], self._positions[staying]
+        self._words, self.values = self._words[:position], self.values[:position]

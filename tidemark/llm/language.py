@@ -45,7 +45,7 @@ class LanguageModel:
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """The log probability of each word in each language."""
         scores = np.zeros((len(words), self.log_prob.shape[1]), np.float32)
-        for span, lattice in _lattices(self.vocabulary, words, 2 * MB // self.log_prob.shape[1]):
+        for span, lattice in _lattices(self.vocabulary, words, MB // self.log_prob.shape[1]):
             scores[span] = lattice.log_likelihoods(self.log_prob)
         return scores
 
@@ -69,7 +69,7 @@ def train_language_model(
         shares = np.full(len(vocabulary), 1 / len(vocabulary))
         for _ in range(iterations):
             log_prob = np.log(shares + UNIFORM_SHARE / len(vocabulary))
-            lattices = _lattices(vocabulary, words["word"].combine_chunks(), MB)
+            lattices = _lattices(vocabulary, words["word"].combine_chunks(), MB // 4)
             counts = sum(lattice.expected_counts(log_prob, word_counts[span]) for span, lattice in lattices)
             shares = counts / counts.sum()
         return pa.table({"lang": words["lang"][:1], "shares": [shares.tobytes()]})
@@ -117,7 +117,7 @@ def _predictor(model: LanguageModel):
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memo = WordMemo(model.word_scores)
         for batch in texts:
-            parts = by_text_size([pa.record_batch({"text": batch})], 6 * MB)
+            parts = by_text_size([pa.record_batch({"text": batch})], 2 * MB)
             yield pa.concat_arrays([_predict(model, memo, part["text"]) for part in parts])
 
     # Spark may copy a deterministic function into every expression that uses its result.

@@ -47,7 +47,7 @@ class Tokenizer:
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """For a task: its rows in bounded batches, the ids of their ``text`` end to end, and each row's offset."""
         encoder = None
-        for batch in by_text_size(batches, 6 * MB):
+        for batch in by_text_size(batches, 2 * MB):
             encoder = encoder or _Encoder(self)
             ids, offsets = encoder.encode(batch["text"])
             yield batch, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
