@@ -1,8 +1,8 @@
 """Removing the lines that repeat an earlier line of the corpus, word for word or nearly.
 
 This is an exact set-similarity join. Tokens are counted over the whole corpus, and each line is reduced to a short
-signature with its rarest tokens. Equal lines collapse to the first. The others meet under the tokens
-of their prefixes, where the filters leave few candidates, and only those candidates' texts are fetched and compared.
+signature with its rarest tokens. Equal lines collapse to the first. The others meet under the tokens of their
+prefixes, where the filters leave few candidates, and only those candidates' texts are fetched and compared.
 
 One earlier match is enough to remove a line, so a line first tries two candidates per token, and a crowded token's
 lines first look only within a stripe of bounded size. A large family of similar lines therefore never yields all its
