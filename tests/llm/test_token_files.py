@@ -57,7 +57,7 @@ def test_many_files_form_one_corpus_and_a_stray_file_is_not_read(spark, tokenize
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rows = [(n, prose(random, random.randrange(90))) for n in random.sample(range(1000), 200)]
-    write_token_files(documents(session, rows), str(tmp_path), tokenizer, file_ids=3000)
+    write_token_files(documents(session, rows), str(tmp_path), tokenizer, task_bytes=30_000, file_ids=3000)
     files = sorted(tmp_path.glob("*.pfor"))
     # Half a file, made up for the test, as a lost task would leave it.
     stray = tmp_path / "00000000-000000-lost.pfor"

@@ -17,6 +17,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterable, Iterator
 from itertools import chain, count
+from math import ceil
 from uuid import uuid4
 
 import numpy as np
@@ -26,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.files import Folder
-from tidemark.llm.batches import cut_bytes, file_system, offsets_of, spans
-from tidemark.llm.corpus import doc_id, valid_text
+from tidemark.llm.batches import MB, cut_bytes, file_system, offsets_of, spans
+from tidemark.llm.corpus import doc_id, valid_text, whole_text
 from tidemark.llm.pfor import BLOCK_IDS, decode_blocks, encode_blocks
 from tidemark.llm.scans import prefix_scan
 from tidemark.llm.tokenizing import ID, Tokenizer
@@ -38,15 +39,26 @@ TRAILER = "<qq8s"
 MANIFEST = "manifest"
 IDS_AT_ONCE = 1 << 19
 
+# What a row weighs in a sort apart from its text.
+ROW_BYTES = 48
+
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: Tokenizer, percentile: float = 90, file_ids: int = 1 << 27
+    docs: DataFrame,
+    folder: str,
+    tokenizer: Tokenizer,
+    percentile: float = 90,
+    task_bytes: int = 64 * MB,
+    file_ids: int = 1 << 27,
 ) -> None:
     """Encode every row and write the ids to a new folder, in ascending order of ``doc_id``.
 
-    A task begins another file once it has written ``file_ids`` ids. A null or empty text is just the end id. Rows
-    with a null id come last, rows that share an id are ordered by a hash of their text, and repeated rows are
-    written repeatedly. Other columns are ignored, and an empty table gives a manifest without files.
+    Each task sorts about ``task_bytes`` of text, whatever the size of the corpus, and begins another file once it
+    has written ``file_ids`` ids.
+
+    A null or empty text is just the end id. Rows with a null id come last, rows that share an id are ordered by a
+    hash of their text, and repeated rows are written repeatedly. Other columns are ignored, and an empty table gives
+    a manifest without files.
     """
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
@@ -67,7 +79,8 @@ def write_token_files(
 
     order = [F.asc_nulls_last("doc_id"), F.col("tie")]
     texts = docs.select(doc_id(), valid_text()).withColumn("tie", F.xxhash64("text"))
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    (size,) = docs.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()
+    in_order = texts.repartitionByRange(ceil((size or 1) / task_bytes), *order).sortWithinPartitions(*order)
     written = checkpoint(in_order.mapInArrow(write, "file string, n_tokens long"))
     prefix_scan(written, ["file"], {"start": "n_tokens"}).write.parquet(target.url(MANIFEST))
 
