@@ -49,7 +49,7 @@ def spark_at_scale(spark):
     """A session in which a few rows already count as a large table, so that no job takes a shortcut."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    for limit in (limits.BROADCAST_BYTES, limits.LOOKUP_BYTES, limits.WINDOW_ROWS):
+    for limit in (limits.BROADCAST_BYTES, limits.JOIN_PAIRS, limits.LOOKUP_BYTES, limits.WINDOW_ROWS):
         session.conf.set(limit.setting, "3")
     return session
 

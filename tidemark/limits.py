@@ -31,5 +31,8 @@ LOOKUP_BYTES = Limit("spark.tidemark.maxLookupBytes", 32 * 1024 * 1024)
 # Rows of one group that a window may send to one task.
 WINDOW_ROWS = Limit("spark.tidemark.maxWindowRows", 100_000)
 
+# Pairs of one key that a many-to-many join may form in one task.
+JOIN_PAIRS = Limit("spark.tidemark.maxJoinPairs", 4_000_000)
+
 # Ids that an audit row repeats as a list; a larger load has null there. The side table has all ids of every load.
 INLINE_IDS = Limit("spark.tidemark.maxInlineIds", 100_000)

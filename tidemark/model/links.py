@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.urls import url_domain
 from tidemark.model.inputs import Inputs
 from tidemark.model.schema import LINK, SRC_LINK, SRC_VERSION
+from tidemark.operators.grids import join_many_to_many, pair_grids
 from tidemark.operators.joins import join_summary
 from tidemark.operators.lookups import key_ranges, measured_lookup
 from tidemark.operators.merge import latest_per_key
@@ -44,19 +45,22 @@ def slot_versions(inputs: Inputs) -> DataFrame:
     )
 
 
-def pair_links(rows: DataFrame, versions: DataFrame) -> DataFrame:
+def pair_links(rows: DataFrame, versions: DataFrame, inputs: Inputs) -> DataFrame:
     """A distinct link row for each current link among ``rows`` and each source version in its slot.
 
     A version lies in one slot, so dropping repeated links before the join leaves the pairs distinct
-    without shuffling them.
+    without shuffling them. Unless the whole table of versions is small, the slots are counted first, and one with
+    very many pairs is spread over many tasks.
     """
-    slots = versions.selectExpr("id AS id_version", *SLOT)
-    return _as_model_rows(current_links(rows).distinct().join(slots, SLOT))
+    links, slots = current_links(rows), versions.selectExpr("id AS id_version", *SLOT)
+    if inputs.store(SRC_VERSION).is_small(SRC_VERSION):
+        return _as_model_rows(links.distinct().join(slots, SLOT))
+    return _as_model_rows(join_many_to_many(links.distinct(), slots, SLOT, pair_grids(links, slots, SLOT)))
 
 
 def shape_links(rows: DataFrame, inputs: Inputs) -> DataFrame:
     """Pair current links with all versions, whatever those versions' stamps or tactics."""
-    return pair_links(rows, inputs.read(SRC_VERSION))
+    return pair_links(rows, inputs.read(SRC_VERSION), inputs)
 
 
 def old_links_of_new_versions(inputs: Inputs, moment: datetime) -> DataFrame:
@@ -66,7 +70,7 @@ def old_links_of_new_versions(inputs: Inputs, moment: datetime) -> DataFrame:
     old_links = inputs.changed(SRC_LINK, until=moment).where(in_range)
     if new_versions.is_small:
         old_links = old_links.join(new_versions.for_join(*SLOT), SLOT, "left_semi")
-    return pair_links(old_links, new_versions.for_join())
+    return pair_links(old_links, new_versions.for_join(), inputs)
 
 
 def shape_keyed_links(rows: DataFrame, inputs: Inputs) -> DataFrame:

@@ -9,6 +9,7 @@ from tidemark.model.entities import LINKS
 from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.links import current_links
 from tidemark.model.schema import SRC_LINK, SRC_VERSION
+from tidemark.operators.grids import join_many_to_many
 from tidemark.operators.joins import union_all
 from tidemark.operators.lookups import Lookup
 from tidemark.plans.load import check_inputs
@@ -67,10 +68,10 @@ def match_arrivals(arrivals: DataFrame, change: WarehouseTransaction) -> None:
     touched = links.key_set("id_link")
 
     versions = _in_slots_of(links, warehouse.read(SEEN_VERSIONS)).unionByName(new_versions.rows)
-    pairs = links.rows.join(versions, _SLOT)
+    pairs = join_many_to_many(links.rows, versions, _SLOT)
     if new_versions.count:
         other_links = touched.without(_in_slots_of(new_versions, warehouse.read(SEEN_LINKS)), "id_link")
-        pairs = pairs.unionByName(other_links.join(new_versions.rows, _SLOT))
+        pairs = pairs.unionByName(join_many_to_many(other_links, new_versions.rows, _SLOT))
     for batch in (warehouse.stage(LINK_VERSION_PAIRS, pairs), links):
         if touched.count:
             change.delete_keys(batch.table, "id_link", touched)
