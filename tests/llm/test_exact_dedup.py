@@ -51,5 +51,21 @@ def test_the_index_is_sorted_in_buckets_and_only_new_data_is_shuffled(spark, tmp
     assert plan.count("Exchange hashpartitioning") == 1 and not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_a_compacted_index_has_the_same_entries_in_one_sorted_file_per_bucket(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    deduplicate(documents(spark, [(n or None, str(n)) for n in range(200)]), index, instalments=3)
+    for name, buckets in (("same", None), ("wider", 5), ("wider", 5)):
+        copy = index.compacted(str(tmp_path / name), buckets)
+        files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob(f"{name}/*.parquet")]
+        assert len(files) == (buckets or 2) and all(digests == sorted(digests) for digests in files)
+        assert rows_of(copy.entries()) == rows_of(index.entries())
+
+    assert len(list(tmp_path.glob("grown/*.parquet"))) == 6
+    later = deduplicate(documents(spark, [(300, "0"), (301, "7"), (302, "new")]), copy)
+    assert rows_of(later, "doc_id", "keep_id", "kept") == [(300, None, False), (301, 7, False), (302, 302, True)]
+
+
 def test_an_empty_table_leaves_the_index_empty(spark, no_documents, tmp_path):
-    assert deduplicate(no_documents, DigestIndex(spark, str(tmp_path)), instalments=2).collect() == []
+    index = DigestIndex(spark, str(tmp_path / "index"))
+    assert deduplicate(no_documents, index, instalments=2).collect() == []
+    assert index.compacted(str(tmp_path / "copy")).entries().isEmpty()

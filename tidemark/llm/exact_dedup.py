@@ -49,7 +49,20 @@ class DigestIndex:
     def admit(self, digests: DataFrame) -> None:
         """Append each ``digest`` that the index lacks, with the smallest ``doc_id`` that has it."""
         # Without the checkpoint Spark would join first and group afterwards, sending all copies of a text to one task.
-        unseen = self.join(checkpoint(digests.groupBy("digest").agg(F.min("doc_id"))), "left_anti")
+        self._append_unseen(checkpoint(digests.groupBy("digest").agg(F.min("doc_id"))))
+
+    def compacted(self, root: str, buckets: int | None = None) -> DigestIndex:
+        """A copy in a new folder with one sorted file per bucket, and with more ``buckets`` if it has outgrown them.
+
+        Every admission adds a file to each bucket, so a long-lived index needs this from time to time. This index
+        is left as it is, and a copy that stops can simply be run again.
+        """
+        copy = DigestIndex(self.spark, root, buckets or self.buckets)
+        copy._append_unseen(self.entries())
+        return copy
+
+    def _append_unseen(self, entries: DataFrame) -> None:
+        unseen = self.join(entries, "left_anti")
         with self._table() as table:
             unseen.write.insertInto(table)
 
