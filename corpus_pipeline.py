@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept and the input folder. All but the last return
 rows with the columns that they were given. What a stage does with null, empty or repeated values is what its
@@ -8,6 +8,7 @@ operator says; an empty table passes through all of them.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from tidemark.llm.corpus import spare_name, stored
 from tidemark.llm.language import keep_identified, train_language_model
 from tidemark.llm.line_dedup import remove_repeated_lines
 from tidemark.llm.mixing import apply_mix, plan_mix
-from tidemark.llm.queries import SOURCE_WEIGHTS, packing_layout, read_documents
+from tidemark.llm.queries import SOURCE_WEIGHTS, packed_sequences, packing_layout, read_documents
 from tidemark.llm.simhash import drop_near_duplicates
 from tidemark.session import build_session
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none of them for certain."""
@@ -62,19 +65,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that :func:`run` lays out, with their ``ids`` and their pieces' ``doc_ids`` and ``offsets``."""
+    return packed_sequences(_apply(STAGES[:-1], spark, sf_dir))
+
+
+def _apply(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
 
 
 def main() -> None:
-    parser = argparse.ArgumentParser(description="Turn raw documents into the layout of packed training sequences.")
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("folder", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new Parquet folder for the result")
+    parser.add_argument("--layout", action="store_true", help="write only where each piece goes, without its ids")
     args = parser.parse_args()
+    job = run if args.layout else training_sequences
     with build_session() as spark:
-        run(spark, args.folder).write.parquet(args.output)
+        job(spark, args.folder).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -1,7 +1,9 @@
 """Every stage's decisions take effect, and the pipeline copes with odd and empty tables."""
 
 from collections import Counter
+from itertools import pairwise
 from random import Random
+from zlib import crc32
 
 import pytest
 
@@ -56,6 +58,20 @@ def test_the_line_stage_keeps_texts_that_were_empty_to_begin_with(spark, odd_doc
     assert rows_of(kept, "doc_id", "text", "removed") == [(1, None, "removed"), (2, "", "removed")]
 
 
-def test_a_run_packs_about_as_many_tokens_as_the_corpus_has(spark, sample_tables, sample_documents):
-    packed = sum(values_of(corpus_pipeline.run(spark, sample_tables), "length"))
+@pytest.fixture(scope="module")
+def sample_layout(spark, sample_tables):
+    return corpus_pipeline.run(spark, sample_tables)
+
+
+def test_a_run_packs_about_as_many_tokens_as_the_corpus_has(sample_layout, sample_documents):
+    packed = sum(values_of(sample_layout, "length"))
     assert 0.6 < packed / sum(len(library_ids(row.text)) for row in sample_documents) < 1.05
+
+
+def test_the_training_sequences_hold_the_ids_that_a_run_lays_out(spark, sample_tables, sample_layout):
+    pieces = [
+        (row.sequence_id, start, doc_id, end - start, crc32(row.ids[4 * start : 4 * end]))
+        for row in corpus_pipeline.training_sequences(spark, sample_tables).collect()
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, len(row.ids) // 4]), strict=True)
+    ]
+    assert sorted(pieces) == rows_of(sample_layout, "sequence_id", "offset", "doc_id", "length", "ids_crc32")

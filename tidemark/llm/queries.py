@@ -12,7 +12,7 @@ from tidemark.llm.licenses import COMMON_NOTICES, scan_licenses
 from tidemark.llm.line_dedup import remove_repeated_lines
 from tidemark.llm.mixing import cycled_weights, plan_mix
 from tidemark.llm.neighbours import VectorIndex
-from tidemark.llm.packing import cut_pieces, place_pieces
+from tidemark.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokenizing import Tokenizer
@@ -60,8 +60,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` goes in sequences of 2048 tokens, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, Tokenizer.from_file(TOKENIZER_FILE, end_id=0))
-    return place_pieces(_with_checksum(pieces))
+    return place_pieces(_with_checksum(_pieces(docs)))
+
+
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences of the :func:`packing_layout` themselves, one row each, with their ids."""
+    return assemble_sequences(place_pieces(_pieces(docs)))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,5 +112,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return decided.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_pieces(docs, Tokenizer.from_file(TOKENIZER_FILE, end_id=0))
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
