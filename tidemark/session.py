@@ -29,6 +29,10 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A refresh generates several hundred classes, which each micro-batch or run would compile again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # It also runs dozens of short queries. Spare each its own class loader, call sites and a formatted plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
