@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    # The most rows that one task took from a shuffle to sort or hash them.
+    largest_share: int = 0
 
 
 @contextmanager
@@ -33,3 +35,7 @@ def measuring(spark: SparkSession) -> Iterator[Work]:
         metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
         work.rows_read += metrics.inputRecords()
         work.rows_shuffled += metrics.shuffleWriteRecords()
+        tasks = context._jsc.sc().statusStore().taskList(stage, metrics.attemptId(), metrics.numTasks())
+        for found in (tasks.apply(n).taskMetrics() for n in range(tasks.size())):
+            if found.isDefined() and found.get().peakExecutionMemory() > 0:
+                work.largest_share = max(work.largest_share, found.get().shuffleReadMetrics().recordsRead())

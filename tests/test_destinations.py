@@ -1,11 +1,13 @@
 """Every kind of destination changes tables in the same way, and all at once or not at all."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.faults import Stopped, StopsBeforeWriting
 from tests.support.metrics import measuring
 from tests.support.results import rows_of, values_of
-from tidemark import Warehouse
+from tests.support.sessions import with_limits
+from tidemark import Warehouse, limits
 from tidemark.operators.lookups import KeySet
 from tidemark.plans.repair import compact, remove_extra_copies
 from tidemark.session import local_rows
@@ -162,3 +164,19 @@ def test_a_published_file_is_never_replaced_and_a_foreign_path_never_removed(war
     with pytest.raises(ValueError, match="not made here"):
         warehouse.folder.release("note")
     assert warehouse.folder.read_text("note") == "first"
+
+
+@pytest.mark.parametrize("files", [1, 2])
+def test_compaction_sorts_a_large_file_in_many_tasks(spark, tmp_path, files):
+    session = with_limits(spark, {limits.TASK_ROWS: 1000})
+    warehouse = Warehouse(session, str(tmp_path))
+    rows = session.range(16_000).selectExpr("id", "md5(string(id)) AS label", "0L AS parent")
+    warehouse.append(APPENDED, rows.repartition(8))
+    file_bytes = warehouse.footprint(APPENDED)[1] // files + 1
+    with measuring(session) as work:
+        compact(warehouse, APPENDED, file_bytes)
+
+    assert 0 < work.largest_share < 2000
+    assert rows_of(warehouse.read(APPENDED)) == rows_of(rows)
+    per_file = warehouse.read(APPENDED).groupBy("_metadata.file_name")
+    assert values_of(per_file.agg(F.expr("max(id) - min(id) + 1 = count(*) AS gapless")), "gapless") == [True] * files

@@ -31,6 +31,10 @@ LOOKUP_BYTES = Limit("spark.tidemark.maxLookupBytes", 32 * 1024 * 1024)
 # Rows of one group that a window may send to one task.
 WINDOW_ROWS = Limit("spark.tidemark.maxWindowRows", 100_000)
 
+# Rows that one task may sort or hash, and the stored bytes that they may come from, which bound rows of long text.
+TASK_ROWS = Limit("spark.tidemark.maxTaskRows", 500_000)
+TASK_BYTES = Limit("spark.tidemark.maxTaskBytes", 16 * 1024 * 1024)
+
 # Pairs of one key that a many-to-many join may form in one task.
 JOIN_PAIRS = Limit("spark.tidemark.maxJoinPairs", 4_000_000)
 

@@ -13,6 +13,7 @@ from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.schema import SRC_LINK
 from tidemark.operators.joins import union_all
 from tidemark.operators.lookups import KeySet, measured_lookup
+from tidemark.operators.shares import task_count
 from tidemark.session import checkpoint, side_by_side
 from tidemark.sinks.destination import Destination
 from tidemark.sinks.warehouse import Target, Warehouse, open_destination
@@ -87,9 +88,23 @@ def compact(warehouse: Warehouse, table: Table, file_bytes: int = FILE_BYTES) ->
         wanted = max(ceil(size / file_bytes), 1)
         if files < 2 * wanted:
             return
+        runs_per_file = ceil(task_count(warehouse.spark, warehouse.row_count(table), size) / wanted)
         with warehouse.transaction() as change:
-            ranges = warehouse.read(table, tracking=True).repartitionByRange(wanted, *order)
-            change.replace(warehouse.stage_as_partitioned(table, ranges.sortWithinPartitions(*order)))
+            ranges = _clustered(warehouse.read(table, tracking=True), order, wanted, runs_per_file)
+            change.replace(warehouse.stage_as_partitioned(table, ranges))
+
+
+def _clustered(rows: DataFrame, order: Sequence[str], files: int, runs_per_file: int) -> DataFrame:
+    """One partition per file, made up of sorted runs over neighbouring ranges, in the order in which they arrive.
+
+    A file's rows take many times its size in memory. So each run is sorted by a task of its own, and the task that
+    writes the file only passes them through.
+    """
+    runs = rows.repartitionByRange(files * runs_per_file, *order).sortWithinPartitions(*order)
+    if runs_per_file == 1:
+        return runs
+    placed = runs.withColumn("_file", F.expr(f"int(spark_partition_id() DIV {runs_per_file})"))
+    return placed.repartitionById(files, F.col("_file")).drop("_file")
 
 
 def _withdrawn_records(entity: Entity, inputs: Inputs, destination: Destination) -> DataFrame:
