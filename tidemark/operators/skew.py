@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.ids import id_in
 from tidemark.limits import WINDOW_ROWS
+from tidemark.operators.joins import union_all
+from tidemark.operators.shares import task_count
 
 SLICES_PER_PARTITION = 4
 
@@ -41,3 +45,37 @@ def id_slicer(rows: DataFrame, column: str, output: str) -> Bucketizer:
     slices = slice_count(rows.sparkSession)
     bounds = rows.approxQuantile(column, [step / slices for step in range(1, slices)], 1 / (2 * slices))
     return Bucketizer(splits=[-inf, *sorted(set(bounds) or {0.0}), inf], inputCol=column, outputCol=output)
+
+
+@dataclass(frozen=True)
+class JoinShares:
+    """How many tasks a join takes, and the keys whose left rows go to all of them. Any values give the same rows."""
+
+    tasks: int
+    crowded: list[int]
+
+
+def measure_join(left: DataFrame, right: DataFrame, on: str) -> JoinShares:
+    """Size a join on an id column by the rows that it reads and the pairs that it forms, from the keys alone."""
+    spark = left.sparkSession
+    sides = union_all([left.select(on, F.lit(True).alias("_left")), right.select(on, F.lit(True).alias("_right"))])
+    sizes = sides.dropna(subset=[on]).groupBy(on).agg(*(F.count(side).alias(side) for side in ("_left", "_right")))
+    rows, crowded = sizes.agg(
+        F.expr("greatest(sum(_left + _right), sum(_left * _right), 0)"),
+        F.collect_list(F.when(F.col("_left") > WINDOW_ROWS.value(spark), F.col(on))),
+    ).first()
+    return JoinShares(task_count(spark, rows), crowded)
+
+
+def join_in_shares(left: DataFrame, right: DataFrame, on: str, shares: JoinShares, how: str = "inner") -> DataFrame:
+    """A shuffled inner, semi or anti join of left rows that have a key, in tasks of about equal size.
+
+    The left rows of a crowded key are dealt out by a hash of their values, and its right rows go to every share.
+    """
+    if shares.tasks == 1:
+        return left.join(right, on, how)
+    cuts = F.when(id_in(on, shares.crowded), shares.tasks).otherwise(1)
+    dealt = left.withColumn("_share", F.pmod(F.hash(*left.columns), cuts))
+    copied = right.withColumn("_share", F.explode(F.sequence(F.lit(0), cuts - 1)))
+    dealt, copied = (side.repartition(shares.tasks, on, "_share") for side in (dealt, copied))
+    return dealt.join(copied, [on, "_share"], how).drop("_share")

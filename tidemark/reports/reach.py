@@ -1,7 +1,7 @@
 """How far campaigns, segments and offers reach, measured in the treatments that show their versions.
 
-Treatment assignments are by far the largest input. Every report reads them once, and joins them only to a
-measured table of versions that already carries everything else.
+Treatment assignments are by far the largest input. Every report reads them once, apart from counting their version
+ids, and joins them only to a measured table of versions that already carries everything else.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from tidemark.model.treatments import deliveries
 from tidemark.model.versions import SEGMENT, module_offers, with_offer, with_segments
 from tidemark.operators.joins import join_null_safe, join_summary
 from tidemark.operators.lookups import Lookup, measured_lookup
+from tidemark.operators.shares import in_shares
+from tidemark.operators.skew import join_in_shares, measure_join
 from tidemark.sinks.warehouse import Target, open_destination
 from tidemark.tables import LONG, TEXT, TIMESTAMP, Table, columns
 
@@ -129,11 +131,18 @@ def _assignments_with(inputs: Inputs, versions: Lookup, *carried: str) -> DataFr
     """Each distinct assignment of the given versions, once per row of its version, with that row's columns.
 
     Repeats are dropped while the rows are still narrow and single. Versions that can be broadcast filter them first.
+    The assignments are counted beforehand, so that a task holds a bounded share of them, even of a single version.
     """
     delivered = _deliveries(inputs).where("id_version IS NOT NULL")
-    if versions.is_small:
-        delivered = delivered.join(versions.for_join("id_version"), "id_version", "left_semi")
-    return delivered.distinct().join(versions.for_join("id_version", *carried), "id_version")
+    shares, facts = measure_join(delivered, versions.rows, "id_version"), versions.for_join("id_version", *carried)
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        return in_shares(rows, shares.tasks, *rows.columns).distinct()
+
+    if not versions.is_small:
+        return join_in_shares(once_each(delivered), facts, "id_version", shares)
+    matching = delivered.join(versions.for_join("id_version"), "id_version", "left_semi")
+    return once_each(matching).join(facts, "id_version")
 
 
 def _treatment_totals(inputs: Inputs, versions: Lookup, group: str) -> DataFrame:
