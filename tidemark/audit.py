@@ -169,6 +169,14 @@ def listed_ids(inputs: Inputs, table_names: Sequence[str] | None = None) -> Data
     return entry_ids(inputs, table_names).where("id IS NOT NULL")
 
 
+def most_listed_ids(inputs: Inputs) -> int:
+    """An upper bound on the rows of :func:`listed_ids`, from the lists' commas. A logged ``row_count`` may be wrong."""
+    store = inputs.store(UPDATE_LOG)
+    pieces = "octet_length(ids) - octet_length(replace(ids, ',')) + 1"
+    (inline,) = store.read(UPDATE_LOG).selectExpr(f"coalesce(sum({pieces}), 0)").first()
+    return inline + (store.read(UPDATE_LOG_IDS).count() if store.holds(UPDATE_LOG_IDS) else 0)
+
+
 def _belongs_to(loads: Iterable[LoadKey]) -> Column:
     tests = [(F.col("table_name") == name) & (F.col("ingest_start_ts") == timestamp(at)) for name, at in loads]
     return reduce(or_, tests, F.lit(False))

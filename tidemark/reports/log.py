@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.audit import ENTRY_KEY, distinct_entries, entry_ids, listed_ids, logged_starts
+from tidemark.audit import ENTRY_KEY, distinct_entries, entry_ids, listed_ids, logged_starts, most_listed_ids
 from tidemark.functions.time import seconds_between, timestamp
 from tidemark.model.entities import ENTITY_NAMES
 from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.schema import UPDATE_LOG
 from tidemark.operators.lookups import measured_lookup
+from tidemark.operators.shares import in_shares, task_count
 from tidemark.session import checkpoint, local_rows
 from tidemark.sinks.warehouse import Target, open_destination
 from tidemark.tables import LONG, TEXT, TIMESTAMP, Table, columns
@@ -36,8 +37,13 @@ def log_watermarks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def log_id_lineage(spark: SparkSession, source: Source, destination: Target = None) -> DataFrame:
-    """Store and return when, and how often, each record was loaded."""
-    lineage = listed_ids(open_inputs(spark, source)).groupBy("table_name", "id").agg(
+    """Store and return when, and how often, each record was loaded.
+
+    Most records are listed once or twice, so grouping them before the shuffle would fill memory and save nothing.
+    """
+    inputs, record = open_inputs(spark, source), ["table_name", "id"]
+    listed = in_shares(listed_ids(inputs), task_count(spark, most_listed_ids(inputs)), *record)
+    lineage = listed.groupBy(*record).agg(
         F.expr("count(DISTINCT ingest_start_ts) AS n_loads"),
         F.expr("sum(mentions) AS n_mentions"),
         F.expr("min(ingest_start_ts) AS first_load_ts"),
