@@ -47,3 +47,15 @@ def stored_ids(destination: Destination) -> dict[str, list[int]]:
         return entity.name, values_of(destination.read(entity.target), entity.identity[0])
 
     return dict(side_by_side(destination.spark, ids_of, ENTITIES))
+
+
+def deliver_busy_slots(landing: Landing, versions: int, links: int) -> None:
+    """Give the one slot of each of the two campaigns that many more versions and links, with alternating ids."""
+
+    def in_slot(number: int) -> dict:
+        campaign = number % 2 + 1
+        return {"id": 1000 + number, "tactic_id": 10 * campaign, "module_id": campaign}
+
+    landing.deliver(schema.SRC_VERSION, *[{**in_slot(n), "created_dt": day(1)} for n in range(2 * versions)])
+    current = {"outdated_flag": False, "created_ts": day(1)}
+    landing.deliver(schema.SRC_LINK, *[{**in_slot(n), **current} for n in range(2 * links)])

@@ -20,6 +20,7 @@ from tidemark.model.schema import (
     VERSION,
 )
 from tidemark.operators.joins import join_summary, union_all
+from tidemark.operators.lookups import Choice
 from tidemark.operators.numbering import number_members, number_sliced_members
 from tidemark.operators.skew import crowded_keys, id_slicer
 from tidemark.session import at_once, checkpoint
@@ -120,16 +121,22 @@ def version_positions(versions: DataFrame, inputs: Inputs, within: Sequence[str]
     return best.selectExpr(*within, "id_version", "best.*", "mentions")
 
 
-def enrich_versions(versions: DataFrame, inputs: Inputs, within: Sequence[str] = ()) -> DataFrame:
-    """Complete loadable versions to model rows. The ``within`` columns are kept."""
-    positioned = versions.join(version_positions(versions, inputs, within), [*within, "id_version"])
+def enrich_versions(
+    versions: DataFrame, inputs: Inputs, within: Sequence[str] = (), choose: Choice | None = None
+) -> DataFrame:
+    """Complete loadable versions to model rows. The ``within`` columns are kept.
+
+    All versions are numbered, but with ``choose`` only those that it keeps are completed.
+    """
+    chosen = choose(versions, "id_version") if choose else versions
+    positioned = chosen.join(version_positions(versions, inputs, within), [*within, "id_version"])
     complete = with_placement(with_offer(positioned, inputs), inputs)
     return complete.selectExpr(*VERSION.tracked_schema.names, *within)
 
 
-def shape_versions(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """One version row per loadable source row, with positions counted among ``rows``."""
-    return enrich_versions(loadable_versions(rows, inputs.rules), inputs)
+def shape_versions(rows: DataFrame, inputs: Inputs, choose: Choice | None = None) -> DataFrame:
+    """One version row per loadable source row, or per chosen one, with positions counted among all ``rows``."""
+    return enrich_versions(loadable_versions(rows, inputs.rules), inputs, choose=choose)
 
 
 def shape_unnumbered_versions(rows: DataFrame, inputs: Inputs) -> DataFrame:

@@ -7,8 +7,9 @@ that turns out too large is left to a shuffled join, whose hot keys adaptive exe
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -21,6 +22,13 @@ from tidemark.session import checkpoint
 ROW_BYTES = 56
 FIELD_BYTES = 8
 
+# Neighbouring keys that share one word of a bitmap: those that differ only in their lowest six bits.
+WORD_SHIFT = 6
+WORD_KEYS = 1 << WORD_SHIFT
+
+# Keeps some of the given rows, judging each by nothing but its id in the named column.
+Choice = Callable[[DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -44,10 +52,19 @@ class Lookup:
 
 @dataclass(frozen=True)
 class KeySet(Lookup):
-    """Distinct 64-bit keys in one column, how many there are and, if known, the least and the greatest."""
+    """Distinct 64-bit keys in one column, how many there are and, if known, the least and the greatest.
+
+    Keys that are too many to broadcast one by one are broadcast as the words of an exact bitmap, if those are few
+    enough. Ids that a sequence gave out need up to 64 times fewer; widely scattered ones are left to a shuffled join.
+    """
 
     bounds: tuple[int, int] | None = None
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether :meth:`among` and :meth:`without` filter rows where they are, without shuffling them."""
+        return self.is_small or self._bitmap is not None
+
     def named(self, column: str) -> DataFrame:
         """The keys, ready to be joined on ``column``."""
         return self.for_join().toDF(column)
@@ -55,15 +72,37 @@ class KeySet(Lookup):
     def among(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows that hold one of the keys. Known bounds reach the scan, which skips what lies outside them."""
         nearby = rows.where(F.col(column).between(*self.bounds)) if self.bounds else rows
-        return nearby.join(self.named(column), column, "left_semi")
+        return self._filter(nearby, column, "left_semi")
 
     def without(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows that hold none of the keys. Nulls go around a shuffled join, where they would fill one task."""
-        if self.is_small:
-            return rows.join(self.named(column), column, "left_anti")
-        others = rows.where(F.col(column).isNotNull()).join(self.named(column), column, "left_anti")
+        if self.fits_broadcast:
+            return self._filter(rows, column, "left_anti")
+        others = self._filter(rows.where(F.col(column).isNotNull()), column, "left_anti")
         return others.unionByName(rows.where(F.col(column).isNull()))
 
+    def _filter(self, rows: DataFrame, column: str, how: str) -> DataFrame:
+        """A semi or anti join with the keys. As in any join by name, ``column`` comes first."""
+        if self.is_small or self._bitmap is None:
+            return rows.join(self.named(column), column, how)
+        is_set = (_word(column) == F.col("_word")) & (_bit(column).bitwiseAND(F.col("_bits")) != 0)
+        return rows.join(self._bitmap.for_join(), is_set, how).select(*dict.fromkeys([column, *rows.columns]))
+
+    @cached_property
+    def _bitmap(self) -> Lookup | None:
+        """The ``_bits`` of each ``_word`` that holds a key. It is built only if an estimate says that it will fit."""
+        ((column, kind),) = self.rows.dtypes
+        if kind != "bigint":
+            return None
+        words = self.rows.groupBy(_word(column).alias("_word")).agg(F.bit_or(_bit(column)).alias("_bits"))
+        if not Lookup(words, self.count // WORD_KEYS + 1).is_small:
+            return None
+        (estimate,) = self.rows.agg(F.approx_count_distinct(_word(column))).first()
+        if not Lookup(words, estimate).is_small:
+            return None
+        bitmap = measured_lookup(words)
+        return bitmap if bitmap.is_small else None
+
 
 def measured_lookup(rows: DataFrame) -> Lookup:
     """Checkpoint flat rows and measure them in the same pass."""
@@ -92,5 +131,13 @@ def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     return Lookup(ids, count).for_join()
 
 
+def _word(column: str) -> Column:
+    return F.shiftright(column, WORD_SHIFT)
+
+
+def _bit(column: str) -> Column:
+    return F.expr(f"shiftleft(1L, int(`{column}` & {WORD_KEYS - 1}))")
+
+
 def _text_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string"]

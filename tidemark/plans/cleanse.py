@@ -34,6 +34,7 @@ from tidemark.model.schema import (
     TREATMENT,
     VERSION,
 )
+from tidemark.model.subsets import extract_chosen
 from tidemark.operators.joins import join_summary, rows_not_outside, union_all
 from tidemark.operators.lookups import KeySet
 from tidemark.plans.load import load
@@ -133,7 +134,14 @@ def cleansed_rows(table_name: str, rows: DataFrame, valid_sets: Mapping[str, Val
 def cleansed_full_load(inputs: Inputs, entities: Sequence[Entity] = UNNUMBERED_ENTITIES) -> dict[str, DataFrame]:
     """By table name, the rows that a first load and a cleanse would leave, less positions. Nothing is stored."""
     valid_sets = valid_in_sources(inputs, sorted({DECIDING_SET[entity.name] for entity in entities}))
-    return {entity.name: cleansed_rows(entity.name, entity.extract(inputs), valid_sets) for entity in entities}
+
+    def survivors(entity: Entity) -> DataFrame:
+        valid = valid_sets[DECIDING_SET[entity.name]]
+        if not valid.is_decisive:
+            return entity.extract(inputs)
+        return extract_chosen(entity, inputs, lambda rows, column: rows_not_outside(rows, valid, column))
+
+    return {entity.name: survivors(entity) for entity in entities}
 
 
 def rows_per_key(tables: dict[str, DataFrame]) -> DataFrame:
