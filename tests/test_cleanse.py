@@ -8,8 +8,15 @@ from tests.support.faults import Stopped, StopsBeforeWriting
 from tests.support.landing import Landing, day
 from tests.support.metrics import measuring
 from tests.support.results import rows_of
-from tests.support.small_model import BOTH_CAMPAIGNS, FIRST_CAMPAIGN, deliver_two_campaigns, stored_ids
-from tidemark import LoadOptions, Warehouse, cleanse, load_all, refresh
+from tests.support.sessions import with_limits
+from tests.support.small_model import (
+    BOTH_CAMPAIGNS,
+    FIRST_CAMPAIGN,
+    deliver_busy_slots,
+    deliver_two_campaigns,
+    stored_ids,
+)
+from tidemark import LoadOptions, Warehouse, cleanse, limits, load_all, refresh
 from tidemark.model import schema
 from tidemark.model.inputs import open_inputs
 from tidemark.plans.cleanse import CleanseResult, compare_approval_lists
@@ -107,3 +114,19 @@ def test_without_broadcasts_a_cleanse_shuffles_counts_per_key_and_not_the_assign
 
     assert cleanse(model, approving(spark_at_scale, 1))["treatment"].rows_deleted == 10_001
     assert rows_of(model.read(schema.TREATMENT).groupBy("id_version").count()) == [(None, 10_000), (100, 10_001)]
+
+
+def test_a_cleanse_by_many_versions_does_not_shuffle_their_links(spark, landing, inputs, warehouse):
+    deliver_two_campaigns(landing)
+    deliver_busy_slots(landing, versions=99, links=99)
+    landing.deliver(schema.SRC_TREATMENT, {"id": 73, "created_at": day(1)})
+    load_all(inputs, warehouse)
+    session = with_limits(spark, {limits.BROADCAST_BYTES: 1000})
+    model = Warehouse(session, warehouse.folder.root)
+    with measuring(session) as work:
+        assert cleanse(model, approving(session, 1))["link"] == CleanseResult("cleansed", 10_000)
+
+    assert work.rows_shuffled < 1000
+    valid = [100, *range(1000, 1198, 2)]
+    assert rows_of(model.read(schema.LINK).groupBy("id_version").count()) == [(key, 100) for key in valid]
+    assert rows_of(model.read(schema.TREATMENT), "id") == [(71,), (73,)]

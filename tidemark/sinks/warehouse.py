@@ -203,12 +203,12 @@ class WarehouseTransaction(Transaction):
         return self._delete(table, keys.among(self._tagged(table), column), lambda rows: keys.without(rows, column))
 
     def retain_keys(self, table: Table, column: str, keys: KeySet) -> int:
-        """Keys that cannot be broadcast meet one count per file and key, and never the table's rows.
+        """Keys that cannot be broadcast in any form meet one count per file and key, and never the table's rows.
 
         The affected files are then rewritten against the keys that go, which are few on a normal day.
         """
-        if keys.is_small:
-            doomed = rows_outside(self._tagged(table), keys.named(column), column)
+        if keys.fits_broadcast:
+            doomed = keys.without(self._tagged(table).where(F.col(column).isNotNull()), column)
             return self._delete(table, doomed, lambda rows: rows_not_outside(rows, keys, column))
         counts = self._tagged(table).groupBy("_file", column).agg(F.count("*").alias("_rows"))
         doomed = checkpoint(rows_outside(counts, keys.named(column), column))
