@@ -6,11 +6,14 @@ import pytest
 
 from tests.support.faults import Stopped, StopsBeforeWriting
 from tests.support.landing import EXPORTED_MODEL, day
+from tests.support.metrics import measuring
 from tests.support.results import rows_of, values_of
-from tests.support.small_model import BOTH_CAMPAIGNS, deliver_two_campaigns, stored_ids
-from tidemark import LoadOptions, Warehouse, load, load_all, refresh
+from tests.support.sessions import with_limits
+from tests.support.small_model import BOTH_CAMPAIGNS, deliver_busy_slots, deliver_two_campaigns, stored_ids
+from tidemark import LoadOptions, Warehouse, limits, load, load_all, refresh
 from tidemark.model import schema
 from tidemark.model.entities import LINKS, TREATMENTS, VERSIONS
+from tidemark.model.inputs import open_inputs
 from tidemark.plans import backfill
 from tidemark.plans.repair import withdraw_records
 from tidemark.plans.takeover import SHORT_LOG_COLUMNS, take_over_model
@@ -161,3 +164,19 @@ def test_a_takeover_reports_a_failed_load_and_the_cleanse_that_waits_for_it(spar
     assert rows_of(report, "table_name", "rows_inserted", "cleanse_status") == [
         ("tactic", None, "postponed"), ("version", 2, "postponed")
     ]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000], ids=["shuffled keys", "bitmap"])
+def test_restored_links_are_not_shuffled_once_per_version_and_never_doubled(spark, landing, tmp_path, broadcast_bytes):
+    deliver_two_campaigns(landing)
+    deliver_busy_slots(landing, versions=99, links=99)
+    session = with_limits(spark, {limits.BROADCAST_BYTES: broadcast_bytes})
+    inputs, warehouse = open_inputs(session, landing.root), Warehouse(session, str(tmp_path / "warehouse"))
+    with measuring(session) as work:
+        backfill.restore_approved(inputs, warehouse, stop_at_watermarks=False)
+    assert work.rows_shuffled < 5000 and warehouse.row_count(schema.LINK) == 10_000
+
+    with warehouse.transaction() as change:
+        change.delete_where(schema.LINK, "id_link = 61 AND id_version = 100")
+    assert rows_of(backfill.restore_approved(inputs, warehouse, stop_at_watermarks=False)) == [("link", 100, 1)]
+    assert warehouse.row_count(schema.LINK) == 10_000

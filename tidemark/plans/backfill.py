@@ -13,6 +13,7 @@ from tidemark.model.entities import ENTITIES, ENTITY_NAMES, LINKS, VERSIONS, Ent
 from tidemark.model.inputs import Inputs, Source, open_inputs
 from tidemark.model.links import old_links_of_new_versions
 from tidemark.model.schema import ALLOWED_CAMPAIGNS, LINK, SRC_VERSION, UPDATE_LOG, VERSION
+from tidemark.model.subsets import extract_chosen
 from tidemark.model.versions import enrich_versions, loadable_versions
 from tidemark.operators.joins import join_null_safe
 from tidemark.operators.lookups import measured_lookup
@@ -114,10 +115,13 @@ def restore_approved(
 
     def stage_restored(entity: Entity) -> Batch:
         column, valid = deciding_column(entity.name), valid_sets[DECIDING_SET[entity.name]]
-        rows = entity.extract(inputs, until=until.get(entity.name)).join(valid.named(column), column, "left_semi")
+        rows = extract_chosen(entity, inputs, valid.among, until.get(entity.name))
         stored = destination.read(entity.target)
-        if valid.is_small:
-            stored = stored.join(valid.named(column), column, "left_semi")
+        # Whole rows are compared only if the table holds any of these keys, which a cleanse has usually removed.
+        if valid.among(stored.select(column), column).isEmpty():
+            return destination.stage(entity.target, rows)
+        if valid.fits_broadcast:
+            stored = valid.among(stored, column)
         missing = join_null_safe(rows, stored.select(*entity.identity), entity.identity, "left_anti")
         return destination.stage(entity.target, missing)
 
