@@ -13,7 +13,9 @@ from pyspark.errors import StreamingQueryException
 from tests.support.faults import Stopped, StopsBeforeWriting
 from tests.support.landing import Landing, day
 from tests.support.results import assert_matches_sql, rows_of, values_of
-from tidemark import ParquetFolder, Warehouse, load
+from tests.support.sessions import with_limits
+from tests.support.small_model import deliver_two_campaigns
+from tidemark import ParquetFolder, Warehouse, limits, load
 from tidemark.audit import read_watermarks
 from tidemark.functions.time import utc_now
 from tidemark.model import schema
@@ -165,3 +167,18 @@ def test_one_failing_stream_stops_the_others(spark, landing, inputs, warehouse):
 def test_a_stream_needs_a_warehouse(spark, inputs, database):
     with pytest.raises(TypeError, match="Warehouse"):
         entities.stream_append_treatment(spark, inputs, database)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000], ids=["shuffled", "broadcast"])
+def test_a_backlog_of_assignments_is_judged_by_many_tasks(spark, landing, tmp_path, broadcast_bytes):
+    deliver_two_campaigns(landing)
+    backlog = [{"id": n, "pv_id": (100, 200, None)[n % 3], "created_at": day(1)} for n in range(1000, 7000)]
+    landing.replace(schema.SRC_TREATMENT, *backlog, *backlog[:100])
+    sizes = {limits.TASK_ROWS: 500, limits.WINDOW_ROWS: 100, limits.BROADCAST_BYTES: broadcast_bytes}
+    session = with_limits(spark, sizes)
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+
+    judged = treatments.stream_cleanse_treatments(session, landing.root, warehouse)
+    assert rows_of(judged, "id", "kept") == [(row["id"], row["pv_id"] != 200) for row in backlog]
+    for table in (schema.TREATMENT, treatments.REJECTED_TREATMENT):
+        assert max(values_of(warehouse.read(table).groupBy("_metadata.file_name").count(), "count")) <= 500

@@ -11,7 +11,10 @@ from tidemark.model.entities import TREATMENTS
 from tidemark.model.inputs import Source, open_inputs
 from tidemark.model.schema import SRC_TREATMENT, SRC_VERSION, TREATMENT
 from tidemark.model.treatments import deliveries
-from tidemark.operators.joins import flag_members, rows_not_outside, rows_outside, union_all
+from tidemark.operators.joins import flag_members, rows_not_outside, union_all
+from tidemark.operators.lookups import KeySet
+from tidemark.operators.shares import in_shares, task_count
+from tidemark.operators.skew import join_in_shares, measure_join
 from tidemark.plans.cleanse import valid_in_sources
 from tidemark.plans.load import check_inputs, write_and_log
 from tidemark.sinks.destination import Batch
@@ -33,23 +36,25 @@ def stream_cleanse_treatments(spark: SparkSession, source: Source, destination:
     """Append valid assignments to the treatment table and the others to a quarantine, as they arrive.
 
     The valid versions are fixed when the stream starts. An assignment is judged once, on its first
-    delivery. Returns the rows of both tables, told apart by ``kept``.
+    delivery. A micro-batch may be a whole backlog, so it is counted and dealt out in bounded shares.
+    Returns the rows of both tables, told apart by ``kept``.
     """
     inputs, warehouse = open_inputs(spark, source), open_warehouse(spark, destination)
     check_inputs(TREATMENTS, inputs)
     valid = valid_in_sources(inputs, ["version"])["version"]
 
-    def stage_unjudged(table: Table, rows: DataFrame) -> Batch:
-        return warehouse.stage_missing(table, rows.distinct(), ["id"], among=[TREATMENT, REJECTED_TREATMENT])
+    def stage_unjudged(table: Table, rows: DataFrame, tasks: int) -> Batch:
+        once_each = in_shares(rows, tasks, *table.names).distinct()
+        return warehouse.stage_missing(table, once_each, ["id"], among=[TREATMENT, REJECTED_TREATMENT])
 
     def handle(rows: DataFrame, change: WarehouseTransaction) -> None:
         clock = RunClock()
         check_inputs(TREATMENTS, inputs)
+        tasks = task_count(spark, rows.count())
         if valid.is_decisive:
-            versions = valid.named("id_version")
-            change.append(stage_unjudged(REJECTED_TREATMENT, rows_outside(rows, versions, "id_version")))
-            rows = rows_not_outside(rows, valid, "id_version")
-        write_and_log(change, TREATMENTS, stage_unjudged(TREATMENT, rows), clock, MICRO_BATCH_TYPE)
+            rows, rejected = _kept_and_rejected(rows, valid)
+            change.append(stage_unjudged(REJECTED_TREATMENT, rejected, tasks))
+        write_and_log(change, TREATMENTS, stage_unjudged(TREATMENT, rows, tasks), clock, MICRO_BATCH_TYPE)
 
     whole_run, arriving = RunClock(), deliveries(loadable_stream(inputs, SRC_TREATMENT))
     start_feed("cleansed_treatment", arriving, warehouse, handle).awaitTermination()
@@ -86,3 +91,13 @@ def stream_treatment_volume(spark: SparkSession, source: Source, destination: Ta
     in_hours = arriving.select("id", "pv_id", hour_start("created_at").alias("hour_start"))
     start_feed(TREATMENT_VOLUME.name, in_hours, warehouse, handle).awaitTermination()
     return warehouse.read(TREATMENT_VOLUME)
+
+
+def _kept_and_rejected(rows: DataFrame, valid: KeySet) -> tuple[DataFrame, DataFrame]:
+    """The assignments of a valid version or of none, and all others."""
+    versioned, versions = rows.where("id_version IS NOT NULL"), valid.named("id_version")
+    if valid.fits_broadcast:
+        return rows_not_outside(rows, valid, "id_version"), valid.without(versioned, "id_version")
+    shares = measure_join(versioned, versions, "id_version")
+    inside, outside = (join_in_shares(versioned, versions, "id_version", shares, how) for how in ("semi", "anti"))
+    return rows.where("id_version IS NULL").unionByName(inside), outside
